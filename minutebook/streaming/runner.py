@@ -53,8 +53,14 @@ def consume(
     same batch comes again, with the same rows and number, before any later one.
     """
     mode = mode or RunMode()
+
+    def unless_stopping(batch: DataFrame, batch_id: int) -> None:
+        if mode.stop.is_set():
+            raise InterruptedError(f"stopping before batch {batch_id}, which the next run will take")
+        handler(batch, batch_id)
+
     set_defaults(stream.sparkSession, STREAM_DEFAULTS)
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", progress)
+    writer = stream.writeStream.foreachBatch(unless_stopping).outputMode(output_mode)
     if mode.interval_s is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -62,11 +68,13 @@ def consume(
 
     failures = attempts = 0
     while not mode.stop.is_set():
-        query = writer.start()
+        query = writer.start(checkpointLocation=progress)
         try:
             _run_until_done(query, mode.stop)
             break
         except StreamingQueryException:
+            if mode.stop.is_set():
+                break
             is_same_batch = query.lastProgress is None
             failures, attempts = failures + 1, attempts + 1 if is_same_batch else 1
             if attempts >= mode.max_attempts:
@@ -117,8 +125,10 @@ class StreamJob(Dataset):
 
 
 def _run_until_done(query: StreamingQuery, stop: threading.Event) -> None:
+    """Wait for the query to end. A stop never interrupts a batch: the one under way is finished and recorded."""
     try:
-        while not query.awaitTermination(STOP_POLL_S) and not stop.is_set():
-            continue
+        while not query.awaitTermination(STOP_POLL_S):
+            if stop.is_set() and not query.status["isTriggerActive"]:
+                return
     finally:
         query.stop()
