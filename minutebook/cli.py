@@ -27,7 +27,11 @@ from minutebook.streaming.runner import RunMode, consume
 from minutebook.streaming.service import ServiceSettings, ingest_files, run_service
 
 # The jobs that end in a verdict, with the column that must be true in every row for exit status 0.
-VERDICT_COLUMNS = {verification.exactness_scenarios: "passed", verification.ingest_load_report: "is_exact"}
+VERDICT_COLUMNS = {
+    verification.exactness_audit: "passed",
+    verification.exactness_scenarios: "passed",
+    verification.ingest_load_report: "is_exact",
+}
 
 ROWS_SHOWN = 40
 FILES_PER_BATCH = 1000

@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from minutebook.functions.arithmetic import is_finite
 
 JSON_WHITE_SPACE = " \t\r\n"
+SEALED_VALUE = "$[0]"
 
 
-def parse_strict(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else null.
+def parse_sealed(text: Column) -> Column:
+    """Parse the array `[text, hash of text]`. The text's own value is then at `SEALED_VALUE`.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the head of
-    the array `[text, hash of text]`: the hash comes second only if the value ends where the text ends.
+    Spark's parser stops after the first value and ignores what follows. Here the hash comes second only if that
+    value ends where the text ends, which is what `is_one_value` looks for.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_one_value(sealed: Column, text: Column) -> Column:
+    """Whether `text`, parsed by `parse_sealed`, is exactly one strict JSON value. Never null."""
+    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
 def opens_with(text: Column, bracket: str) -> Column:

@@ -22,7 +22,8 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _CLOCK = rf"T{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?"
 _UTC_TIME = rf"\A{_DATE}{_CLOCK}Z\z"
-_LOCAL_PART = rf"\A{_DATE}(?:\z|{_CLOCK}(?=(?:Z|[+-]{_HOUR_MINUTE})\z))"
+_DATE_OR_UTC_TIME = rf"\A{_DATE}(?:{_CLOCK}Z)?\z"
+_ZONED_TIME = rf"\A{_DATE}{_CLOCK}[+-]{_HOUR_MINUTE}\z"
 
 
 def minute_number(instant: Column | str) -> Column:
@@ -103,9 +104,7 @@ def parse_instant(text: Column) -> Column:
 
     The zone is subtracted here because Spark's own cast refuses offsets beyond 18 hours.
     """
-    local_part = F.regexp_substr(text, F.lit(_LOCAL_PART))
-    local = F.left(local_part, F.lit(len("2026-03-02T10:15:07.250"))).try_cast("timestamp")
-    zone = F.right(text, F.lit(len("+hh:mm")))
-    distance = F.substring(zone, 2, 2).try_cast("long") * 60 + F.substring(zone, 5, 2).try_cast("long")
-    minutes_ahead = F.when(zone.like("+__:__"), distance).when(zone.like("-__:__"), -distance).otherwise(0)
-    return F.timestamp_micros(F.unix_micros(local) - minutes_ahead * MINUTE_US)
+    local = F.left(text, F.length(text) - len("+hh:mm")).try_cast("timestamp")
+    offset = F.right(text, F.lit(len("+hh:mm"))).try_cast("interval hour to minute")
+    instant = F.when(text.rlike(_DATE_OR_UTC_TIME), text.try_cast("timestamp")).when(text.rlike(_ZONED_TIME), local - offset)
+    return F.date_trunc("millisecond", instant)

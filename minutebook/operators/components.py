@@ -5,28 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.operators.skew import hot_keys, salted_join
+from minutebook.operators.skew import hot_key_hashes, hot_keys, salted_join
 from minutebook.session import materialize
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """From rows (`node`, `link`), label every node that shares a link with another by its `component`.
 
-    Each pass puts the nodes in a fresh pseudo-random order, renames every node to the first one that it shares a
-    link with, and drops the links left with a single node. The graph shrinks by a constant factor on average, so
-    even a long chain takes a logarithmic number of passes. The nodes of a link are never paired with each other.
+    Each pass renames every node to the first one, in a pseudo-random order, that it shares a link with, and drops
+    the links left with a single node. An order serves two passes, which collapses a star wherever its hub comes;
+    a fresh one then keeps chains shrinking by a constant factor. So the number of passes is logarithmic, and the
+    nodes of a link are never paired with each other.
     """
     hot_links = hot_keys(memberships, ["link"])
-    graph, renamings = memberships, []
-    while not (ties := materialize(_shared(graph, len(renamings), hot_links))).isEmpty():
+    graph, passes = memberships, []
+    while True:
+        ties = materialize(_shared(graph, len(passes) // 2, hot_links))
+        profile = ties.agg(F.count("*"), hot_key_hashes(ties, ["node"]), hot_key_hashes(ties, ["leader"]))
+        size, hot_nodes, hot_leaders = profile.first()
+        if not size:
+            break
         renaming = ties.groupBy("node").agg(F.min_by("leader", "turn").alias("component"))
-        renamed = salted_join(ties, renaming, ["node"], ["link"])
+        renamed = salted_join(ties, renaming, ["node"], ["link"], hot=hot_nodes)
         graph = renamed.select(F.col("component").alias("node"), "link").distinct()
-        renamings.append(renaming)
+        passes.append((renaming, hot_leaders))
 
     labels = memberships.select("node", F.col("node").alias("component")).limit(0)
-    for renaming in reversed(renamings):
-        followed = renaming.join(labels.toDF("component", "final"), "component", "left")
+    for renaming, hot_leaders in reversed(passes):
+        followed = salted_join(renaming, labels.toDF("component", "final"), ["component"], ["node"], "left", hot_leaders)
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from minutebook.functions import wire
 from minutebook.functions.evaluation import computed_once, fields_computed_once
-from minutebook.functions.strict_json import parse_strict
+from minutebook.functions.strict_json import SEALED_VALUE, is_one_value, parse_sealed
 from minutebook.functions.times import bucket_of, parse_instant
+from minutebook.operators.skew import over_all_cores
 
 PARTITION = ("topic", "partition_id")
 MESSAGE = (*PARTITION, "log_offset")
@@ -17,23 +18,25 @@ EVENT_FIELDS = ("event_id", "tenant_id", "event_type", "value", "occurred_at")
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """Add the event in each `payload` and, if it is neither null nor usable, the first `reason` why not."""
-    raw = F.col("raw")
+    payload, sealed, raw = F.col("payload"), F.col("sealed"), F.col("raw")
     has_value = raw["value"].isNotNull() & ~F.is_variant_null(raw["value"])
     reason = (
-        F.when(F.col("payload").isNull(), None)
+        F.when(payload.isNull(), None)
         .when(raw.isNull(), "not_object")
         .when(F.col("event_id").isNull(), "bad_event_id")
         .when(F.col("event_type").isNull(), "bad_type")
         .when(has_value & F.col("value").isNull(), "bad_value")
         .when(F.col("occurred_at").isNull(), "bad_time")
     )
-    parsed = F.try_variant_get(parse_strict(F.col("payload")), "$", wire.RAW_EVENT)
+    parsed = F.when(is_one_value(sealed, payload), F.try_variant_get(sealed, SEALED_VALUE, wire.RAW_EVENT))
     return (
-        messages.withColumn("raw", computed_once(parsed))
+        over_all_cores(messages)
+        .withColumn("sealed", parse_sealed(payload))
+        .withColumn("raw", computed_once(parsed))
         .select("*", fields_computed_once(F.struct(*wire.typed_fields(raw))))
         .withColumn("occurred_at", computed_once(parse_instant(F.col("occurred_at"))))
         .withColumn("reason", reason)
-        .drop("raw")
+        .drop("sealed", "raw")
     )
 
 

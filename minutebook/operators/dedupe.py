@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.wire import tenant_or_default
+from minutebook.operators.skew import salted_join
 
 CONTENT = ("tenant_id", "event_type", "value", "occurred_at")
 COUNTED_FIELDS = ("event_type", "value", "occurred_at")
@@ -33,11 +34,9 @@ def events_with_repeats(deliveries: DataFrame) -> DataFrame:
 
 
 def already_claimed(deliveries: DataFrame, claims: DataFrame) -> DataFrame:
-    """The deliveries that a store with these claims would turn away, each with the claim that stops it.
-
-    Both sides come straight from a scan, so adaptive execution splits the partition of a stuck id.
-    """
-    return deliveries.join(claims, "event_id").select("seq", "batch_id", "event_id", "shard_id", "claimed_at")
+    """The deliveries that a store with these claims would turn away, each with the claim that stops it."""
+    refused = salted_join(deliveries, claims, ["event_id"], ["seq"])
+    return refused.select("seq", "batch_id", "event_id", "shard_id", "claimed_at")
 
 
 def conflicting_repeats(deliveries: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from minutebook.functions import wire
 from minutebook.functions.arithmetic import is_finite
 from minutebook.functions.evaluation import computed_once
-from minutebook.functions.strict_json import opens_with, parse_strict
+from minutebook.functions.strict_json import SEALED_VALUE, is_one_value, opens_with, parse_sealed
 from minutebook.functions.times import iso_text
+from minutebook.operators.skew import over_all_cores
 
 # Answers to a request. 202 says that the events are durably queued, not yet that they are counted.
 STATUS_ACCEPTED = 202
@@ -26,29 +27,35 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     """Add the verdict on each request's `body`.
 
     - `shape`: `single` for a JSON object, `batch` for an array, else `other`
-    - `elements`: the submitted values as a variant array, empty for other shapes
-    - `events`: per element, its typed fields as `sent` and its `bad_fields`
+    - `events`: per submitted event, its typed fields as `sent` and its `bad_fields`; empty for other shapes
+    - `keys`: per submitted event, all its top-level keys
     - `error`: why the request is rejected, null if it is accepted
     """
-    body, document = F.col("body"), F.col("document")
-    shape = (
-        F.when(document.isNull(), "other")
-        .when(opens_with(body, "{"), "single")
-        .when(opens_with(body, "["), "batch")
-        .otherwise("other")
-    )
-    elements = F.when(F.col("shape") == "single", F.array(document)).otherwise(
-        F.coalesce(F.try_variant_get(document, "$", "array<variant>"), F.array())
-    )
-    events = F.col("events")
+    body, sealed, shape, events = (F.col(name) for name in ("body", "sealed", "shape", "events"))
+    is_json = F.col("is_json")
+    named_shape = F.when(is_json & opens_with(body, "{"), "single").when(is_json & opens_with(body, "["), "batch")
+
+    def elements_as(kind: str) -> Column:
+        """The submitted values, each null unless it is an object."""
+        return (
+            F.when(shape == "single", F.array(F.try_variant_get(sealed, SEALED_VALUE, kind)))
+            .when(shape == "batch", F.try_variant_get(sealed, SEALED_VALUE, f"array<{kind}>"))
+            .otherwise(F.array())
+        )
+
     all_valid = F.size(events).between(1, wire.MAX_EVENTS_PER_REQUEST) & F.forall(events, is_valid)
+    verdict = {
+        "keys": F.transform(elements_as("map<string, variant>"), F.map_keys),
+        "error": F.when(~is_json, INVALID_JSON).when(~all_valid, INVALID_EVENT),
+    }
     return (
-        requests.withColumn("document", computed_once(parse_strict(body)))
-        .withColumn("shape", shape)
-        .withColumn("elements", elements)
-        .withColumn("events", computed_once(_judge_elements(F.col("elements"))))
-        .withColumn("error", F.when(document.isNull(), INVALID_JSON).when(~all_valid, INVALID_EVENT))
-        .drop("document")
+        over_all_cores(requests)
+        .withColumn("sealed", computed_once(parse_sealed(body)))
+        .withColumn("is_json", is_one_value(sealed, body))
+        .withColumn("shape", named_shape.otherwise("other"))
+        .withColumn("events", computed_once(_judge_events(elements_as(wire.RAW_EVENT))))
+        .withColumns(verdict)
+        .drop("sealed", "is_json")
     )
 
 
@@ -111,7 +118,7 @@ def admit(judged: DataFrame) -> DataFrame:
         judged.withColumns({"issues": F.when(~is_accepted(), issues()), "body": F.when(~is_accepted(), F.col("body"))})
         .select("*", F.posexplode_outer(F.when(is_accepted(), F.col("events"))).alias("event_index", "event"))
         .withColumns(fields)
-        .drop("elements", "events", "event")
+        .drop("keys", "events", "event")
     )
 
 
@@ -131,9 +138,8 @@ def screen_history(history: DataFrame) -> DataFrame:
     )
 
 
-def _judge_elements(elements: Column) -> Column:
+def _judge_events(raw_events: Column) -> Column:
     """One `transform` per step: inside a lambda Spark would compute a repeated expression every time."""
-    raw_events = F.transform(elements, lambda element: F.try_variant_get(element, "$", wire.RAW_EVENT))
     typed = F.transform(
         raw_events, lambda raw: F.struct(raw.alias("raw"), F.struct(*wire.typed_fields(raw)).alias("sent"))
     )

@@ -12,6 +12,8 @@ from minutebook.operators import ingest
 from minutebook.operators.batches import batch_writes, has_failed
 from minutebook.operators.skew import salted_join
 
+METRIC_PREFIX = "minutebook_"
+
 # The upper bounds of the duration histograms in seconds, spelt as their `le` labels.
 INGEST_BOUNDS = ("0.0005", "0.001", "0.0025", "0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "1", "+Inf")
 BATCH_APPLY_BOUNDS = ("0.001", "0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "1", "2.5", "+Inf")
@@ -52,3 +54,22 @@ def counters(requests: DataFrame, deliveries: DataFrame, attempts: DataFrame, la
         "consumer_lag": lag,
     }
     return handled.withColumns(amounts).unpivot([], list(amounts), "metric", "amount")
+
+
+def exposition(amounts: DataFrame, histograms: DataFrame) -> DataFrame:
+    """`counters` and `duration_histograms` in the Prometheus text format: one row of `text` per metric `family`."""
+    is_gauge = F.col("metric") == "consumer_lag"
+    name = F.concat(F.lit(METRIC_PREFIX), "metric", F.when(is_gauge, "").otherwise("_total"))
+    kind = F.when(is_gauge, "gauge").otherwise("counter")
+    plain = amounts.select(name, F.format_string("# TYPE %1$s %2$s\n%1$s %3$d", name, kind, "amount"))
+
+    name = F.concat(F.lit(METRIC_PREFIX), "metric", F.lit("_duration_seconds"))
+    line = F.format_string('%s_bucket{le="%s"} %d', "family", "le", "cumulative_count").alias("line")
+    lines = F.array_join(F.sort_array(F.collect_list(F.struct(F.col("le").cast("double"), line)))["line"], "\n")
+    layout = "# TYPE %1$s histogram\n%2$s\n%1$s_sum %3$.6f\n%1$s_count %4$d"
+    bucketed = (
+        histograms.withColumn("family", name)
+        .groupBy("family")
+        .agg(F.format_string(layout, "family", lines, F.max("sum_s"), F.max("observations")))
+    )
+    return plain.union(bucketed).toDF("family", "text")

@@ -11,7 +11,7 @@ from minutebook.functions.times import micros_between
 from minutebook.operators.decode import PARTITION, distinct_messages, payload_bytes
 from minutebook.operators.ordered import Running, even_blocks, latest, row_count, with_running
 from minutebook.operators.search import first_reaching
-from minutebook.operators.skew import hot_keys, salted_join
+from minutebook.operators.skew import join_few_keys
 from minutebook.session import materialize
 
 SUBSCRIPTION = ("consumer_group", "topic")
@@ -85,8 +85,7 @@ def lag_at_polls(asked: DataFrame, commits: DataFrame, blocks: Column) -> DataFr
 
 def lag_history(probes: DataFrame, commits: DataFrame) -> DataFrame:
     """Every group's lag at every poll of its topics. A failed poll carries on with the last end that was seen."""
-    hot_topics = hot_keys(probes, ["topic"])
-    asked = salted_join(polls(probes), subscriptions(commits), ["topic"], ["partition_id", "at"], hot=hot_topics)
+    asked = join_few_keys(polls(probes), subscriptions(commits), ["topic"], ["partition_id", "at"])
     instants = probes.select("probed_at").union(commits.select("committed_at")).toDF("at")
     return lag_at_polls(asked, commits, even_blocks(instants, ["at"]))
 

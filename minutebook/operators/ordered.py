@@ -57,11 +57,13 @@ def even_blocks(frame: DataFrame, order: Sequence[str]) -> Column:
     fractions = _array_literal(f"{index / wanted}D" for index in range(1, wanted))
     values = [_as_number(frame, name) for name in order]
     found = frame.agg(*(F.percentile_approx(value, fractions, 4 * wanted) for value in values)).first()
-    place, *tie_place = (_place_among(value, sorted(set(cuts or [0.0]))) for value, cuts in zip(values, found))
-    if not tie_place:
-        return place
-    is_on_cut = place % 2 == 1
-    return place * (2 * wanted) + F.when(is_on_cut, tie_place[0]).otherwise(0)
+    cuts = [sorted(set(quantiles or [0.0])) for quantiles in found]
+
+    def with_ties_cut(place: Column) -> Column:
+        is_on_cut = place % 2 == 1
+        return place * (2 * wanted) + F.when(is_on_cut, _place_among(values[1], cuts[1])).otherwise(0)
+
+    return _place_among(values[0], cuts[0], with_ties_cut if len(order) > 1 else None)
 
 
 def with_running(
@@ -115,12 +117,15 @@ def _array_literal(items: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(items)})")
 
 
-def _place_among(value: Column, cuts: Sequence[float]) -> Column:
-    """Where `value` falls among the sorted `cuts`, by binary search: even between two cuts, odd on one."""
+def _place_among(value: Column, cuts: Sequence[float], finish: Callable[[Column], Column] | None = None) -> Column:
+    """Where `value` falls among the sorted `cuts`, by binary search: even between two cuts, odd on one.
+
+    The result is declared non-null, or a join on it would search a second time to filter out nulls.
+    """
     edges = _array_literal(f"{edge!r}D" for cut in cuts for edge in (math.nextafter(cut, -math.inf), cut))
-    strides = _array_literal(str(1 << bit) for bit in reversed(range((2 * len(cuts)).bit_length())))
+    strides = _array_literal(f"{1 << bit}L" for bit in reversed(range((2 * len(cuts)).bit_length())))
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(edges, passed + stride - 1) < value, passed + stride).otherwise(passed)
+        return F.when(F.get(edges, (passed + stride - 1).cast("int")) < value, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance).cast("long")
+    return F.coalesce(F.aggregate(strides, F.lit(0).cast("long"), advance, finish), F.lit(0))

@@ -39,11 +39,9 @@ def rejections(judged: DataFrame) -> DataFrame:
 
 def unknown_keys(judged: DataFrame) -> DataFrame:
     """The top-level keys that accepted events carry and ingest drops: misspelt fields and schema drift."""
-    keys = F.map_keys(F.variant_get("element", "$", "map<string, variant>"))
     return (
         judged.where(is_accepted())
-        .select(*REQUEST_ORDER, F.explode("elements").alias("element"))
-        .select(*REQUEST_ORDER, keys.alias("keys"))
+        .select(*REQUEST_ORDER, F.explode("keys").alias("keys"))
         .withColumn("lacks_id", ~F.array_contains("keys", "eventId"))
         .withColumn("key_name", F.explode(F.array_except("keys", F.lit(list(wire.EVENT_KEYS)))))
         .groupBy("key_name")

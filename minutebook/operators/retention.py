@@ -30,8 +30,8 @@ def passing_rows(rows: DataFrame, retention_us: int, rows_per_stretch: int = ROW
         stopped = chains.where("stopped").select("event_id", F.element_at("passed", -1)["at"].alias("origin"))
         if stopped.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        resumed = salted_join(rows, stopped, ["event_id"], ["seq"])
-        waiting = resumed.where(F.col("at") > F.col("origin") + retention_us)
+        resumed = salted_join(waiting.drop("origin"), stopped, ["event_id"], ["seq"])
+        waiting = materialize(resumed.where(F.col("at") > F.col("origin") + retention_us))
 
 
 def _walk(rows: DataFrame, fields: list[str], retention_us: int, rows_per_stretch: int) -> DataFrame:

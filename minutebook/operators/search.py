@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.arithmetic import floor_div
+from minutebook.operators.skew import join_with_salts, salted_join
+from minutebook.session import materialize, parallelism
 
 FAN_OUT = 128
 
@@ -20,39 +22,48 @@ def first_reaching(series: DataFrame, questions: DataFrame, keys: Sequence[str],
     a later sibling is high enough and then descends into it: one equi-join per step, on nodes of bounded size.
     """
     levels = _pack(series, keys, fan_out)
-    found = questions.withColumns({"hit": F.lit(None), "hit_level": F.lit(None).cast("int")})
+    at_node = [*keys, "node"]
 
     def ancestor(level: int) -> Column:
         return floor_div(F.col("after"), fan_out**level)
 
-    def visit(frame: DataFrame, level: int, node: Column, applies: Column, beyond: Column) -> DataFrame:
-        high_enough = F.filter("children", lambda row: (row["place"] > beyond) & (row["height"] >= F.col("target")))
+    def fetch_children(asked: DataFrame, level: int, is_descent: bool) -> DataFrame:
+        """High nodes are few and all busy, so each is copied. Which leaves attract many answers must be looked up."""
+        if is_descent and level == 0:
+            return salted_join(materialize(asked), levels[0], at_node, ["after"], "left")
+        copies = min(fan_out**level, parallelism(series.sparkSession))
+        return join_with_salts(asked, levels[level], at_node, ["after"], "left", F.lit(copies))
+
+    def visit(asked: DataFrame, level: int, is_descent: bool) -> DataFrame:
+        hit = F.col("hit")
+        applies = hit.isNotNull() & (F.col("hit_level") > level) if is_descent else hit.isNull()
+        node = F.coalesce(F.when(applies, hit["place"]), ancestor(level + 1))
+        high_enough = F.filter(
+            "children", lambda row: (row["place"] > ancestor(level)) & (row["height"] >= F.col("target"))
+        )
         step = {
-            "hit": F.when(applies, F.array_min(high_enough)).otherwise(F.col("hit")),
+            "hit": F.when(applies, F.array_min(high_enough)).otherwise(hit),
             "hit_level": F.when(applies, level).otherwise(F.col("hit_level")),
         }
-        at_node = frame.withColumn("node", node).join(levels[level], [*keys, "node"], "left")
-        return at_node.withColumns(step).drop("node", "children")
+        return fetch_children(asked.withColumn("node", node), level, is_descent).withColumns(step).drop("children")
 
+    no_hit = F.lit(None).cast(levels[0].schema["children"].dataType.elementType.simpleString())
+    found = questions.withColumns({"hit": no_hit, "hit_level": F.lit(0)})
     for level in range(len(levels)):
-        found = visit(found, level, ancestor(level + 1), F.col("hit").isNull(), ancestor(level))
+        found = visit(found, level, is_descent=False)
     for level in reversed(range(len(levels) - 1)):
-        descends = F.col("hit").isNotNull() & (F.col("hit_level") > level)
-        node = F.when(descends, F.col("hit.place")).otherwise(ancestor(level + 1))
-        found = visit(found, level, node, descends, ancestor(level))
-    return found.withColumn("answer", F.col("hit.answer")).drop("hit", "hit_level")
+        found = visit(found, level, is_descent=True)
+    return found.select(*questions.columns, "hit.answer")
 
 
 def _pack(series: DataFrame, keys: Sequence[str], fan_out: int) -> list[DataFrame]:
     """The levels of nodes, from those that hold rows up to the one that holds a whole key."""
     last_place = series.agg(F.max("place")).first()[0] or 0
-    no_answer = F.lit(None).cast(series.schema["answer"].dataType).alias("answer")
+    no_answer = F.lit(None).cast(series.schema["answer"].dataType)
+    as_row = {"place": F.col("node"), "height": F.array_max("children.height"), "answer": no_answer}
     levels: list[DataFrame] = []
-    rows = series
     while not levels or fan_out ** len(levels) <= last_place:
-        nodes = rows.groupBy(*keys, floor_div(F.col("place"), fan_out).alias("node")).agg(
-            F.collect_list(F.struct("place", "height", "answer")).alias("children")
-        )
-        levels.append(nodes)
-        rows = nodes.select(*keys, F.col("node").alias("place"), F.array_max("children.height").alias("height"), no_answer)
+        rows = levels[-1].withColumns(as_row) if levels else series
+        nodes = rows.groupBy(*keys, floor_div(F.col("place"), fan_out).alias("node"))
+        levels.append(nodes.agg(F.collect_list(F.struct("place", "height", "answer")).alias("children")))
     return levels

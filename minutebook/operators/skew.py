@@ -1,4 +1,4 @@
-"""A lookup join in which no key, however common, ends up in a single task.
+"""Even work for all tasks, chiefly a lookup join in which no key, however common, ends up in a single one.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. It cannot help when the
 lookup side is an aggregate on the join key, which is the usual case here.
@@ -21,11 +21,23 @@ def frequent_items(value: Column, most: int, tracked: int) -> Column:
     return F.call_function("approx_top_k", value, F.lit(most), F.lit(tracked))
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold more than one task's share of the rows: at most `MAX_SALTS` of them."""
+def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """Aggregate to the hashes of the keys with more than one task's share of the rows: at most `MAX_SALTS`."""
     salts = _salts(frame)
-    size, commonest = frame.agg(F.count("*"), frequent_items(F.xxhash64(*keys), salts, 16 * salts)).first()
-    return [key_hash for key_hash, count in commonest or [] if count * salts > size]
+    commonest = frequent_items(F.xxhash64(*keys), salts, 16 * salts)
+    return F.filter(commonest, lambda entry: entry["count"] * salts > F.count("*"))["item"]
+
+
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Find the `hot_key_hashes` of a frame, in one scan of its key columns."""
+    return frame.agg(hot_key_hashes(frame, keys)).first()[0] or []
+
+
+def over_all_cores(frame: DataFrame) -> DataFrame:
+    """Spread a small scan over the idle cores before costly work on each row. A large scan is left as it is."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_small = not frame.isStreaming and 2 * frame.rdd.getNumPartitions() < cores
+    return frame.repartition(cores) if is_small else frame
 
 
 def salted_join(
@@ -45,6 +57,18 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts_of_key = F.when(F.xxhash64(*keys).isin(list(hot)), _salts(rows)).otherwise(1)
+    return join_with_salts(rows, lookup, keys, spread_by, how, salts_of_key)
+
+
+def join_few_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join on keys that are few and all hot, such as topics. It needs no scan to find the hot ones."""
+    return join_with_salts(rows, lookup, keys, spread_by, "inner", F.lit(_salts(rows)))
+
+
+def join_with_salts(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str, salts_of_key: Column
+) -> DataFrame:
+    """Join with each key's rows spread over `salts_of_key` copies of its lookup rows."""
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts_of_key).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -16,6 +16,7 @@ from minutebook.sources.dataset import Dataset, Table
 from minutebook.sources.store import (
     CLAIMS,
     ROLLUP_DELTAS,
+    ROLLUPS,
     Store,
     bucket_within,
     claim_and_count_by_day,
@@ -99,6 +100,15 @@ def expire_claims(
     return reconcile.expiry_exposure(store.claims(), expired, deliveries)
 
 
+def compact_store(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Bring the store up to date, fold its deltas into the day folders, and report what each day then holds."""
+    store = _open_store(spark, output, *read_tables(spark, data_dir, "processed_events", "stored_rollups"))
+    store.apply(read_table(spark, data_dir, "event_deliveries"))
+    store.compact()
+    days = store.read(ROLLUPS).groupBy(F.to_date("day").alias("day"))
+    return days.agg(F.count("*").alias("rollup_rows"), *rollups.summed_figures())
+
+
 def merge_rollups(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Add up the rollups of all shards into one table kept by day. A rerun replaces it."""
     merged = rollups.merge(read_table(spark, data_dir, "stored_rollups"), shards=F.count("*"))

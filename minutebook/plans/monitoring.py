@@ -47,6 +47,11 @@ def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.duration_histograms(*read_tables(spark, data_dir, "ingest_requests", "batch_attempts"))
 
 
+def metrics_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters, the lag gauge and the histograms as Prometheus text, for a textfile collector or a push."""
+    return metrics.exposition(metrics_counters(spark, data_dir), duration_histograms(spark, data_dir))
+
+
 def batch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that failed, how often they were retried and written, and whether they recovered."""
     return batches.retry_report(*read_tables(spark, data_dir, "batch_attempts", "event_deliveries"))

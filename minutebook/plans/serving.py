@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutebook.functions.lag import lag_state
 from minutebook.operators import dashboard, offsets
 from minutebook.plans.defaults import COUNTER_GROUP, LIVE_TOPIC, STORE_COPIED_AT
 from minutebook.session import work_folder
-from minutebook.sources.tables import read_table, read_tables
+from minutebook.sources.dataset import Dataset, Table
+from minutebook.sources.tables import read_table
 
 
 def store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +53,29 @@ def dashboard_snapshot(
     topic: str = LIVE_TOPIC,
     output: str | None = None,
 ) -> DataFrame:
-    """Write totals, lag, top types and the last half hour as one JSON document in a new folder, and return it."""
-    stored, probes, commits = read_tables(spark, data_dir, "stored_rollups", "offset_probes", "offset_commits")
-    known = probes.where(F.col("probed_at") <= F.lit(now)), commits.where(F.col("committed_at") <= F.lit(now))
-    document = dashboard.snapshot(stored, offsets.total_lag(*known, group, topic), now)
-    path = output or work_folder(spark, "snapshot")
-    document.write.json(path)
-    written = spark.read.schema(document.schema).json(path)
+    """Write totals, lag, top types and the last half hour as one JSON document, and return it as written."""
+    stored = read_table(spark, data_dir, "stored_rollups")
+    document = dashboard.snapshot(stored, _lag_at(spark, data_dir, now, group, topic), now)
+    table = Table("snapshot", document.schema.toDDL(), file_format="json")
+    written = Dataset(spark, output or work_folder(spark, "snapshot")).replace(table, document)
     return written.select("totals.*", "lag", "top", F.col("buckets").alias("recent"))
+
+
+def dashboard_tiles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = STORE_COPIED_AT,
+    group: str = COUNTER_GROUP,
+    topic: str = LIVE_TOPIC,
+) -> DataFrame:
+    """The dashboard's headline figures as one row: totals, the current and the completed minutes, and the lag."""
+    tiles = dashboard.tiles(read_table(spark, data_dir, "stored_rollups"), now)
+    with_lag = tiles.withColumn("lag", _lag_at(spark, data_dir, now, group, topic))
+    return with_lag.withColumn("lag_state", lag_state(F.col("lag")))
+
+
+def _lag_at(spark: SparkSession, data_dir: str, now: datetime, group: str, topic: str) -> Column:
+    probes = read_table(spark, data_dir, "offset_probes").where(F.col("probed_at") <= F.lit(now))
+    commits = read_table(spark, data_dir, "offset_commits").where(F.col("committed_at") <= F.lit(now))
+    return offsets.total_lag(probes, commits, group, topic)

@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time as plain DuckDB SQL. The tests compare each job with its statement.
 
-`NAME.sql` belongs to the job `NAME`. `{{part}}` stands for the query in `shared/part.sql`. The statements expect
-the input tables as views under their names, and the time zone UTC.
+`NAME.sql` belongs to the job `NAME`. `{{part}}` stands for another job's statement or for one in `shared/`. The
+statements expect the input tables as views under their names, and the time zone UTC.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ def stated_jobs() -> list[str]:
 
 
 def equivalent_sql(name: str) -> str:
-    """A job's statement, with the shared parts filled in."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)}}", lambda part: f"(\n{equivalent_sql('shared/' + part[1])})", text)
+    """A statement, with its parts filled in."""
+    own, shared = files(__name__) / f"{name}.sql", files(__name__) / "shared" / f"{name}.sql"
+    text = (own if own.is_file() else shared).read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)}}", lambda part: f"(\n{equivalent_sql(part[1])})", text)

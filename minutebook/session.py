@@ -76,11 +76,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, so that rereading it survives lost executors."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return frame.checkpoint()
+    """Compute `frame` once into a table in the shared folder, so that rereading it survives lost executors.
+
+    Unlike `checkpoint()`, a table can be read by column and has a true size. A checkpoint inherits its plan's size
+    estimate, which in a loop of joins grows until planning alone takes minutes.
+    """
+    path = work_folder(frame.sparkSession, "scratch")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from minutebook.functions.lag import lag_state
 from minutebook.operators.decode import PARTITION
 from minutebook.operators.offsets import READER, lag_at_polls, polls
 from minutebook.operators.ordered import even_blocks, latest, with_running
+from minutebook.operators.skew import join_few_keys
 from minutebook.sources.dataset import Commit, Table
 from minutebook.streaming.two_streams import TwoStreamJob
 
@@ -36,8 +37,9 @@ class LagAlerts(TwoStreamJob):
         blocks = even_blocks(ripe, ["at"])
         moves = ripe.where(F.col("commit_id").isNotNull())
         answered = polls(ripe.where(F.col("end_offset").isNotNull()).withColumnRenamed("at", "probed_at"))
+        asked = join_few_keys(answered, moves.select(*READER).distinct(), PARTITION, ["at"])
         readings = (
-            lag_at_polls(answered.join(moves.select(*READER).distinct(), list(PARTITION)), moves, blocks)
+            lag_at_polls(asked, moves, blocks)
             .where(F.col("committed_offset").isNotNull())
             .select(*READER, F.col("probed_at").alias("at"), "lag", lag_state(F.col("lag")).alias("state"))
         )

@@ -18,7 +18,7 @@ PUBLISHED_FIELDS = f"""
     SELECT request_id, event_index, sent_id, coalesce(sent_tenant, 'demo') AS tenant_id, event_type,
            coalesce(sent_value, 1) AS "value",
            coalesce(sent_time, strftime(received_at, '%Y-%m-%dT%H:%M:%S.%gZ')) AS occurred_at
-    FROM ({equivalent_sql("shared/accepted_events")})
+    FROM ({equivalent_sql("accepted_events")})
 """
 
 
