@@ -150,7 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--retention-hours", type=int, default=24)
     store.set_defaults(run=_store)
 
-    jobs = commands.add_parser("job", help="run a job over a folder of tables").add_subparsers(required=True, metavar="JOB")
+    by_name = commands.add_parser("job", help="run a job over a folder of tables")
+    jobs = by_name.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         summary = inspect.getdoc(job)
         _add_job_arguments(jobs.add_parser(name, help=summary.splitlines()[0], description=summary), job)

@@ -1,4 +1,4 @@
-"""Whole-number division and sums that are never null."""
+"""Exact whole-number division, and a test for finite doubles."""
 
 from __future__ import annotations
 
@@ -16,11 +16,6 @@ def ceil_div(value: Column, divisor: Column | int) -> Column:
     return -floor_div(-value, divisor)
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """A sum in which nulls add nothing and no rows give 0."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities. Spark orders NaN above infinity."""
     return F.abs(value) < float("inf")

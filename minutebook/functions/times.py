@@ -106,5 +106,6 @@ def parse_instant(text: Column) -> Column:
     """
     local = F.left(text, F.length(text) - len("+hh:mm")).try_cast("timestamp")
     offset = F.right(text, F.lit(len("+hh:mm"))).try_cast("interval hour to minute")
-    instant = F.when(text.rlike(_DATE_OR_UTC_TIME), text.try_cast("timestamp")).when(text.rlike(_ZONED_TIME), local - offset)
+    as_written = text.try_cast("timestamp")
+    instant = F.when(text.rlike(_DATE_OR_UTC_TIME), as_written).when(text.rlike(_ZONED_TIME), local - offset)
     return F.date_trunc("millisecond", instant)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import sum_or_zero
+from minutebook.functions.aggregates import sum_or_zero
 from minutebook.functions.times import HOURS_PER_DAY, hour_number, hour_start
 from minutebook.models.daily_cycle import usual_at_this_hour
 from minutebook.operators.dedupe import first_wins

@@ -75,10 +75,11 @@ def _tenant_hours(cells: DataFrame) -> DataFrame:
     """Sum the types away, keeping in `log_ratio` what the G-test needs of them."""
     sent = F.col("deliveries")
     of_type = F.sum(sent).over(Window.partitionBy("tenant_id", "event_type"))
+    sums = (F.sum(name).alias(name) for name in ("deliveries", "late", "repeats", "log_ratio"))
     return (
         cells.withColumn("log_ratio", sent * F.log(sent / of_type))
         .groupBy("tenant_id", "hour")
-        .agg(F.count("*").alias("types"), *(F.sum(name).alias(name) for name in ("deliveries", "late", "repeats", "log_ratio")))
+        .agg(F.count("*").alias("types"), *sums)
     )
 
 

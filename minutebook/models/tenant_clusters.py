@@ -83,5 +83,5 @@ def _nearest(shares: list[str], means: dict[int, list]) -> Column:
         gaps = F.zip_with(F.array(*shares), F.lit(mean), lambda own, other: (own - other) * (own - other))
         return F.floor(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap) * 1e12)
 
-    options = (F.struct(distance(mean).alias("distance"), F.lit(number).alias("number")) for number, mean in means.items())
+    options = (F.struct(distance(mean), F.lit(number).alias("number")) for number, mean in means.items())
     return F.array_min(F.array(*options))["number"]

@@ -121,10 +121,9 @@ def retry_report(attempts: DataFrame, deliveries: DataFrame) -> DataFrame:
             F.max_by("error_text", F.when(has_failed(), turn)).alias("last_error"),
         )
     )
-    return (
-        report.join(batch_sizes(deliveries), "batch_id", "left")
-        .fillna({"deliveries": 0})
-        .select("batch_id", "attempts", "failures", "writes", "deliveries", "first_failed_at", "recovery_us", "last_error")
+    sized = report.join(batch_sizes(deliveries), "batch_id", "left").fillna({"deliveries": 0})
+    return sized.select(
+        "batch_id", "attempts", "failures", "writes", "deliveries", "first_failed_at", "recovery_us", "last_error"
     )
 
 

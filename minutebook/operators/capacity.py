@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import ceil_div, floor_div, sum_or_zero
+from minutebook.functions.aggregates import aggregate_rows, sum_or_zero
+from minutebook.functions.arithmetic import ceil_div, floor_div
 from minutebook.functions.times import MINUTES_PER_DAY, minute_number
 from minutebook.operators.ordered import Running, with_running
 from minutebook.session import materialize
@@ -34,17 +35,16 @@ def required_rates(deliveries: DataFrame, limits: Sequence[int] = BACKLOG_LIMITS
             too_low = max([untried[limit].start - 1, *(rate for rate, peak in peaks if peak >= limit)])
             untried[limit] = range(too_low + 1, enough[limit])
 
-    def outcome(limit: int) -> Column:
+    def outcome(limit: int) -> dict[str, object]:
         at_rate = F.col("rate") == enough[limit]
-        return F.struct(
-            F.lit(limit).alias("backlog_limit"),
-            F.lit(enough[limit]).cast("long").alias("rate_per_minute"),
-            F.coalesce(F.max(F.when(at_rate, F.col("backlog"))), F.lit(0)).alias("peak_backlog"),
-            sum_or_zero(F.when(at_rate, F.col("minutes_behind"))).alias("minutes_behind"),
-        )
-
-    outcomes = F.array(*map(outcome, limits)).alias("outcomes")
-    return _backlogs(minutes, set(enough.values())).agg(outcomes).select(F.inline("outcomes"))
+        return {
+            "backlog_limit": limit,
+            "rate_per_minute": F.lit(enough[limit]).cast("long"),
+            "peak_backlog": F.coalesce(F.max(F.when(at_rate, F.col("backlog"))), F.lit(0)),
+            "minutes_behind": sum_or_zero(F.when(at_rate, F.col("minutes_behind"))),
+        }
+
+    return aggregate_rows(_backlogs(minutes, set(enough.values())), map(outcome, limits))
 
 
 def _spread(rates: range) -> range:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.operators.skew import hot_key_hashes, hot_keys, salted_join
+from minutebook.operators.skew import hot_keys, salted_join
 from minutebook.session import materialize
 
 
@@ -21,18 +21,18 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     graph, passes = memberships, []
     while True:
         ties = materialize(_shared(graph, len(passes) // 2, hot_links))
-        profile = ties.agg(F.count("*"), hot_key_hashes(ties, ["node"]), hot_key_hashes(ties, ["leader"]))
-        size, hot_nodes, hot_leaders = profile.first()
+        size = ties.count()
         if not size:
             break
         renaming = ties.groupBy("node").agg(F.min_by("leader", "turn").alias("component"))
-        renamed = salted_join(ties, renaming, ["node"], ["link"], hot=hot_nodes)
+        renamed = salted_join(ties, renaming, ["node"], ["link"], hot=hot_keys(ties, ["node"], size))
         graph = renamed.select(F.col("component").alias("node"), "link").distinct()
-        passes.append((renaming, hot_leaders))
+        passes.append((renaming, hot_keys(ties, ["leader"], size)))
 
     labels = memberships.select("node", F.col("node").alias("component")).limit(0)
     for renaming, hot_leaders in reversed(passes):
-        followed = salted_join(renaming, labels.toDF("component", "final"), ["component"], ["node"], "left", hot_leaders)
+        later = labels.toDF("component", "final")
+        followed = salted_join(renaming, later, ["component"], ["node"], "left", hot_leaders)
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

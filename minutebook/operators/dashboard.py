@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import sum_or_zero
+from minutebook.functions.aggregates import commonest, sum_or_zero
 from minutebook.functions.times import first_bucket_from
 from minutebook.operators.rollups import ROLLUP_COLUMNS, merge, summed_figures
 
@@ -99,7 +99,7 @@ def tiles(rollups: DataFrame, now: datetime) -> DataFrame:
         sum_or_zero(of_types(events)).alias("events"),
         sum_or_zero(of_types(F.col("total"))).alias("value"),
         sum_or_zero(of_types(F.col("pairs"))).alias("buckets"),
-        F.min(of_types(F.struct((-events).alias("rarity"), "event_type")))["event_type"].alias("top_type"),
+        commonest("event_type", "event_count").alias("top_type"),
         F.max("minute").alias("current_bucket"),
         current.alias("current_count"),
         F.coalesce(F.sum(earlier), current).alias("completed_events"),
@@ -109,7 +109,7 @@ def tiles(rollups: DataFrame, now: datetime) -> DataFrame:
 
 def _top_list(rollups: DataFrame, limit: int) -> DataFrame:
     """One row with the `limit` commonest types as the array `top`; ties go by name."""
-    entry = F.struct((-F.col("event_count")).alias("rarity"), F.struct("event_type", "event_count", "total").alias("row"))
+    entry = F.struct(-F.col("event_count"), F.struct("event_type", "event_count", "total").alias("row"))
     best = (
         rollups.groupBy("event_type")
         .agg(*summed_figures())

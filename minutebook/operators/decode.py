@@ -9,7 +9,6 @@ from minutebook.functions import wire
 from minutebook.functions.evaluation import computed_once, fields_computed_once
 from minutebook.functions.strict_json import SEALED_VALUE, is_one_value, parse_sealed
 from minutebook.functions.times import bucket_of, parse_instant
-from minutebook.operators.skew import over_all_cores
 
 PARTITION = ("topic", "partition_id")
 MESSAGE = (*PARTITION, "log_offset")
@@ -30,8 +29,7 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     )
     parsed = F.when(is_one_value(sealed, payload), F.try_variant_get(sealed, SEALED_VALUE, wire.RAW_EVENT))
     return (
-        over_all_cores(messages)
-        .withColumn("sealed", parse_sealed(payload))
+        messages.withColumn("sealed", parse_sealed(payload))
         .withColumn("raw", computed_once(parsed))
         .select("*", fields_computed_once(F.struct(*wire.typed_fields(raw))))
         .withColumn("occurred_at", computed_once(parse_instant(F.col("occurred_at"))))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minutebook.functions.aggregates import named
 from minutebook.functions.wire import tenant_or_default
 from minutebook.operators.skew import salted_join
 
@@ -24,8 +25,7 @@ def first_wins(deliveries: DataFrame, *fields: str, order: Sequence[str] = ("seq
     """
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     first = F.min_by(F.struct(*fields), position).alias("first")
-    aggregates = (aggregate.alias(name) for name, aggregate in per_id.items())
-    return deliveries.groupBy("event_id").agg(first, *aggregates).select("event_id", "first.*", *per_id)
+    return deliveries.groupBy("event_id").agg(first, *named(per_id)).select("event_id", "first.*", *per_id)
 
 
 def events_with_repeats(deliveries: DataFrame) -> DataFrame:

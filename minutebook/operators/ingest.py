@@ -14,7 +14,6 @@ from minutebook.functions.arithmetic import is_finite
 from minutebook.functions.evaluation import computed_once
 from minutebook.functions.strict_json import SEALED_VALUE, is_one_value, opens_with, parse_sealed
 from minutebook.functions.times import iso_text
-from minutebook.operators.skew import over_all_cores
 
 # Answers to a request. 202 says that the events are durably queued, not yet that they are counted.
 STATUS_ACCEPTED = 202
@@ -49,8 +48,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         "error": F.when(~is_json, INVALID_JSON).when(~all_valid, INVALID_EVENT),
     }
     return (
-        over_all_cores(requests)
-        .withColumn("sealed", computed_once(parse_sealed(body)))
+        requests.withColumn("sealed", computed_once(parse_sealed(body)))
         .withColumn("is_json", is_one_value(sealed, body))
         .withColumn("shape", named_shape.otherwise("other"))
         .withColumn("events", computed_once(_judge_events(elements_as(wire.RAW_EVENT))))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import floor_div, sum_or_zero
+from minutebook.functions.aggregates import aggregate_rows, sum_or_zero
+from minutebook.functions.arithmetic import floor_div
 from minutebook.functions.times import MINUTE_US, MINUTES_PER_DAY, micros_between, minute_number, minute_of
 from minutebook.functions.wire import tenant_or_default
 from minutebook.operators.dedupe import COUNTED_FIELDS, first_wins
@@ -70,42 +71,44 @@ def allowance_loss(deliveries: DataFrame, allowances: Sequence[int] = ALLOWANCES
         *(F.count_if(minutes_past_end >= allowance).alias(f"lost_{allowance}") for allowance in allowances),
     )
     outcomes = (
-        F.struct(
-            F.lit(allowance).alias("allowance_minutes"),
-            sum_or_zero(f"lost_{allowance}").alias("dropped"),
-            F.coalesce(F.sum(f"lost_{allowance}") / F.sum("events"), F.lit(0.0)).alias("dropped_share"),
-            F.count_if(F.col(f"lost_{allowance}") > 0).alias("buckets_affected"),
-        )
+        {
+            "allowance_minutes": allowance,
+            "dropped": sum_or_zero(f"lost_{allowance}"),
+            "dropped_share": F.coalesce(F.sum(f"lost_{allowance}") / F.sum("events"), F.lit(0.0)),
+            "buckets_affected": F.count_if(F.col(f"lost_{allowance}") > 0),
+        }
         for allowance in allowances
     )
-    return per_bucket.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return aggregate_rows(per_bucket, outcomes)
 
 
 def retention_risk(deliveries: DataFrame, windows: Sequence[int] = RETENTION_WINDOWS_MINUTES) -> DataFrame:
     """For each retention window, the repeats that would come too late for it and the claims that it must hold."""
-    deliveries = deliveries.where(F.col("event_id").isNotNull())
-    ids = deliveries.groupBy("event_id").agg(
-        F.min_by("arrived_at", "seq").alias("claimed_at"), F.max("arrived_at").alias("last_at")
+    ids = materialize(
+        deliveries.groupBy("event_id")
+        .agg(F.min_by("arrived_at", "seq").alias("claimed_at"), F.max("arrived_at").alias("last_at"))
+        .select(F.when(_came_after("last_at", min(windows)), F.col("event_id")).alias("event_id"), "claimed_at")
     )
-    longest_wait = micros_between("claimed_at", "last_at")
-    at_risk = ids.where(longest_wait > min(windows) * MINUTE_US)
-    wait = micros_between("claimed_at", "arrived_at")
+    at_risk = ids.where(F.col("event_id").isNotNull())
     per_id = (
         salted_join(deliveries, at_risk, ["event_id"], ["seq"])
         .groupBy("event_id")
-        .agg(*(F.count_if(wait > window * MINUTE_US).alias(f"beyond_{window}") for window in windows))
+        .agg(*(F.count_if(_came_after("arrived_at", window)).alias(f"beyond_{window}") for window in windows))
     )
-    outcomes = (
-        F.struct(
-            F.lit(window).alias("window_minutes"),
-            sum_or_zero(f"beyond_{window}").alias("repeats_beyond"),
-            F.count_if(F.col(f"beyond_{window}") > 0).alias("ids_beyond"),
-        )
+    missed = (
+        {
+            "window_minutes": window,
+            "repeats_beyond": sum_or_zero(f"beyond_{window}"),
+            "ids_beyond": F.count_if(F.col(f"beyond_{window}") > 0),
+        }
         for window in windows
     )
-    missed = per_id.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-    held = _peak_claims(ids.where(longest_wait >= 0), windows)
-    return missed.join(held, "window_minutes", "left").fillna({"peak_claims": 0})
+    outcomes = aggregate_rows(per_id, missed).join(_peak_claims(ids, windows), "window_minutes", "left")
+    return outcomes.fillna({"peak_claims": 0})
+
+
+def _came_after(arrival: str, window_minutes: int) -> Column:
+    return micros_between("claimed_at", arrival) > window_minutes * MINUTE_US
 
 
 def _peak_claims(claims: DataFrame, windows: Sequence[int]) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import floor_div, sum_or_zero
+from minutebook.functions.aggregates import sum_or_zero
+from minutebook.functions.arithmetic import floor_div
 from minutebook.operators.batches import BATCH_SIZE
 from minutebook.operators.decode import (
     MESSAGE,
@@ -24,9 +25,8 @@ def partition_health(log: DataFrame) -> DataFrame:
     """Per partition: missing offsets, rows exported twice, and its load relative to the rest of its topic."""
     offset = F.col("log_offset")
     messages = log.groupBy(*MESSAGE).agg(F.count("*").alias("copies"), F.max(payload_bytes()).alias("bytes"))
-    steps = with_running(
-        messages, PARTITION, ["log_offset"], even_blocks(log, ["log_offset"]), previous=Running(F.max, offset, before=True)
-    )
+    blocks = even_blocks(log, ["log_offset"])
+    steps = with_running(messages, PARTITION, ["log_offset"], blocks, previous=Running(F.max, offset, before=True))
     skipped = F.coalesce(offset - F.col("previous") - 1, F.lit(0))
     partitions = steps.groupBy(*PARTITION).agg(
         F.min(offset).alias("first_offset"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import sum_or_zero
+from minutebook.functions.aggregates import aggregate_rows, sum_or_zero
 from minutebook.operators import ingest
 from minutebook.operators.batches import batch_writes, has_failed
 from minutebook.operators.skew import salted_join
@@ -22,16 +22,16 @@ BATCH_APPLY_BOUNDS = ("0.001", "0.005", "0.01", "0.025", "0.05", "0.1", "0.25",
 def cumulative_histogram(timings: DataFrame, metric: str, bounds: Sequence[str]) -> DataFrame:
     """One row per bound with the number of `duration_s` values at or below it, from a single aggregate."""
     rows = (
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.lit(bound).alias("le"),
-            F.count_if(F.col("duration_s") <= float(bound)).alias("cumulative_count"),
-            F.count("duration_s").alias("observations"),
-            sum_or_zero("duration_s").alias("sum_s"),
-        )
+        {
+            "metric": metric,
+            "le": bound,
+            "cumulative_count": F.count_if(F.col("duration_s") <= float(bound)),
+            "observations": F.count("duration_s"),
+            "sum_s": sum_or_zero("duration_s"),
+        }
         for bound in bounds
     )
-    return timings.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return aggregate_rows(timings, rows)
 
 
 def duration_histograms(requests: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import sum_or_zero
+from minutebook.functions.aggregates import sum_or_zero
 from minutebook.functions.lag import lag_behind, lag_state, read_position
 from minutebook.functions.times import micros_between
 from minutebook.operators.decode import PARTITION, distinct_messages, payload_bytes
@@ -22,7 +22,8 @@ COMMIT_ORDER = ("committed_at", "commit_id")
 def partition_ends(probes: DataFrame) -> DataFrame:
     """Each partition's `end_offset` at its latest successful poll."""
     answered = probes.where(F.col("end_offset").isNotNull())
-    return answered.groupBy(*PARTITION).agg(F.max(F.struct("probed_at", "end_offset"))["end_offset"].alias("end_offset"))
+    latest_end = F.max_by("end_offset", F.struct("probed_at", "end_offset"))
+    return answered.groupBy(*PARTITION).agg(latest_end.alias("end_offset"))
 
 
 def positions(commits: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from minutebook.functions.arithmetic import floor_div
+from minutebook.operators.skew import profile_rows
 from minutebook.session import parallelism
 
 BLOCKS_PER_TASK = 4
@@ -46,7 +47,7 @@ def latest(*fields: str, where: Column | None = None, before: bool = False) -> R
 
 
 def even_blocks(frame: DataFrame, order: Sequence[str]) -> Column:
-    """A block label that rises with `order` and cuts `frame` evenly. Finding the cuts takes one scan.
+    """A block label that rises with `order` and cuts `frame` evenly. The cuts come from a profile.
 
     `order` is one numeric or timestamp column and, optionally, a second that breaks ties. A value that
     many rows share is bound to be a cut itself; its rows are cut again by the tie-breaker. The label is a pure
@@ -56,7 +57,8 @@ def even_blocks(frame: DataFrame, order: Sequence[str]) -> Column:
     wanted = BLOCKS_PER_TASK * parallelism(frame.sparkSession)
     fractions = _array_literal(f"{index / wanted}D" for index in range(1, wanted))
     values = [_as_number(frame, name) for name in order]
-    found = frame.agg(*(F.percentile_approx(value, fractions, 4 * wanted) for value in values)).first()
+    profile = profile_rows(frame.select(*order), frame.count(), wanted)
+    found = profile.agg(*(F.percentile_approx(value, fractions, 4 * wanted) for value in values)).first()
     cuts = [sorted(set(quantiles or [0.0])) for quantiles in found]
 
     def with_ties_cut(place: Column) -> Column:
@@ -72,7 +74,8 @@ def with_running(
     """Add one column per running total, within `keys` along `order`.
 
     `blocks` must never fall as `order` rises. Use `even_blocks` for raw rows, and a calendar unit for rows that
-    are already aggregated by minute.
+    are already aggregated by minute. Without `keys`, Spark warns of a window with no partition; that window
+    holds one row per block.
     """
     inputs = {name: f"_{name}_input" for name in totals}
     rows = frame.withColumns({"_block": blocks} | {inputs[name]: total.value for name, total in totals.items()})

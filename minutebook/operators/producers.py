@@ -23,10 +23,11 @@ RETRY_WINDOW = timedelta(minutes=5)
 
 def rejections(judged: DataFrame) -> DataFrame:
     """Per day and producer: rejected requests, their invalid events, and the valid ones lost with them."""
+    producer = F.coalesce("producer", F.lit(UNKNOWN_PRODUCER))
     rejected = F.count_if(~is_accepted())
     return (
         judged.withColumn("valid_events", F.size(F.filter("events", is_valid)))
-        .groupBy(F.to_date("received_at").alias("day"), F.coalesce("producer", F.lit(UNKNOWN_PRODUCER)).alias("producer"))
+        .groupBy(F.to_date("received_at").alias("day"), producer.alias("producer"))
         .agg(
             F.count("*").alias("requests"),
             rejected.alias("rejected"),
@@ -83,7 +84,7 @@ def idless_retries(judged: DataFrame, within: timedelta = RETRY_WINDOW) -> DataF
 
 def retry_groups(judged: DataFrame) -> DataFrame:
     """Group the accepted requests that resent event ids tie together; a group is named by its earliest request."""
-    requests = materialize(judged.where(is_accepted()).select(*REQUEST_ORDER, F.array_distinct(_sent_ids()).alias("ids")))
+    requests = materialize(judged.where(is_accepted()).select(*REQUEST_ORDER, _sent_ids().alias("ids")))
     labels = connected_components(requests.select(F.col("request_id").alias("node"), F.explode("ids").alias("link")))
     members = materialize(
         requests.join(labels.withColumnRenamed("node", "request_id"), "request_id", "left").select(
@@ -115,7 +116,8 @@ def load_by_shape(judged: DataFrame) -> DataFrame:
         F.sum("accepted").alias("accepted"),
         F.sum(F.col("accepted") - F.size("ids")).alias("idless"),
     )
-    ids = requests.select("shape", F.explode("ids").alias("id")).groupBy("shape").agg(F.count_distinct("id").alias("ids"))
+    sent = requests.select("shape", F.explode("ids").alias("id"))
+    ids = sent.groupBy("shape").agg(F.count_distinct("id").alias("ids"))
     expected = F.col("idless") + F.coalesce("ids", F.lit(0))
     return (
         volumes.join(ids, "shape", "left")

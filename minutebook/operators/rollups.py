@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import sum_or_zero
+from minutebook.functions.aggregates import commonest, named, sum_or_zero
 from minutebook.functions.times import day_text, hour_text, iso_text, minute_of
 from minutebook.functions.wire import tenant_or_default
 
@@ -31,9 +31,7 @@ def summed_figures() -> list[Column]:
 def fold_by_minute(events: DataFrame, *keys: str, **measures: Column) -> DataFrame:
     """Count and total events per `minute` (a timestamp), type and further `keys`. A null value adds 0."""
     return events.groupBy(*keys, minute_of("occurred_at").alias("minute"), "event_type").agg(
-        F.count("*").alias("event_count"),
-        sum_or_zero("value").alias("total"),
-        *(measure.alias(name) for name, measure in measures.items()),
+        F.count("*").alias("event_count"), sum_or_zero("value").alias("total"), *named(measures)
     )
 
 
@@ -45,8 +43,7 @@ def fold(events: DataFrame, *keys: str, **measures: Column) -> DataFrame:
 
 def merge(rollups: DataFrame, **measures: Column) -> DataFrame:
     """Add up the rows of each bucket and type."""
-    extra = (measure.alias(name) for name, measure in measures.items())
-    return rollups.groupBy(*ROLLUP_KEY).agg(*summed_figures(), *extra)
+    return rollups.groupBy(*ROLLUP_KEY).agg(*summed_figures(), *named(measures))
 
 
 def by_day(rollups: DataFrame) -> DataFrame:
@@ -101,12 +98,11 @@ def tenant_daily_usage(events: DataFrame) -> DataFrame:
         F.count("*").alias("events"), F.sum("value").alias("value")
     )
     is_minute = F.col("minute").isNotNull()
-    commonest_first = F.struct((-F.col("events")).alias("rarity"), "event_type")
     return slices.groupBy(*owner).agg(
         F.sum(F.when(is_minute, F.col("events"))).alias("event_count"),
         sum_or_zero(F.when(is_minute, F.col("value"))).alias("total"),
         F.count("event_type").alias("event_types"),
         F.count("minute").alias("active_minutes"),
         F.max(F.when(is_minute, F.col("events"))).alias("peak_minute_count"),
-        F.min(F.when(~is_minute, commonest_first))["event_type"].alias("top_type"),
+        commonest("event_type", "events").alias("top_type"),
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from minutebook.functions.times import day_text, hour_of, hour_text, iso_text
 from minutebook.functions.wire import tenant_or_default
 from minutebook.operators.dedupe import first_wins
-from minutebook.operators.skew import frequent_items
 
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8 percent.
 HLL_PRECISION = 14
@@ -21,6 +20,8 @@ HOURLY_SKETCH_SCHEMA = "hour string, deliveries bigint, ids binary"
 # Estimated quantiles are off by at most 1/2000 of the ranks.
 QUANTILE_ACCURACY = 2000
 
+MERGE_GROUPS = 1024
+
 # A Bloom filter block is four 64-bit words and serves 14 claims, which each set two bits in every word:
 # under 3 bytes a claim, and about 1 false alarm in 400.
 FILTER_WORDS = ("word_0", "word_1", "word_2", "word_3")
@@ -66,12 +67,13 @@ def hourly_latency(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     def timings(records: DataFrame, metric: str, start: str) -> DataFrame:
         return records.select(F.lit(metric).alias("metric"), hour_of(start).alias("hour"), "duration_s")
 
+    quantiles = _quantiles("duration_s", {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99})
     return (
         timings(requests, "ingest", "received_at")
         .unionByName(timings(attempts, "batch_apply", "started_at"))
         .where(F.col("duration_s").isNotNull())
         .groupBy("metric", "hour")
-        .agg(F.count("*").alias("observations"), *_quantiles("duration_s", {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}))
+        .agg(F.count("*").alias("observations"), *quantiles)
     )
 
 
@@ -89,13 +91,20 @@ def value_spread(deliveries: DataFrame) -> DataFrame:
 def hot_event_ids(deliveries: DataFrame, one_in: int = 1000) -> DataFrame:
     """The ids that make up more than one in `one_in` deliveries, without a shuffle by id.
 
-    The sketch never underestimates a count, and overestimates by less than a third of that threshold.
+    A frequent-items sketch never underestimates a count, and at this size overestimates by less than a third of
+    the threshold. The tasks' sketches are merged in two levels, so that no task has to merge them all.
     """
-    summary = deliveries.agg(
-        F.count("*").alias("rows"), frequent_items(F.col("event_id"), 2 * one_in, 8 * one_in).alias("commonest")
+    reported, tracked = F.lit(2 * one_in), F.lit(8 * one_in)
+    merged_in_groups = deliveries.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "event_id", tracked).alias("sketch")
+    )
+    # Grouping by a constant gives no row for an empty table, where merging no sketches would fail.
+    merged = merged_in_groups.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
     )
+    candidates = F.call_function("approx_top_k_estimate", "sketch", reported)
     return (
-        summary.select("rows", F.inline("commonest").alias("event_id", "approx_deliveries"))
+        merged.select("rows", F.inline(candidates).alias("event_id", "approx_deliveries"))
         .where(F.col("approx_deliveries") * one_in > F.col("rows"))
         .drop("rows")
     )
@@ -108,8 +117,8 @@ def filter_blocks_for(claims: int) -> int:
 
 def build_claim_filter(claims: DataFrame, blocks: int) -> DataFrame:
     """A Bloom filter of the claimed ids as a table with one row per block, so no machine has to hold all of it."""
-    masks = _filter_masks()
-    return claims.groupBy(_filter_block(blocks).alias("block")).agg(*(F.bit_or(masks[word]).alias(word) for word in masks))
+    words = (F.bit_or(mask).alias(word) for word, mask in _filter_masks().items())
+    return claims.groupBy(_filter_block(blocks).alias("block")).agg(*words)
 
 
 def probe_claim_filter(ids: DataFrame, claim_filter: DataFrame, blocks: int) -> DataFrame:
@@ -141,6 +150,7 @@ def _filter_masks() -> dict[str, Column]:
     dice = F.xxhash64(F.lit("bits"), "event_id")
 
     def bit(piece: int) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(dice, 6 * piece).bitwiseAND(63).cast("int"))
+        position = F.shiftright(dice, 6 * piece).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
     return {word: bit(2 * index).bitwiseOR(bit(2 * index + 1)) for index, word in enumerate(FILTER_WORDS)}

@@ -1,4 +1,4 @@
-"""Even work for all tasks, chiefly a lookup join in which no key, however common, ends up in a single one.
+"""Even work for all tasks, chiefly lookup joins in which no key, however common, ends up in a single one.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. It cannot help when the
 lookup side is an aggregate on the join key, which is the usual case here.
@@ -13,31 +13,28 @@ from pyspark.sql import functions as F
 
 from minutebook.session import parallelism
 
-MAX_SALTS = 1024
+MAX_SALTS = 2048
+MIN_ROWS_TO_SALT = 10_000
+PROFILE_ROWS_PER_PIECE = 100
 
 
-def frequent_items(value: Column, most: int, tracked: int) -> Column:
-    """Aggregate to the `most` commonest values, as (item, count), in a sketch of `tracked` counters."""
-    return F.call_function("approx_top_k", value, F.lit(most), F.lit(tracked))
+def profile_rows(frame: DataFrame, size: int, pieces: int) -> DataFrame:
+    """Enough of a frame's `size` rows to see how it can be cut into `pieces` even ones.
 
-
-def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> Column:
-    """Aggregate to the hashes of the keys with more than one task's share of the rows: at most `MAX_SALTS`."""
-    salts = _salts(frame)
-    commonest = frequent_items(F.xxhash64(*keys), salts, 16 * salts)
-    return F.filter(commonest, lambda entry: entry["count"] * salts > F.count("*"))["item"]
-
-
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Find the `hot_key_hashes` of a frame, in one scan of its key columns."""
-    return frame.agg(hot_key_hashes(frame, keys)).first()[0] or []
+    A profile only ever decides which task gets which rows. Results are computed from all of them.
+    """
+    return frame.sample(min(1.0, PROFILE_ROWS_PER_PIECE * pieces / max(size, 1)), seed=0)
 
 
-def over_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread a small scan over the idle cores before costly work on each row. A large scan is left as it is."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    is_small = not frame.isStreaming and 2 * frame.rdd.getNumPartitions() < cores
-    return frame.repartition(cores) if is_small else frame
+def hot_keys(frame: DataFrame, keys: Sequence[str], size: int | None = None) -> list[int]:
+    """The hashes of the keys with more than one task's share of the rows, of which there are few by definition."""
+    size = frame.count() if size is None else size
+    if size < MIN_ROWS_TO_SALT:
+        return []
+    salts = _salts(frame)
+    one_share = min(PROFILE_ROWS_PER_PIECE, size / salts)
+    counts = profile_rows(frame.select(*keys), size, salts).groupBy(F.xxhash64(*keys)).count()
+    return [key_hash for key_hash, _ in counts.where(F.col("count") > one_share).collect()]
 
 
 def salted_join(
@@ -74,5 +71,11 @@ def join_with_salts(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a file scan or micro-batch with few splits over the idle cores. A large one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def _salts(frame: DataFrame) -> int:
-    return min(parallelism(frame.sparkSession), MAX_SALTS)
+    return min(2 * parallelism(frame.sparkSession), MAX_SALTS)

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import floor_div, sum_or_zero
+from minutebook.functions.aggregates import sum_or_zero
+from minutebook.functions.arithmetic import floor_div
 from minutebook.functions.evaluation import computed_once
 from minutebook.functions.times import MINUTES_PER_DAY, hour_number, hour_start, minute_number, minute_start
 from minutebook.operators.dashboard import TOP_TYPES

@@ -14,7 +14,8 @@ from minutebook import plans
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of `minutebook.plans` that starts with `(spark, data_dir)`."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    listed = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(entry.name) for entry in listed)
     return {
         name: function
         for module in modules

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.operators import ingest, producers
 from minutebook.session import work_folder
-from minutebook.sources.tables import read_table, table_path
+from minutebook.sources.tables import read_for_parsing, table_path
 from minutebook.streaming.service import ingest_files
 
 
@@ -49,4 +49,4 @@ def retry_request_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.judge_requests(read_table(spark, data_dir, "ingest_requests"))
+    return ingest.judge_requests(read_for_parsing(spark, data_dir, "ingest_requests"))

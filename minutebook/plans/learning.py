@@ -28,7 +28,9 @@ def batch_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.failure_risk(*read_tables(spark, data_dir, "batch_attempts", "event_deliveries"))
 
 
-def tenant_traffic_clusters(spark: SparkSession, data_dir: str, *, clusters: int = tenant_clusters.CLUSTERS) -> DataFrame:
+def tenant_traffic_clusters(
+    spark: SparkSession, data_dir: str, *, clusters: int = tenant_clusters.CLUSTERS
+) -> DataFrame:
     """Tenants grouped by their mix of event types: the kinds of workload that the service carries."""
     return tenant_clusters.cluster_tenants(read_table(spark, data_dir, "event_deliveries"), clusters)
 

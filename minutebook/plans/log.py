@@ -8,7 +8,7 @@ from minutebook.operators import decode, log_audit
 from minutebook.operators.batches import BATCH_SIZE
 from minutebook.session import work_folder
 from minutebook.sources.event_log import NumberedLog
-from minutebook.sources.tables import read_table
+from minutebook.sources.tables import read_for_parsing, read_table
 
 
 def publish_events(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def publish_events(spark: SparkSession, data_dir: str, *, output: str | None = N
 
 def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable log messages as typed events with their minute bucket."""
-    return decode.logged_events(read_table(spark, data_dir, "log_messages"))
+    return decode.logged_events(read_for_parsing(spark, data_dir, "log_messages"))
 
 
 def log_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,9 @@ def log_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_key_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids that break the log's keying rule, so that their repeats may reach different consumers."""
-    return log_audit.misplaced_ids(read_table(spark, data_dir, "log_messages"))
+    return log_audit.misplaced_ids(read_for_parsing(spark, data_dir, "log_messages"))
 
 
 def log_poison_stall(spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Where strict counting would halt on each partition, and how much would wait behind the poisoned batch."""
-    return log_audit.poison_stall(read_table(spark, data_dir, "log_messages"), batch_size)
+    return log_audit.poison_stall(read_for_parsing(spark, data_dir, "log_messages"), batch_size)

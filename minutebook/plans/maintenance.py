@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import sum_or_zero
+from minutebook.functions.aggregates import sum_or_zero
 from minutebook.functions.times import bucket_of
 from minutebook.operators import ingest, reconcile, rollups
 from minutebook.plans.defaults import REPAIR_END, REPAIR_START, STORE_COPIED_AT
@@ -43,7 +43,8 @@ def apply_batches_to_store(spark: SparkSession, data_dir: str, *, output: str |
     store.apply(read_table(spark, data_dir, "event_deliveries"))
     state = store.latest()
     additions = state.added(ROLLUP_DELTAS).select(*rollups.ROLLUP_KEY, F.col("event_count").alias("added"))
-    return rollups.merge(rollup_rows(state).unionByName(additions, allowMissingColumns=True), added=sum_or_zero("added"))
+    rows = rollup_rows(state).unionByName(additions, allowMissingColumns=True)
+    return rollups.merge(rows, added=sum_or_zero("added"))
 
 
 def claim_new_events(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

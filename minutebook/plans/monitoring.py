@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.operators import batches, capacity, metrics, offsets
 from minutebook.plans.defaults import COUNTER_GROUP, LIVE_TOPIC
-from minutebook.sources.tables import read_table, read_tables
+from minutebook.sources.tables import read_for_parsing, read_table, read_tables
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,10 @@ def metrics_counters(
     spark: SparkSession, data_dir: str, *, group: str = COUNTER_GROUP, topic: str = LIVE_TOPIC
 ) -> DataFrame:
     """The service's counters and its lag gauge."""
-    records = read_tables(spark, data_dir, "ingest_requests", "event_deliveries", "batch_attempts")
-    return metrics.counters(*records, offsets.total_lag(*_probes_and_commits(spark, data_dir), group, topic))
+    requests = read_for_parsing(spark, data_dir, "ingest_requests")
+    deliveries, attempts = read_tables(spark, data_dir, "event_deliveries", "batch_attempts")
+    lag = offsets.total_lag(*_probes_and_commits(spark, data_dir), group, topic)
+    return metrics.counters(requests, deliveries, attempts, lag)
 
 
 def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

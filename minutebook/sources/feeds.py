@@ -18,8 +18,8 @@ from minutebook.sources.location import Location
 # A replay has at least this many batches, files within these sizes, and so many files per task in a batch.
 MIN_REPLAY_BATCHES = 3
 MIN_ROWS_PER_FILE = 12_000
-MAX_ROWS_PER_FILE = 2_000_000
-MAX_FILES_PER_TASK = 4
+MAX_ROWS_PER_FILE = 5_000_000
+MAX_FILES_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,8 @@ class FileFeed:
         return configure(spark).read.schema(self.schema).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = configure(spark).readStream.schema(self.schema)
+        """The feed as a stream. No file is too old: by default Spark skips one dated a week before the newest."""
+        reader = configure(spark).readStream.schema(self.schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if not Location(spark, self.path).is_file():

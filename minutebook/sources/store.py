@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from minutebook.functions.arithmetic import sum_or_zero
+from minutebook.functions.aggregates import sum_or_zero
 from minutebook.functions.times import day_text, first_bucket_from
 from minutebook.operators.dedupe import COUNTED_FIELDS, first_wins
 from minutebook.operators.rollups import ROLLUP_SCHEMA, by_day, fold, merge

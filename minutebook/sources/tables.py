@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from minutebook.operators.skew import over_all_cores
 from minutebook.session import configure
 
 SCHEMAS = {
@@ -40,6 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose JSON is about to be parsed, which is worth all cores even if the table is one small file."""
+    return over_all_cores(read_table(spark, data_dir, name))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

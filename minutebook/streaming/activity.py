@@ -12,7 +12,9 @@ from minutebook.functions.wire import tenant_or_default
 from minutebook.sources.dataset import Commit, Table
 from minutebook.streaming.runner import StreamJob
 
-ENDED_SPELLS = Table("ended_spells", "tenant_id string, first_at timestamp, last_at timestamp, deliveries bigint")
+ENDED_SPELLS = Table(
+    "ended_spells", "tenant_id string, first_at timestamp, last_at timestamp, deliveries bigint", append_only=True
+)
 
 
 class TenantActivity(StreamJob):

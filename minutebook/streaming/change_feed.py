@@ -14,7 +14,7 @@ from minutebook.streaming.runner import StreamJob
 
 _VERSIONED_SCHEMA = f"{ROLLUP_SCHEMA}, version bigint"
 DELTAS = Table("deltas", _VERSIONED_SCHEMA)
-FEED = Table("feed", _VERSIONED_SCHEMA)
+FEED = Table("feed", _VERSIONED_SCHEMA, append_only=True)
 COPY = Table("rollups", f"{_VERSIONED_SCHEMA}, day string", partition_by="day")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from minutebook.operators.decode import decode_payloads, is_poison, is_usable
 from minutebook.operators.dedupe import COUNTED_FIELDS
+from minutebook.operators.skew import over_all_cores
 from minutebook.session import cached, concurrently
 from minutebook.sources.dataset import Table
 from minutebook.sources.event_log import BROKER_POSITION
@@ -55,7 +56,7 @@ class LogCounter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> int:
         """Apply one batch and return its number of messages."""
-        decoded = decode_payloads(batch).select(
+        decoded = decode_payloads(over_all_cores(batch)).select(
             *self.order,
             *COUNTED_FIELDS,
             F.when(is_usable(), F.col("event_id")).alias("event_id"),

@@ -15,9 +15,11 @@ from minutebook.sources.dataset import Commit, Table
 from minutebook.streaming.runner import StreamJob
 
 FIRST_DELIVERIES = Table(
-    "events", "event_id string, seq bigint, tenant_id string, event_type string, value double, occurred_at timestamp"
+    "events",
+    "event_id string, seq bigint, tenant_id string, event_type string, value double, occurred_at timestamp",
+    append_only=True,
 )
-EMITTED = Table("emitted", "seq bigint, event_id string, arrived_at timestamp")
+EMITTED = Table("emitted", "seq bigint, event_id string, arrived_at timestamp", append_only=True)
 HELD_IDS = Table("held_ids", "event_id string, at bigint")
 
 

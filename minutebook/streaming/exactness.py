@@ -43,7 +43,7 @@ class Unreliable:
         if self.after_write or not is_doomed:
             self.handler(batch, batch_id)
         if is_doomed:
-            raise InjectedFault(f"batch {batch_id} fails on purpose, {'after' if self.after_write else 'before'} writing")
+            raise InjectedFault(f"attempt {self.attempts}, at batch {batch_id}, fails on purpose")
 
 
 def once(events: DataFrame) -> DataFrame:

@@ -10,11 +10,16 @@ from minutebook.operators.decode import PARTITION
 from minutebook.operators.offsets import READER, lag_at_polls, polls
 from minutebook.operators.ordered import even_blocks, latest, with_running
 from minutebook.operators.skew import join_few_keys
+from minutebook.session import materialize
 from minutebook.sources.dataset import Commit, Table
 from minutebook.streaming.two_streams import TwoStreamJob
 
 _READER_SCHEMA = "consumer_group string, topic string, partition_id bigint"
-ALERTS = Table("alerts", f"{_READER_SCHEMA}, probed_at timestamp, lag bigint, state string, previous_state string")
+ALERTS = Table(
+    "alerts",
+    f"{_READER_SCHEMA}, probed_at timestamp, lag bigint, state string, previous_state string",
+    append_only=True,
+)
 STATES = Table("states", f"{_READER_SCHEMA}, at timestamp, state string")
 
 
@@ -38,7 +43,7 @@ class LagAlerts(TwoStreamJob):
         moves = ripe.where(F.col("commit_id").isNotNull())
         answered = polls(ripe.where(F.col("end_offset").isNotNull()).withColumnRenamed("at", "probed_at"))
         asked = join_few_keys(answered, moves.select(*READER).distinct(), PARTITION, ["at"])
-        readings = (
+        readings = materialize(
             lag_at_polls(asked, moves, blocks)
             .where(F.col("committed_offset").isNotNull())
             .select(*READER, F.col("probed_at").alias("at"), "lag", lag_state(F.col("lag")).alias("state"))

@@ -13,7 +13,9 @@ from minutebook.operators.ordered import Running, even_blocks, with_running
 from minutebook.sources.dataset import Commit, Table
 from minutebook.streaming.two_streams import TwoStreamJob
 
-OVERDUE = Table("overdue", "seq bigint, batch_id bigint, arrived_at timestamp, failed_attempts bigint")
+OVERDUE = Table(
+    "overdue", "seq bigint, batch_id bigint, arrived_at timestamp, failed_attempts bigint", append_only=True
+)
 
 
 class OverdueDeliveries(TwoStreamJob):

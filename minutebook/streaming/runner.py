@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
@@ -43,6 +44,15 @@ class RunMode:
     retry_pause_s: float = 0.0
     stop: threading.Event = field(default_factory=threading.Event)
 
+    @contextmanager
+    def stopping_on_error(self) -> Iterator[None]:
+        """If the block fails, stop the other streams that run in this mode."""
+        try:
+            yield
+        except BaseException:
+            self.stop.set()
+            raise
+
 
 def consume(
     stream: DataFrame, handler: BatchHandler, progress: str, mode: RunMode | None = None, output_mode: str = "append"

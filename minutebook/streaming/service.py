@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from minutebook.operators.skew import over_all_cores
 from minutebook.session import concurrently
 from minutebook.sources.dataset import Commit
 from minutebook.sources.event_log import INTAKE_POSITION, IntakeLog, write_intake
@@ -17,12 +17,15 @@ from minutebook.sources.tables import SCHEMAS
 from minutebook.streaming.counter import LogCounter
 from minutebook.streaming.runner import RunMode, StreamJob, consume
 
+# While a long backlog of requests is drained, the counter catches up with the log this often.
+CATCH_UP_EVERY_S = 30.0
+
 
 class Ingest(StreamJob, IntakeLog):
     """The first stage: a stream of raw requests into an `IntakeLog`."""
 
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
-        write_intake(commit, batch)
+        write_intake(commit, over_all_cores(batch))
 
 
 def ingest_files(
@@ -49,23 +52,26 @@ class ServiceSettings:
 
 
 def run_service(spark: SparkSession, settings: ServiceSettings, mode: RunMode | None = None) -> Store:
-    """Run both stages: one after the other to drain, or side by side until `mode.stop` is set or one fails."""
+    """Run both stages side by side, until all requests are counted or `mode.stop` is set.
+
+    If one stage fails for good, the other stops after its current batch and the error is raised.
+    """
     mode = mode or RunMode()
     log, store = IntakeLog(spark, f"{settings.root}/log"), Store(spark, f"{settings.root}/store")
-    stages = (
-        partial(ingest_files, spark, settings.requests, log.root.path, settings.files_per_batch, mode),
-        partial(count_intake, log, store, mode),
-    )
+    ingest_ended = threading.Event()
 
-    def stop_both_after(stage: Callable[[], object]) -> None:
+    def ingest() -> None:
         try:
-            stage()
+            with mode.stopping_on_error():
+                ingest_files(spark, settings.requests, log.root.path, settings.files_per_batch, mode)
         finally:
-            mode.stop.set()
+            ingest_ended.set()
+
+    def count() -> None:
+        with mode.stopping_on_error():
+            while mode.interval_s is None and not ingest_ended.wait(CATCH_UP_EVERY_S):
+                count_intake(log, store, mode)
+            count_intake(log, store, mode)
 
-    if mode.interval_s is None:
-        for stage in stages:
-            stage()
-    else:
-        concurrently(spark, *(partial(stop_both_after, stage) for stage in stages))
+    concurrently(spark, ingest, count)
     return store

@@ -18,10 +18,10 @@ _EVENT_SCHEMA = (
     "event_id string, seq bigint, tenant_id string, event_type string, value double, occurred_at timestamp, "
     "arrived_at timestamp"
 )
-LATE_EVENTS = Table("late_events", _EVENT_SCHEMA)
-COUNTED_EVENTS = Table("counted_events", _EVENT_SCHEMA)
+LATE_EVENTS = Table("late_events", _EVENT_SCHEMA, append_only=True)
+COUNTED_EVENTS = Table("counted_events", _EVENT_SCHEMA, append_only=True)
 OPEN_MINUTES = Table("open_minutes", ROLLUP_SCHEMA)
-CLOSED_MINUTES = Table("closed_minutes", ROLLUP_SCHEMA)
+CLOSED_MINUTES = Table("closed_minutes", ROLLUP_SCHEMA, append_only=True)
 WINDOW_DELTAS = Table("window_deltas", "window_start timestamp, event_type string, event_count bigint, total double")
 
 

@@ -107,7 +107,8 @@ def ingest_requests(dice: Random) -> list[dict]:
 
 def log_messages(dice: Random) -> list[dict]:
     rows = []
-    for topic, partition, size, clean_until in [("usage.live", 0, 1100, 700), ("usage.live", 1, 60, 60), ("usage.backfill", 1, 90, 0)]:
+    partitions = [("usage.live", 0, 1100, 700), ("usage.live", 1, 60, 60), ("usage.backfill", 1, 90, 0)]
+    for topic, partition, size, clean_until in partitions:
         offset = dice.choice([0, 2**33])
         for index in range(size):
             is_clean = index < clean_until
@@ -157,7 +158,9 @@ def processed_events(dice: Random) -> list[dict]:
     day_old = datetime(2026, 3, 1, 15, 20, 30, tzinfo=timezone.utc)
     times = [None, day_old, day_old - timedelta(microseconds=1), at()]
     ids = sorted({_event_id(dice) for _ in range(300)})
-    return [{"event_id": event_id, "shard_id": dice.randint(0, 2), "claimed_at": dice.choice(times)} for event_id in ids]
+    return [
+        {"event_id": event_id, "shard_id": dice.randint(0, 2), "claimed_at": dice.choice(times)} for event_id in ids
+    ]
 
 
 def stored_rollups(dice: Random) -> list[dict]:

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from minutebook.operators import skew
 from minutebook.session import build_session
 from minutebook.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables
@@ -21,6 +22,14 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def salting_at_any_size() -> Iterator[None]:
+    """The tests' tables are too small to need salts, but should take the path that large ones take."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_ROWS_TO_SALT", 1)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -16,7 +16,12 @@ from minutebook.sources.feeds import FileFeed
 from minutebook.sources.tables import SCHEMAS
 
 START = datetime(2026, 3, 2, 10, 0, tzinfo=timezone.utc)
-ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "double": pa.float64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def at(minutes: float = 0, **more: float) -> datetime:
@@ -29,8 +34,8 @@ def bucket(minutes: int) -> str:
 
 
 def delivery(seq: int, event_id: str, **fields: object) -> dict:
-    usual = {"batch_id": 1, "tenant_id": "acme", "event_type": "view", "value": 1.0, "occurred_at": at(), "arrived_at": at()}
-    return {"seq": seq, "event_id": event_id} | usual | fields
+    usual = {"batch_id": 1, "tenant_id": "acme", "event_type": "view", "value": 1.0}
+    return {"seq": seq, "event_id": event_id, "occurred_at": at(), "arrived_at": at()} | usual | fields
 
 
 def request(request_id: int, body: object, **fields: object) -> dict:
@@ -77,6 +82,10 @@ def first_deliveries(rows: Iterable[dict]) -> list[dict]:
     return list({row["event_id"]: row for row in sorted(rows, key=lambda row: -row["seq"])}.values())
 
 
+def tenant_of(row: dict) -> str:
+    return "demo" if row["tenant_id"] is None else row["tenant_id"]
+
+
 def dicts(result: DataFrame) -> list[dict]:
     """A result's rows, with times in UTC whatever the machine's zone."""
     return result.toArrow().to_pylist()

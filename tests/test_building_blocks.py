@@ -47,7 +47,7 @@ def test_running_totals_equal_a_walk_through_each_key(spark):
 
 
 def test_blocks_stay_small_when_a_third_of_the_rows_tie(spark):
-    frame = spark.range(30_000).withColumn("moment", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") * F.col("id")))
+    frame = spark.range(30_000).withColumn("moment", F.when(F.col("id") % 3 == 0, 7).otherwise(F.pow("id", 2)))
     sizes = [size for _, size in frame.groupBy(even_blocks(frame, ["moment", "id"])).count().collect()]
     assert max(sizes) < 30_000 / 16
 
@@ -80,10 +80,10 @@ def test_the_first_later_row_that_reaches_a_height_is_found(spark, fan_out):
     dice = Random(3)
     series = [(key, place, dice.randint(0, 99), f"{key}{place}") for key in "ab" for place in range(1, 65)]
     questions = [(key, place, dice.randint(0, 105)) for key, place, _, _ in series]
-    expected = [
-        (key, after, next((name for k, place, height, name in series if k == key and place > after and height >= target), None))
-        for key, after, target in questions
-    ]
+    expected = []
+    for key, after, target in questions:
+        later = (name for of, place, height, name in series if of == key and place > after and height >= target)
+        expected.append((key, after, next(later, None)))
     found = first_reaching(
         table(spark, "key place height answer", series), table(spark, "key after target", questions), ["key"], fan_out
     )
@@ -104,7 +104,9 @@ def test_components_follow_long_chains_and_crowded_links(spark):
 @pytest.mark.parametrize("rows_per_stretch", [3, 128])
 def test_retention_chains_are_exact_even_if_they_take_several_passes(spark, rows_per_stretch):
     dice = Random(4)
-    rows = [(dice.choice(["stuck", "stuck", f"e{dice.randint(0, 30)}"]), dice.randint(-100, 400), seq) for seq in range(500)]
+    rows = [
+        (dice.choice(["stuck", "stuck", f"e{dice.randint(0, 30)}"]), dice.randint(-100, 400), seq) for seq in range(500)
+    ]
     expected, last = [], {}
     for event_id, moment, seq in sorted(rows):
         if event_id not in last or moment > last[event_id] + 100:

@@ -23,7 +23,8 @@ def test_every_job_is_documented_and_listed(capsys):
 
 
 def test_a_job_takes_its_parameters_as_options(awkward_dir, tmp_path):
-    assert main(["job", "recent_minutes", awkward_dir, "--now", "2026-03-02T11:00Z", "--limit", "3", "--save", f"{tmp_path}/out"]) == 0
+    options = ["--now", "2026-03-02T11:00Z", "--limit", "3", "--save", str(tmp_path / "out")]
+    assert main(["job", "recent_minutes", awkward_dir, *options]) == 0
     assert pq.read_table(tmp_path / "out")["rank"].to_pylist() == [1, 2, 3]
 
 

@@ -82,7 +82,8 @@ def test_the_service_counts_a_retried_request_once_across_runs(spark, tmp_path):
     settings = ServiceSettings(requests.feed.path, str(tmp_path / "service"), files_per_batch=1)
     run_service(spark, settings)
     requests.add(request(3, retried | {"value": 1}), request(4, {"type": "view"}), request(5, [{"type": "lost"}, {}]))
-    assert tuples(run_service(spark, settings).rollups()) == [(bucket(0), "checkout", 1, 9.0), (bucket(0), "view", 2, 2.0)]
+    store = run_service(spark, settings)
+    assert tuples(store.rollups()) == [(bucket(0), "checkout", 1, 9.0), (bucket(0), "view", 2, 2.0)]
 
 
 def test_the_service_keeps_running_until_it_is_stopped(spark, tmp_path):

@@ -10,7 +10,9 @@ from tests.rows import at, bucket, frame, tuples
 
 
 def rollups(spark, *rows: tuple[int, str, int]):
-    stored = [{"bucket": bucket(minute), "event_type": kind, "event_count": size, "total": 1.0} for minute, kind, size in rows]
+    stored = [
+        {"bucket": bucket(minute), "event_type": kind, "event_count": size, "total": 1.0} for minute, kind, size in rows
+    ]
     return frame(spark, "stored_rollups", stored)
 
 
@@ -27,7 +29,7 @@ def test_the_timeseries_is_ordered_and_leaves_out_the_minute_that_its_floor_cuts
 
 def test_top_types_break_ties_by_name(spark):
     stored = rollups(spark, (0, "b", 2), (0, "c", 3), (1, "c", 1), (0, "a", 2))
-    assert [tuple(row) for row in dashboard.top_types(stored, 2).collect()] == [(1, "c", 4, 2.0, 100.0), (2, "a", 2, 1.0, 50.0)]
+    assert dashboard.top_types(stored, 2).collect() == [(1, "c", 4, 2.0, 100.0), (2, "a", 2, 1.0, 50.0)]
     assert dashboard.top_types(stored, 0).isEmpty()
 
 

@@ -35,6 +35,16 @@ def test_a_reader_keeps_its_snapshot_while_the_table_is_replaced(spark, dataset)
     assert tuples(after) == tuples(Dataset(spark, dataset.root.path).read(LEFT)) == [(5,), (6,)]
 
 
+def test_an_append_only_table_has_snapshots_too_but_does_not_grow_the_manifest(spark, dataset):
+    journal, snapshots = Table("journal", "id bigint", append_only=True), []
+    for number in range(3):
+        with dataset.commit() as commit:
+            commit.append(journal, spark.range(number, number + 1))
+        snapshots.append(dataset.latest())
+    assert [snapshot.read(journal).count() for snapshot in snapshots] == [1, 2, 3]
+    assert len(dataset.latest().parts_of(journal)) == 1
+
+
 def test_rows_are_routed_to_the_first_table_that_wants_them(spark, dataset):
     with dataset.commit() as commit:
         commit.route(spark.range(3), {LEFT: F.col("id") == 1, RIGHT: F.lit(True)})

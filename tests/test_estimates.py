@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from minutebook.operators import sketches
 from minutebook.plans import estimates
-from tests.rows import dicts, first_deliveries, read_rows, tuples
+from tests.rows import dicts, first_deliveries, read_rows, tenant_of, tuples
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -42,7 +42,7 @@ def test_distinct_events(spark, data_dir):
 def test_active_tenants(spark, data_dir):
     tenants = defaultdict(set)
     for row in read_rows(data_dir, "event_deliveries"):
-        tenants[row["event_type"], row["arrived_at"].date()].add("demo" if row["tenant_id"] is None else row["tenant_id"])
+        tenants[row["event_type"], row["arrived_at"].date()].add(tenant_of(row))
     found = tuples(estimates.approx_active_tenants(spark, data_dir))
     assert [row[:2] for row in found] == sorted(tenants)
     for kind, day, one_day, three_days in found:
@@ -52,7 +52,8 @@ def test_active_tenants(spark, data_dir):
 
 def test_latency_quantiles(spark, data_dir):
     durations = defaultdict(list)
-    for metric, table, start in [("ingest", "ingest_requests", "received_at"), ("batch_apply", "batch_attempts", "started_at")]:
+    sources = [("ingest", "ingest_requests", "received_at"), ("batch_apply", "batch_attempts", "started_at")]
+    for metric, table, start in sources:
         for row in read_rows(data_dir, table):
             if row["duration_s"] is not None:
                 durations[metric, row[start].replace(minute=0, second=0, microsecond=0)].append(row["duration_s"])
@@ -68,7 +69,8 @@ def test_value_quantiles(spark, data_dir):
         if row["value"] is not None:
             values[row["event_type"]].append(row["value"])
     found = tuples(estimates.approx_value_quantiles(spark, data_dir))
-    assert [row[:4] for row in found] == sorted((kind, len(seen), min(seen), max(seen)) for kind, seen in values.items())
+    exact = sorted((kind, len(seen), min(seen), max(seen)) for kind, seen in values.items())
+    assert [row[:4] for row in found] == exact
     for kind, _, _, _, *quantiles in found:
         assert all(is_quantile(*pair, values[kind]) for pair in zip(quantiles, (0.5, 0.9, 0.99)))
 

@@ -30,13 +30,15 @@ def test_ingest_publishes_the_accepted_events_with_defaults(spark, request, tabl
 
     rows = dicts(published)
     uses = Counter(row["event_id"] for row in rows)
-    assert all(row["event_id"] == row["sent_id"] or (row["sent_id"], uses[row["event_id"]]) == (None, 1) for row in rows)
+    assert all(row["event_id"] == row["sent_id"] for row in rows if row["sent_id"] is not None)
+    assert all(uses[row["event_id"]] == 1 for row in rows if row["sent_id"] is None)
     assert len({(row["event_id"], row["log_partition"]) for row in rows}) == len(uses)
     assert {row["log_partition"] for row in rows} <= {0, 1, 2}
 
 
 def test_a_rerun_of_ingest_publishes_nothing_new_and_generates_the_same_ids(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", ingest_requests=[request(1, [{"type": "a"}] * 2), request(2, {"type": "a"})])
+    without_ids = [request(1, [{"type": "a"}] * 2), request(2, {"type": "a"})]
+    data_dir = write_tables(tmp_path / "in", ingest_requests=without_ids)
     first = tuples(ingest_to_log(spark, data_dir, output=str(tmp_path / "log")))
     assert len(first) == 3
     assert tuples(ingest_to_log(spark, data_dir, output=str(tmp_path / "log"))) == first
@@ -70,9 +72,11 @@ def test_published_events_decode_back_without_loss(spark, request, tables):
     for event, row in zip(sent, dicts(publish_events(spark, data_dir).orderBy("seq")), strict=True):
         moment = event["occurred_at"].replace(microsecond=event["occurred_at"].microsecond // 1000 * 1000)
         content = [event["event_id"], event["tenant_id"], event["event_type"], event["value"]]
-        assert [row[name] for name in ("msg_key", "tenant_id", "event_type", "value", "occurred_at")] == [*content, moment]
+        assert [row[name] for name in ("msg_key", "tenant_id", "event_type", "value")] == content
+        assert row["occurred_at"] == moment
         text = moment.isoformat(timespec="milliseconds").replace("+00:00", "Z")
-        assert json.loads(row["payload"]) == dict(zip(["eventId", "tenantId", "type", "value", "occurredAt"], [*content, text]))
+        keys = ["eventId", "tenantId", "type", "value", "occurredAt"]
+        assert json.loads(row["payload"]) == dict(zip(keys, [*content, text]))
         assert homes.setdefault(row["msg_key"], row["log_partition"]) == row["log_partition"]
         offsets[row["log_partition"]].append(row["log_offset"])
     assert all(found == list(range(len(found))) for found in offsets.values())

@@ -16,7 +16,8 @@ def test_the_exposition_parses_back_to_the_counters_and_histograms(spark, reques
         expected[f"minutebook_{metric}" + ("" if metric == "consumer_lag" else "_total")] = amount
     for metric, bound, count, observations, seconds in database.sql(equivalent_sql("duration_histograms")).fetchall():
         family = f"minutebook_{metric}_duration_seconds"
-        expected |= {f'{family}_bucket{{le="{bound}"}}': count, f"{family}_count": observations, f"{family}_sum": seconds}
+        expected[f'{family}_bucket{{le="{bound}"}}'] = count
+        expected |= {f"{family}_count": observations, f"{family}_sum": seconds}
 
     families = {family: text.splitlines() for family, text in tuples(metrics_exposition(spark, data_dir))}
     samples = dict(line.split() for lines in families.values() for line in lines[1:])

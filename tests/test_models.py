@@ -12,7 +12,7 @@ import pytest
 
 from minutebook.plans import learning
 from tests.comparison import assert_same_rows
-from tests.rows import at, delivery, dicts, first_deliveries, read_rows, tuples, write_tables
+from tests.rows import at, delivery, dicts, first_deliveries, read_rows, tenant_of, tuples, write_tables
 
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 JOBS = [
@@ -74,7 +74,8 @@ def test_arrivals_after_the_cutoff_change_no_prediction(spark, sample_dir, tmp_p
     rows = read_rows(sample_dir, "event_deliveries")
     cutoff = cutoff_of(rows)
     changed = {"event_type": "newcomer", "occurred_at": cutoff - HOUR}
-    other_future = write_tables(tmp_path, event_deliveries=[r | changed if r["arrived_at"] >= cutoff else r for r in rows])
+    altered = [row | changed if row["arrived_at"] >= cutoff else row for row in rows]
+    other_future = write_tables(tmp_path, event_deliveries=altered)
     assert_same_rows(tuples(job(spark, other_future).drop(held_out)), tuples(job(spark, sample_dir).drop(held_out)))
 
 
@@ -92,14 +93,14 @@ def test_the_failure_risk_beats_the_failure_share(spark, large_dir):
 def test_a_risk_does_not_depend_on_its_own_outcome_or_on_later_ones(spark, awkward_dir, tmp_path):
     attempts = read_rows(awkward_dir, "batch_attempts")
     moment = sorted(row["started_at"] for row in attempts)[-20]
-    flipped = [
-        row | {"outcome": "failed_before_commit" if row["outcome"] == "ok" else "ok"} if row["started_at"] >= moment else row
-        for row in attempts
-    ]
-    other_dir = write_tables(tmp_path, batch_attempts=flipped, event_deliveries=read_rows(awkward_dir, "event_deliveries"))
+    for row in attempts:
+        if row["started_at"] >= moment:
+            row["outcome"] = "failed_before_commit" if row["outcome"] == "ok" else "ok"
+    sent = read_rows(awkward_dir, "event_deliveries")
+    other_dir = write_tables(tmp_path, batch_attempts=attempts, event_deliveries=sent)
     unaffected = {row["attempt_id"] for row in attempts if row["started_at"] <= moment}
     first, second = (
-        [row for row in tuples(learning.batch_failure_risk(spark, folder), "attempt_id", "risk") if row[0] in unaffected]
+        [row for row in tuples(learning.batch_failure_risk(spark, folder).drop("failed")) if row[0] in unaffected]
         for folder in (awkward_dir, other_dir)
     )
     assert first and all(0 <= risk <= 1 for _, risk in first)
@@ -112,7 +113,7 @@ def test_clusters_are_stable_and_no_worse_than_a_split_by_the_top_type(spark, re
     events = first_deliveries(read_rows(data_dir, "event_deliveries"))
     kinds, mixes = [kind for kind, _ in leaders(events)], defaultdict(Counter)
     for row in events:
-        mixes["demo" if row["tenant_id"] is None else row["tenant_id"]][row["event_type"]] += 1
+        mixes[tenant_of(row)][row["event_type"]] += 1
 
     found = tuples(learning.tenant_traffic_clusters(spark, data_dir))
     assert [row[:2] for row in found] == sorted((name, mix.total()) for name, mix in mixes.items() if mix.total() >= 20)

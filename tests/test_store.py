@@ -9,7 +9,7 @@ from minutebook.plans import maintenance
 from minutebook.sources import store as store_module
 from minutebook.sources.store import CLAIMS, ROLLUP_DELTAS, ROLLUPS, ApplyResult, Store
 from tests.comparison import assert_same_rows
-from tests.rows import at, bucket, deliveries, delivery, read_rows, tuples
+from tests.rows import at, bucket, deliveries, delivery, frame, read_rows, tuples
 
 DAY = 24 * 60
 
@@ -81,14 +81,14 @@ def test_compaction_and_repair_rewrite_only_the_days_that_they_touch(spark, stor
 
     correction = fold(deliveries(spark, delivery(5, "e", occurred_at=at(DAY + 1)), delivery(6, "outside")))
     store.replace_range(at(DAY), at(DAY + 5), correction)
-    assert tuples(store.rollups(), "bucket", "event_count") == [(bucket(0), 1), (bucket(DAY + 1), 1), (bucket(DAY + 5), 1)]
+    assert tuples(store.rollups(), "bucket", "event_count") == [(bucket(minute), 1) for minute in (0, DAY + 1, DAY + 5)]
     assert first_day in store.latest().parts_of(ROLLUPS)
     assert store.latest().parts_of(CLAIMS) == state.parts_of(CLAIMS)
 
 
 def test_an_expired_id_counts_again(spark, store):
-    claims = spark.createDataFrame([("old", at(-1)), ("new", at()), ("undated", None)], "event_id string, claimed_at timestamp")
-    store.load(claims)
+    times = {"old": at(-1), "new": at(), "undated": None}
+    store.load(frame(spark, "processed_events", ({"event_id": name, "claimed_at": times[name]} for name in times)))
     store.expire_claims(at())
     batch = deliveries(spark, delivery(1, "old"), delivery(2, "new"), delivery(3, "undated"))
     assert store.apply(batch) == ApplyResult(1, 2)
@@ -107,18 +107,24 @@ def test_applying_the_same_deliveries_again_adds_nothing(spark, awkward_dir, sto
     again = tuples(maintenance.apply_batches_to_store(spark, awkward_dir, output=store.root.path))
     assert_same_rows(again, [(*row[:-1], 0) for row in once])
     assert maintenance.claim_new_events(spark, awkward_dir, output=store.root.path).isEmpty()
-    every_id = {row["event_id"] for table in ("processed_events", "event_deliveries") for row in read_rows(awkward_dir, table)}
+    every_id = {
+        row["event_id"] for table in ("processed_events", "event_deliveries") for row in read_rows(awkward_dir, table)
+    }
     assert tuples(store.claims(), "event_id") == [(event_id,) for event_id in sorted(every_id)]
 
 
 def test_a_second_expiry_removes_nothing_more(spark, awkward_dir, store):
-    first = tuples(maintenance.expire_claims(spark, awkward_dir, output=store.root.path), "shard_id", "kept", "expired")
-    second = tuples(maintenance.expire_claims(spark, awkward_dir, output=store.root.path), "shard_id", "kept", "expired")
+    first, second = (
+        tuples(maintenance.expire_claims(spark, awkward_dir, output=store.root.path), "shard_id", "kept", "expired")
+        for _ in range(2)
+    )
     assert all(expired for _, _, expired in first)
     assert second == [(shard, kept, 0) for shard, kept, _ in first]
 
 
 def test_a_backfill_keeps_its_rejected_rows_and_writes_rollups_by_day(spark, awkward_dir, store):
-    days = {name[:10] for (name,) in tuples(maintenance.backfill_events_table(spark, awkward_dir, output=store.root.path), "bucket")}
+    loaded = maintenance.backfill_events_table(spark, awkward_dir, output=store.root.path)
+    days = {name[:10] for (name,) in tuples(loaded, "bucket")}
     assert {part.value for part in store.latest().parts_of(ROLLUPS)} == days
-    assert set(tuples(store.read(maintenance.REJECTED_ROWS), "reason")) == {("bad_time",), ("bad_type",), ("bad_value",)}
+    reasons = {reason for (reason,) in tuples(store.read(maintenance.REJECTED_ROWS), "reason")}
+    assert reasons == {"bad_time", "bad_type", "bad_value"}

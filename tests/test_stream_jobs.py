@@ -53,7 +53,8 @@ def test_first_deliveries_remember_claimed_and_emitted_ids(spark, tmp_path, inbo
 def test_retention_forgets_ids_and_is_not_extended_by_suppressed_rows(spark, inbox, folder):
     job = RetentionDedupe(spark, folder, timedelta(hours=1))
     run_with_crash(job, inbox.add(delivery(1, "a"), delivery(2, "gone"), delivery(3, "a", arrived_at=at(60))).stream())
-    job.run(inbox.add(delivery(4, "a", arrived_at=at(60)), delivery(5, "a", arrived_at=at(60, microseconds=1))).stream())
+    inbox.add(delivery(4, "a", arrived_at=at(60)), delivery(5, "a", arrived_at=at(60, microseconds=1)))
+    job.run(inbox.stream())
     assert tuples(job.emitted(), "seq", "claim_no") == [(1, 1), (2, 1), (5, 2)]
     assert tuples(job.held_ids()) == [("a",)]
 
@@ -67,7 +68,7 @@ def test_a_minute_is_appended_once_when_it_closes(spark, inbox, folder):
     inbox.add(delivery(5, "late", arrived_at=at(11)), delivery(6, "late", occurred_at=at(5), arrived_at=at(30)))
     job.run(inbox.stream())
     assert tuples(job.rollups()) == [(bucket(0), "view", 2, 2.0)]
-    assert [part.version for part in job.latest().parts_of(CLOSED_MINUTES)] == [2]
+    assert job.latest().added(CLOSED_MINUTES).isEmpty()
     assert tuples(job.late_events(), "seq") == [(5,)]
 
 
@@ -81,7 +82,8 @@ def test_an_event_counts_once_in_each_of_its_windows(spark, inbox, folder):
 def test_an_open_spell_survives_a_restart(spark, inbox, folder):
     job = TenantActivity(spark, folder, timedelta(minutes=15))
     run_with_crash(job, inbox.add(delivery(1, "a"), delivery(2, "b", tenant_id=None, arrived_at=at(15))).stream())
-    job.run(inbox.add(delivery(3, "a", arrived_at=at(15)), delivery(4, "a", arrived_at=at(30, microseconds=1))).stream())
+    inbox.add(delivery(3, "a", arrived_at=at(15)), delivery(4, "a", arrived_at=at(30, microseconds=1)))
+    job.run(inbox.stream())
     assert tuples(job.spells()) == [
         ("acme", at(0), at(15), 2, True),
         ("acme", at(30, microseconds=1), at(30, microseconds=1), 1, False),
@@ -108,13 +110,13 @@ def test_the_feed_holds_exactly_the_changed_rollups_and_may_be_read_in_any_order
 
 
 def test_lag_alerts_wait_for_everything_that_shares_an_instant(spark, tmp_path, folder):
-    where = {"topic": "usage.live", "partition_id": 0}
+    where = {"consumer_group": "g", "topic": "usage.live", "partition_id": 0}
 
     def probe(minute, end_offset):
         return where | {"probed_at": at(minute), "end_offset": end_offset}
 
     def commit(commit_id, minute, offset):
-        return where | {"commit_id": commit_id, "consumer_group": "g", "committed_at": at(minute), "committed_offset": offset}
+        return where | {"commit_id": commit_id, "committed_at": at(minute), "committed_offset": offset}
 
     probes = Inbox(spark, tmp_path, "offset_probes").add(probe(0, 9), probe(1, 10), probe(2, None), probe(3, 11))
     commits = Inbox(spark, tmp_path, "offset_commits").add(commit(1, 1, 10), commit(2, 3, 10))
@@ -126,7 +128,8 @@ def test_lag_alerts_wait_for_everything_that_shares_an_instant(spark, tmp_path,
     commits.add(commit(3, 3, 20))
     job.run(job.signals(probes.stream(), commits.stream()))
     job.finish()
-    assert tuples(job.alerts(), "probed_at", "lag", "state") == [(at(1), 0, "caught up"), (at(3), 5000, "falling behind")]
+    alerts = tuples(job.alerts(), "probed_at", "lag", "state")
+    assert alerts == [(at(1), 0, "caught up"), (at(3), 5000, "falling behind")]
 
 
 def test_a_delivery_is_reported_once_and_only_when_its_span_is_over(spark, tmp_path, inbox, folder):
@@ -134,8 +137,11 @@ def test_a_delivery_is_reported_once_and_only_when_its_span_is_over(spark, tmp_p
         return {"attempt_id": attempt_id, "batch_id": batch_id, "started_at": at(seconds=seconds), "outcome": outcome}
 
     attempts = Inbox(spark, tmp_path, "batch_attempts")
-    attempts.add(attempt(1, 1, 0, "failed_after_commit"), attempt(2, 1, 61, "ok"), attempt(3, 2, 90, "failed_before_commit"))
-    inbox.add(*(delivery(batch, "a", batch_id=batch, arrived_at=at(seconds=s)) for batch, s in [(1, 0), (2, 30), (3, 95)]))
+    attempts.add(
+        attempt(1, 1, 0, "failed_after_commit"), attempt(2, 1, 61, "ok"), attempt(3, 2, 90, "failed_before_commit")
+    )
+    arrivals = {1: at(), 2: at(seconds=30), 3: at(seconds=95)}
+    inbox.add(*(delivery(batch, "a", batch_id=batch, arrived_at=moment) for batch, moment in arrivals.items()))
     job = OverdueDeliveries(spark, folder, timedelta(seconds=60))
     run_with_crash(job, job.signals(inbox.stream(), attempts.stream()))
     assert tuples(job.deliveries(), "seq", "failed_attempts") == [(1, 1)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from random import Random
 
 from minutebook.operators import decode, ingest
 from tests.rows import at, dicts, frame, message, payload, request, tuples
@@ -67,7 +68,8 @@ def test_ingest_takes_only_real_utc_times(spark):
         "2026-03-02": False,
     }
     bodies = [{"type": "view", "occurredAt": text} for text in expected]
-    assert tuples(ingest.event_verdicts(judged(spark, bodies)), "request_id", "valid") == list(enumerate(expected.values()))
+    verdicts = ingest.event_verdicts(judged(spark, bodies))
+    assert tuples(verdicts, "request_id", "valid") == list(enumerate(expected.values()))
 
 
 def test_a_request_is_answered_as_a_whole(spark):
@@ -93,6 +95,26 @@ def test_a_request_is_answered_as_a_whole(spark):
     assert answers == [(index, *answer) for index, (_, answer) in enumerate(cases)]
 
 
+def test_randomly_damaged_bodies_are_json_exactly_when_python_says_so(spark):
+    dice, bodies = Random(6), []
+    for _ in range(5000):
+        characters = list(dice.choice([payload("a\\b"), f"[{payload('a', value=-1.5e-3)}, null, [true]]", "10", '"s"']))
+        for _ in range(dice.randint(1, 2)):
+            place = dice.choice([dice.randrange(len(characters)), len(characters)])
+            characters[place : place + dice.randint(0, 1)] = dice.choice('{}[],:"\\ \t\n\x00\xa0-+.0eE/')
+        bodies.append("".join(characters))
+
+    def is_json(text: str) -> bool:
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    answers = tuples(ingest.responses(judged(spark, bodies)), "request_id", "error")
+    assert [body for body, (_, error) in zip(bodies, answers) if is_json(body) == (error == "invalid_json")] == []
+
+
 def test_a_dead_letter_gets_the_first_reason_that_applies(spark):
     expected = {
         None: None,
