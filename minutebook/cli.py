@@ -18,7 +18,7 @@ from minutebook.operators import dashboard
 from minutebook.plans import verification
 from minutebook.plans.catalog import all_jobs
 from minutebook.session import build_session
-from minutebook.sources.event_log import stream_kafka
+from minutebook.sources.event_log import IntakeLog, send_to_kafka, stream_kafka
 from minutebook.sources.feeds import FileFeed
 from minutebook.sources.store import Store
 from minutebook.sources.tables import SCHEMAS
@@ -50,6 +50,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(log.latest().counters))
 
 
+def _forward(spark: SparkSession, args: argparse.Namespace) -> None:
+    def send(batch: DataFrame, _: int) -> None:
+        send_to_kafka(batch, args.kafka, args.topic)
+
+    consume(IntakeLog(spark, args.log).stream(), send, f"{args.log}/forwarded/{args.topic}", _run_mode(args))
+
+
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.kafka:
         messages = stream_kafka(spark, args.kafka, args.log, args.messages_per_batch)
@@ -127,6 +134,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     ingest.set_defaults(run=_ingest)
 
+    forward = commands.add_parser("forward", parents=[streaming], help="send what ingest published on to Kafka")
+    forward.add_argument("log", help="folder of the log")
+    forward.add_argument("topic")
+    forward.add_argument("--kafka", metavar="SERVERS", required=True)
+    forward.set_defaults(run=_forward)
+
     count = commands.add_parser("count", parents=[streaming], help="count a broker's log into a store")
     count.add_argument("log", help="folder of exported messages, or the topic with --kafka")
     count.add_argument("store", help="folder of the store")

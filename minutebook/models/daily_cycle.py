@@ -9,8 +9,13 @@ from minutebook.functions.times import HOURS_PER_DAY
 
 
 def usual_at_this_hour(observations: DataFrame, value: str) -> Column:
-    """For a row with a numbered `hour`, the median `value` observed at that hour of the day; null if none was."""
-    hour_of_day = F.pmod("hour", F.lit(HOURS_PER_DAY))
-    medians = observations.groupBy(hour_of_day.alias("hour_of_day")).agg(F.median(value).alias("usual"))
+    """For a row with a numbered `hour`, the median `value` observed at that hour of the day and its two neighbours.
+
+    A median keeps past surges and outages from echoing. It is null where nothing was observed.
+    """
+    hour = F.col("hour")
+    with_neighbours = observations.withColumn("hour", F.explode(F.sequence(hour - 1, hour + 1)))
+    hour_of_day = F.pmod(hour, F.lit(HOURS_PER_DAY))
+    medians = with_neighbours.groupBy(hour_of_day.alias("hour_of_day")).agg(F.median(value).alias("usual"))
     cycle = medians.agg(F.map_from_entries(F.collect_list(F.struct("hour_of_day", "usual"))))
     return F.try_element_at(cycle.scalar(), hour_of_day)

@@ -18,8 +18,7 @@ SETTLING_HOURS = 24
 def forecast_hourly(deliveries: DataFrame) -> DataFrame:
     """Forecast a day of arrivals for the leading types, beside what really arrived.
 
-    A forecast is the type's level times the service's shape at that hour of the day. Both are medians, so past
-    surges and outages do not echo, and an hour's shape also draws on its two neighbours.
+    A forecast is the type's level times the service's shape at that hour of the day. Both are medians.
     """
     first_hour, cutoff = _first_hour_and_cutoff(deliveries)
     events = first_wins(deliveries, "event_type", "arrived_at")
@@ -37,8 +36,7 @@ def forecast_hourly(deliveries: DataFrame) -> DataFrame:
         .withColumn("seen", F.when(is_past, F.col("event_count")))
     )
     relative = series.withColumn("relative", F.try_divide("seen", F.avg("seen").over(of_type)))
-    with_neighbours = relative.withColumn("hour", F.explode(F.sequence(hour - 1, hour + 1)))
-    shape = F.coalesce(usual_at_this_hour(with_neighbours, "relative"), F.lit(1.0))
+    shape = F.coalesce(usual_at_this_hour(relative, "relative"), F.lit(1.0))
     level = F.coalesce(F.median(F.try_divide("seen", "shape")).over(of_type), F.lit(0.0))
     return (
         series.withColumn("shape", shape)
@@ -51,8 +49,9 @@ def forecast_hourly(deliveries: DataFrame) -> DataFrame:
 def predict_settled(deliveries: DataFrame) -> DataFrame:
     """Predict what each of the last hours before the cutoff will count once its late events are in.
 
-    This is the additive method of claims reserving. Older hours tell how many events come in each later hour for
-    every event that came on time. A recent hour is owed those rates for the delays that it has not reached yet.
+    This is the additive method of loss reserving. Older hours tell how many events come at each delay, relative
+    to the usual on-time count at their hour of the day. A recent hour is owed those rates for the delays that it
+    has not reached yet. Scaling by its own count instead would overshoot after a surge.
     """
     first_hour, cutoff = _first_hour_and_cutoff(deliveries)
     hour, delay, events = F.col("hour"), F.col("delay"), F.col("events")
@@ -75,16 +74,19 @@ def predict_settled(deliveries: DataFrame) -> DataFrame:
         )
     )
 
+    in_service = triangle.where(hour >= first_hour)
+    scaled = triangle.withColumn("usual", F.coalesce(usual_at_this_hour(in_service, "after_0"), F.lit(0.0)))
+
     def rate(late: int) -> Column:
         is_known = hour.between(first_hour, cutoff - late - 1)
-        came, on_time = (F.sum(F.when(is_known, F.col(f"after_{hours}"))) for hours in (late, 0))
-        return F.coalesce(F.try_divide(came, on_time), F.lit(0.0))
+        came, usual = (F.sum(F.when(is_known, F.col(name))) for name in (f"after_{late}", "usual"))
+        return F.coalesce(F.try_divide(came, usual), F.lit(0.0))
 
     rates_ahead = F.slice("rates", (cutoff - hour).cast("int"), SETTLING_HOURS)
-    owed = F.col("after_0") * F.aggregate(rates_ahead, F.lit(0.0), lambda total, one: total + one)
+    owed = F.col("usual") * F.aggregate(rates_ahead, F.lit(0.0), lambda total, one: total + one)
     return (
-        triangle.where(hour >= cutoff - HOURS_PER_DAY)
-        .withColumn("rates", triangle.agg(F.array(*map(rate, delays))).scalar())
+        scaled.where(hour >= cutoff - HOURS_PER_DAY)
+        .withColumn("rates", scaled.agg(F.array(*map(rate, delays))).scalar())
         .select(hour_start(hour).alias("hour"), "seen", "settled", (F.col("seen") + owed).alias("predicted"))
     )
 

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from minutebook.functions.aggregates import sum_or_zero
+from minutebook.functions.aggregates import named, sum_or_zero
 from minutebook.functions.times import day_text, first_bucket_from
 from minutebook.operators.dedupe import COUNTED_FIELDS, first_wins
 from minutebook.operators.rollups import ROLLUP_SCHEMA, by_day, fold, merge
@@ -31,10 +31,10 @@ CLAIMS = Table(
 ROLLUP_DELTAS = Table("rollup_deltas", ROLLUP_SCHEMA)
 ROLLUPS = Table("rollups", f"{ROLLUP_SCHEMA}, day string", partition_by="day")
 
-# A batch's ids are broadcast only below this size, and only to spare a shuffle of at least this many claims.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-MIN_CLAIMS_FOR_BROADCAST = 2_000_000
-BROADCAST_BYTES_PER_ROW = 48
+# A batch is broadcast, as one 8-byte hash per event, only up to this size and only to spare a shuffle of that
+# many claims.
+MAX_BROADCAST_EVENTS = 5_000_000
+MIN_CLAIMS_FOR_BROADCAST = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -104,14 +104,11 @@ class Store(Dataset):
         self.merge_recent(ROLLUP_DELTAS, merge)
 
     def batch_audit(self) -> DataFrame:
-        """What each applied batch received, inserted and refused, as committed together with its rows."""
+        """What each applied batch received, inserted and refused, and how long it took, as committed with it."""
         inserted, duplicates = F.col("events_processed"), F.col("events_duplicate")
-        return (
-            self.history("batches", "events_processed", "events_duplicate")
-            .where(F.col("batches") > 0)
-            .select("version", (inserted + duplicates).alias("received"), inserted, duplicates)
-            .toDF("version", "received", "inserted", "duplicates")
-        )
+        figures = named({"received": inserted + duplicates, "inserted": inserted, "duplicates": duplicates})
+        commits = self.history("batches", "events_processed", "events_duplicate")
+        return commits.where(F.col("batches") > 0).select("version", *figures, "duration_s")
 
 
 def claim_and_count(commit: Commit, events: DataFrame, order: Sequence[str]) -> ApplyResult:
@@ -179,14 +176,14 @@ def _claim(commit: Commit, events: DataFrame, order: Sequence[str]) -> ApplyResu
 def _claims_to_check(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     """The claimed ids that a batch must be compared with.
 
-    A small batch is sent to the claims, which are then scanned but not shuffled. A large one is joined to them.
+    A small batch is sent to the claims, which are then scanned but not shuffled; a hash collision only lets one
+    claim too many through to the exact join. A large batch is joined to all of them.
     """
     claimed = snapshot.read(CLAIMS).select("event_id")
-    if snapshot.counters.get("claims", 0) < MIN_CLAIMS_FOR_BROADCAST:
+    if snapshot.counters.get("claims", 0) < MIN_CLAIMS_FOR_BROADCAST or events.count() > MAX_BROADCAST_EVENTS:
         return claimed
-    ids = events.select("event_id")
-    size = ids.agg(sum_or_zero(F.octet_length("event_id") + BROADCAST_BYTES_PER_ROW)).first()[0]
-    return claimed.join(F.broadcast(ids), "event_id", "left_semi") if size <= MAX_BROADCAST_BYTES else claimed
+    hashes = events.select(F.xxhash64("event_id").alias("id_hash"))
+    return claimed.join(F.broadcast(hashes), F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
 
 
 def _clear(commit: Commit) -> None:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from minutebook.operators import dashboard
+from minutebook.operators import dashboard, metrics
 from minutebook.operators.rollups import fold
 from minutebook.plans import maintenance
 from minutebook.sources import store as store_module
@@ -40,7 +40,9 @@ def test_the_first_delivery_wins_within_and_across_batches_and_tenants(spark, st
     assert store.apply(deliveries(spark, delivery(4, "a", tenant_id="other"))) == ApplyResult(0, 1)
     assert store.apply(deliveries(spark)) == ApplyResult(0, 0)
     assert totals(store) == (1, 10.0, 1)
-    assert tuples(store.batch_audit()) == [(1, 3, 1, 2), (2, 1, 0, 1), (3, 0, 0, 0)]
+    assert tuples(store.batch_audit().drop("duration_s")) == [(1, 3, 1, 2), (2, 1, 0, 1), (3, 0, 0, 0)]
+    timings = metrics.cumulative_histogram(store.batch_audit(), "batch_apply", ["0", "+Inf"])
+    assert tuples(timings, "cumulative_count") == [(0,), (3,)]
 
 
 def test_the_ids_of_a_failed_batch_can_still_be_counted(spark, store, monkeypatch):
@@ -53,10 +55,10 @@ def test_the_ids_of_a_failed_batch_can_still_be_counted(spark, store, monkeypatc
     assert store.apply(batch) == ApplyResult(2, 0)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
-def test_a_large_store_gives_the_same_answer_to_small_and_large_batches(spark, store, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_up_to", [2, 3])
+def test_a_large_store_gives_the_same_answer_to_small_and_large_batches(spark, store, monkeypatch, broadcast_up_to):
     monkeypatch.setattr(store_module, "MIN_CLAIMS_FOR_BROADCAST", 1)
-    monkeypatch.setattr(store_module, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(store_module, "MAX_BROADCAST_EVENTS", broadcast_up_to)
     store.apply(deliveries(spark, delivery(1, "a"), delivery(2, "b")))
     assert store.apply(deliveries(spark, delivery(3, "b"), delivery(4, "b"), delivery(5, "c"))) == ApplyResult(1, 2)
 

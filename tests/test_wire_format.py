@@ -133,7 +133,7 @@ def test_a_dead_letter_gets_the_first_reason_that_applies(spark):
     assert [row["reason"] for row in decoded(spark, list(expected))] == list(expected.values())
 
 
-def test_the_log_takes_dates_and_zones_and_never_rounds_up(spark):
+def test_the_log_takes_dates_and_zones_and_cuts_to_milliseconds(spark):
     expected = {
         "2026-03-02": at(hours=-10),
         "2026-03-02T10:15:59.9999999Z": at(15, seconds=59, milliseconds=999),
