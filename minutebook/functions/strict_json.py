@@ -31,7 +31,7 @@ def is_one_value(sealed: Column, text: Column) -> Column:
 
 def opens_with(text: Column, bracket: str) -> Column:
     """Whether a JSON text begins with `bracket`; far cheaper than asking for a large value's schema."""
-    return F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith(bracket)
+    return F.btrim(text, F.lit(JSON_WHITE_SPACE)).startswith(bracket)
 
 
 def string_or_null(value: Column) -> Column:
