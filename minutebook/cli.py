@@ -20,7 +20,7 @@ from minutebook.plans.catalog import all_jobs
 from minutebook.session import build_session
 from minutebook.sources.event_log import IntakeLog, send_to_kafka, stream_kafka
 from minutebook.sources.feeds import FileFeed
-from minutebook.sources.store import Store
+from minutebook.sources.store import CLAIMS, ROLLUP_DELTAS, ROLLUPS, Store
 from minutebook.sources.tables import SCHEMAS
 from minutebook.streaming.counter import LogCounter
 from minutebook.streaming.runner import RunMode, consume
@@ -33,6 +33,7 @@ VERDICT_COLUMNS = {
     verification.ingest_load_report: "is_exact",
 }
 
+STORE_ACTIONS = ("totals", "top", "timeseries", "audit", "compact", "expire", "unused", "reset")
 ROWS_SHOWN = 40
 FILES_PER_BATCH = 1000
 MESSAGES_PER_BATCH = 5_000_000
@@ -63,7 +64,7 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         messages = FileFeed(args.log, SCHEMAS["log_messages"], args.files_per_batch).stream(spark)
     store = Store(spark, args.store)
-    consume(messages, LogCounter(store, strict=args.strict), args.progress or f"{args.store}/progress", _run_mode(args))
+    consume(messages, LogCounter(store, strict=args.strict), store.progress_folder(args.reader), _run_mode(args))
     print(json.dumps(store.latest().counters))
 
 
@@ -87,6 +88,9 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> None:
             store.compact()
         case "expire":
             store.expire_claims(now - timedelta(hours=args.retention_hours))
+        case "unused":
+            for folder in store.unused_folders(CLAIMS, ROLLUPS, ROLLUP_DELTAS):
+                print(folder)
         case "reset":
             store.reset()
 
@@ -144,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     count.add_argument("log", help="folder of exported messages, or the topic with --kafka")
     count.add_argument("store", help="folder of the store")
     count.add_argument("--kafka", metavar="SERVERS", help="read from these brokers")
-    count.add_argument("--progress", help="where the read position is kept; by default in the store")
+    count.add_argument("--reader", default="log", help="names the read position; a new name reads from the start")
     count.add_argument("--strict", action="store_true", help="fail on an unusable payload instead of diverting it")
     count.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     count.add_argument("--messages-per-batch", type=int, default=MESSAGES_PER_BATCH, help="with --kafka")
@@ -155,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     service.set_defaults(run=_service)
 
     store = commands.add_parser("store", help="read or maintain a store")
-    store.add_argument("action", choices=["totals", "top", "timeseries", "audit", "compact", "expire", "reset"])
+    store.add_argument("action", choices=STORE_ACTIONS)
     store.add_argument("store", help="folder of the store")
     store.add_argument("--now", type=_instant, help="by default the clock")
     store.add_argument("--minutes", type=int, default=dashboard.TIMESERIES_MINUTES)

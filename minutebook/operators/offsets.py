@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.aggregates import sum_or_zero
 from minutebook.functions.lag import lag_behind, lag_state, read_position
-from minutebook.functions.times import micros_between
+from minutebook.functions.times import micros_between, minute_number
 from minutebook.operators.decode import PARTITION, distinct_messages, payload_bytes
 from minutebook.operators.ordered import Running, even_blocks, latest, row_count, with_running
 from minutebook.operators.search import first_reaching
@@ -64,21 +64,26 @@ def polls(probes: DataFrame) -> DataFrame:
     return probes.groupBy(*PARTITION, F.col("probed_at").alias("at")).agg(F.max("end_offset").alias("end_offset"))
 
 
-def lag_at_polls(asked: DataFrame, commits: DataFrame, blocks: Column) -> DataFrame:
-    """The lag at each of `asked`: `polls` with a `consumer_group`. `blocks` cuts the time `at`.
+def lag_at_polls(asked: DataFrame, commits: DataFrame) -> DataFrame:
+    """The lag at each of `asked`: `polls` with a `consumer_group`.
 
     This as-of join is a merge: polls and commits go on one time line, where each poll takes the latest of both.
+    Both are first reduced to one row per instant, so a minute of one reader is a small block.
     """
+    is_move = F.col("committed_offset").isNotNull()
+    moves = commits.groupBy(*READER, F.col("committed_at").alias("at")).agg(
+        F.max_by("committed_offset", "commit_id").alias("committed_offset")
+    )
     known = with_running(
-        asked.unionByName(commits.withColumnRenamed("committed_at", "at"), allowMissingColumns=True),
+        asked.unionByName(moves, allowMissingColumns=True),
         READER,
         ["at"],
-        blocks,
+        minute_number("at"),
         poll=latest("at", "end_offset", where=F.col("end_offset").isNotNull()),
-        commit=latest("at", "commit_id", "committed_offset", where=F.col("commit_id").isNotNull()),
+        commit=latest("at", "committed_offset", where=is_move),
     )
     return (
-        known.where(F.col("commit_id").isNull() & F.col("poll").isNotNull())
+        known.where(~is_move & F.col("poll").isNotNull())
         .select(*READER, F.col("at").alias("probed_at"), "poll.end_offset", "commit.committed_offset")
         .withColumn("lag", lag_behind())
     )
@@ -87,8 +92,7 @@ def lag_at_polls(asked: DataFrame, commits: DataFrame, blocks: Column) -> DataFr
 def lag_history(probes: DataFrame, commits: DataFrame) -> DataFrame:
     """Every group's lag at every poll of its topics. A failed poll carries on with the last end that was seen."""
     asked = join_few_keys(polls(probes), subscriptions(commits), ["topic"], ["partition_id", "at"])
-    instants = probes.select("probed_at").union(commits.select("committed_at")).toDF("at")
-    return lag_at_polls(asked, commits, even_blocks(instants, ["at"]))
+    return lag_at_polls(asked, commits)
 
 
 def rewinds(commits: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from minutebook.operators.skew import profile_rows
 from minutebook.session import parallelism
 
 BLOCKS_PER_TASK = 4
+MAX_BLOCKS = 50_000
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ def even_blocks(frame: DataFrame, order: Sequence[str]) -> Column:
     function of the row, so a retried task assigns the same blocks, and it can be used on any frame with these
     columns: the cuts decide the balance, never the result.
     """
-    wanted = BLOCKS_PER_TASK * parallelism(frame.sparkSession)
-    fractions = _array_literal(f"{index / wanted}D" for index in range(1, wanted))
+    wanted = min(BLOCKS_PER_TASK * parallelism(frame.sparkSession), MAX_BLOCKS)
+    fractions = _array_of("double", (index / wanted for index in range(1, wanted)))
     values = [_as_number(frame, name) for name in order]
     profile = profile_rows(frame.select(*order), frame.count(), wanted)
     found = profile.agg(*(F.percentile_approx(value, fractions, 4 * wanted) for value in values)).first()
@@ -74,7 +75,7 @@ def with_running(
     """Add one column per running total, within `keys` along `order`.
 
     `blocks` must never fall as `order` rises. Use `even_blocks` for raw rows, and a calendar unit for rows that
-    are already aggregated by minute. Without `keys`, Spark warns of a window with no partition; that window
+    are already aggregated by time. Without `keys`, Spark warns of a window with no partition; that window
     holds one row per block.
     """
     inputs = {name: f"_{name}_input" for name in totals}
@@ -116,8 +117,9 @@ def _as_number(frame: DataFrame, name: str) -> Column:
     return (F.unix_micros(name) if is_time else F.col(name)).cast("double")
 
 
-def _array_literal(items: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(items)})")
+def _array_of(kind: str, numbers: Iterable[float]) -> Column:
+    """A constant array that is one node of the plan however long it is."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{kind}>")
 
 
 def _place_among(value: Column, cuts: Sequence[float], finish: Callable[[Column], Column] | None = None) -> Column:
@@ -125,8 +127,8 @@ def _place_among(value: Column, cuts: Sequence[float], finish: Callable[[Column]
 
     The result is declared non-null, or a join on it would search a second time to filter out nulls.
     """
-    edges = _array_literal(f"{edge!r}D" for cut in cuts for edge in (math.nextafter(cut, -math.inf), cut))
-    strides = _array_literal(f"{1 << bit}L" for bit in reversed(range((2 * len(cuts)).bit_length())))
+    edges = _array_of("double", (edge for cut in cuts for edge in (math.nextafter(cut, -math.inf), cut)))
+    strides = _array_of("long", (1 << bit for bit in reversed(range((2 * len(cuts)).bit_length()))))
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(edges, (passed + stride - 1).cast("int")) < value, passed + stride).otherwise(passed)

@@ -42,7 +42,7 @@ def unknown_keys(judged: DataFrame) -> DataFrame:
     """The top-level keys that accepted events carry and ingest drops: misspelt fields and schema drift."""
     return (
         judged.where(is_accepted())
-        .select(*REQUEST_ORDER, F.explode("keys").alias("keys"))
+        .select(*REQUEST_ORDER, F.explode_outer("keys").alias("keys"))
         .withColumn("lacks_id", ~F.array_contains("keys", "eventId"))
         .withColumn("key_name", F.explode(F.array_except("keys", F.lit(list(wire.EVENT_KEYS)))))
         .groupBy("key_name")

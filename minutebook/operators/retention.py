@@ -8,6 +8,8 @@ and goes on in another pass, with the stretches laid anew from its last link. Th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,23 +17,35 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.arithmetic import ceil_div
 from minutebook.operators.skew import salted_join
-from minutebook.session import materialize
+from minutebook.session import cached, materialize
 
 ROWS_PER_STRETCH = 128
 
 
-def passing_rows(rows: DataFrame, retention_us: int, rows_per_stretch: int = ROWS_PER_STRETCH) -> DataFrame:
-    """Of rows (`event_id`, `at` in microseconds, `seq`, ...), those that pass. A null `seq` goes first at its time."""
+@contextmanager
+def passing_rows(rows: DataFrame, retention_us: int, rows_per_stretch: int = ROWS_PER_STRETCH) -> Iterator[DataFrame]:
+    """Of rows (`event_id`, `at` in microseconds, `seq`, ...), those that pass, cached while the block runs.
+
+    A row with a null `seq` goes first among those of its time.
+    """
     fields = ["at", "seq", *(name for name in rows.columns if name not in ("event_id", "at", "seq"))]
     waiting, found = rows.withColumn("origin", F.lit(0)), []
-    while True:
-        chains = materialize(_walk(waiting, fields, retention_us, rows_per_stretch))
-        found.append(chains.select("event_id", F.inline("passed")))
-        stopped = chains.where("stopped").select("event_id", F.element_at("passed", -1)["at"].alias("origin"))
-        if stopped.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        resumed = salted_join(waiting.drop("origin"), stopped, ["event_id"], ["seq"])
-        waiting = materialize(resumed.where(F.col("at") > F.col("origin") + retention_us))
+    with ExitStack() as caches:
+        while waiting is not None:
+            chains = caches.enter_context(cached(_walk(waiting, fields, retention_us, rows_per_stretch)))
+            found.append(chains.select("event_id", F.inline("passed")))
+            waiting = _unreached(waiting, chains, retention_us)
+        yield reduce(DataFrame.unionByName, found)
+
+
+def _unreached(rows: DataFrame, chains: DataFrame, retention_us: int) -> DataFrame | None:
+    """The rows that a stopped chain may still pass, with its last link as their `origin`; None if there are none."""
+    stopped = chains.where("stopped").select("event_id", F.element_at("passed", -1)["at"].alias("origin"))
+    if not stopped.count():
+        return None
+    resumed = salted_join(rows.drop("origin"), stopped, ["event_id"], ["seq"])
+    beyond = resumed.where(F.col("at") > F.col("origin") + retention_us)
+    return None if beyond.isEmpty() else materialize(beyond)
 
 
 def _walk(rows: DataFrame, fields: list[str], retention_us: int, rows_per_stretch: int) -> DataFrame:

@@ -23,7 +23,8 @@ def profile_rows(frame: DataFrame, size: int, pieces: int) -> DataFrame:
 
     A profile only ever decides which task gets which rows. Results are computed from all of them.
     """
-    return frame.sample(min(1.0, PROFILE_ROWS_PER_PIECE * pieces / max(size, 1)), seed=0)
+    picked = frame.sample(min(1.0, PROFILE_ROWS_PER_PIECE * pieces / max(size, 1)), seed=0)
+    return picked.coalesce(parallelism(frame.sparkSession))
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str], size: int | None = None) -> list[int]:

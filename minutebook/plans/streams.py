@@ -62,7 +62,7 @@ def dashboard_live_feed(spark: SparkSession, data_dir: str, *, output: str | Non
     root = output or work_folder(spark, "dashboard")
     live = LiveDashboard(Store(spark, f"{root}/store"), Dataset(spark, f"{root}/snapshots"))
     deliveries = _deliveries(spark, data_dir, root, DELIVERY_ORDER, "event_id", *COUNTED_FIELDS, "arrived_at")
-    consume(deliveries, live, f"{root}/progress")
+    consume(deliveries, live, live.store.progress_folder("deliveries"))
     return live.current()
 
 
@@ -70,9 +70,10 @@ def stream_own_lag_gauge(spark: SparkSession, data_dir: str, *, output: str | No
     """Count the log while publishing the counter's backlog, throughput and batch durations every second."""
     root = output or work_folder(spark, "counter")
     log = _replay(spark, data_dir, root, "log_messages", BROKER_ORDER)
-    gauge = LagGauge(spark, f"{root}/gauge", log, LogCounter(Store(spark, f"{root}/store")))
+    store = Store(spark, f"{root}/store")
+    gauge = LagGauge(spark, f"{root}/gauge", log, LogCounter(store))
     with gauge.ticking():
-        consume(log.stream(spark), gauge, f"{root}/progress")
+        consume(log.stream(spark), gauge, store.progress_folder("log"))
     return gauge.readings()
 
 
@@ -173,5 +174,6 @@ def _deliveries(spark: SparkSession, data_dir: str, root: str, order: Sequence[s
 def _count_log(spark: SparkSession, data_dir: str, output: str | None, strict: bool) -> LogCounter:
     root = output or work_folder(spark, "counter")
     counter = LogCounter(Store(spark, f"{root}/store"), strict=strict)
-    consume(_replay(spark, data_dir, root, "log_messages", BROKER_ORDER).stream(spark), counter, f"{root}/progress")
+    log = _replay(spark, data_dir, root, "log_messages", BROKER_ORDER)
+    consume(log.stream(spark), counter, counter.store.progress_folder("log"))
     return counter

@@ -40,6 +40,11 @@ class Location:
         system, path = self._resolve()
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def matches(self) -> list[str]:
+        """The paths that this location matches as a pattern."""
+        system, path = self._resolve()
+        return [status.getPath().toString() for status in system.globStatus(path) or ()]
+
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)

@@ -19,9 +19,9 @@ from minutebook.functions.times import day_text, first_bucket_from
 from minutebook.operators.dedupe import COUNTED_FIELDS, first_wins
 from minutebook.operators.rollups import ROLLUP_SCHEMA, by_day, fold, merge
 from minutebook.session import concurrently
-from minutebook.sources.dataset import Commit, Dataset, Part, Snapshot, Table
+from minutebook.sources.dataset import COMPACTION, Commit, Dataset, Part, Snapshot, Table
 
-# A claim keeps what its event contributed, so that rollups can be audited and repaired from the store alone.
+# A new claim keeps what its event contributes, so a batch's rollups are folded from the very rows that it claimed.
 CLAIMS = Table(
     "claims",
     "event_id string, shard_id bigint, claimed_at timestamp, "
@@ -56,6 +56,10 @@ class Store(Dataset):
         """One row per bucket and type, optionally only for the buckets that start at or after `since`."""
         return merge(rollup_rows(self.latest(), since))
 
+    def progress_folder(self, reader: str) -> str:
+        """Where a stream that feeds this store keeps its read position. After a reset it is a new, empty one."""
+        return (self.root / "progress" / f"since-{self.latest().notes.get('cleared_at', 0)}" / reader).path
+
     def apply(self, events: DataFrame, order: Sequence[str] = ("seq",), scope: str | None = None) -> ApplyResult:
         """Count the events whose id is new, each by its first row in `order`.
 
@@ -73,7 +77,7 @@ class Store(Dataset):
             concurrently(self.spark, *(partial(write, commit, rows) for write, rows in copies if rows is not None))
 
     def reset(self) -> None:
-        """Forget all claims and rollups together."""
+        """Forget all claims and rollups together, and with them the read positions from `progress_folder`."""
         with self.commit() as commit:
             _clear(commit)
 
@@ -92,8 +96,8 @@ class Store(Dataset):
             _replace_claims(commit, commit.base.read(CLAIMS).where(~claimed_before(cutoff)))
 
     def compact(self) -> None:
-        """Fold the deltas into the days that they touch, and the claims into one folder. No figure changes."""
-        with self.commit() as commit:
+        """Fold the deltas into the days that they touch, and the claims into one folder. Counting may go on."""
+        with self.commit(COMPACTION) as commit:
             days = days_touched(commit.base.parts_of(ROLLUPS), commit.base.read(ROLLUP_DELTAS))
             _replace_rollups(commit, _with_deltas(commit.base, commit.base.read(ROLLUPS, days)), days)
             _replace_claims(commit, commit.base.read(CLAIMS))
@@ -190,6 +194,7 @@ def _clear(commit: Commit) -> None:
     for table in (CLAIMS, ROLLUPS, ROLLUP_DELTAS):
         commit.clear(table)
     commit.counters.subtract(commit.base.counters)
+    commit.notes["cleared_at"] = commit.base.version + 1
 
 
 def _replace_claims(commit: Commit, claims: DataFrame) -> None:

@@ -58,6 +58,7 @@ class Subscriber(StreamJob):
         commit.replace(COPY, by_day(newest), days)
 
     def rollups(self) -> DataFrame:
+        """The subscriber's copy."""
         return self.read(COPY).drop("day")
 
 

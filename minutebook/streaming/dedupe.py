@@ -55,6 +55,7 @@ class FirstDeliveries(StreamJob):
         commit.append(FIRST_DELIVERIES, batch)
 
     def events(self) -> DataFrame:
+        """Everything emitted so far."""
         return self.read(FIRST_DELIVERIES)
 
 
@@ -78,9 +79,10 @@ class RetentionDedupe(StreamJob):
         clock = rows.agg(F.max("at")).first()[0]
         if clock is None:
             return
-        passed = passing_rows(rows.unionByName(commit.base.read(HELD_IDS), allowMissingColumns=True), self.retention_us)
-        commit.append(EMITTED, passed.where(F.col("seq").isNotNull()).drop("at"))
-        commit.replace(HELD_IDS, passed.where(F.col("at") + self.retention_us >= clock).select("event_id", "at"))
+        with_held = rows.unionByName(commit.base.read(HELD_IDS), allowMissingColumns=True)
+        with passing_rows(with_held, self.retention_us) as passed:
+            commit.append(EMITTED, passed.where(F.col("seq").isNotNull()).drop("at"))
+            commit.replace(HELD_IDS, passed.where(F.col("at") + self.retention_us >= clock).select("event_id", "at"))
         commit.notes["clock_us"] = clock
 
     def held_ids(self) -> DataFrame:

@@ -18,7 +18,7 @@ from minutebook.functions.lag import lag_state
 from minutebook.sources.dataset import Dataset
 from minutebook.sources.feeds import FileFeed
 from minutebook.sources.location import Location
-from minutebook.streaming.runner import progress_key
+from minutebook.streaming.runner import progress_id
 
 logger = logging.getLogger(__name__)
 
@@ -105,12 +105,13 @@ class LagGauge:
         return self.records.root / "readings"
 
     def _record_batch(self, batch_id: int, messages: int, seconds: float) -> None:
-        commit, key = self.records.begin(), progress_key(self.records.spark)
-        so_far = commit.base.notes if key in commit.base.notes else {}
-        if so_far.get(key, -1) >= batch_id:
+        commit, progress = self.records.begin(), progress_id(self.records.spark)
+        so_far = commit.base.notes if commit.base.notes.get("progress") == progress else {}
+        if so_far.get("last_batch", -1) >= batch_id:
             return
         commit.notes = {
-            key: batch_id,
+            "progress": progress,
+            "last_batch": batch_id,
             "messages_read": so_far.get("messages_read", 0) + messages,
             "batches": so_far.get("batches", 0) + 1,
             "busy_s": so_far.get("busy_s", 0) + seconds,

@@ -62,7 +62,7 @@ def drain_as_group(store: Store, feeds: Mapping[str, FileFeed], consumers: Seque
 def _drain_share(store: Store, share: str, feed: FileFeed, owner: Consumer, mode: RunMode) -> None:
     handler = owner.wrap(EventCounter(store, scope=share))
     try:
-        consume(feed.stream(store.spark), handler, (store.root / "progress" / f"share-{share}").path, mode)
+        consume(feed.stream(store.spark), handler, store.progress_folder(f"share-{share}"), mode)
     except StreamingQueryException:
         logger.warning("consumer %s failed on share %s and leaves the group", owner.name, share)
         mode.stop.set()

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.lag import lag_state
+from minutebook.functions.times import minute_number
 from minutebook.operators.decode import PARTITION
 from minutebook.operators.offsets import READER, lag_at_polls, polls
-from minutebook.operators.ordered import even_blocks, latest, with_running
+from minutebook.operators.ordered import latest, with_running
 from minutebook.operators.skew import join_few_keys
-from minutebook.session import materialize
+from minutebook.session import cached
 from minutebook.sources.dataset import Commit, Table
 from minutebook.streaming.two_streams import TwoStreamJob
 
@@ -38,29 +39,9 @@ class LagAlerts(TwoStreamJob):
         )
 
     def settle(self, commit: Commit, rows: DataFrame, horizon_us: Column) -> None:
-        ripe = rows.where(F.unix_micros("at") < horizon_us)
-        blocks = even_blocks(ripe, ["at"])
-        moves = ripe.where(F.col("commit_id").isNotNull())
-        answered = polls(ripe.where(F.col("end_offset").isNotNull()).withColumnRenamed("at", "probed_at"))
-        asked = join_few_keys(answered, moves.select(*READER).distinct(), PARTITION, ["at"])
-        readings = materialize(
-            lag_at_polls(asked, moves, blocks)
-            .where(F.col("committed_offset").isNotNull())
-            .select(*READER, F.col("probed_at").alias("at"), "lag", lag_state(F.col("lag")).alias("state"))
-        )
         states = commit.base.read(STATES)
-        compared = with_running(
-            readings.unionByName(states, allowMissingColumns=True),
-            READER,
-            ["at"],
-            blocks,
-            previous=latest("at", "state", before=True),
-        )
-        previous_state = F.col("previous.state")
-        changes = compared.where(F.col("lag").isNotNull() & ~previous_state.eqNullSafe(F.col("state"))).select(
-            *READER, F.col("at").alias("probed_at"), "lag", "state", previous_state.alias("previous_state")
-        )
-        commit.append(ALERTS, changes)
+        with cached(_readings(rows.where(F.unix_micros("at") < horizon_us))) as readings:
+            commit.append(ALERTS, _changes(readings, states))
         raised = commit.added(ALERTS).select(*READER, F.col("probed_at").alias("at"), "state")
         commit.replace(STATES, _latest_per_reader(states.unionByName(raised), "at", "state"))
 
@@ -75,5 +56,27 @@ class LagAlerts(TwoStreamJob):
         return self.read(ALERTS)
 
 
+def _readings(signals: DataFrame) -> DataFrame:
+    """At every answered poll, the lag and state of each group that has committed on the partition by then."""
+    moves = signals.where(F.col("commit_id").isNotNull()).withColumnRenamed("at", "committed_at")
+    answered = polls(signals.where(F.col("end_offset").isNotNull()).withColumnRenamed("at", "probed_at"))
+    asked = join_few_keys(answered, moves.select(*READER).distinct(), PARTITION, ["at"])
+    return (
+        lag_at_polls(asked, moves)
+        .where(F.col("committed_offset").isNotNull())
+        .select(*READER, F.col("probed_at").alias("at"), "lag", lag_state(F.col("lag")).alias("state"))
+    )
+
+
+def _changes(readings: DataFrame, states: DataFrame) -> DataFrame:
+    """The readings whose state differs from the one before, which at first is the reader's in `states`."""
+    line = readings.unionByName(states, allowMissingColumns=True)
+    compared = with_running(line, READER, ["at"], minute_number("at"), previous=latest("at", "state", before=True))
+    previous_state = F.col("previous.state")
+    return compared.where(F.col("lag").isNotNull() & ~previous_state.eqNullSafe(F.col("state"))).select(
+        *READER, F.col("at").alias("probed_at"), "lag", "state", previous_state.alias("previous_state")
+    )
+
+
 def _latest_per_reader(rows: DataFrame, *fields: str) -> DataFrame:
     return rows.groupBy(*READER).agg(F.max(F.struct(*fields)).alias("latest")).select(*READER, "latest.*")

@@ -94,9 +94,9 @@ def consume(
     return failures
 
 
-def progress_key(spark: SparkSession) -> str:
-    """Inside a batch handler, a name for the stream's saved progress. Lost progress starts under a new name."""
-    return f"last_batch:{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+def progress_id(spark: SparkSession) -> str:
+    """Inside a batch handler, the id of the stream's saved progress. Lost progress starts over under a new id."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 class StreamJob(Dataset):
@@ -106,6 +106,7 @@ class StreamJob(Dataset):
     """
 
     output_mode = "append"
+    may_start_over = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, with any operators that keep state in Spark."""
@@ -123,13 +124,16 @@ class StreamJob(Dataset):
         consume(self.prepare(stream), self._handle, (self.root / "progress").path, mode, self.output_mode)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        commit, key = self.begin(), progress_key(self.spark)
-        if commit.base.notes.get(key, -1) >= batch_id:
+        commit, progress = self.begin(), progress_id(self.spark)
+        last_progress, last_batch = commit.base.notes.get("last_batch", (progress, -1))
+        if last_progress != progress and not self.may_start_over:
+            raise RuntimeError(f"the progress of {self.root.path} was lost; starting over would repeat its output")
+        if last_progress == progress and last_batch >= batch_id:
             # The output is there, but Spark's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         self.write_batch(commit, batch)
-        commit.notes[key] = batch_id
+        commit.notes["last_batch"] = (progress, batch_id)
         commit.publish()
         self.tidy()
 

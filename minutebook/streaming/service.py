@@ -24,6 +24,9 @@ CATCH_UP_EVERY_S = 30.0
 class Ingest(StreamJob, IntakeLog):
     """The first stage: a stream of raw requests into an `IntakeLog`."""
 
+    # An event that is published again keeps its id, so the counter drops it.
+    may_start_over = True
+
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
         write_intake(commit, over_all_cores(batch))
 
@@ -39,7 +42,7 @@ def ingest_files(
 
 def count_intake(log: IntakeLog, store: Store, mode: RunMode | None = None) -> None:
     """The second stage: count an intake log into a store, which also keeps the read position."""
-    consume(log.stream(), LogCounter(store, INTAKE_POSITION), (store.root / "progress").path, mode)
+    consume(log.stream(), LogCounter(store, INTAKE_POSITION), store.progress_folder("intake"), mode)
 
 
 @dataclass(frozen=True)

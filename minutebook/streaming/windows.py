@@ -90,6 +90,7 @@ class SlidingCounts(StreamJob):
         self.merge_recent(WINDOW_DELTAS, _sum_windows)
 
     def windows(self) -> DataFrame:
+        """The current figures of every window that has events."""
         return _sum_windows(self.read(WINDOW_DELTAS))
 
 

@@ -112,7 +112,8 @@ def test_retention_chains_are_exact_even_if_they_take_several_passes(spark, rows
         if event_id not in last or moment > last[event_id] + 100:
             last[event_id] = moment
             expected.append((event_id, moment, seq))
-    assert tuples(passing_rows(table(spark, "event_id at seq", rows), 100, rows_per_stretch)) == expected
+    with passing_rows(table(spark, "event_id at seq", rows), 100, rows_per_stretch) as passed:
+        assert tuples(passed) == expected
 
 
 def test_an_oversized_batch_is_packed_in_parts_without_loss(spark, awkward_dir):

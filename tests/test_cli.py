@@ -52,6 +52,10 @@ def test_a_counted_log_can_be_read_and_maintained(tmp_path, capsys):
     main(["store", "reset", store])
     main(["store", "totals", store])
     assert "4.25" not in capsys.readouterr().out
+    main(["store", "unused", store])
+    assert "table=rollups/day=2026-03-02" in capsys.readouterr().out
+    main(["count", str(tmp_path / "log_messages.parquet"), store])
+    assert json.loads(capsys.readouterr().out)["claims"] == 1
 
 
 def test_an_inexact_verdict_is_a_failing_exit_status(tmp_path, monkeypatch):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from minutebook.session import concurrently
 from minutebook.sources import dataset as dataset_module
-from minutebook.sources.dataset import CommitConflict, Dataset, Table
+from minutebook.sources.dataset import COMPACTION, CommitConflict, Dataset, Table
 from minutebook.sources.feeds import replay
 from minutebook.streaming.runner import consume
 from tests.rows import tuples
@@ -60,6 +60,31 @@ def test_the_slower_of_two_overlapping_writers_is_refused(dataset, scopes):
     assert dataset.latest().version == 1
 
 
+@pytest.mark.parametrize("compaction_is_faster", [True, False])
+def test_a_compaction_and_an_append_do_not_hinder_each_other(spark, dataset, compaction_is_faster):
+    dataset.replace(LEFT, spark.range(2))
+    append, compaction = dataset.begin(), dataset.begin(COMPACTION)
+    append.append(LEFT, spark.range(2, 3))
+    compaction.replace(LEFT, compaction.base.read(LEFT))
+    for commit in (compaction, append) if compaction_is_faster else (append, compaction):
+        commit.publish()
+    assert tuples(dataset.read(LEFT)) == [(0,), (1,), (2,)]
+    [unused] = dataset.unused_folders(LEFT, RIGHT)
+    assert unused.endswith("commit=0000000001/table=left")
+
+
+@pytest.mark.parametrize("compaction_is_faster", [True, False])
+def test_a_compaction_never_brings_cleared_rows_back(spark, dataset, compaction_is_faster):
+    dataset.replace(LEFT, spark.range(2))
+    clearing, compaction = dataset.begin(), dataset.begin(COMPACTION)
+    clearing.clear(LEFT)
+    compaction.replace(LEFT, compaction.base.read(LEFT))
+    faster, slower = (compaction, clearing) if compaction_is_faster else (clearing, compaction)
+    faster.publish()
+    with pytest.raises(CommitConflict):
+        slower.publish()
+
+
 def test_racing_writers_of_different_scopes_lose_no_commit(spark, dataset):
     def write(scope: str) -> None:
         own_handle = Dataset(spark, dataset.root.path)

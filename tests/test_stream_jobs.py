@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from minutebook.sources.dataset import Dataset
 from minutebook.streaming.activity import TenantActivity
@@ -50,6 +52,15 @@ def test_first_deliveries_remember_claimed_and_emitted_ids(spark, tmp_path, inbo
     assert tuples(job.events(), "event_id", "seq", "value") == [("a", 1, None), ("b", 6, 1.0)]
 
 
+def test_a_job_whose_progress_is_lost_refuses_to_repeat_its_output(spark, inbox, folder):
+    FirstDeliveries(spark, folder).run(inbox.add(delivery(1, "a")).stream())
+    restored = shutil.copytree(folder, f"{folder}-restored", ignore=shutil.ignore_patterns("progress"))
+    job = FirstDeliveries(spark, restored)
+    with pytest.raises(StreamingQueryException, match="was lost"):
+        job.run(inbox.stream())
+    assert job.events().count() == 1
+
+
 def test_retention_forgets_ids_and_is_not_extended_by_suppressed_rows(spark, inbox, folder):
     job = RetentionDedupe(spark, folder, timedelta(hours=1))
     run_with_crash(job, inbox.add(delivery(1, "a"), delivery(2, "gone"), delivery(3, "a", arrived_at=at(60))).stream())
