@@ -8,6 +8,7 @@ import json
 import signal
 import typing
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -23,6 +24,7 @@ from minutebook.sources.feeds import FileFeed
 from minutebook.sources.store import CLAIMS, ROLLUP_DELTAS, ROLLUPS, Store
 from minutebook.sources.tables import SCHEMAS
 from minutebook.streaming.counter import LogCounter
+from minutebook.streaming.gauge import LagGauge
 from minutebook.streaming.runner import RunMode, consume
 from minutebook.streaming.service import ServiceSettings, ingest_files, run_service
 
@@ -59,12 +61,12 @@ def _forward(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.kafka:
-        messages = stream_kafka(spark, args.kafka, args.log, args.messages_per_batch)
-    else:
-        messages = FileFeed(args.log, SCHEMAS["log_messages"], args.files_per_batch).stream(spark)
-    store = Store(spark, args.store)
-    consume(messages, LogCounter(store, strict=args.strict), store.progress_folder(args.reader), _run_mode(args))
+    store, files = Store(spark, args.store), FileFeed(args.log, SCHEMAS["log_messages"], args.files_per_batch)
+    messages = stream_kafka(spark, args.kafka, args.log, args.messages_per_batch) if args.kafka else files.stream(spark)
+    counter = LogCounter(store, strict=args.strict)
+    gauge = LagGauge(spark, args.gauge, files, counter) if args.gauge else None
+    with gauge.ticking() if gauge else nullcontext():
+        consume(messages, gauge or counter, store.progress_folder(args.reader), _run_mode(args))
     print(json.dumps(store.latest().counters))
 
 
@@ -147,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     count = commands.add_parser("count", parents=[streaming], help="count a broker's log into a store")
     count.add_argument("log", help="folder of exported messages, or the topic with --kafka")
     count.add_argument("store", help="folder of the store")
-    count.add_argument("--kafka", metavar="SERVERS", help="read from these brokers")
+    source = count.add_mutually_exclusive_group()
+    source.add_argument("--kafka", metavar="SERVERS", help="read from these brokers")
+    source.add_argument("--gauge", metavar="FOLDER", help="publish backlog and throughput there every second")
     count.add_argument("--reader", default="log", help="names the read position; a new name reads from the start")
     count.add_argument("--strict", action="store_true", help="fail on an unusable payload instead of diverting it")
     count.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)

@@ -8,11 +8,12 @@ import uuid
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from minutebook.session import configure, parallelism
+from minutebook.session import concurrently, configure, parallelism
 from minutebook.sources.location import Location
 
 # A replay has at least this many batches, files within these sizes, and so many files per task in a batch.
@@ -21,6 +22,9 @@ MIN_ROWS_PER_FILE = 12_000
 MAX_ROWS_PER_FILE = 5_000_000
 MAX_FILES_PER_TASK = 2
 
+MAX_DATING_THREADS = 16
+FILES_PER_DATING_THREAD = 4
+
 
 @dataclass(frozen=True)
 class FileFeed:
@@ -72,14 +76,23 @@ def _lay_out(rows: DataFrame, order: Sequence[str], path: str, partition_by: str
     if not target.exists():
         staging = Location(target.spark, f"{path.rstrip('/')}-{uuid.uuid4().hex}")
         rows.repartitionByRange(_files_wanted(rows), *order).write.parquet(staging.path, partitionBy=partition_by)
-        files = _files_in_order(staging, rows.schema)
-        first_millis = int(time.time() * 1000) - len(files)
-        for index, file in enumerate(files):
-            file.set_modified(first_millis + index)
+        _date_in_order(rows.sparkSession, _files_in_order(staging, rows.schema))
         staging.move_if_vacant(target)
     return _files_in_order(target, rows.schema)
 
 
+def _date_in_order(spark: SparkSession, files: Sequence[Location]) -> None:
+    """Date the files a millisecond apart. Each is one call to the file system, so many are done side by side."""
+    first_millis = int(time.time() * 1000) - len(files)
+    threads = min(MAX_DATING_THREADS, math.ceil(len(files) / FILES_PER_DATING_THREAD))
+
+    def date_from(start: int) -> None:
+        for index in range(start, len(files), threads):
+            files[index].set_modified(first_millis + index)
+
+    concurrently(spark, *(partial(date_from, start) for start in range(threads)))
+
+
 def _files_wanted(rows: DataFrame) -> int:
     per_batch = rows.count() / MIN_REPLAY_BATCHES
     to_keep_tasks_busy = min(parallelism(rows.sparkSession), int(per_batch / MIN_ROWS_PER_FILE))

@@ -20,12 +20,14 @@ logger = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, int], object]
 
 # State can be as large as the set of all ids, so it lives in RocksDB and only its changes are checkpointed.
+# Its rows are not counted, which would cost a read before every write.
 # Sessions are merged in each task first, so that a busy key is small by the time it is shuffled.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 STOP_POLL_S = 0.2

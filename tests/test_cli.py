@@ -42,7 +42,9 @@ def test_ingest_and_the_service_report_their_counters(tmp_path, capsys):
 def test_a_counted_log_can_be_read_and_maintained(tmp_path, capsys):
     write_tables(tmp_path, log_messages=[message(0, payload("a", value=4.25))])
     store = str(tmp_path / "store")
-    main(["count", str(tmp_path / "log_messages.parquet"), store])
+    main(["count", str(tmp_path / "log_messages.parquet"), store, "--gauge", str(tmp_path / "gauge")])
+    readings = sorted((tmp_path / "gauge" / "readings").rglob("*.json"))
+    assert [json.loads(reading.read_text())["backlog"] for reading in (readings[0], readings[-1])] == [1, 0]
     for action in ("compact", "expire", "audit"):
         main(["store", action, store])
     for action in ("totals", "top", "timeseries"):
