@@ -56,6 +56,24 @@ def misplaced_ids(log: DataFrame) -> DataFrame:
     )
 
 
+def poison_losses(log: DataFrame) -> DataFrame:
+    """Per reason, the poison messages and whether their events were counted anyway through a usable copy."""
+    meaningful = decode_payloads(log).where(F.col("payload").isNotNull())
+    messages = materialize(distinct_messages(meaningful, "event_id", "reason"))
+    poison = messages.where(is_poison()).groupBy("reason", "event_id").agg(F.count("*").alias("messages"))
+    counted = messages.where(~is_poison()).select("event_id", F.lit(True).alias("is_counted")).distinct()
+    return (
+        poison.join(counted, "event_id", "left")
+        .groupBy("reason")
+        .agg(
+            F.sum("messages").alias("messages"),
+            sum_or_zero(F.when(F.col("event_id").isNull(), F.col("messages"))).alias("without_id"),
+            F.count("is_counted").alias("ids_counted_anyway"),
+            (F.count("event_id") - F.count("is_counted")).alias("ids_lost"),
+        )
+    )
+
+
 def poison_stall(log: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Where a counter without dead letters would halt on each partition, and how much would wait behind it."""
     offset = F.col("log_offset")

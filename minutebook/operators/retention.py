@@ -2,7 +2,7 @@
 
 Whether a delivery passes depends on which one passed last, so each id is a chain to be walked in time order. A
 stuck id can have billions of deliveries but passes at most once per retention, so the walk sees only the first
-few deliveries of each retention-long stretch. If the next link might be among those left out, the id stops there
+deliveries of each retention-long stretch. If the next link might be among those left out, the id stops there
 and goes on in another pass, with the stretches laid anew from its last link. The result is exact.
 """
 
@@ -19,11 +19,19 @@ from minutebook.functions.arithmetic import ceil_div
 from minutebook.operators.skew import salted_join
 from minutebook.session import cached, materialize
 
-ROWS_PER_STRETCH = 128
+# A walk sees about this many rows of one id at most. Spark limits a group before the shuffle only up to 1000 rows.
+ROWS_PER_WALK = 100_000
+MAX_ROWS_PER_STRETCH = 1000
+
+
+def rows_per_stretch_for(span_us: int, retention_us: int) -> int:
+    """How many rows of each stretch a walk over `span_us` can afford to see. More rows mean fewer passes."""
+    stretches = span_us // retention_us + 1
+    return max(2, min(MAX_ROWS_PER_STRETCH, ROWS_PER_WALK // stretches))
 
 
 @contextmanager
-def passing_rows(rows: DataFrame, retention_us: int, rows_per_stretch: int = ROWS_PER_STRETCH) -> Iterator[DataFrame]:
+def passing_rows(rows: DataFrame, retention_us: int, rows_per_stretch: int) -> Iterator[DataFrame]:
     """Of rows (`event_id`, `at` in microseconds, `seq`, ...), those that pass, cached while the block runs.
 
     A row with a null `seq` goes first among those of its time.

@@ -36,3 +36,8 @@ def log_key_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_poison_stall(spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Where strict counting would halt on each partition, and how much would wait behind the poisoned batch."""
     return log_audit.poison_stall(read_for_parsing(spark, data_dir, "log_messages"), batch_size)
+
+
+def log_poison_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each kind of poison costs: the event ids that never arrive in a usable message, and need a resend."""
+    return log_audit.poison_losses(read_for_parsing(spark, data_dir, "log_messages"))

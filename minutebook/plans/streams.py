@@ -24,7 +24,7 @@ from minutebook.sources.store import Store
 from minutebook.sources.tables import SCHEMAS, read_table, table_path
 from minutebook.streaming.activity import TenantActivity
 from minutebook.streaming.change_feed import ChangePublisher, Subscriber
-from minutebook.streaming.counter import LogCounter
+from minutebook.streaming.counter import EventCounter, LogCounter
 from minutebook.streaming.dedupe import FirstDeliveries, RetentionDedupe, after_claims
 from minutebook.streaming.gauge import LagGauge
 from minutebook.streaming.lag_alerts import LagAlerts
@@ -77,6 +77,15 @@ def stream_own_lag_gauge(spark: SparkSession, data_dir: str, *, output: str | No
     return gauge.readings()
 
 
+def stream_batch_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Count the deliveries as a stream, and return the store's own record of what each batch did and took."""
+    root = output or work_folder(spark, "counter")
+    store = Store(spark, f"{root}/store")
+    deliveries = _deliveries(spark, data_dir, root, DELIVERY_ORDER, "event_id", *COUNTED_FIELDS)
+    consume(deliveries, EventCounter(store), store.progress_folder("deliveries"))
+    return store.batch_audit()
+
+
 def stream_first_deliveries(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """A stream without repeats for downstream readers, starting from the store's existing claims."""
     job = FirstDeliveries(spark, output or work_folder(spark, "first-deliveries"))

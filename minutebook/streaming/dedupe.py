@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.times import micros
 from minutebook.operators.dedupe import CONTENT, first_wins
-from minutebook.operators.retention import passing_rows
+from minutebook.operators.retention import passing_rows, rows_per_stretch_for
 from minutebook.sources.dataset import Commit, Table
 from minutebook.streaming.runner import StreamJob
 
@@ -76,11 +76,12 @@ class RetentionDedupe(StreamJob):
         # Time never runs backwards here: a straggler is judged as if it had come when its batch began.
         started = F.lit(commit.base.notes.get("clock_us"))
         rows = batch.withColumn("at", F.greatest(F.unix_micros("arrived_at"), started))
-        clock = rows.agg(F.max("at")).first()[0]
+        earliest, clock = rows.agg(F.min("at"), F.max("at")).first()
         if clock is None:
             return
         with_held = rows.unionByName(commit.base.read(HELD_IDS), allowMissingColumns=True)
-        with passing_rows(with_held, self.retention_us) as passed:
+        rows_per_stretch = rows_per_stretch_for(clock - earliest, self.retention_us)
+        with passing_rows(with_held, self.retention_us, rows_per_stretch) as passed:
             commit.append(EMITTED, passed.where(F.col("seq").isNotNull()).drop("at"))
             commit.replace(HELD_IDS, passed.where(F.col("at") + self.retention_us >= clock).select("event_id", "at"))
         commit.notes["clock_us"] = clock

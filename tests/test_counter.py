@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from minutebook.plans.streams import stream_batch_audit
 from minutebook.sources.dataset import Dataset
 from minutebook.sources.store import Store
 from minutebook.streaming.counter import LogCounter
@@ -16,7 +17,7 @@ from minutebook.streaming.gauge import LagGauge
 from minutebook.streaming.live_dashboard import LiveDashboard
 from minutebook.streaming.runner import RunMode, consume
 from minutebook.streaming.service import ServiceSettings, run_service
-from tests.rows import Inbox, at, bucket, delivery, dicts, message, payload, request, tuples
+from tests.rows import Inbox, at, bucket, delivery, dicts, message, payload, read_rows, request, tuples
 
 
 @pytest.fixture
@@ -76,6 +77,17 @@ def test_a_stop_in_mid_stream_finishes_its_batch_and_the_next_run_takes_the_rest
     assert seen == [0, 1, 2]
 
 
+def test_the_batch_audit_accounts_for_every_delivery(spark, awkward_dir):
+    sent = sorted(read_rows(awkward_dir, "event_deliveries"), key=lambda row: row["seq"])
+    audit, seen = tuples(stream_batch_audit(spark, awkward_dir)), set()
+    assert len(audit) >= 3
+    for _, received, inserted, duplicates, seconds in audit:
+        ids, sent = {row["event_id"] for row in sent[:received]}, sent[received:]
+        assert (inserted, inserted + duplicates) == (len(ids - seen), received) and seconds > 0
+        seen |= ids
+    assert not sent
+
+
 def test_the_service_counts_a_retried_request_once_across_runs(spark, tmp_path):
     retried = {"eventId": "stable-key", "type": "checkout", "value": 9}
     requests = Inbox(spark, tmp_path, "ingest_requests").add(request(1, retried), request(2, {"type": "view"}))
@@ -106,10 +118,10 @@ def test_the_service_keeps_running_until_it_is_stopped(spark, tmp_path):
 def test_a_failed_snapshot_does_not_stop_counting(spark, tmp_path, store, progress, monkeypatch):
     inbox = Inbox(spark, tmp_path, "event_deliveries").add(delivery(1, "a"))
     live = LiveDashboard(store, Dataset(spark, str(tmp_path / "snapshots")))
-    consume(inbox.stream(), live, progress)
-    assert live.feed.latest().version == 1
+    assert consume(inbox.add(delivery(2, "a")).stream(), Unreliable(live, after_write=True, nth=2), progress) == 1
+    assert live.feed.latest().version == 3
 
-    inbox.add(delivery(2, "a"), delivery(3, "b", occurred_at=at(1), arrived_at=at(1)))
+    inbox.add(delivery(3, "a"), delivery(4, "b", occurred_at=at(1), arrived_at=at(1)))
     with monkeypatch.context() as patch:
         patch.setattr(live, "publish", lambda state: 1 / 0)
         assert consume(inbox.stream(), live, progress) == 0

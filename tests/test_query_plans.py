@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from minutebook import session
-from minutebook.operators import decode, ingest
+from minutebook.operators import decode, ingest, retention
 from minutebook.plans import counting, serving
 from minutebook.sources.store import Store
 from minutebook.sources.tables import read_table
@@ -46,6 +46,12 @@ def test_json_is_parsed_once_and_without_a_shuffle(spark, sample_dir, plan_of):
         assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_rows_of_a_stuck_id_are_limited_before_they_are_shuffled(spark, plan_of):
+    rows = spark.range(10_000).selectExpr("'stuck' || id % 2 AS event_id", "id AS at", "id AS seq")
+    with retention.passing_rows(rows, 5000, retention.MAX_ROWS_PER_STRETCH) as passed:
+        assert f"row_number(), {retention.MAX_ROWS_PER_STRETCH}, Partial" in plan_of(passed)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = session.shared_root(spark).removeprefix("file:")
     assert all(root in file for file in session.materialize(spark.range(3)).inputFiles())

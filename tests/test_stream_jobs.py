@@ -15,8 +15,9 @@ from minutebook.streaming.dedupe import FirstDeliveries, RetentionDedupe, after_
 from minutebook.streaming.lag_alerts import LagAlerts
 from minutebook.streaming.overdue import OverdueDeliveries
 from minutebook.streaming.runner import StreamJob
+from minutebook.streaming.service import Ingest
 from minutebook.streaming.windows import CLOSED_MINUTES, ClosedMinutes, SlidingCounts
-from tests.rows import Inbox, at, bucket, delivery, tuples
+from tests.rows import Inbox, at, bucket, delivery, request, tuples
 
 
 @pytest.fixture
@@ -42,6 +43,13 @@ def run_with_crash(job: StreamJob, stream) -> None:
     assert not crashes
 
 
+def test_ingest_publishes_a_redelivered_batch_once(spark, tmp_path, folder):
+    requests = Inbox(spark, tmp_path, "ingest_requests").add(request(1, {"type": "view"}), request(2, []))
+    job = Ingest(spark, folder)
+    run_with_crash(job, requests.stream())
+    assert (job.messages().count(), job.rejected().count()) == (1, 1)
+
+
 def test_first_deliveries_remember_claimed_and_emitted_ids(spark, tmp_path, inbox, folder):
     claims = Inbox(spark, tmp_path, "processed_events").add({"event_id": "claimed", "shard_id": 1})
     inbox.add(delivery(2, "a", value=2.0), delivery(1, "a", value=None), delivery(3, "claimed"))
