@@ -56,7 +56,10 @@ def gap_filled_series(deliveries: DataFrame, types: int = TOP_TYPES, average_ove
 
 
 def running_totals(deliveries: DataFrame) -> DataFrame:
-    """How events and value accumulate over event time, per type and over all types."""
+    """How events and value accumulate over event time, per type and over all types.
+
+    A type's window holds one row per minute, however many events the type has.
+    """
     of_type = Window.partitionBy("event_type").orderBy("minute")
     minutes = fold_by_minute(first_wins(deliveries, *COUNTED_FIELDS))
     overall = with_running(

@@ -82,13 +82,13 @@ def _lay_out(rows: DataFrame, order: Sequence[str], path: str, partition_by: str
 
 
 def _date_in_order(spark: SparkSession, files: Sequence[Location]) -> None:
-    """Date the files a millisecond apart. Each is one call to the file system, so many are done side by side."""
-    first_millis = int(time.time() * 1000) - len(files)
+    """Date the files a second apart. Each is one call to the file system, so many are done side by side."""
+    first_second = int(time.time()) - len(files)
     threads = min(MAX_DATING_THREADS, math.ceil(len(files) / FILES_PER_DATING_THREAD))
 
     def date_from(start: int) -> None:
         for index in range(start, len(files), threads):
-            files[index].set_modified(first_millis + index)
+            files[index].set_modified(first_second + index)
 
     concurrently(spark, *(partial(date_from, start) for start in range(threads)))
 

@@ -61,11 +61,11 @@ class Location:
         finally:
             stream.close()
 
-    def set_modified(self, epoch_millis: int) -> None:
+    def set_modified(self, epoch_second: int) -> None:
         """Set the modification time, and fail on a file system that silently ignores that."""
         system, path = self._resolve()
-        system.setTimes(path, epoch_millis, -1)
-        if system.getFileStatus(path).getModificationTime() != epoch_millis:
+        system.setTimes(path, epoch_second * 1000, -1)
+        if system.getFileStatus(path).getModificationTime() != epoch_second * 1000:
             raise OSError(f"the file system of {self.path} does not keep modification times")
 
     def move_if_vacant(self, target: Location) -> bool:

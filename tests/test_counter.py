@@ -6,9 +6,10 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
-from minutebook.plans.streams import stream_batch_audit
+from minutebook.plans.sql import equivalent_sql
+from minutebook.plans.streams import count_service_end_to_end, stream_batch_audit
 from minutebook.sources.dataset import Dataset
 from minutebook.sources.store import Store
 from minutebook.streaming.counter import LogCounter
@@ -17,6 +18,7 @@ from minutebook.streaming.gauge import LagGauge
 from minutebook.streaming.live_dashboard import LiveDashboard
 from minutebook.streaming.runner import RunMode, consume
 from minutebook.streaming.service import ServiceSettings, run_service
+from tests.comparison import assert_matches_sql
 from tests.rows import Inbox, at, bucket, delivery, dicts, message, payload, read_rows, request, tuples
 
 
@@ -98,6 +100,18 @@ def test_the_service_counts_a_retried_request_once_across_runs(spark, tmp_path):
     assert tuples(store.rollups()) == [(bucket(0), "checkout", 1, 9.0), (bucket(0), "view", 2, 2.0)]
 
 
+def test_counting_while_requests_are_still_ingested_changes_nothing(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("minutebook.streaming.service.CATCH_UP_EVERY_S", 0.1)
+    counted = count_service_end_to_end(spark, awkward_dir)
+    assert_matches_sql(counted, awkward_dir, equivalent_sql("count_service_end_to_end"))
+
+
+def test_a_failing_stage_ends_the_service(spark, tmp_path):
+    settings = ServiceSettings(str(tmp_path / "no such folder"), str(tmp_path))
+    with pytest.raises(AnalysisException, match="no such folder"):
+        run_service(spark, settings, RunMode(interval_s=0.2))
+
+
 def test_the_service_keeps_running_until_it_is_stopped(spark, tmp_path):
     requests, mode = Inbox(spark, tmp_path, "ingest_requests"), RunMode(interval_s=0.2)
     settings = ServiceSettings(requests.feed.path, str(tmp_path))

@@ -12,7 +12,7 @@ from minutebook.operators import decode, ingest, retention
 from minutebook.plans import counting, serving
 from minutebook.sources.store import Store
 from minutebook.sources.tables import read_table
-from tests.rows import at
+from tests.rows import at, tuples
 
 
 @pytest.fixture
@@ -57,6 +57,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(root in file for file in session.materialize(spark.range(3)).inputFiles())
 
 
+@pytest.mark.parametrize("job", [counting.bounded_batches, counting.dedupe_first_wins])
+def test_a_result_is_the_same_when_its_lost_shuffle_output_is_recomputed(spark, awkward_dir, job):
+    result = job(spark, awkward_dir)
+    before = tuples(result)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert tuples(result) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(session, "CHECKPOINT_SETTING", "an.unset.setting")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
