@@ -127,13 +127,12 @@ def screen_history(history: DataFrame) -> DataFrame:
         .when(~wire.fits(F.col("event_type"), wire.MAX_NAME_LENGTH), "bad_type")
         .when(~is_finite(F.col("value")), "bad_value")
     )
-    return history.select(
-        F.col("event_id").cast("string").alias("event_id"),
-        "event_type",
-        F.coalesce("value", F.lit(wire.DEFAULT_VALUE)).alias("value"),
-        F.col("ts").alias("occurred_at"),
-        reason.alias("reason"),
-    )
+    as_event = {
+        "event_id": F.col("event_id").cast("string"),
+        "value": F.coalesce("value", F.lit(wire.DEFAULT_VALUE)),
+        "occurred_at": F.col("ts"),
+    }
+    return history.withColumns(as_event | {"reason": reason}).drop("ts")
 
 
 def _judge_events(raw_events: Column) -> Column:

@@ -33,7 +33,9 @@ COARSE_ROLLUPS = Table(
     partition_by="grain",
 )
 REJECTED_ROWS = Table(
-    "rejected_rows", "event_id string, event_type string, value double, occurred_at timestamp, reason string"
+    "rejected_rows",
+    "event_id string, user_id bigint, event_type string, value double, props string, occurred_at timestamp, "
+    "reason string",
 )
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from minutebook.functions.times import micros
 from minutebook.operators.batches import has_failed
 from minutebook.operators.ordered import Running, even_blocks, with_running
+from minutebook.operators.skew import salted_join
+from minutebook.session import cached
 from minutebook.sources.dataset import Commit, Table
 from minutebook.streaming.two_streams import TwoStreamJob
 
@@ -40,11 +42,29 @@ class OverdueDeliveries(TwoStreamJob):
         )
 
     def settle(self, commit: Commit, rows: DataFrame, horizon_us: Column) -> None:
-        start_us = F.unix_micros("at")
-        edges = F.create_map(F.lit(-1), start_us - 1, F.lit(1), self.span_end_us)
         ripe = rows.where(F.col("seq").isNotNull() & (self.span_end_us < horizon_us))
-        attempts = rows.where(F.col("seq").isNull()).withColumn("tick", start_us)
-        line = ripe.select("*", F.explode(edges).alias("sign", "tick")).unionByName(attempts, allowMissingColumns=True)
+        attempts = rows.where(F.col("seq").isNull()).withColumn("tick", F.unix_micros("at"))
+        with cached(self._in_doubt(ripe, attempts)) as doubtful:
+            commit.append(OVERDUE, self._overdue(doubtful, attempts))
+
+    def still_needed(self, rows: DataFrame, horizon_us: Column) -> DataFrame:
+        return rows.where(self.span_end_us >= horizon_us)
+
+    def deliveries(self) -> DataFrame:
+        """The overdue deliveries so far, each with the attempts that failed within its span."""
+        return self.read(OVERDUE)
+
+    def _in_doubt(self, deliveries: DataFrame, attempts: DataFrame) -> DataFrame:
+        """Set aside the many deliveries that their batch's first success acknowledged in time."""
+        successes = attempts.where(~F.col("failed")).groupBy("batch_id").agg(F.min("tick").alias("success"))
+        in_time = F.col("success").between(F.unix_micros("at"), self.span_end_us)
+        matched = salted_join(deliveries, successes, ["batch_id"], ["seq"], "left")
+        return matched.where(F.col("success").isNull() | ~in_time).drop("success")
+
+    def _overdue(self, deliveries: DataFrame, attempts: DataFrame) -> DataFrame:
+        edges = F.create_map(F.lit(-1), F.unix_micros("at") - 1, F.lit(1), self.span_end_us)
+        span_edges = deliveries.select("*", F.explode(edges).alias("sign", "tick"))
+        line = span_edges.unionByName(attempts, allowMissingColumns=True)
         counted = with_running(
             line,
             ["batch_id"],
@@ -61,11 +81,4 @@ class OverdueDeliveries(TwoStreamJob):
                 F.sum(F.col("sign") * F.col("successes")).alias("successes"),
             )
         )
-        commit.append(OVERDUE, spans.where(F.col("successes") == 0).drop("successes"))
-
-    def still_needed(self, rows: DataFrame, horizon_us: Column) -> DataFrame:
-        return rows.where(self.span_end_us >= horizon_us)
-
-    def deliveries(self) -> DataFrame:
-        """The overdue deliveries so far, each with the attempts that failed within its span."""
-        return self.read(OVERDUE)
+        return spans.where(F.col("successes") == 0).drop("successes")
