@@ -6,6 +6,8 @@ parse it a second time. It does not look through a generator, even one that yiel
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,8 @@ def computed_once(value: Column) -> Column:
 def fields_computed_once(struct: Column) -> Column:
     """The fields of `struct` as one column each."""
     return F.inline(F.array(struct))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of `value`, which is computed once however often `body` mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

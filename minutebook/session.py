@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Minutes, hours and days are UTC, and of a repeated JSON key the last one counts.
 REQUIRED_SETTINGS = {
@@ -32,6 +34,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Create a session for this library. Without `master`, spark-submit decides where it runs."""
@@ -82,9 +86,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike `checkpoint()`, a table can be read by column and has a true size. A checkpoint inherits its plan's size
     estimate, which in a loop of joins grows until planning alone takes minutes.
     """
-    path = work_folder(frame.sparkSession, "scratch")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _write_scratch(frame, _scratch_paths.get())
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that `materialize` makes inside a block when the block ends.
+
+    The block is handed a variant of `materialize` for a result that has to outlive it.
+    """
+    outer, own = _scratch_paths.get(), []
+    token = _scratch_paths.set(own)
+    try:
+        yield lambda frame: _write_scratch(frame, outer)
+    finally:
+        _scratch_paths.reset(token)
+        for made_here in own:
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(made_here)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager
@@ -103,5 +122,13 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
         return [future.result() for future in futures]
 
 
+def _write_scratch(frame: DataFrame, owner: list[str] | None) -> DataFrame:
+    path = work_folder(frame.sparkSession, "scratch")
+    frame.write.parquet(path)
+    if owner is not None:
+        owner.append(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"

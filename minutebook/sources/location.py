@@ -54,10 +54,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         system, path = self._resolve()
         stream = system.create(path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
