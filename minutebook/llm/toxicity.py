@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples, which are returned as evidence.
 
 Texts are TF-IDF vectors, and neighbours are the exact best by cosine. A few words make a text toxic, and over a
-full vocabulary its neighbours would merely share its topic. So the vectors span only the words and word stems
-that the labelled examples tie to toxicity. Neighbours vote by closeness, and a logistic curve, fitted on the
-examples' leave-one-out votes, turns the vote into a probability.
+full vocabulary its neighbours would merely share its topic. So only the words and word stems that the labelled
+examples tie to toxicity are terms of their own. One more term stands for any word, which tells a stray insult in a
+long text from a tirade. Neighbours vote by closeness, and a logistic curve, fitted on the examples' leave-one-out
+votes, turns the vote into a probability.
 """
 
 from __future__ import annotations
@@ -22,21 +23,27 @@ from minutebook.llm.text import HashFilter, Ragged, Words, distinct, find_sorted
 from minutebook.session import materialize, scratch_tables
 
 STEM_BYTES = (5, 7)
+ANY_WORD_IDF = 1.5
+EVIDENCE_SHOWN = 3
 # The weight of an imagined harmless neighbour, so that a few distant toxic ones do not carry a vote.
 ABSTENTION = 0.25
 _FIELDS = "score double, vote double, evidence array<struct<example_id: long, label: int, similarity: double>>"
 
 
 class Vocabulary:
-    """Sorted term hashes, each with its inverse document frequency."""
+    """Sorted term hashes, each with its inverse document frequency. The term for any word is numbered last."""
 
     def __init__(self, terms: np.ndarray, idf: np.ndarray) -> None:
-        self.terms, self.idf, self._filter = terms, idf, HashFilter(terms)
+        self.terms, self.idf, self._filter = terms, np.append(idf, ANY_WORD_IDF), HashFilter(terms)
+
+    def __len__(self) -> int:
+        return len(self.idf)
 
     def vectors(self, texts: Sequence[str]) -> tuple[Ragged, Ragged]:
         """Per text, the numbers of its terms and their weights, (1 + log tf) * idf at unit length."""
-        width, cells = max(len(self.terms), 1), []
-        for hashes in _terms(texts):
+        width, kinds = len(self), _terms(texts)
+        cells = [kinds[0].rows * width + len(self.terms)]
+        for hashes in kinds:
             likely = np.flatnonzero(self._filter.passes(hashes.values))
             found, numbers = find_sorted(self.terms, hashes.values[likely])
             cells.append((np.searchsorted(hashes.bounds, likely[found], "right") - 1) * width + numbers)
@@ -61,19 +68,27 @@ class ToxicityModel:
 
     def score(self, texts: Sequence[str]) -> Columns:
         votes, evidence = [], []
-        for terms, weights in zip(*self.vocabulary.vectors(texts)):
-            nearest, cosines = self.index.search(terms, weights, self.neighbours)
+        for nearest, cosines in self.nearest(texts, self.neighbours):
+            shown = nearest[:EVIDENCE_SHOWN]
             votes.append(self._vote(nearest, cosines))
-            evidence.append(list(zip(self.ids[nearest].tolist(), self.labels[nearest].tolist(), cosines.tolist())))
+            evidence.append(list(zip(self.ids[shown].tolist(), self.labels[shown].tolist(), cosines.tolist())))
         intercept, slope = self.curve
         return {"score": _logistic(intercept + slope * np.array(votes)), "vote": votes, "evidence": evidence}
 
     def vote_without_self(self, texts: Sequence[str], draws: Sequence[int]) -> Iterator[float]:
-        for terms, weights, draw in zip(*self.vocabulary.vectors(texts), draws):
-            nearest, cosines = self.index.search(terms, weights, self.neighbours + 1)
+        for (nearest, cosines), draw in zip(self.nearest(texts, self.neighbours + 1), draws):
             others = np.flatnonzero(self.draws[nearest] != draw)[: self.neighbours]
             yield self._vote(nearest[others], cosines[others])
 
+    def nearest(self, texts: Sequence[str], count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per text, its nearest examples and their cosines. Most harmless texts share a vector, and so a search."""
+        found = {}
+        for terms, weights in zip(*self.vocabulary.vectors(texts)):
+            vector = terms.tobytes() + weights.tobytes()
+            if vector not in found:
+                found[vector] = self.index.search(terms, weights, count)
+            yield found[vector]
+
     def _vote(self, nearest: np.ndarray, cosines: np.ndarray) -> float:
         closeness = cosines**2
         return float(closeness @ self.labels[nearest] / (closeness.sum() + ABSTENTION))
@@ -86,7 +101,7 @@ def fit_toxicity_model(
     neighbours: int = 15,
     max_terms: int = 1_024,
     min_evidence: float = 10.83,
-    min_lift: float = 8.0,
+    min_lift: float = 16.0,
     max_examples: int = 30_000,
     max_bytes: int = 128 << 20,
 ) -> ToxicityModel:
@@ -105,11 +120,11 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, the probability of being toxic, the raw `vote`, and the neighbours as `evidence`, nearest first.
+    """Add `score`, the probability of being toxic, the raw `vote`, and the nearest voters as `evidence`.
 
-    A text that has none of the model's terms, as a null or empty one, has no evidence and the score of a zero vote.
-    Equally near examples are taken in an order fixed by their texts. Repeated rows, other columns and empty tables
-    follow the package's rules.
+    A text without a word, as a null or empty one, has no evidence and the score of a zero vote. Equally near examples
+    are taken in an order fixed by their texts. Repeated rows, other columns and empty tables follow the package's
+    rules.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, lambda texts: shared.value.score(texts), _FIELDS)
@@ -129,7 +144,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
         return {"family": smallest, "label": labels, "draw": draws}
 
     families = expand(examples.select("text", "label", "draw"), family, "family long, label int, draw long")
-    return examples.join(F.broadcast(families.groupBy("family", "label").agg(F.min("draw").alias("draw"))), "draw", "semi")
+    firsts = families.groupBy("family", "label").agg(F.min("draw").alias("draw"))
+    return examples.join(F.broadcast(firsts), "draw", "left_semi")
 
 
 def _select_terms(examples: DataFrame, max_terms: int, min_evidence: float, min_lift: float) -> np.ndarray:
@@ -164,30 +180,30 @@ def _with_idf(docs: DataFrame, terms: np.ndarray) -> Vocabulary:
     unweighted = Vocabulary(terms, np.ones(len(terms)))
 
     def count(chunks: Iterator[tuple[list]]) -> Iterator[Columns]:
-        """The texts that have each term and, last, all texts."""
-        counts = np.zeros(len(terms) + 1, np.int64)
+        counts = np.zeros(len(unweighted), np.int64)
         for (texts,) in chunks:
-            counts += np.append(np.bincount(unweighted.vectors(texts)[0].values, minlength=len(terms)), len(texts))
+            counts += np.bincount(unweighted.vectors(texts)[0].values, minlength=len(counts))
         yield {"number": np.arange(len(counts)), "texts": counts}
 
-    found = dict(map_chunks(docs.select("text"), count, "number long, texts long").groupBy("number").sum("texts").collect())
-    counts = np.array([found.get(number, 0) for number in range(len(terms) + 1)])
+    partial = map_chunks(docs.select("text"), count, "number long, texts long")
+    found = dict(partial.groupBy("number").sum("texts").collect())
+    counts = np.array([found.get(number, 0) for number in range(len(unweighted))])
     return Vocabulary(terms, 1 + np.log((1 + counts[-1]) / (1 + counts[:-1])))
 
 
 def _index_examples(examples: DataFrame, vocabulary: Vocabulary, neighbours: int) -> ToxicityModel:
-    """Examples with the same heaviest term lie side by side, which makes the bounds of their blocks tight."""
+    """Examples with the same heaviest toxic term lie side by side, which makes the bounds of their blocks tight."""
 
     def vectorize(texts: list[str]) -> Columns:
         terms, weights = vocabulary.vectors(texts)
-        heaviest = [own[weight.argmax()] if len(own) else None for own, weight in zip(terms, weights)]
+        heaviest = [own[weight[:-1].argmax()] if len(own) > 1 else -1 for own, weight in zip(terms, weights)]
         return {"terms": list(terms), "weights": list(weights), "heaviest": heaviest}
 
     vectors = annotate(examples, vectorize, "terms array<long>, weights array<double>, heaviest long")
-    table = vectors.drop("text").dropna().toArrow().sort_by([("heaviest", "ascending"), ("draw", "ascending")])
+    table = vectors.drop("text").toArrow().sort_by([("heaviest", "ascending"), ("draw", "ascending")])
     terms, weights = (table[name].combine_chunks() for name in ("terms", "weights"))
     numbers = Ragged.of_sizes(terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
-    index = BlockMaxIndex(numbers, weights.flatten().to_numpy(), len(vocabulary.terms))
+    index = BlockMaxIndex(numbers, weights.flatten().to_numpy(), len(vocabulary))
     ids, labels, draws = (table[name].to_numpy() for name in ("doc_id", "label", "draw"))
     return ToxicityModel(vocabulary, index, ids, labels, draws, neighbours)
 
