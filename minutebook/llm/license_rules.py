@@ -12,7 +12,6 @@ _GRANT = (
     r"(?:(?:licensed|released|distributed|available|published|provided|offered|shared|modify it)(?: \w+){0,4} under"
     r"|under the terms|governed by|covered by|subject to|spdx license identifier|^license)(?: [\w.]+){0,16}? "
 )
-_FILLER = r"(?: \w+){0,12}?"
 
 
 def _granted(name: str) -> str:
@@ -24,6 +23,13 @@ def _version(number: str) -> str:
     return rf" ?(?:version |v ?)?{major}" + (r"(?:\.0)?" if minor == "0" else rf"\.{minor}") + r"(?![.\d])"
 
 
+def _family(name: str, words: str, versions: tuple[str, ...]) -> dict[str, str]:
+    """The sentences that grant each version of a licence, and last the one that grants any."""
+    forms = r"(?:{0})(?:(?: [a-z]+){{0,12}}(?= version))?{1}|version{1} of(?: [a-z]+){{0,2}} (?:{0})"
+    numbered = {f"{name}-{number}": _granted(forms.format(words, _version(number))) for number in versions}
+    return numbered | {name: _granted(rf"(?:{words})(?:v?\d)?")}
+
+
 _GNU_NAMES = {
     "AGPL": (r"affero general public license|agpl", ("3.0",)),
     "LGPL": (r"(?:lesser|library) general public license|lgpl", ("2.0", "2.1", "3.0")),
@@ -48,6 +54,11 @@ def _creative_commons(name: str) -> str:
     return rf"(?:cc by|creative commons (?:by|attribution)){terms}(?! (?:{any_term})\b)"
 
 
+# Licences that come in versions: their kind, the words that name them, and their versions.
+_FAMILIES = {name: ("copyleft", *naming) for name, naming in _GNU_NAMES.items()} | {
+    name: (kind, _creative_commons(name), _CREATIVE_COMMONS_VERSIONS) for name, kind in _CREATIVE_COMMONS_KINDS.items()
+}
+
 # Sentence identifiers. A sentence gets all that match, in this order.
 SENTENCES = {
     "Denial": r"\b(?:not|never|no longer|isn t)(?: be| been)? (?:licensed|released|distributed|available|covered) (?:under|by)\b",
@@ -70,12 +81,7 @@ SENTENCES = {
     "MPL-2.0": _granted("(?:mozilla public license|mpl)" + _version("2.0")),
     "EPL-2.0": _granted("(?:eclipse public license|epl)" + _version("2.0")),
     "CC0-1.0": _granted("cc0|creative commons zero"),
-    **{name: _granted(_creative_commons(name)) for name in _CREATIVE_COMMONS_KINDS},
-    **{name: _granted(rf"(?:{words})(?:v\d)?") for name, (words, _) in _GNU_NAMES.items()},
-    **{
-        f"Version{number}": rf"(?:license{_FILLER}|gpl|gfdl|cc by{_FILLER}|creative commons{_FILLER}){_version(number)}"
-        for number in ("1.2", "1.3", "2.0", "2.1", "2.5", "3.0", "4.0")
-    },
+    **dict(entry for name, (_, *naming) in _FAMILIES.items() for entry in _family(name, *naming).items()),
     "OrLater": r"\d or later\b|\bany later version\b",
     "PublicDomain": r"\b(?:released|placed|dedicated) (?:in|into|to) the public domain\b",
     "OtherGrant": r"\blicensed(?: to you)? under\b|\bspdx license identifier\b",
@@ -95,11 +101,12 @@ def _named(kind: str, *names: str) -> list[Rule]:
     return [Rule(name, kind, f"{name} ") for name in names]
 
 
-def _versioned(name: str, kind: str, versions: tuple[str, ...], *, or_later: bool = False) -> list[Rule]:
-    """A version belongs to a name if only other names of the same sentence stand between them."""
-    stated = [(number, rf"{name} (?=(?:[^ .]\S* )*?Version{number} ") for number in versions]
-    later = [Rule(f"{name}-{number}-or-later", kind, f"{start}OrLater )") for number, start in stated if or_later]
-    return [*later, *(Rule(f"{name}-{number}", kind, f"{start})") for number, start in stated), *_named(kind, name)]
+def _versioned(name: str, kind: str, versions: tuple[str, ...]) -> list[Rule]:
+    """The oldest version that a sentence grants, with later ones if that sentence says so, or else no version."""
+    stated = {f"{name}-{number}": rf"{name}-{number} (?:{name}-[\d.]+ )*{name} " for number in versions}
+    later = [Rule(f"{own}-or-later", kind, rf"{start}(?=(?:[^ .]\S* )*OrLater )") for own, start in stated.items()]
+    exact = [Rule(own, kind, start) for own, start in stated.items()]
+    return [*(later if name in _GNU_NAMES else []), *exact, *_named(kind, name)]
 
 
 # Sentences of one licence text follow each other directly; "." ends a sentence.
@@ -117,8 +124,7 @@ RULES = (
     Rule("Unlicense", "permissive", "UnlicenseGrant (?:PublicDomain )?"),
     *_named("permissive", "MIT", "ISC", "Unlicense", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "CC0-1.0"),
     *_named("copyleft", "MPL-2.0", "EPL-2.0"),
-    *(rule for name, (_, versions) in _GNU_NAMES.items() for rule in _versioned(name, "copyleft", versions, or_later=True)),
-    *(rule for name, kind in _CREATIVE_COMMONS_KINDS.items() for rule in _versioned(name, kind, _CREATIVE_COMMONS_VERSIONS)),
+    *(rule for name, (kind, _, versions) in _FAMILIES.items() for rule in _versioned(name, kind, versions)),
     Rule("public-domain", "permissive", "PublicDomain "),
 )
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from minutebook.functions.evaluation import let
 from minutebook.llm.license_rules import FALLBACK_RULES, KEYWORDS, KINDS, RULES, SENTENCES, Rule
 
-# A stop that is not that of "v. 2", a line without words, or the start of a line that is a licence field.
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]{0,20}\n|\n(?=\W{0,20}(?:spdx|licen[cs]e:))"
+# A full stop other than that of "v. 2", or a line without words. A line that is a licence field is a sentence too.
+_SENTENCE_END = r"\.(?<!\bv\.)\s|\n[^\p{L}\p{N}\n]{0,20}\n"
+_FIELD_LINE = r"(?:spdx-license-identifier|licen[cs]e):[ \t]*\S[^\n]*"
 _RULES_TYPE = "array<struct<license: string, strictness: int, pattern: string>>"
 
 
@@ -43,7 +44,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 
 def _recognised_sentences(lowered: Column) -> Column:
-    legal = F.filter(F.split(lowered, _SENTENCE_END), _has_keyword)
+    legal = F.filter(F.split(F.regexp_replace(lowered, _FIELD_LINE, ". $0. "), _SENTENCE_END), _has_keyword)
     identifiers = F.transform(F.transform(legal, _normalized), _identifiers)
     recognised = F.filter(identifiers, lambda own: (own != "") & ~own.startswith("Denial"))
     return F.when(_has_keyword(lowered), recognised).otherwise(F.array())
