@@ -18,15 +18,17 @@ WITH texts AS (
 ), repeated AS (
     SELECT doc_id, unnest([place, place + 1, place + 2]) AS place
     FROM (FROM triples WHERE triple IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1)
+), covered AS (
+    SELECT doc_id, count(DISTINCT place) AS places FROM repeated GROUP BY doc_id
 )
 SELECT doc_id,
     len(words) AS n_words,
     length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-    (SELECT count(DISTINCT place) FROM repeated WHERE repeated.doc_id = texts.doc_id) AS n_repeat_words,
+    coalesce(places, 0) AS n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM texts JOIN lines USING (doc_id)
+FROM texts JOIN lines USING (doc_id) LEFT JOIN covered USING (doc_id)
 """
 
 NEAR_DUPLICATE_GROUPS = r"""
