@@ -22,9 +22,6 @@ FEATURES = ("is_retry", "log_failures", "is_empty", "log_size", "recent_failure_
 SPELL_MINUTES = 15
 SPELL_PRIOR_ATTEMPTS = 5
 
-# With fewer failures or successes than this to learn from, the risk is the plain failure share.
-MIN_EXAMPLES = 10
-
 
 def cost_line(attempts: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The least-squares line of a successful attempt's duration on its batch's size: fixed and per-event cost."""
@@ -93,9 +90,9 @@ def _recent_failure_shares(starts: DataFrame) -> DataFrame:
 
 
 def _fit_risk(past: DataFrame) -> Column:
-    """The fitted model as an expression of the feature columns."""
+    """The fitted model as an expression of the feature columns. A past with one outcome only predicts that one."""
     tried, failed = past.agg(F.count("*"), F.count_if("failed")).first()
-    if min(failed, tried - failed) < MIN_EXAMPLES:
+    if failed in (0, tried):
         return F.lit(failed / tried if tried else 0.0)
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         past.withColumn("label", F.col("failed").cast("double"))

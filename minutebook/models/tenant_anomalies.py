@@ -13,6 +13,7 @@ from minutebook.session import materialize
 
 LATE_AFTER_US = 5 * MINUTE_US
 ANOMALY_SCORE = 5.0
+SILENT_HOURS_LISTED = 24
 
 # The median absolute value of standard normal noise.
 NORMAL_MEDIAN_DEVIATION = 0.6745
@@ -21,6 +22,7 @@ NORMAL_MEDIAN_DEVIATION = 0.6745
 def anomaly_scores(deliveries: DataFrame) -> DataFrame:
     """One row per tenant and hour of arrival, from the tenant's first to the table's last, silent hours included.
 
+    A silence is listed hour by hour for a day. Its last row stands for all the rest, and has their number as `hours`.
     Four signals are scored in standard deviations:
 
     - `volume`: deliveries against the tenant's usual share of the daily cycle; negative for too few
@@ -45,6 +47,7 @@ def anomaly_scores(deliveries: DataFrame) -> DataFrame:
     return scored.select(
         "tenant_id",
         hour_start(F.col("hour")).alias("hour"),
+        "hours",
         "deliveries",
         "expected_deliveries",
         *(f"{name}_score" for name in raw),
@@ -84,9 +87,15 @@ def _tenant_hours(cells: DataFrame) -> DataFrame:
 
 
 def _with_silent_hours(hours: DataFrame, cells: DataFrame) -> DataFrame:
-    spans = cells.groupBy("tenant_id").agg(F.min("hour").alias("first"))
-    grid = spans.withColumn("last", cells.agg(F.max("hour")).scalar()).select(
-        "tenant_id", F.explode(F.sequence("first", "last")).alias("hour")
+    hour, last_listed = F.col("hour"), F.col("last_listed")
+    following = F.lead(hour).over(Window.partitionBy("tenant_id").orderBy(hour))
+    grid = (
+        cells.select("tenant_id", "hour")
+        .distinct()
+        .withColumn("until", F.coalesce(following - 1, cells.agg(F.max(hour)).scalar()))
+        .withColumn("last_listed", F.least("until", hour + SILENT_HOURS_LISTED))
+        .withColumn("hour", F.explode(F.sequence(hour, last_listed)))
+        .select("tenant_id", "hour", F.when(hour == last_listed, F.col("until") - hour + 1).otherwise(1).alias("hours"))
     )
     return grid.join(hours, ["tenant_id", "hour"], "left").fillna(0)
 

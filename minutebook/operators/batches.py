@@ -15,7 +15,6 @@ from minutebook.operators.skew import hot_keys, salted_join
 from minutebook.session import materialize
 
 BATCH_SIZE = 500
-MAX_DELTAS_PER_RECORD = 50_000
 
 # The lists of a packed record, in the order of the rollup columns that they hold.
 PACKED_LISTS = ("buckets", "types", "counts", "totals")
@@ -81,18 +80,19 @@ def apply_results(deliveries: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def pack_deltas(deliveries: DataFrame, max_deltas: int = MAX_DELTAS_PER_RECORD) -> DataFrame:
+def pack_deltas(deliveries: DataFrame, deltas_per_part: int | None = None) -> DataFrame:
     """Fold each batch into rollup deltas and pack them as parallel lists, ready for one bulk upsert.
 
-    A batch is one record. Only one with more than `max_deltas` deliveries is split into several `part`s.
+    A batch is one record, whatever its size. For a receiver that limits its records, `deltas_per_part` splits a
+    batch into `part`s of about that many deltas.
     """
-    deltas = fold(first_wins(deliveries, "batch_id", *COUNTED_FIELDS), "batch_id")
-    oversized = batch_sizes(deliveries).where(F.col("deliveries") > max_deltas)
-    parts = F.coalesce(ceil_div(F.col("deliveries"), max_deltas), F.lit(1))
-    records = (
-        salted_join(deltas, oversized, ["batch_id"], ROLLUP_KEY, "left", hot_keys(deliveries, ["batch_id"]))
-        .groupBy("batch_id", F.pmod(F.hash(*ROLLUP_KEY), parts).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*ROLLUP_COLUMNS))).alias("deltas"))
+    deltas = fold(first_wins(deliveries, "batch_id", *COUNTED_FIELDS), "batch_id").withColumn("parts", F.lit(1))
+    if deltas_per_part:
+        deltas = materialize(deltas.drop("parts"))
+        parts = deltas.groupBy("batch_id").agg(ceil_div(F.count("*"), deltas_per_part).alias("parts"))
+        deltas = salted_join(deltas, parts, ["batch_id"], ROLLUP_KEY)
+    records = deltas.groupBy("batch_id", F.pmod(F.xxhash64(*ROLLUP_KEY), F.col("parts")).alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct(*ROLLUP_COLUMNS))).alias("deltas")
     )
     lists = (F.col("deltas")[column].alias(name) for name, column in zip(PACKED_LISTS, ROLLUP_COLUMNS))
     return records.select("batch_id", "part", *lists)

@@ -9,7 +9,7 @@ from minutebook.functions.aggregates import sum_or_zero
 from minutebook.functions.lag import lag_behind, lag_state, read_position
 from minutebook.functions.times import micros_between, minute_number
 from minutebook.operators.decode import PARTITION, distinct_messages, payload_bytes
-from minutebook.operators.ordered import Running, even_blocks, latest, row_count, with_running
+from minutebook.operators.ordered import even_blocks, latest, row_count, with_running
 from minutebook.operators.search import first_reaching
 from minutebook.operators.skew import join_few_keys
 from minutebook.session import materialize
@@ -122,25 +122,32 @@ def rewinds(commits: DataFrame) -> DataFrame:
 def pending_backlog(log: DataFrame, commits: DataFrame) -> DataFrame:
     """The messages that each group has yet to read: how many, how large and how old.
 
-    Each partition is summed once, from its end backwards, and every group reads the sums off at its position.
+    The log is read once. The groups' positions cut each partition into a few stretches, each stretch is summed,
+    and a group adds up those from its position on.
     """
     messages = distinct_messages(log, "appended_at", payload_bytes().alias("bytes"))
-    readers = _with_positions(log.select(*PARTITION).distinct(), commits)
-    marks = readers.select(*READER, read_position().alias("log_offset"))
-    from_end = -F.col("log_offset")
-    behind = with_running(
-        messages.unionByName(marks, allowMissingColumns=True).withColumn("from_end", from_end),
-        PARTITION,
-        ["from_end"],
-        even_blocks(log.withColumn("from_end", from_end), ["from_end"]),
-        pending=Running(F.sum, F.col("appended_at").isNotNull().cast("long")),
-        pending_bytes=Running(F.sum, F.coalesce("bytes", F.lit(0))),
-        oldest_pending_at=Running(F.min, F.col("appended_at")),
+    cuts = positions(commits).groupBy(*PARTITION).agg(F.collect_set(read_position()).alias("cuts"))
+    start = F.coalesce(F.array_max(F.filter("cuts", lambda cut: cut <= F.col("log_offset"))), F.lit(0))
+    stretches = materialize(
+        join_few_keys(messages, cuts, PARTITION, ["log_offset"], "left")
+        .groupBy(*PARTITION, start.alias("start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum("bytes").alias("bytes"),
+            F.min("appended_at").alias("oldest"),
+            F.max("appended_at").alias("newest"),
+        )
     )
-    age = micros_between("oldest_pending_at", log.agg(F.max("appended_at")).scalar())
-    return behind.where(F.col("consumer_group").isNotNull()).select(
-        *READER, "pending", "pending_bytes", "oldest_pending_at", age.alias("age_us")
+
+    def unread(name: str) -> Column:
+        return F.when(F.col("start") >= read_position(), F.col(name))
+
+    behind = _with_positions(stretches, commits).groupBy(*READER).agg(
+        sum_or_zero(unread("messages")).alias("pending"),
+        sum_or_zero(unread("bytes")).alias("pending_bytes"),
+        F.min(unread("oldest")).alias("oldest_pending_at"),
     )
+    return behind.withColumn("age_us", micros_between("oldest_pending_at", stretches.agg(F.max("newest")).scalar()))
 
 
 def _with_positions(partitions: DataFrame, commits: DataFrame, how: str = "inner") -> DataFrame:

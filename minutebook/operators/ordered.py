@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import IntegralType, TimestampType
 
 from minutebook.functions.arithmetic import floor_div
 from minutebook.operators.skew import profile_rows
@@ -60,7 +60,7 @@ def even_blocks(frame: DataFrame, order: Sequence[str]) -> Column:
     values = [_as_number(frame, name) for name in order]
     profile = profile_rows(frame.select(*order), frame.count(), wanted)
     found = profile.agg(*(F.percentile_approx(value, fractions, 4 * wanted) for value in values)).first()
-    cuts = [sorted(set(quantiles or [0.0])) for quantiles in found]
+    cuts = [sorted(set(quantiles or [0])) for quantiles in found]
 
     def with_ties_cut(place: Column) -> Column:
         is_on_cut = place % 2 == 1
@@ -113,8 +113,11 @@ def with_lookback(frame: DataFrame, index: Column, reach: int) -> DataFrame:
 
 
 def _as_number(frame: DataFrame, name: str) -> Column:
-    is_time = isinstance(frame.schema[name].dataType, TimestampType)
-    return (F.unix_micros(name) if is_time else F.col(name)).cast("double")
+    """Whole numbers and times stay whole: beyond 2^53, a double would make neighbours look equal."""
+    kind = frame.schema[name].dataType
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(name)
+    return F.col(name).cast("long" if isinstance(kind, IntegralType) else "double")
 
 
 def _array_of(kind: str, numbers: Iterable[float]) -> Column:
@@ -127,7 +130,10 @@ def _place_among(value: Column, cuts: Sequence[float], finish: Callable[[Column]
 
     The result is declared non-null, or a join on it would search a second time to filter out nulls.
     """
-    edges = _array_of("double", (edge for cut in cuts for edge in (math.nextafter(cut, -math.inf), cut)))
+    if isinstance(cuts[0], int):
+        edges = _array_of("long", (edge for cut in cuts for edge in (max(cut - 1, -(2**63)), cut)))
+    else:
+        edges = _array_of("double", (edge for cut in cuts for edge in (math.nextafter(cut, -math.inf), cut)))
     strides = _array_of("long", (1 << bit for bit in reversed(range((2 * len(cuts)).bit_length()))))
 
     def advance(passed: Column, stride: Column) -> Column:

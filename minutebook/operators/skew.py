@@ -58,9 +58,11 @@ def salted_join(
     return join_with_salts(rows, lookup, keys, spread_by, how, salts_of_key)
 
 
-def join_few_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """An inner join on keys that are few and all hot, such as topics. It needs no scan to find the hot ones."""
-    return join_with_salts(rows, lookup, keys, spread_by, "inner", F.lit(_salts(rows)))
+def join_few_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join on keys that are few and all hot, such as topics. It needs no scan to find the hot ones."""
+    return join_with_salts(rows, lookup, keys, spread_by, how, F.lit(_salts(rows)))
 
 
 def join_with_salts(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 from itertools import count
 from random import Random
@@ -23,7 +24,7 @@ from minutebook.operators.skew import hot_keys, salted_join
 from minutebook.plans.sql import equivalent_sql
 from minutebook.sources.tables import read_table
 from tests.comparison import assert_matches_sql
-from tests.rows import read_rows, tuples
+from tests.rows import at, read_rows, tuples
 
 
 def table(spark, names: str, rows):
@@ -67,6 +68,14 @@ def test_quantiles_are_exact(spark):
     assert tuples(exact_quantiles(table(spark, "key value id", rows), "key", "value", "id", wanted)) == expected
 
 
+@pytest.mark.parametrize("year", [1, 9000])
+def test_quantiles_tell_neighbours_apart_that_a_double_cannot(spark, year):
+    delay = (at() - datetime(year, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+    rows = [("key", delay + step, -step) for step in range(100)]
+    found = exact_quantiles(table(spark, "key value id", rows), "key", "value", "id", {"a": 0.5, "b": 0.95, "c": 0.99})
+    assert tuples(found) == [("key", delay + 49, delay + 94, delay + 98)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(900).withColumn("key", F.when(F.col("id") < 600, F.col("id") % 2).otherwise(F.col("id")))
@@ -116,8 +125,16 @@ def test_retention_chains_are_exact_even_if_they_take_several_passes(spark, rows
         assert tuples(passed) == expected
 
 
-def test_an_oversized_batch_is_packed_in_parts_without_loss(spark, awkward_dir):
-    records = pack_deltas(read_table(spark, awkward_dir, "event_deliveries"), max_deltas=60)
+def test_a_batch_of_any_size_is_one_record(spark):
+    sent = spark.range(50_001).selectExpr(
+        "id AS seq", "1 AS batch_id", "string(id) AS event_id", "'a' AS event_type", "1D AS value"
+    )
+    records = pack_deltas(sent.withColumn("occurred_at", F.timestamp_seconds(F.col("seq") % 360)))
+    assert tuples(records.select("batch_id", F.size("buckets"))) == [(1, 6)]
+
+
+def test_on_request_a_large_batch_is_packed_in_parts_without_loss(spark, awkward_dir):
+    records = pack_deltas(read_table(spark, awkward_dir, "event_deliveries"), deltas_per_part=60)
     parts = Counter(batch_id for (batch_id,) in tuples(records, "batch_id"))
     assert parts.pop(0) > 1 and set(parts.values()) == {1}
     assert_matches_sql(unpack_deltas(records), awkward_dir, equivalent_sql("batch_rollup_deltas"))

@@ -151,6 +151,26 @@ def test_planted_anomalies_get_the_highest_scores_and_the_right_reasons(spark, t
     }
 
 
+def test_a_long_silence_is_one_row_after_its_first_day(spark, tmp_path):
+    rows = [delivery(seq, str(seq), tenant_id=f"t{seq % 10}") for seq in range(30)]
+    rows.append(delivery(30, "ahead", tenant_id="t0", arrived_at=at(days=365)))
+    scores = dicts(learning.tenant_anomaly_scores(spark, write_tables(tmp_path, event_deliveries=rows)))
+    assert len(scores) == 10 * 25 + 1 and sum(row["hours"] for row in scores) == 10 * (365 * 24 + 1)
+
+
+@pytest.mark.parametrize("failures", [1, 9])
+def test_a_history_with_few_failures_gets_a_fitted_model(spark, tmp_path, failures):
+    attempts = [
+        {"attempt_id": number, "batch_id": number, "started_at": at(hours=number), "outcome": "ok"} for number in range(60)
+    ]
+    for attempt in attempts[:failures]:
+        attempt["outcome"] = "failed_before_commit"
+    sent = [delivery(batch, "a", batch_id=batch) for batch in (*range(failures), 59)]
+    folder = write_tables(tmp_path, batch_attempts=attempts, event_deliveries=sent)
+    *others, like_the_failures = (risk for _, _, risk in tuples(learning.batch_failure_risk(spark, folder)))
+    assert like_the_failures > 5 * max(others)
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_models_stay_finite_on_awkward_tables_and_give_nothing_for_empty_ones(spark, awkward_dir, empty_dir, job):
     values = [value for row in tuples(job(spark, awkward_dir)) for value in row]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from minutebook import session
 from minutebook.operators import decode, ingest, retention
 from minutebook.plans import counting, serving
+from minutebook.sources.location import Location
 from minutebook.sources.store import Store
 from minutebook.sources.tables import read_table
 from tests.rows import at, tuples
@@ -57,6 +58,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(root in file for file in session.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_frees_its_own_scratch_tables_and_no_others(spark):
+    def is_there(table: DataFrame) -> bool:
+        return Location.from_uri(spark, table.inputFiles()[0]).exists()
+
+    earlier = session.materialize(spark.range(1))
+    with session.scratch_tables(spark) as keep:
+        inner = session.materialize(earlier)
+        result = keep(inner)
+    assert [is_there(table) for table in (earlier, inner, result)] == [True, False, True]
+
+
 @pytest.mark.parametrize("job", [counting.bounded_batches, counting.dedupe_first_wins])
 def test_a_result_is_the_same_when_its_lost_shuffle_output_is_recomputed(spark, awkward_dir, job):
     result = job(spark, awkward_dir)
