@@ -4,57 +4,60 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from minutebook.functions.arithmetic import floor_div
 from minutebook.functions.times import micros, micros_between
 from minutebook.functions.wire import tenant_or_default
 from minutebook.sources.dataset import Commit, Table
 from minutebook.streaming.runner import StreamJob
 
-ENDED_SPELLS = Table(
-    "ended_spells", "tenant_id string, first_at timestamp, last_at timestamp, deliveries bigint", append_only=True
-)
+SPELL_PARTS = Table("spell_parts", "tenant_id string, first_at timestamp, last_at timestamp, deliveries bigint")
 
 
 class TenantActivity(StreamJob):
-    """Session windows over arrivals: a spell goes on while no pause is longer than `silence`.
+    """Sessions of arrivals: a spell goes on while no pause is longer than `silence`.
 
-    The stream is in arrival order, give or take `disorder`. Ended spells are appended to a table, and open ones
-    stay in Spark's state store.
+    Each batch appends its own spells, and those that touch are joined when they are compacted or read. No watermark
+    is involved, so a row counts however far out of order it comes, even if it bridges two spells.
     """
 
-    def __init__(self, spark: SparkSession, path: str, silence: timedelta, disorder: timedelta = timedelta(minutes=1)):
+    def __init__(self, spark: SparkSession, path: str, silence: timedelta):
         super().__init__(spark, path)
         self.silence_us = micros(silence)
-        self.disorder_us = micros(disorder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.select(tenant_or_default().alias("tenant_id"), "arrived_at")
-            .withWatermark("arrived_at", f"{self.disorder_us} microseconds")
-            .groupBy("tenant_id", F.session_window("arrived_at", f"{self.silence_us} microseconds"))
-            .agg(
-                F.min("arrived_at").alias("first_at"),
-                F.max("arrived_at").alias("last_at"),
-                F.count("*").alias("deliveries"),
-            )
-            .drop("session_window")
-        )
+        return stream.select(tenant_or_default().alias("tenant_id"), "arrived_at")
 
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
-        commit.append(ENDED_SPELLS, batch)
+        # No pause fits inside a stretch as long as the silence, so each task can reduce a busy tenant to these first.
+        stretch = floor_div(F.unix_micros("arrived_at"), self.silence_us + 1)
+        stretches = batch.groupBy("tenant_id", stretch).agg(
+            F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"), F.count("*").alias("deliveries")
+        )
+        commit.append(SPELL_PARTS, self._joined(stretches))
+
+    def tidy(self) -> None:
+        self.merge_recent(SPELL_PARTS, self._joined)
 
     def spells(self) -> DataFrame:
         """All spells so far, open ones included. One `fell_silent` if the stream has gone on without it."""
-        state = self.spark.read.format("statestore").load((self.root / "progress").path).select("value.*")
-        still_open = state.select("tenant_id", "min", "max", "count")
-        # Output is committed before progress, so after a crash a spell can be both ended and still open.
-        spells = (
-            self.read(ENDED_SPELLS)
-            .union(still_open)
-            .groupBy("tenant_id", "first_at")
-            .agg(F.max("last_at").alias("last_at"), F.max("deliveries").alias("deliveries"))
+        parts = self.read(SPELL_PARTS)
+        pause = micros_between("last_at", parts.agg(F.max("last_at")).scalar())
+        return self._joined(parts).withColumn("fell_silent", pause > self.silence_us)
+
+    def _joined(self, parts: DataFrame) -> DataFrame:
+        along = Window.partitionBy("tenant_id").orderBy("first_at")
+        pause = micros_between(F.max("last_at").over(along.rowsBetween(Window.unboundedPreceding, -1)), "first_at")
+        return (
+            parts.withColumn("begins", pause > self.silence_us)
+            .withColumn("spell", F.count_if("begins").over(along))
+            .groupBy("tenant_id", "spell")
+            .agg(
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
+                F.sum("deliveries").alias("deliveries"),
+            )
+            .drop("spell")
         )
-        latest_arrival = spells.agg(F.max("last_at")).scalar()
-        return spells.withColumn("fell_silent", micros_between("last_at", latest_arrival) > self.silence_us)

@@ -13,7 +13,7 @@ from minutebook.operators.ordered import Running, even_blocks, with_running
 from minutebook.operators.skew import salted_join
 from minutebook.session import cached
 from minutebook.sources.dataset import Commit, Table
-from minutebook.streaming.two_streams import TwoStreamJob
+from minutebook.streaming.two_streams import IDLE_ALLOWANCE, TwoStreamJob
 
 OVERDUE = Table(
     "overdue", "seq bigint, batch_id bigint, arrived_at timestamp, failed_attempts bigint", append_only=True
@@ -29,8 +29,10 @@ class OverdueDeliveries(TwoStreamJob):
 
     waiting = Table("waiting", "batch_id bigint, at timestamp, seq bigint, failed boolean")
 
-    def __init__(self, spark: SparkSession, path: str, patience: timedelta):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, patience: timedelta, idle_allowance: timedelta | None = IDLE_ALLOWANCE
+    ):
+        super().__init__(spark, path, idle_allowance)
         self.span_end_us = F.unix_micros("at") + micros(patience)
 
     @classmethod

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutebook.functions.times import micros
 from minutebook.session import concurrently
 from minutebook.sources.dataset import Commit, Table
-from minutebook.streaming.runner import StreamJob
+from minutebook.streaming.runner import RunMode, StreamJob
 
 BEFORE_ALL_US = -(2**63)
 AFTER_ALL_US = 2**63 - 1
+IDLE_ALLOWANCE = timedelta(minutes=5)
 
 
 class TwoStreamJob(StreamJob):
@@ -18,11 +22,18 @@ class TwoStreamJob(StreamJob):
 
     Both streams are complete before the horizon, so what is settled cannot depend on batch boundaries. Unlike a
     watermarked stream-stream join, this can also be told that the streams have ended and settle the rest.
+
+    A silent stream is often the very fault to report. So a stream that brings nothing is taken to be at most
+    `idle_allowance` behind the other, and what it brings from before then no longer changes settled results.
     """
 
     # The input rows that later results still need. They are put before every batch.
     waiting: Table
 
+    def __init__(self, spark: SparkSession, path: str, idle_allowance: timedelta | None = IDLE_ALLOWANCE):
+        super().__init__(spark, path)
+        self.idle_allowance = idle_allowance
+
     @staticmethod
     def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
         """One stream of the rows of both. Each must have its time as the column `at`."""
@@ -37,10 +48,17 @@ class TwoStreamJob(StreamJob):
         """The rows to keep `waiting`."""
         raise NotImplementedError
 
+    def run(self, stream: DataFrame, mode: RunMode | None = None) -> None:
+        super().run(stream, mode)
+        commit = self.begin()
+        clocks = self._clocks(commit, {})
+        is_drained = mode is None or not mode.stop.is_set()
+        if is_drained and clocks != commit.base.notes.get("clocks_us", clocks):
+            self._advance(commit, commit.base.read(self.waiting), min(clocks))
+            commit.publish()
+
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
-        before = commit.base.notes.get("clocks_us", [BEFORE_ALL_US, BEFORE_ALL_US])
-        newest = dict(batch.groupBy("side").agg(F.max(F.unix_micros("at"))).collect())
-        clocks = commit.notes["clocks_us"] = [max(clock, newest.get(side, clock)) for side, clock in enumerate(before)]
+        clocks = self._clocks(commit, dict(batch.groupBy("side").agg(F.max(F.unix_micros("at"))).collect()))
         self._advance(commit, commit.base.read(self.waiting).unionByName(batch.drop("side")), min(clocks))
 
     def finish(self) -> None:
@@ -48,6 +66,16 @@ class TwoStreamJob(StreamJob):
         with self.commit() as commit:
             self._advance(commit, commit.base.read(self.waiting), AFTER_ALL_US)
 
+    def _clocks(self, commit: Commit, newest: dict[int, int]) -> list[int]:
+        """Note and return how far each stream has come, given the `newest` time of those that brought rows."""
+        before = commit.base.notes.get("clocks_us", [BEFORE_ALL_US, BEFORE_ALL_US])
+        clocks = [max(clock, newest.get(side, clock)) for side, clock in enumerate(before)]
+        if self.idle_allowance is not None:
+            at_least = max(clocks) - micros(self.idle_allowance)
+            clocks = [clock if side in newest else max(clock, at_least) for side, clock in enumerate(clocks)]
+        commit.notes["clocks_us"] = clocks
+        return clocks
+
     def _advance(self, commit: Commit, rows: DataFrame, horizon_us: int) -> None:
         concurrently(
             self.spark,

@@ -110,6 +110,36 @@ def test_an_open_spell_survives_a_restart(spark, inbox, folder):
     ]
 
 
+def test_a_row_far_out_of_order_still_counts_and_can_bridge_two_spells(spark, inbox, folder):
+    job = TenantActivity(spark, folder, timedelta(minutes=15))
+    inbox.add(delivery(1, "a"), delivery(2, "b", arrived_at=at(30))).add(delivery(3, "c", arrived_at=at(90)))
+    job.run(inbox.add(delivery(4, "d", arrived_at=at(15)), delivery(5, "e", tenant_id="late")).stream())
+    assert tuples(job.spells()) == [
+        ("acme", at(0), at(30), 3, True),
+        ("acme", at(90), at(90), 1, False),
+        ("late", at(0), at(0), 1, True),
+    ]
+
+
+def test_a_stalled_group_raises_an_alert_while_its_commits_are_silent(spark, tmp_path, folder):
+    where = {"consumer_group": "g", "topic": "usage.live", "partition_id": 0}
+    commits = Inbox(spark, tmp_path, "offset_commits")
+    commits.add(where | {"commit_id": 1, "committed_at": at(), "committed_offset": 0})
+    probes = Inbox(spark, tmp_path, "offset_probes")
+    probes.add(*(where | {"probed_at": at(minute), "end_offset": 1000 * minute} for minute in range(61)))
+    job = LagAlerts(spark, folder, idle_allowance=timedelta(minutes=5))
+    job.run(job.signals(probes.stream(), commits.stream()))
+    assert tuples(job.alerts(), "lag", "state") == [(0, "caught up"), (1000, "catching up"), (5000, "falling behind")]
+    assert job.read(job.waiting).count() == 1 + 6
+
+
+def test_deliveries_are_reported_while_no_attempt_is_made(spark, tmp_path, inbox, folder):
+    inbox.add(*(delivery(minute, "a", arrived_at=at(minute)) for minute in (0, 30, 55, 60)))
+    job = OverdueDeliveries(spark, folder, timedelta(seconds=60))
+    job.run(job.signals(inbox.stream(), Inbox(spark, tmp_path, "batch_attempts").stream()))
+    assert tuples(job.deliveries(), "seq") == [(0,), (30,)] and tuples(job.read(job.waiting), "seq") == [(55,), (60,)]
+
+
 def test_the_feed_holds_exactly_the_changed_rollups_and_may_be_read_in_any_order(spark, tmp_path, inbox, folder):
     publisher, subscriber = ChangePublisher(spark, folder), Subscriber(spark, str(tmp_path / "subscriber"))
     run_with_crash(publisher, inbox.add(delivery(1, "a"), delivery(2, "b", event_type="buy")).stream())
