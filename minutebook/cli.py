@@ -24,9 +24,10 @@ from minutebook.sources.feeds import FileFeed
 from minutebook.sources.store import CLAIMS, ROLLUP_DELTAS, ROLLUPS, Store
 from minutebook.sources.tables import SCHEMAS
 from minutebook.streaming.counter import LogCounter
-from minutebook.streaming.gauge import LagGauge
+from minutebook.streaming.gauge import FolderBacklog, LagGauge, broker_backlog
+from minutebook.streaming.redrive import redrive
 from minutebook.streaming.runner import RunMode, consume
-from minutebook.streaming.service import ServiceSettings, ingest_files, run_service
+from minutebook.streaming.service import Service, ServiceSettings, ingest_files, run_service
 
 # The jobs that end in a verdict, with the column that must be true in every row for exit status 0.
 VERDICT_COLUMNS = {
@@ -36,9 +37,12 @@ VERDICT_COLUMNS = {
 }
 
 STORE_ACTIONS = ("totals", "top", "timeseries", "audit", "compact", "expire", "unused", "reset")
+SERVICE_REPORTS = ("snapshot", "trend", "lag", "metrics")
 ROWS_SHOWN = 40
 FILES_PER_BATCH = 1000
 MESSAGES_PER_BATCH = 5_000_000
+# With pauses that double, these ride out an outage of about five minutes.
+MAX_ATTEMPTS = 11
 RETRY_PAUSE_S = 1.0
 
 
@@ -63,29 +67,48 @@ def _forward(spark: SparkSession, args: argparse.Namespace) -> None:
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     store, files = Store(spark, args.store), FileFeed(args.log, SCHEMAS["log_messages"], args.files_per_batch)
     messages = stream_kafka(spark, args.kafka, args.log, args.messages_per_batch) if args.kafka else files.stream(spark)
-    counter = LogCounter(store, strict=args.strict)
-    gauge = LagGauge(spark, args.gauge, files, counter) if args.gauge else None
+    backlog = broker_backlog(spark, args.log) if args.kafka else FolderBacklog(spark, files)
+    gauge = LagGauge(spark, args.gauge, backlog) if args.gauge else None
     with gauge.ticking() if gauge else nullcontext():
-        consume(messages, gauge or counter, store.progress_folder(args.reader), _run_mode(args))
+        LogCounter(store, strict=args.strict).run(messages, args.reader, _run_mode(args), gauge and gauge.timed)
     print(json.dumps(store.latest().counters))
 
 
 def _service(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = ServiceSettings(**json.loads(args.settings.read_text()))
-    print(json.dumps(run_service(spark, settings, _run_mode(args)).latest().counters))
+    print(json.dumps(run_service(spark, args.settings, _run_mode(args)).latest().counters))
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    service, now = Service(spark, args.settings), args.now or datetime.now(timezone.utc)
+    match args.report:
+        case "snapshot":
+            _output(service.snapshot(now), args)
+        case "trend":
+            recent = service.store.rollups(now - timedelta(minutes=dashboard.TREND_MINUTES))
+            _output(dashboard.trend(recent, now).orderBy("bucket"), args)
+        case "lag":
+            print(service.lag())
+        case "metrics":
+            print(service.metrics(), end="")
+
+
+def _redrive(spark: SparkSession, args: argparse.Namespace) -> None:
+    outcomes = redrive(Store(spark, args.store), FileFeed(args.fixes, SCHEMAS["dead_letter_fixes"]).read(spark))
+    print(json.dumps(dict(outcomes.groupBy("outcome").count().collect())))
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
     store, now = Store(spark, args.store), args.now or datetime.now(timezone.utc)
     match args.action:
         case "totals":
-            _show(dashboard.totals(store.rollups()))
+            _output(dashboard.totals(store.rollups()), args)
         case "top":
-            _show(dashboard.top_types(store.rollups(), args.limit))
+            _output(dashboard.top_types(store.rollups(), args.limit), args)
         case "timeseries":
-            _show(dashboard.timeseries(store.rollups(now - timedelta(minutes=args.minutes)), now, args.minutes))
+            recent = store.rollups(now - timedelta(minutes=args.minutes))
+            _output(dashboard.timeseries(recent, now, args.minutes), args)
         case "audit":
-            _show(store.batch_audit().orderBy(F.desc("version")))
+            _output(store.batch_audit().orderBy(F.desc("version")), args)
         case "compact":
             store.compact()
         case "expire":
@@ -102,13 +125,22 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.save:
         result.write.parquet(args.save)
     else:
-        _show(result)
+        result.show(ROWS_SHOWN, truncate=False)
     verdict = VERDICT_COLUMNS.get(args.job)
     return 1 if verdict and not result.where(~F.col(verdict)).isEmpty() else 0
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=False)
+def _output(rows: DataFrame, args: argparse.Namespace) -> None:
+    """Save all rows as Parquet, or print them all as JSON lines, a partition at a time."""
+    if args.save:
+        rows.write.parquet(args.save)
+    else:
+        for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(line)
+
+
+def _settings(path: str) -> ServiceSettings:
+    return ServiceSettings(**json.loads(Path(path).read_text()))
 
 
 def _run_mode(args: argparse.Namespace) -> RunMode:
@@ -132,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
 
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--every", type=float, metavar="SECONDS", help="keep running instead of draining")
-    streaming.add_argument("--max-attempts", type=int, default=RunMode.max_attempts, help="tries at a failing batch")
+    streaming.add_argument("--max-attempts", type=int, default=MAX_ATTEMPTS, help="tries at a failing batch")
 
     ingest = commands.add_parser("ingest", parents=[streaming], help="validate request files into a log")
     ingest.add_argument("requests", help="Parquet file or folder of ingest requests")
@@ -149,9 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     count = commands.add_parser("count", parents=[streaming], help="count a broker's log into a store")
     count.add_argument("log", help="folder of exported messages, or the topic with --kafka")
     count.add_argument("store", help="folder of the store")
-    source = count.add_mutually_exclusive_group()
-    source.add_argument("--kafka", metavar="SERVERS", help="read from these brokers")
-    source.add_argument("--gauge", metavar="FOLDER", help="publish backlog and throughput there every second")
+    count.add_argument("--kafka", metavar="SERVERS", help="read from these brokers")
+    count.add_argument("--gauge", metavar="FOLDER", help="publish backlog and throughput there every second")
     count.add_argument("--reader", default="log", help="names the read position; a new name reads from the start")
     count.add_argument("--strict", action="store_true", help="fail on an unusable payload instead of diverting it")
     count.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
@@ -159,13 +190,26 @@ def _parser() -> argparse.ArgumentParser:
     count.set_defaults(run=_count)
 
     service = commands.add_parser("service", parents=[streaming], help="run ingest and counting together")
-    service.add_argument("settings", type=Path, help='JSON file with "requests", "root" and "files_per_batch"')
+    service.add_argument("settings", type=_settings, help='JSON file with "requests", "root" and optional bounds')
     service.set_defaults(run=_service)
 
-    store = commands.add_parser("store", help="read or maintain a store")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--now", type=_instant, help="by default the clock")
+    reading.add_argument("--save", metavar="FOLDER", help="write the rows there as Parquet instead of printing them")
+
+    report = commands.add_parser("report", parents=[reading], help="read a service's dashboard, lag or metrics")
+    report.add_argument("report", choices=SERVICE_REPORTS)
+    report.add_argument("settings", type=_settings, help="the service's settings file")
+    report.set_defaults(run=_report)
+
+    mend = commands.add_parser("redrive", help="count a store's dead letters by their corrected payloads")
+    mend.add_argument("fixes", help="Parquet file or folder of fixes")
+    mend.add_argument("store", help="folder of the store")
+    mend.set_defaults(run=_redrive)
+
+    store = commands.add_parser("store", parents=[reading], help="read or maintain a store")
     store.add_argument("action", choices=STORE_ACTIONS)
     store.add_argument("store", help="folder of the store")
-    store.add_argument("--now", type=_instant, help="by default the clock")
     store.add_argument("--minutes", type=int, default=dashboard.TIMESERIES_MINUTES)
     store.add_argument("--limit", type=int, default=dashboard.TOP_TYPES)
     store.add_argument("--retention-hours", type=int, default=24)
@@ -182,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """A job's keyword parameters become its options."""
     parser.add_argument("data_dir", help="folder of the input tables")
-    parser.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet instead of showing it")
+    parser.add_argument("--save", metavar="FOLDER", help="write the whole result there as Parquet instead of a preview")
     kinds = typing.get_type_hints(job)
     for name, default in (job.__kwdefaults__ or {}).items():
         option = f"--{name.replace('_', '-')}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,40 @@ METRIC_PREFIX = "minutebook_"
 # The upper bounds of the duration histograms in seconds, spelt as their `le` labels.
 INGEST_BOUNDS = ("0.0005", "0.001", "0.0025", "0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "1", "+Inf")
 BATCH_APPLY_BOUNDS = ("0.001", "0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "1", "2.5", "+Inf")
+BOUNDS = {"ingest": INGEST_BOUNDS, "batch_apply": BATCH_APPLY_BOUNDS}
+
+
+def as_text(amounts: Mapping[str, int], durations: Mapping[str, int]) -> str:
+    """A running service's own figures in the Prometheus text format. `durations` are sums of `duration_counters`."""
+    lines = []
+    for metric, amount in amounts.items():
+        name = _sample_name(metric)
+        lines += [f"# TYPE {name} {'counter' if name.endswith('_total') else 'gauge'}", f"{name} {amount}"]
+    for metric, bounds in BOUNDS.items():
+        name = f"{METRIC_PREFIX}{metric}_duration_seconds"
+        lines.append(f"# TYPE {name} histogram")
+        lines += [f'{name}_bucket{{le="{bound}"}} {durations.get(metric + bound, 0)}' for bound in bounds]
+        lines.append(f"{name}_sum {durations.get(metric + '_us', 0) / 1e6:.6f}")
+        lines.append(f"{name}_count {durations.get(metric + bounds[-1], 0)}")
+    return "\n".join(lines) + "\n"
+
+
+def from_text(lines: DataFrame) -> DataFrame:
+    """One row with the counters, the lag and the cumulative `batch_durations` in the lines (`value`) of `as_text`."""
+
+    def sample(name: str) -> Column:
+        return F.max(F.when(F.col("value").startswith(f"{name} "), F.substring_index("value", " ", -1).cast("long")))
+
+    plain = ("events_ingested", "events_processed", "events_duplicate", "consumer_lag", "batch_failures")
+    buckets = (f'{METRIC_PREFIX}batch_apply_duration_seconds_bucket{{le="{bound}"}}' for bound in BATCH_APPLY_BOUNDS)
+    histogram = F.array(*map(sample, buckets)).alias("batch_durations")
+    return lines.agg(*(sample(_sample_name(metric)).alias(metric) for metric in plain), histogram)
+
+
+def duration_counters(metric: str, seconds: float) -> dict[str, int]:
+    """What one duration adds to the counters behind a histogram."""
+    within = {metric + bound: 1 for bound in BOUNDS[metric] if seconds <= float(bound)}
+    return within | {metric + "_us": round(seconds * 1e6)}
 
 
 def cumulative_histogram(timings: DataFrame, metric: str, bounds: Sequence[str]) -> DataFrame:
@@ -73,3 +107,7 @@ def exposition(amounts: DataFrame, histograms: DataFrame) -> DataFrame:
         .agg(F.format_string(layout, "family", lines, F.max("sum_s"), F.max("observations")))
     )
     return plain.union(bucketed).toDF("family", "text")
+
+
+def _sample_name(metric: str) -> str:
+    return METRIC_PREFIX + (metric if metric == "consumer_lag" else f"{metric}_total")

@@ -14,8 +14,7 @@ from minutebook.sources.tables import read_for_parsing, read_table
 def publish_events(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the deliveries to a three-partition log as keyed JSON messages, and decode them back."""
     log = NumberedLog(spark, output or work_folder(spark, "log"))
-    log.publish(read_table(spark, data_dir, "event_deliveries"))
-    return log.events().drop("event_id")
+    return log.publish(read_table(spark, data_dir, "event_deliveries")).drop("event_id")
 
 
 def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The streaming jobs, run over a table that is replayed in order and drained.
 
-Run again with the same `output`, a job resumes where it stopped. To run one on live data, use its class in
-`minutebook.streaming` with a `FileFeed` or a Kafka stream.
+Run again with the same `output`, a job resumes where it stopped, or fails if the table has changed since. To run
+one on live data, use its class in `minutebook.streaming` with a `FileFeed` or a Kafka stream.
 """
 
 from __future__ import annotations
@@ -26,11 +26,10 @@ from minutebook.streaming.activity import TenantActivity
 from minutebook.streaming.change_feed import ChangePublisher, Subscriber
 from minutebook.streaming.counter import EventCounter, LogCounter
 from minutebook.streaming.dedupe import FirstDeliveries, RetentionDedupe, after_claims
-from minutebook.streaming.gauge import LagGauge
+from minutebook.streaming.gauge import FolderBacklog, LagGauge
 from minutebook.streaming.lag_alerts import LagAlerts
 from minutebook.streaming.live_dashboard import LiveDashboard
 from minutebook.streaming.overdue import OverdueDeliveries
-from minutebook.streaming.runner import consume
 from minutebook.streaming.service import ServiceSettings, run_service
 from minutebook.streaming.windows import ClosedMinutes, SlidingCounts
 
@@ -62,7 +61,7 @@ def dashboard_live_feed(spark: SparkSession, data_dir: str, *, output: str | Non
     root = output or work_folder(spark, "dashboard")
     live = LiveDashboard(Store(spark, f"{root}/store"), Dataset(spark, f"{root}/snapshots"))
     deliveries = _deliveries(spark, data_dir, root, DELIVERY_ORDER, "event_id", *COUNTED_FIELDS, "arrived_at")
-    consume(deliveries, live, live.store.progress_folder("deliveries"))
+    live.run(deliveries, "deliveries")
     return live.current()
 
 
@@ -70,10 +69,9 @@ def stream_own_lag_gauge(spark: SparkSession, data_dir: str, *, output: str | No
     """Count the log while publishing the counter's backlog, throughput and batch durations every second."""
     root = output or work_folder(spark, "counter")
     log = _replay(spark, data_dir, root, "log_messages", BROKER_ORDER)
-    store = Store(spark, f"{root}/store")
-    gauge = LagGauge(spark, f"{root}/gauge", log, LogCounter(store))
+    gauge = LagGauge(spark, f"{root}/gauge", FolderBacklog(spark, log))
     with gauge.ticking():
-        consume(log.stream(spark), gauge, store.progress_folder("log"))
+        LogCounter(Store(spark, f"{root}/store")).run(log.stream(spark), "log", wrap=gauge.timed)
     return gauge.readings()
 
 
@@ -82,7 +80,7 @@ def stream_batch_audit(spark: SparkSession, data_dir: str, *, output: str | None
     root = output or work_folder(spark, "counter")
     store = Store(spark, f"{root}/store")
     deliveries = _deliveries(spark, data_dir, root, DELIVERY_ORDER, "event_id", *COUNTED_FIELDS)
-    consume(deliveries, EventCounter(store), store.progress_folder("deliveries"))
+    EventCounter(store).run(deliveries, "deliveries")
     return store.batch_audit()
 
 
@@ -142,7 +140,7 @@ def stream_rollup_change_feed(spark: SparkSession, data_dir: str, *, output: str
 
 def stream_lag_alerts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Watch offset polls and commits, and raise an alert whenever a group's lag on a partition changes state."""
-    job = LagAlerts(spark, output or work_folder(spark, "lag-alerts"))
+    job = LagAlerts(spark, output or work_folder(spark, "lag-alerts"), idle_allowance=None)
     replayed = partial(_replay, spark, data_dir, job.root.path)
     probes, commits = concurrently(
         spark,
@@ -158,7 +156,8 @@ def stream_overdue_deliveries(
     spark: SparkSession, data_dir: str, *, patience_seconds: int = 60, output: str | None = None
 ) -> DataFrame:
     """Match deliveries with batch attempts, and report those that were not acknowledged in time."""
-    job = OverdueDeliveries(spark, output or work_folder(spark, "overdue"), timedelta(seconds=patience_seconds))
+    patience = timedelta(seconds=patience_seconds)
+    job = OverdueDeliveries(spark, output or work_folder(spark, "overdue"), patience, idle_allowance=None)
     replayed = partial(_replay, spark, data_dir, job.root.path)
     deliveries, attempts = concurrently(
         spark,
@@ -184,5 +183,5 @@ def _count_log(spark: SparkSession, data_dir: str, output: str | None, strict: b
     root = output or work_folder(spark, "counter")
     counter = LogCounter(Store(spark, f"{root}/store"), strict=strict)
     log = _replay(spark, data_dir, root, "log_messages", BROKER_ORDER)
-    consume(log.stream(spark), counter, counter.store.progress_folder("log"))
+    counter.run(log.stream(spark), "log")
     return counter

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from minutebook.session import concurrently, configure, parallelism
@@ -18,10 +19,13 @@ from minutebook.sources.location import Location
 
 # A replay has at least this many batches, files within these sizes, and so many files per task in a batch.
 MIN_REPLAY_BATCHES = 3
-MIN_ROWS_PER_FILE = 12_000
+MIN_ROWS_PER_FILE = 3_000
 MAX_ROWS_PER_FILE = 5_000_000
 MAX_FILES_PER_TASK = 2
 
+# By default Spark skips a file that is dated a week before the newest.
+ANY_FILE_AGE = "36500d"
+
 MAX_DATING_THREADS = 16
 FILES_PER_DATING_THREAD = 4
 
@@ -39,8 +43,8 @@ class FileFeed:
         return configure(spark).read.schema(self.schema).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The feed as a stream. No file is too old: by default Spark skips one dated a week before the newest."""
-        reader = configure(spark).readStream.schema(self.schema).option("maxFileAge", "36500d")
+        """The feed as a stream."""
+        reader = configure(spark).readStream.schema(self.schema).option("maxFileAge", ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if not Location(spark, self.path).is_file():
@@ -50,15 +54,15 @@ class FileFeed:
         return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def replay(rows: DataFrame, order: Sequence[str], path: str) -> FileFeed:
-    """Lay `rows` out under `path` so that they stream in `order`, in bounded batches.
+def replay(rows: DataFrame, order: Sequence[str], path: str, batches: int = MIN_REPLAY_BATCHES) -> FileFeed:
+    """Lay `rows` out under `path` so that they stream in `order`, in `batches` or more of bounded size.
 
     One range shuffle gives each file a stretch of the order, and the files are dated in that order. Rows in one
-    batch are not sorted: consumers settle ties by the order's columns. A layout that is already at `path` is
-    reused as it is, so a job that runs again resumes over the same files.
+    batch are not sorted: consumers settle ties by the order's columns. A layout of the same rows that is already at
+    `path` is reused, so a job that runs again resumes over the same files. One of other rows is an error.
     """
-    files = _lay_out(rows, order, path, None)
-    return FileFeed(path, rows.schema, _files_per_batch(rows, len(files)))
+    files = _lay_out(rows, order, path, None, batches)
+    return FileFeed(path, rows.schema, _files_per_batch(rows, len(files), batches))
 
 
 def replay_shares(rows: DataFrame, order: Sequence[str], path: str, share: str) -> dict[str, FileFeed]:
@@ -71,19 +75,8 @@ def replay_shares(rows: DataFrame, order: Sequence[str], path: str, share: str)
     }
 
 
-def _lay_out(rows: DataFrame, order: Sequence[str], path: str, partition_by: str | None) -> list[Location]:
-    target = Location(rows.sparkSession, path)
-    if not target.exists():
-        staging = Location(target.spark, f"{path.rstrip('/')}-{uuid.uuid4().hex}")
-        rows.repartitionByRange(_files_wanted(rows), *order).write.parquet(staging.path, partitionBy=partition_by)
-        _date_in_order(rows.sparkSession, _files_in_order(staging, rows.schema))
-        staging.move_if_vacant(target)
-    return _files_in_order(target, rows.schema)
-
-
-def _date_in_order(spark: SparkSession, files: Sequence[Location]) -> None:
+def date_in_order(spark: SparkSession, files: Sequence[Location], first_second: int) -> None:
     """Date the files a second apart. Each is one call to the file system, so many are done side by side."""
-    first_second = int(time.time()) - len(files)
     threads = min(MAX_DATING_THREADS, math.ceil(len(files) / FILES_PER_DATING_THREAD))
 
     def date_from(start: int) -> None:
@@ -93,10 +86,30 @@ def _date_in_order(spark: SparkSession, files: Sequence[Location]) -> None:
     concurrently(spark, *(partial(date_from, start) for start in range(threads)))
 
 
-def _files_wanted(rows: DataFrame) -> int:
-    per_batch = rows.count() / MIN_REPLAY_BATCHES
+def _lay_out(
+    rows: DataFrame, order: Sequence[str], path: str, partition_by: str | None, batches: int = MIN_REPLAY_BATCHES
+) -> list[Location]:
+    target = Location(rows.sparkSession, path)
+    if not target.exists():
+        staging = Location(target.spark, f"{path.rstrip('/')}-{uuid.uuid4().hex}")
+        ranged = rows.repartitionByRange(_files_wanted(rows, batches), *order)
+        ranged.write.parquet(staging.path, partitionBy=partition_by)
+        files = _files_in_order(staging, rows.schema)
+        date_in_order(target.spark, files, int(time.time()) - len(files))
+        staging.move_if_vacant(target)
+    elif _digest(rows) != _digest(FileFeed(path, rows.schema).read(target.spark)):
+        raise ValueError(f"the input has changed since it was laid out at {path}; run the job into a new folder")
+    return _files_in_order(target, rows.schema)
+
+
+def _digest(rows: DataFrame) -> tuple:
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38)"))).first())
+
+
+def _files_wanted(rows: DataFrame, batches: int) -> int:
+    per_batch = rows.count() / batches
     to_keep_tasks_busy = min(parallelism(rows.sparkSession), int(per_batch / MIN_ROWS_PER_FILE))
-    return MIN_REPLAY_BATCHES * max(1, to_keep_tasks_busy, math.ceil(per_batch / MAX_ROWS_PER_FILE))
+    return batches * max(1, to_keep_tasks_busy, math.ceil(per_batch / MAX_ROWS_PER_FILE))
 
 
 def _files_in_order(folder: Location, schema: StructType) -> list[Location]:
@@ -106,5 +119,5 @@ def _files_in_order(folder: Location, schema: StructType) -> list[Location]:
     return sorted(files, key=lambda file: (int(file.name.split("-")[1]), file.name))
 
 
-def _files_per_batch(rows: DataFrame, files: int) -> int:
-    return max(1, min(files // MIN_REPLAY_BATCHES, MAX_FILES_PER_TASK * parallelism(rows.sparkSession)))
+def _files_per_batch(rows: DataFrame, files: int, batches: int = MIN_REPLAY_BATCHES) -> int:
+    return max(1, min(files // batches, MAX_FILES_PER_TASK * parallelism(rows.sparkSession)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -64,11 +65,24 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Write a new file under a hidden name and then rename it, so that no reader meets half of it."""
+        hidden = Location(self.spark, f"{self.path.removesuffix(self.name)}.{uuid.uuid4().hex}")
+        hidden.write_text(text)
+        system, path = self._resolve()
+        if not system.rename(hidden._resolve()[1], path):
+            raise OSError(f"cannot rename {hidden.path} to {self.path}")
+
+    def modified(self) -> int:
+        """The modification time in milliseconds. That of a folder moves when an entry is added."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).getModificationTime()
+
     def set_modified(self, epoch_second: int) -> None:
         """Set the modification time, and fail on a file system that silently ignores that."""
         system, path = self._resolve()
         system.setTimes(path, epoch_second * 1000, -1)
-        if system.getFileStatus(path).getModificationTime() != epoch_second * 1000:
+        if self.modified() != epoch_second * 1000:
             raise OSError(f"the file system of {self.path} does not keep modification times")
 
     def move_if_vacant(self, target: Location) -> bool:

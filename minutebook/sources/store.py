@@ -6,7 +6,9 @@ are part of one commit: after a failure either both are there and the redelivery
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -31,8 +33,11 @@ CLAIMS = Table(
 ROLLUP_DELTAS = Table("rollup_deltas", ROLLUP_SCHEMA)
 ROLLUPS = Table("rollups", f"{ROLLUP_SCHEMA}, day string", partition_by="day")
 
-# A batch is broadcast, as one 8-byte hash per event, only up to this size and only to spare a shuffle of that
-# many claims.
+# Besides its events, a batch may bring one row with this column for each of its ids that has no claim yet.
+UNCLAIMED = "is_unclaimed"
+
+# Without those rows, a batch is broadcast, as one 8-byte hash per event, only up to this size and only to spare a
+# shuffle of that many claims.
 MAX_BROADCAST_EVENTS = 5_000_000
 MIN_CLAIMS_FOR_BROADCAST = 10_000_000
 
@@ -94,14 +99,22 @@ class Store(Dataset):
         """Forget the ids claimed before `cutoff`. If one of them is delivered again, it counts again."""
         with self.commit() as commit:
             _replace_claims(commit, commit.base.read(CLAIMS).where(~claimed_before(cutoff)))
+            _note_claims_changed(commit)
 
     def compact(self) -> None:
         """Fold the deltas into the days that they touch, and the claims into one folder. Counting may go on."""
         with self.commit(COMPACTION) as commit:
-            days = days_touched(commit.base.parts_of(ROLLUPS), commit.base.read(ROLLUP_DELTAS))
-            _replace_rollups(commit, _with_deltas(commit.base, commit.base.read(ROLLUPS, days)), days)
+            _fold_deltas(commit)
             _replace_claims(commit, commit.base.read(CLAIMS))
 
+    def fold_deltas(self) -> Snapshot:
+        """Fold the deltas into the days that they touch, and return the snapshot that this leaves."""
+        commit = self.begin(COMPACTION)
+        if not commit.base.parts_of(ROLLUP_DELTAS):
+            return commit.base
+        _fold_deltas(commit)
+        return commit.publish()
+
     def compact_recent(self) -> None:
         """The light compaction that a running counter does between batches. Mostly there is nothing to do."""
         self.merge_recent(CLAIMS)
@@ -140,6 +153,13 @@ def rollup_rows(snapshot: Snapshot, since: datetime | None = None) -> DataFrame:
     return _with_deltas(snapshot, days).where(F.col("bucket") >= floor)
 
 
+def claims_signature(notes: Mapping[str, object], scope: str | None) -> str:
+    """From a store's notes, a value that changes whenever the set of claimed ids of `scope` may have."""
+    changes = {name: note for name, note in notes.items() if name.startswith("claims/")}
+    relevant = changes.values() if scope is None else (changes.get("claims/"), changes.get(f"claims/{scope}"))
+    return hashlib.sha256(str(sorted(map(str, relevant))).encode()).hexdigest()
+
+
 def days_touched(days: Sequence[Part], rollups: DataFrame) -> list[Part]:
     """Those day folders in which `rollups` has a bucket."""
     touched = {day for (day,) in rollups.select(day_text("bucket")).distinct().collect()} if days else set()
@@ -158,16 +178,21 @@ def claimed_before(cutoff: datetime) -> Column:
 
 def _claim(commit: Commit, events: DataFrame, order: Sequence[str]) -> ApplyResult:
     kept = [name for name in ("seq", *COUNTED_FIELDS) if name in events.columns]
-    candidates = first_wins(events, *kept, order=order, copies=F.count("*"))
-    known = _claims_to_check(commit.base, events).withColumn("is_known", F.lit(True))
-    is_new = F.col("is_known").isNull()
+    if UNCLAIMED in events.columns:
+        is_event = F.col(UNCLAIMED).isNull()
+        tallies = {"copies": F.count_if(is_event), "is_new": F.bool_or(~is_event)}
+        candidates = first_wins(events, *kept, order=[UNCLAIMED, *order], **tallies).where("copies > 0")
+    else:
+        known = _claims_to_check(commit.base, events).withColumn("is_new", F.lit(False))
+        candidates = first_wins(events, *kept, order=order, copies=F.count("*")).join(known, "event_id", "left")
+    is_new = F.coalesce("is_new", F.lit(True))
     tally = Observation()
     fresh = (
-        candidates.join(known, "event_id", "left")
-        .observe(tally, sum_or_zero("copies").alias("received"), F.count_if(is_new).alias("inserted"))
+        candidates.observe(tally, sum_or_zero("copies").alias("received"), F.count_if(is_new).alias("inserted"))
         .where(is_new)
         .select("event_id", F.current_timestamp().alias("claimed_at"), *kept)
     )
+    _note_claims_changed(commit)
     commit.append(CLAIMS, fresh)
 
     result = ApplyResult(tally.get["inserted"], tally.get["received"] - tally.get["inserted"])
@@ -190,11 +215,22 @@ def _claims_to_check(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     return claimed.join(F.broadcast(hashes), F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
 
 
+def _note_claims_changed(commit: Commit) -> None:
+    commit.notes[f"claims/{commit.scope or ''}"] = uuid.uuid4().hex
+
+
+def _fold_deltas(commit: Commit) -> None:
+    days = days_touched(commit.base.parts_of(ROLLUPS), commit.base.read(ROLLUP_DELTAS))
+    _replace_rollups(commit, _with_deltas(commit.base, commit.base.read(ROLLUPS, days)), days)
+
+
 def _clear(commit: Commit) -> None:
     for table in (CLAIMS, ROLLUPS, ROLLUP_DELTAS):
         commit.clear(table)
     commit.counters.subtract(commit.base.counters)
+    commit.notes |= {name: None for name in commit.base.notes if name.startswith("read/")}
     commit.notes["cleared_at"] = commit.base.version + 1
+    _note_claims_changed(commit)
 
 
 def _replace_claims(commit: Commit, claims: DataFrame) -> None:

@@ -27,6 +27,9 @@ SCHEMAS = {
         "commit_id bigint, consumer_group string, topic string, partition_id bigint, committed_at timestamp, "
         "committed_offset bigint"
     ),
+    "dead_letter_fixes": (
+        "fix_id bigint, submitted_at timestamp, topic string, partition_id bigint, log_offset bigint, payload string"
+    ),
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string",
 }
 

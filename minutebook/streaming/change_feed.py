@@ -13,7 +13,9 @@ from minutebook.streaming.dedupe import track_ids
 from minutebook.streaming.runner import StreamJob
 
 _VERSIONED_SCHEMA = f"{ROLLUP_SCHEMA}, version bigint"
-DELTAS = Table("deltas", _VERSIONED_SCHEMA)
+FILES_PER_BATCH = 1000
+
+LAST_DELTAS = Table("deltas", _VERSIONED_SCHEMA)
 FEED = Table("feed", _VERSIONED_SCHEMA, append_only=True)
 COPY = Table("rollups", f"{_VERSIONED_SCHEMA}, day string", partition_by="day")
 
@@ -21,7 +23,8 @@ COPY = Table("rollups", f"{_VERSIONED_SCHEMA}, day string", partition_by="day")
 class ChangePublisher(StreamJob):
     """Counts deliveries in `seq` order and appends the new full figures of every rollup that a batch changed.
 
-    A record's `version` is the greatest `seq` counted in it, so it rises with every change.
+    A record's `version` is the greatest `seq` counted in it, so it rises with every change. The publisher keeps
+    its rollups by day, and a batch reads only the days that it touches.
     """
 
     output_mode = "update"
@@ -30,17 +33,16 @@ class ChangePublisher(StreamJob):
         return track_ids(stream, "seq", *COUNTED_FIELDS).where("is_new")
 
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
-        commit.append(DELTAS, fold(batch, version=F.max("seq")))
-        changes = commit.added(DELTAS)
-        earlier = commit.base.read(DELTAS).join(changes, list(ROLLUP_KEY), "left_semi")
-        commit.append(FEED, _add_up(earlier.unionByName(changes)))
-
-    def tidy(self) -> None:
-        self.merge_recent(DELTAS, _add_up)
+        commit.replace(LAST_DELTAS, fold(batch, version=F.max("seq")))
+        changes = commit.added(LAST_DELTAS)
+        days = days_touched(commit.base.parts_of(COPY), changes)
+        updated = merge(commit.base.read(COPY, days).drop("day").unionByName(changes), version=F.max("version"))
+        commit.replace(COPY, by_day(updated), days)
+        commit.append(FEED, commit.added(COPY).drop("day").join(changes, list(ROLLUP_KEY), "left_semi"))
 
     def feed(self) -> DataFrame:
-        """The feed as a stream, from its beginning."""
-        return self.follow(FEED)
+        """The feed as a stream of bounded batches, from its beginning."""
+        return self.follow(FEED, FILES_PER_BATCH)
 
 
 class Subscriber(StreamJob):
@@ -60,7 +62,3 @@ class Subscriber(StreamJob):
     def rollups(self) -> DataFrame:
         """The subscriber's copy."""
         return self.read(COPY).drop("day")
-
-
-def _add_up(deltas: DataFrame) -> DataFrame:
-    return merge(deltas, version=F.max("version"))

@@ -1,87 +1,144 @@
-"""The counter: batch handlers that apply typed events or raw log messages to a store.
+"""The counter: it applies a stream of typed events or of raw log messages to a store.
 
-They do not rely on batch numbers. The store's claims make any redelivery harmless, whether it is one batch after
-a crash or the whole log after the read position was lost.
+The store's claims make any redelivery harmless, whether it is one batch after a crash or the whole log after the
+read position was lost. In between, an index of the claims spares each batch from reading them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from minutebook.functions.aggregates import named
 from minutebook.operators.decode import decode_payloads, is_poison, is_usable
 from minutebook.operators.dedupe import COUNTED_FIELDS
-from minutebook.operators.skew import over_all_cores
 from minutebook.session import cached, concurrently
-from minutebook.sources.dataset import Table
+from minutebook.sources.dataset import Commit, Snapshot, Table
 from minutebook.sources.event_log import BROKER_POSITION
-from minutebook.sources.store import Store, claim_and_count
+from minutebook.sources.store import UNCLAIMED, Store, claim_and_count
+from minutebook.streaming.claim_index import ClaimIndex
+from minutebook.streaming.runner import BatchHandler, RunMode, consume, progress_id
+
+Wrapper = Callable[[BatchHandler], BatchHandler]
 
 
 class PoisonMessage(ValueError):
     """A strict counter met a payload that it cannot count."""
 
 
-@dataclass(frozen=True)
 class EventCounter:
-    """Counts batches of typed events. Counters that split the ids between them each have their own `scope`."""
+    """Counts typed events. Counters that split the ids between them each have their own `scope`."""
 
-    store: Store
-    order: Sequence[str] = ("seq",)
-    scope: str | None = None
+    def __init__(self, store: Store, order: Sequence[str] = ("seq",), scope: str | None = None):
+        self.store = store
+        self.order = list(order)
+        self.scope = scope
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.apply(batch, self.order, self.scope)
-        self.store.compact_recent()
+    def run(self, stream: DataFrame, reader: str, mode: RunMode | None = None, wrap: Wrapper | None = None) -> int:
+        """Count `stream` from the read position named `reader`, and return the failed attempts that were made good.
+
+        `wrap` may decorate the batch handler, to time it or to inject a fault.
+        """
+        progress = self.store.progress_folder(reader)
+        index = ClaimIndex(self.store, progress, self.scope)
+        handler = partial(self._apply, index=index, reader=reader)
+        return consume(index.beside(self.decode(stream)), wrap(handler) if wrap else handler, progress, mode, "update")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> int:
+        """Apply one batch without an index, and return its number of rows."""
+        return self._apply(self.decode(batch).withColumn(UNCLAIMED, F.lit(None).cast("boolean")), batch_id)
 
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """The rows as events. Those with a null `event_id` are not counted."""
+        return rows
 
-class LogCounter:
-    """Counts batches of log messages. `position` gives the columns, with their types, that name and order them.
+    def tallies(self) -> dict[str, Column]:
+        """Aggregates over a decoded batch that `write` needs."""
+        return {}
+
+    def write(self, commit: Commit, count: Callable[[], object], rows: DataFrame, tally: Row) -> None:
+        """Fill a batch's commit: `count` adds its claims and rollups."""
+        count()
+
+    def tidy(self) -> None:
+        """Housekeeping between batches."""
+        self.store.compact_recent()
+
+    def _apply(self, batch: DataFrame, batch_id: int, index: ClaimIndex | None = None, reader: str | None = None) -> int:
+        is_row = F.col(UNCLAIMED).isNull()
+        figures = {"rows": F.count_if(is_row), "brings_seed": ClaimIndex.brings_seed(), "batch_id": F.lit(batch_id)}
+        with cached(batch):
+            tally = batch.agg(*named(figures | self.tallies())).first()
+            if not (tally.rows or tally.brings_seed):
+                return 0
+            rows = batch.where(is_row).drop(UNCLAIMED)
+            with self.store.commit(self.scope) as commit:
+                marked = index is not None and index.vouches_for(commit.base, batch_id, tally.brings_seed)
+                events = (batch if marked else rows).where(F.col("event_id").isNotNull())
+                self.write(commit, partial(claim_and_count, commit, events, self.order), rows, tally)
+                if index is not None:
+                    index.note_batch(commit, batch_id, tally.brings_seed)
+                    self._note_rows_read(commit, reader, tally)
+        self.tidy()
+        return tally.rows
+
+    def _note_rows_read(self, commit: Commit, reader: str, tally: Row) -> None:
+        progress = progress_id(self.store.spark)
+        noted_progress, last_batch, total = commit.base.notes.get(f"read/{reader}") or (None, -1, 0)
+        if noted_progress != progress:
+            last_batch, total = -1, 0
+        if tally.batch_id > last_batch:
+            commit.notes[f"read/{reader}"] = (progress, tally.batch_id, total + tally.rows)
+
+
+class LogCounter(EventCounter):
+    """Counts log messages. `position` gives the columns, with their types, that name and order them.
 
     Null payloads are skipped. Unusable ones become dead letters in the same commit as the claims, so that they
     cannot stall the log. With `strict` they fail their whole batch instead.
     """
 
     def __init__(self, store: Store, position: Mapping[str, str] = BROKER_POSITION, strict: bool = False):
-        self.store = store
-        self.order = list(position)
+        super().__init__(store, list(position))
         self.strict = strict
         columns = ", ".join(f"{name} {kind}" for name, kind in position.items())
-        self._dead_letters = Table("dead_letters", f"{columns}, reason string, payload string")
+        self.letters = Table("dead_letters", f"{columns}, reason string, payload string")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> int:
-        """Apply one batch and return its number of messages."""
-        decoded = decode_payloads(over_all_cores(batch)).select(
+    def dead_letters(self) -> DataFrame:
+        """Every unusable message once, with the `reason` and its unchanged `payload`."""
+        return self.store.read(self.letters)
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        return decode_payloads(rows).select(
             *self.order,
             *COUNTED_FIELDS,
             F.when(is_usable(), F.col("event_id")).alias("event_id"),
             F.when(is_poison(), F.col("payload")).alias("payload"),
             "reason",
         )
-        events = decoded.where(F.col("event_id").isNotNull())
-        letters = decoded.where(is_poison()).select(*self.order, "reason", "payload")
-        with cached(decoded):
-            messages, poison = decoded.agg(F.count("*"), F.count("reason")).first()
-            if poison and self.strict:
-                raise PoisonMessage(f"batch {batch_id} has {poison} unusable payloads, such as {letters.first()}")
-            if messages:
-                self._commit(events, letters if poison else None)
-        return messages
 
-    def dead_letters(self) -> DataFrame:
-        """Every unusable message once, with the `reason` and its unchanged `payload`."""
-        return self.store.read(self._dead_letters)
-
-    def _commit(self, events: DataFrame, letters: DataFrame | None) -> None:
-        with self.store.commit() as commit:
-            writes = [partial(claim_and_count, commit, events, self.order)]
-            if letters is not None:
-                unseen = letters.distinct().join(commit.base.read(self._dead_letters), self.order, "left_anti")
-                writes.append(partial(commit.append, self._dead_letters, unseen))
-            concurrently(self.store.spark, *writes)
-        self.store.compact_recent()
-        self.store.merge_recent(self._dead_letters)
+    def tallies(self) -> dict[str, Column]:
+        return {"poison": F.count("reason")}
+
+    def write(self, commit: Commit, count: Callable[[], object], rows: DataFrame, tally: Row) -> None:
+        if not tally.poison:
+            count()
+            return
+        letters = rows.where(is_poison()).select(*self.order, "reason", "payload")
+        if self.strict:
+            raise PoisonMessage(f"batch {tally.batch_id} has {tally.poison} unusable payloads, such as {letters.first()}")
+        unseen = letters.distinct().join(commit.base.read(self.letters), self.order, "left_anti")
+        concurrently(self.store.spark, count, partial(commit.append, self.letters, unseen))
+
+    def tidy(self) -> None:
+        super().tidy()
+        self.store.merge_recent(self.letters)
+
+
+def rows_read(snapshot: Snapshot, reader: str) -> int:
+    """How many rows the store has had from the read position named `reader`, not counting redelivered batches."""
+    _, _, total = snapshot.notes.get(f"read/{reader}") or (None, -1, 0)
+    return total

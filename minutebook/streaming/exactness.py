@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.strict_json import opens_with
+from minutebook.functions.times import iso_text
+from minutebook.functions.wire import event_payload
 from minutebook.operators import dashboard, producers, reconcile
-from minutebook.operators.dedupe import COUNTED_FIELDS, first_wins
+from minutebook.operators.dedupe import CONTENT, first_wins
 from minutebook.operators.ingest import judge_requests
 from minutebook.operators.ordered import even_blocks, row_count, with_running
 from minutebook.operators.rollups import fold
 from minutebook.session import concurrently, materialize
+from minutebook.sources.dataset import Commit
 from minutebook.sources.event_log import IntakeLog
-from minutebook.sources.feeds import replay
+from minutebook.sources.feeds import MIN_REPLAY_BATCHES, replay
 from minutebook.sources.store import Store, rollup_rows
-from minutebook.streaming.counter import EventCounter
-from minutebook.streaming.runner import BatchHandler, consume
-from minutebook.streaming.service import count_intake
+from minutebook.streaming.counter import LogCounter, Wrapper
+from minutebook.streaming.runner import BatchHandler
+from minutebook.streaming.service import EVENTS_PER_BATCH, MAX_EVENTS_PER_SEGMENT, count_intake
 
 
 class InjectedFault(RuntimeError):
@@ -46,6 +49,22 @@ class Unreliable:
             raise InjectedFault(f"attempt {self.attempts}, at batch {batch_id}, fails on purpose")
 
 
+class StoreInOutage(Store):
+    """The same store, except that its next `failures` commits cannot be begun."""
+
+    def __init__(self, store: Store, failures: int, on_failure: Callable[[], object] = lambda: None):
+        super().__init__(store.spark, store.root.path)
+        self.failures = failures
+        self.on_failure = on_failure
+
+    def begin(self, scope: str | None = None) -> Commit:
+        if self.failures:
+            self.failures -= 1
+            self.on_failure()
+            raise InjectedFault(f"{self.root.path} is down on purpose")
+        return super().begin(scope)
+
+
 def once(events: DataFrame) -> DataFrame:
     """Each event as `copy` 0."""
     return events.withColumn("copy", F.lit(0))
@@ -70,21 +89,23 @@ class Scenario:
     name: str
     copies: Callable[[DataFrame], DataFrame] = once
     order: Sequence[str] = ("copy", "seq")
-    fault: Callable[[BatchHandler], BatchHandler] = lambda handler: handler
+    fault: Wrapper | None = None
+    batches: int = MIN_REPLAY_BATCHES
 
 
+# Six batches make two faults, each with a new batch after its recovery.
 SCENARIOS = (
     Scenario("clean"),
     Scenario("redelivered", twice_and_every_tenth),
     Scenario("duplicates-within-batch", twice, order=("seq", "copy")),
-    Scenario("fail-before-commit", fault=partial(Unreliable, after_write=False)),
-    Scenario("fail-after-commit", fault=partial(Unreliable, after_write=True)),
+    Scenario("fail-before-commit", fault=partial(Unreliable, after_write=False), batches=6),
+    Scenario("fail-after-commit", fault=partial(Unreliable, after_write=True), batches=6),
 )
 
 
 def run_scenarios(deliveries: DataFrame, path: str, scenarios: Sequence[Scenario] = SCENARIOS) -> DataFrame:
-    """One row per scenario. Each has its own log, read position and store under `path`, and is fully drained."""
-    truth = materialize(first_wins(deliveries, "seq", *COUNTED_FIELDS))
+    """One row per scenario. Each has its own JSON log, read position and store under `path`, and is drained."""
+    truth = materialize(first_wins(deliveries, "seq", *CONTENT))
     runs = (partial(_run_scenario, scenario, truth, f"{path}/{scenario.name}") for scenario in scenarios)
     return reduce(DataFrame.unionByName, concurrently(deliveries.sparkSession, *runs))
 
@@ -94,9 +115,10 @@ def check_ingest_load(requests: DataFrame, path: str) -> DataFrame:
     spark = requests.sparkSession
 
     def count_shape(shape: str, bracket: str) -> DataFrame:
-        log, store = IntakeLog(spark, f"{path}/{shape}/log"), Store(spark, f"{path}/{shape}/store")
+        log = IntakeLog(spark, f"{path}/{shape}/log", MAX_EVENTS_PER_SEGMENT)
+        store = Store(spark, f"{path}/{shape}/store")
         log.ingest(requests.where(opens_with(F.col("body"), bracket)))
-        count_intake(log, store)
+        count_intake(log, store, EVENTS_PER_BATCH)
         return dashboard.totals(store.rollups()).select(F.lit(shape).alias("shape"), F.col("events").alias("counted"))
 
     load, singles, batches = concurrently(
@@ -111,9 +133,11 @@ def check_ingest_load(requests: DataFrame, path: str) -> DataFrame:
 
 def _run_scenario(scenario: Scenario, truth: DataFrame, path: str) -> DataFrame:
     spark = truth.sparkSession
-    log = replay(scenario.copies(truth), scenario.order, f"{path}/log")
+    messages = scenario.copies(truth).select(*scenario.order, event_payload(iso_text("occurred_at")).alias("payload"))
+    log = replay(messages, scenario.order, f"{path}/log", scenario.batches)
     store = Store(spark, f"{path}/store")
-    faults = consume(log.stream(spark), scenario.fault(EventCounter(store, scenario.order)), f"{path}/progress")
+    counter = LogCounter(store, dict(messages.drop("payload").dtypes))
+    faults = counter.run(log.stream(spark), "log", wrap=scenario.fault)
     verdict = reconcile.verdict(reconcile.compare(fold(truth), rollup_rows(store.latest())))
     return verdict.select(
         F.lit(scenario.name).alias("scenario"),

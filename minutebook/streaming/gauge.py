@@ -1,4 +1,4 @@
-"""The running counter's own backlog, throughput and batch durations, published on a timer."""
+"""The running counter's own backlog, throughput, failures and batch durations, published on a timer."""
 
 from __future__ import annotations
 
@@ -15,85 +15,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutebook.functions.lag import lag_state
+from minutebook.operators.metrics import duration_counters
 from minutebook.sources.dataset import Dataset
 from minutebook.sources.feeds import FileFeed
 from minutebook.sources.location import Location
-from minutebook.streaming.runner import progress_id
+from minutebook.streaming.runner import BatchHandler, progress_id
 
 logger = logging.getLogger(__name__)
 
+# From the number of messages read so far to the number still waiting.
+Backlog = Callable[[int], int]
+
 READING_SCHEMA = (
     "taken_at timestamp, log_messages bigint, messages_read bigint, backlog bigint, messages_per_s double, "
     "batches bigint, batch_failures bigint, last_batch_s double, mean_batch_s double"
 )
+# Recounting a folder of log files may take up this share of the time.
+RECOUNT_SHARE = 0.05
 
 
 class LagGauge:
-    """Wraps a log counter, which must return each batch's number of messages, and reports on it.
+    """Reports on a counter whose batch handler it has `timed`.
 
-    The read position is committed under `path`, so readings stay right across restarts. A reading is one small
-    JSON file and needs no Spark job, except to count the log files that are new since the last one.
+    Progress, failures and durations are committed under `path`, apart from the store, so they outlast both a restart
+    and an outage of the store. A reading is one small JSON file that appears whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str, log: FileFeed, counter: Callable[[DataFrame, int], int]):
+    def __init__(self, spark: SparkSession, path: str, backlog: Backlog):
         self.records = Dataset(spark, path)
-        self.log = log
-        self.counter = counter
-        self._counted_files: set[str] = set()
-        self._log_messages = 0
-        self._batch_failures = 0
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """The batch handler to consume the log with."""
-        started = time.monotonic()
-        try:
-            messages = self.counter(batch, batch_id)
-        except Exception:
-            self._batch_failures += 1
-            raise
-        with _never_failing(f"record batch {batch_id}"):
-            self._record_batch(batch_id, messages, time.monotonic() - started)
+        self.backlog = backlog
 
-    @contextmanager
-    def ticking(self, interval_s: float = 1.0) -> Iterator[None]:
-        """Publish a reading now, every `interval_s` while the block runs, and once more at its end."""
-        done = threading.Event()
+    def timed(self, handler: BatchHandler) -> BatchHandler:
+        """Record every attempt of `handler`, which must return its batch's number of messages."""
 
-        def tick() -> None:
-            with _never_failing("take a reading"):
-                self.publish_reading()
+        def attempt(batch: DataFrame, batch_id: int) -> None:
+            started, messages = time.monotonic(), None
+            try:
+                messages = handler(batch, batch_id)
+            finally:
+                with never_failing(f"record batch {batch_id}"):
+                    self._record_attempt(batch_id, messages, time.monotonic() - started)
 
-        def keep_ticking() -> None:
-            while not done.wait(interval_s):
-                tick()
+        return attempt
 
-        tick()
-        ticker = InheritableThread(keep_ticking, session=self.records.spark, daemon=True)
-        ticker.start()
-        try:
+    @contextmanager
+    def ticking(self, interval_s: float = 1.0) -> Iterator[None]:
+        """Publish readings while the block runs."""
+        with repeating(self.records.spark, "take a reading", self.publish_reading, interval_s):
             yield
-        finally:
-            done.set()
-            ticker.join()
-            tick()
 
     def publish_reading(self) -> None:
         """Take one reading. Its throughput is that of the latest batch."""
-        progress = self.records.latest().notes
-        log_messages, read, batches = self._count_log(), progress.get("messages_read", 0), progress.get("batches", 0)
-        now = datetime.now(timezone.utc)
+        records = self.records.latest()
+        read, batches = records.notes.get("messages_read", 0), records.notes.get("batches", 0)
+        backlog, now = max(0, self.backlog(read)), datetime.now(timezone.utc)
         reading = {
             "taken_at": now.isoformat(),
-            "log_messages": log_messages,
+            "log_messages": read + backlog,
             "messages_read": read,
-            "backlog": max(0, log_messages - read),
-            "messages_per_s": progress.get("messages_per_s", 0.0),
+            "backlog": backlog,
+            "messages_per_s": records.notes.get("messages_per_s", 0.0),
             "batches": batches,
-            "batch_failures": self._batch_failures,
-            "last_batch_s": progress.get("last_batch_s"),
-            "mean_batch_s": progress["busy_s"] / batches if batches else None,
+            "batch_failures": records.counters.get("batch_failures", 0),
+            "last_batch_s": records.notes.get("last_batch_s"),
+            "mean_batch_s": records.notes["busy_s"] / batches if batches else None,
         }
-        (self._readings / f"{now:%Y-%m-%d/%H%M%S-%f}.json").write_text(json.dumps(reading))
+        dated(self._readings, now, "json").publish_text(json.dumps(reading))
 
     def readings(self) -> DataFrame:
         """All readings so far, with the dashboard's word for each backlog."""
@@ -104,35 +91,91 @@ class LagGauge:
     def _readings(self) -> Location:
         return self.records.root / "readings"
 
-    def _record_batch(self, batch_id: int, messages: int, seconds: float) -> None:
-        commit, progress = self.records.begin(), progress_id(self.records.spark)
-        so_far = commit.base.notes if commit.base.notes.get("progress") == progress else {}
-        if so_far.get("last_batch", -1) >= batch_id:
-            return
-        commit.notes = {
-            "progress": progress,
-            "last_batch": batch_id,
-            "messages_read": so_far.get("messages_read", 0) + messages,
-            "batches": so_far.get("batches", 0) + 1,
-            "busy_s": so_far.get("busy_s", 0) + seconds,
-            "last_batch_s": seconds,
-            "messages_per_s": messages / seconds,
-        }
-        commit.publish()
+    def _record_attempt(self, batch_id: int, messages: int | None, seconds: float) -> None:
+        progress = progress_id(self.records.spark)
+        with self.records.commit() as commit:
+            commit.counters.update(duration_counters("batch_apply", seconds))
+            so_far = commit.base.notes if commit.base.notes.get("progress") == progress else {}
+            if messages is None:
+                commit.counters["batch_failures"] += 1
+            elif batch_id > so_far.get("last_batch", -1):
+                commit.notes = {
+                    "progress": progress,
+                    "last_batch": batch_id,
+                    "messages_read": so_far.get("messages_read", 0) + messages,
+                    "batches": so_far.get("batches", 0) + 1,
+                    "busy_s": so_far.get("busy_s", 0) + seconds,
+                    "last_batch_s": seconds,
+                    "messages_per_s": messages / seconds,
+                }
+
+
+class FolderBacklog:
+    """The backlog of a log that is a folder of files.
+
+    A reading asks only for the folder's modification time. If that has changed, Spark counts the files' rows from
+    their footers, though never so often that counting takes more than a small share of the time.
+    """
+
+    def __init__(self, spark: SparkSession, log: FileFeed):
+        self._spark, self._log = spark, log
+        self._modified, self._messages, self._not_before = None, 0, 0.0
+
+    def __call__(self, read: int) -> int:
+        started, modified = time.monotonic(), Location(self._spark, self._log.path).modified()
+        if modified != self._modified and started >= self._not_before:
+            self._modified, self._messages = modified, self._log.read(self._spark).count()
+            self._not_before = started + (time.monotonic() - started) / RECOUNT_SHARE
+        return self._messages - read
+
+
+def broker_backlog(spark: SparkSession, topic: str) -> Backlog:
+    """The backlog of the session's stream of a Kafka topic, by the partition ends that its latest batch saw."""
 
-    def _count_log(self) -> int:
-        spark = self.records.spark
-        reader = spark.read.schema(self.log.schema)
-        new_files = set(reader.parquet(self.log.path).inputFiles()) - self._counted_files
-        if new_files:
-            self._log_messages += reader.parquet(*(Location.from_uri(spark, uri).path for uri in new_files)).count()
-            self._counted_files |= new_files
-        return self._log_messages
+    def backlog(_: int) -> int:
+        reports = (query.lastProgress for query in spark.streams.active)
+        sources = [source for report in reports if report for source in report.sources if "Kafka" in source.description]
+        if not sources:
+            raise LookupError(f"no batch of {topic} has been reported yet")
+        ends, positions = (json.loads(text)[topic] for text in (sources[0].latestOffset, sources[0].endOffset))
+        return sum(max(0, end - positions.get(partition, 0)) for partition, end in ends.items())
+
+    return backlog
+
+
+def dated(folder: Location, moment: datetime, extension: str) -> Location:
+    """A file named after a moment, in a folder per day."""
+    return folder / f"{moment:%Y-%m-%d/%H%M%S-%f}.{extension}"
+
+
+@contextmanager
+def repeating(spark: SparkSession, action: str, task: Callable[[], object], interval_s: float) -> Iterator[None]:
+    """Run `task` now, every `interval_s` while the block runs, and once more at its end. Its failures are logged."""
+    done = threading.Event()
+
+    def tick() -> None:
+        with never_failing(action):
+            task()
+
+    def keep_ticking() -> None:
+        while not done.wait(interval_s):
+            tick()
+
+    tick()
+    ticker = InheritableThread(keep_ticking, session=spark, daemon=True)
+    ticker.start()
+    try:
+        yield
+    finally:
+        done.set()
+        ticker.join()
+        tick()
 
 
 @contextmanager
-def _never_failing(action: str) -> Iterator[None]:
+def never_failing(action: str) -> Iterator[None]:
+    """Reporting must not stop counting."""
     try:
         yield
     except Exception:
-        logger.exception("the gauge could not %s; counting goes on", action)
+        logger.exception("could not %s; counting goes on", action)

@@ -7,7 +7,7 @@ progress, so handing it over is only a matter of who resumes it.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import cycle
@@ -19,8 +19,8 @@ from minutebook.functions.wire import partition_of
 from minutebook.session import concurrently
 from minutebook.sources.feeds import FileFeed, replay_shares
 from minutebook.sources.store import Store
-from minutebook.streaming.counter import EventCounter
-from minutebook.streaming.runner import BatchHandler, RunMode, consume
+from minutebook.streaming.counter import EventCounter, Wrapper
+from minutebook.streaming.runner import RunMode
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ class Consumer:
     """A member of the group. `wrap` may decorate its batch handlers, to time them or to inject a fault."""
 
     name: str
-    wrap: Callable[[BatchHandler], BatchHandler] = lambda handler: handler
+    wrap: Wrapper | None = None
 
 
 def split_into_shares(events: DataFrame, shares: int, path: str) -> dict[str, FileFeed]:
@@ -60,9 +60,8 @@ def drain_as_group(store: Store, feeds: Mapping[str, FileFeed], consumers: Seque
 
 
 def _drain_share(store: Store, share: str, feed: FileFeed, owner: Consumer, mode: RunMode) -> None:
-    handler = owner.wrap(EventCounter(store, scope=share))
     try:
-        consume(feed.stream(store.spark), handler, store.progress_folder(f"share-{share}"), mode)
+        EventCounter(store, scope=share).run(feed.stream(store.spark), f"share-{share}", mode, owner.wrap)
     except StreamingQueryException:
         logger.warning("consumer %s failed on share %s and leaves the group", owner.name, share)
         mode.stop.set()

@@ -2,57 +2,83 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from minutebook.functions.aggregates import commonest, sum_or_zero
 from minutebook.functions.times import EPOCH
 from minutebook.operators import dashboard
-from minutebook.sources.dataset import Dataset, Snapshot, Table
-from minutebook.sources.store import Store, claim_and_count, rollup_rows
-
-logger = logging.getLogger(__name__)
+from minutebook.operators.rollups import summed_figures
+from minutebook.sources.dataset import Commit, Dataset, Snapshot, Table
+from minutebook.sources.store import ROLLUPS, Store, rollup_rows
+from minutebook.streaming.counter import EventCounter
+from minutebook.streaming.gauge import never_failing
 
 TILES = Table(
     "tiles",
     "events bigint, value double, buckets bigint, top_type string, current_bucket string, current_count bigint, "
     "completed_events bigint, peak_count bigint",
 )
+DAY_TOTALS = Table("day_totals", "day string, event_type string, event_count bigint, total double, buckets bigint")
 
 
-class LiveDashboard:
-    """A batch handler that counts deliveries into `store` and then publishes the tiles to `feed`.
+class LiveDashboard(EventCounter):
+    """A counter of deliveries that publishes the tiles to `feed` after every batch.
 
-    "Now" is the latest arrival so far. All tiles come from one version of the store, so they agree.
+    "Now" is the latest arrival so far. All tiles come from one version of the store, so they agree. Totals are kept
+    per day and type, so only the days that a batch touched are read again.
     """
 
     def __init__(self, store: Store, feed: Dataset):
-        self.store = store
+        super().__init__(store)
         self.feed = feed
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with self.store.commit() as commit:
-            latest_arrival = F.greatest(F.max(F.unix_micros("arrived_at")), F.lit(commit.base.notes.get("clock_us")))
-            commit.notes["clock_us"] = batch.agg(latest_arrival).first()[0]
-            claim_and_count(commit, batch, ["seq"])
-        self.store.compact_recent()
-        try:
-            self.publish(self.store.latest())
-        except Exception:
-            logger.exception("no snapshot was published after batch %d; counting goes on", batch_id)
+    def tallies(self) -> dict[str, Column]:
+        return {"clock_us": F.max(F.unix_micros("arrived_at"))}
+
+    def write(self, commit: Commit, count: Callable[[], object], rows: DataFrame, tally: Row) -> None:
+        commit.notes["clock_us"] = max({tally.clock_us, commit.base.notes.get("clock_us")} - {None}, default=None)
+        count()
+
+    def tidy(self) -> None:
+        super().tidy()
+        with never_failing("publish the tiles"):
+            self.publish(self.store.fold_deltas())
 
     def publish(self, state: Snapshot) -> None:
-        """Publish the tiles of one version of the store."""
+        """Publish the tiles of a version of the store whose rollups all lie in day folders."""
         now = EPOCH + timedelta(microseconds=state.notes.get("clock_us") or 0)
+        recent = dashboard.tiles(rollup_rows(state, now - timedelta(minutes=dashboard.TREND_MINUTES)), now)
         with self.feed.commit() as commit:
-            commit.replace(TILES, dashboard.tiles(rollup_rows(state), now))
+            commit.replace(DAY_TOTALS, _day_totals(state, commit.base))
+            all_time = _all_time(commit.added(DAY_TOTALS))
+            figures = recent.withColumn("all_time", all_time.select(F.struct("*")).scalar())
+            commit.replace(TILES, figures.select("all_time.*", *recent.drop(*all_time.columns).columns))
             commit.notes["store_version"] = state.version
 
     def current(self) -> DataFrame:
         """The last snapshot, after catching up if the store is ahead of it."""
-        state = self.store.latest()
-        if self.feed.latest().notes.get("store_version") != state.version:
-            self.publish(state)
+        if self.feed.latest().notes.get("store_version") != self.store.latest().version:
+            self.publish(self.store.fold_deltas())
         return self.feed.read(TILES)
+
+
+def _day_totals(state: Snapshot, published: Snapshot) -> DataFrame:
+    days, known_up_to = state.parts_of(ROLLUPS), published.notes.get("store_version", 0)
+    changed = {part.value for part in days if part.version > known_up_to}
+    unchanged = published.read(DAY_TOTALS).where(F.col("day").isin([own for _, own in days if own not in changed]))
+    fresh = state.read(ROLLUPS, [part for part in days if part.value in changed]).groupBy("day", "event_type")
+    return unchanged.unionByName(fresh.agg(*summed_figures(), F.count_distinct("bucket").alias("buckets")))
+
+
+def _all_time(day_totals: DataFrame) -> DataFrame:
+    types = day_totals.groupBy("event_type").agg(*summed_figures(), F.sum("buckets").alias("buckets"))
+    return types.agg(
+        sum_or_zero("event_count").alias("events"),
+        sum_or_zero("total").alias("value"),
+        sum_or_zero("buckets").alias("buckets"),
+        commonest("event_type", "event_count").alias("top_type"),
+    )

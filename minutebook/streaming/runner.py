@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from minutebook.session import set_defaults
+from minutebook.session import scratch_tables, set_defaults
 from minutebook.sources.dataset import Commit, Dataset
 
 logger = logging.getLogger(__name__)
@@ -31,6 +31,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 STOP_POLL_S = 0.2
+MAX_RETRY_PAUSE_S = 60.0
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class RunMode:
     """How a stream runs. By default it drains what is available and returns.
 
     With `interval_s` it looks for new data that often until `stop` is set. A failing batch is tried
-    `max_attempts` times in all, `retry_pause_s` apart, before its error is raised.
+    `max_attempts` times in all before its error is raised. The pauses double from `retry_pause_s` up to a minute.
     """
 
     interval_s: float | None = None
@@ -46,6 +47,10 @@ class RunMode:
     retry_pause_s: float = 0.0
     stop: threading.Event = field(default_factory=threading.Event)
 
+    def pause_after(self, attempts: int) -> float:
+        """Seconds to wait after so many failed attempts at one batch."""
+        return min(self.retry_pause_s * 2 ** min(attempts - 1, 32), MAX_RETRY_PAUSE_S)
+
     @contextmanager
     def stopping_on_error(self) -> Iterator[None]:
         """If the block fails, stop the other streams that run in this mode."""
@@ -69,7 +74,8 @@ def consume(
     def unless_stopping(batch: DataFrame, batch_id: int) -> None:
         if mode.stop.is_set():
             raise InterruptedError(f"stopping before batch {batch_id}, which the next run will take")
-        handler(batch, batch_id)
+        with scratch_tables(batch.sparkSession):
+            handler(batch, batch_id)
 
     set_defaults(stream.sparkSession, STREAM_DEFAULTS)
     writer = stream.writeStream.foreachBatch(unless_stopping).outputMode(output_mode)
@@ -92,7 +98,7 @@ def consume(
             if attempts >= mode.max_attempts:
                 raise
             logger.warning("attempt %d of %d at a batch of %s failed", attempts, mode.max_attempts, progress)
-            mode.stop.wait(mode.retry_pause_s)
+            mode.stop.wait(mode.pause_after(attempts))
     return failures
 
 

@@ -3,32 +3,53 @@
 from __future__ import annotations
 
 import threading
+import time
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from minutebook.operators import dashboard, metrics
 from minutebook.operators.skew import over_all_cores
 from minutebook.session import concurrently
-from minutebook.sources.dataset import Commit
-from minutebook.sources.event_log import INTAKE_POSITION, IntakeLog, write_intake
+from minutebook.sources.dataset import Commit, Dataset, Snapshot, Table
+from minutebook.sources.event_log import INTAKE_POSITION, IntakeLog
 from minutebook.sources.feeds import FileFeed
-from minutebook.sources.store import Store
+from minutebook.sources.location import Location
+from minutebook.sources.store import Store, rollup_rows
 from minutebook.sources.tables import SCHEMAS
-from minutebook.streaming.counter import LogCounter
-from minutebook.streaming.runner import RunMode, StreamJob, consume
+from minutebook.streaming.counter import LogCounter, Wrapper, rows_read
+from minutebook.streaming.gauge import LagGauge, dated, never_failing, repeating
+from minutebook.streaming.runner import RunMode, StreamJob
 
 # While a long backlog of requests is drained, the counter catches up with the log this often.
 CATCH_UP_EVERY_S = 30.0
+EVENTS_PER_BATCH = 50_000_000
+# A batch is bounded by a number of segments. Many are not full, so it has to span several.
+MAX_EVENTS_PER_SEGMENT = 250_000
+MIN_SEGMENTS_PER_BATCH = 8
+READER = "intake"
 
 
 class Ingest(StreamJob, IntakeLog):
-    """The first stage: a stream of raw requests into an `IntakeLog`."""
+    """The first stage: a stream of raw requests into an `IntakeLog`. Its batches' durations go to `timings`."""
 
     # An event that is published again keeps its id, so the counter drops it.
     may_start_over = True
 
+    def __init__(self, spark: SparkSession, path: str, segment_events: int | None = None, timings: Dataset | None = None):
+        super().__init__(spark, path, segment_events)
+        self.timings = timings
+
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
-        write_intake(commit, over_all_cores(batch))
+        started = time.monotonic()
+        self.write_requests(commit, batch if self.segment_events else over_all_cores(batch))
+        if self.timings:
+            with never_failing("record an ingest duration"), self.timings.commit() as record:
+                record.counters.update(metrics.duration_counters("ingest", time.monotonic() - started))
 
 
 def ingest_files(
@@ -40,41 +61,122 @@ def ingest_files(
     return job
 
 
-def count_intake(log: IntakeLog, store: Store, mode: RunMode | None = None) -> None:
-    """The second stage: count an intake log into a store, which also keeps the read position."""
-    consume(log.stream(), LogCounter(store, INTAKE_POSITION), store.progress_folder("intake"), mode)
+def count_intake(
+    log: IntakeLog, store: Store, batch_size: int | None = None, mode: RunMode | None = None, wrap: Wrapper | None = None
+) -> None:
+    """The second stage: count an intake log, `batch_size` events at most at a time, into a store."""
+    LogCounter(store, INTAKE_POSITION).run(log.stream(batch_size), READER, mode, wrap)
 
 
 @dataclass(frozen=True)
 class ServiceSettings:
-    """`requests` is where request files appear. The log and the store are created under `root` if absent."""
+    """`requests` is where request files appear. The log, the store and the reports are created under `root`.
+
+    Ingest takes `files_per_batch` request files at a time, and the counter at most `batch_size` events. With
+    `snapshot_every_s`, the dashboard's document is written that often.
+    """
 
     requests: str
     root: str
     files_per_batch: int | None = None
+    batch_size: int = EVENTS_PER_BATCH
+    snapshot_every_s: float | None = None
 
 
-def run_service(spark: SparkSession, settings: ServiceSettings, mode: RunMode | None = None) -> Store:
-    """Run both stages side by side, until all requests are counted or `mode.stop` is set.
+class Service:
+    """A service's two stages, and what can be read of it whether or not it is running."""
 
-    If one stage fails for good, the other stops after its current batch and the error is raised.
-    """
-    mode = mode or RunMode()
-    log, store = IntakeLog(spark, f"{settings.root}/log"), Store(spark, f"{settings.root}/store")
-    ingest_ended = threading.Event()
+    def __init__(self, spark: SparkSession, settings: ServiceSettings):
+        self.spark, self.settings = spark, settings
+        self.store = Store(spark, f"{settings.root}/store")
+        self.gauge = LagGauge(spark, f"{settings.root}/attempts", lambda _: self.lag())
+        segment_events = min(max(settings.batch_size // MIN_SEGMENTS_PER_BATCH, 1), MAX_EVENTS_PER_SEGMENT)
+        self.log = Ingest(spark, f"{settings.root}/log", segment_events, Dataset(spark, f"{settings.root}/timings"))
+        self._last_metrics: tuple[str, Location] | None = None
+
+    def run(self, mode: RunMode | None = None) -> None:
+        """Run both stages side by side, until all requests are counted or `mode.stop` is set.
 
-    def ingest() -> None:
-        try:
+        If one stage fails for good, the other stops after its current batch and the error is raised.
+        """
+        mode, ingest_ended = mode or RunMode(), threading.Event()
+
+        def ingest() -> None:
+            try:
+                with mode.stopping_on_error():
+                    self.ingest(mode)
+            finally:
+                ingest_ended.set()
+
+        def count() -> None:
             with mode.stopping_on_error():
-                ingest_files(spark, settings.requests, log.root.path, settings.files_per_batch, mode)
-        finally:
-            ingest_ended.set()
-
-    def count() -> None:
-        with mode.stopping_on_error():
-            while mode.interval_s is None and not ingest_ended.wait(CATCH_UP_EVERY_S):
-                count_intake(log, store, mode)
-            count_intake(log, store, mode)
-
-    concurrently(spark, ingest, count)
-    return store
+                while mode.interval_s is None and not ingest_ended.wait(CATCH_UP_EVERY_S):
+                    self.count(mode)
+                self.count(mode)
+
+        with self.reporting():
+            concurrently(self.spark, ingest, count)
+
+    def ingest(self, mode: RunMode | None = None) -> None:
+        """Run the first stage alone. It does not need the store."""
+        requests = FileFeed(self.settings.requests, SCHEMAS["ingest_requests"], self.settings.files_per_batch)
+        self.log.run(requests.stream(self.spark), mode)
+
+    def count(self, mode: RunMode | None = None) -> None:
+        """Run the second stage alone."""
+        count_intake(self.log, self.store, self.settings.batch_size, mode, self.gauge.timed)
+
+    @contextmanager
+    def reporting(self) -> Iterator[None]:
+        """Publish the metrics every second while the block runs, and the snapshots if the settings ask for them."""
+        with ExitStack() as timers:
+            timers.enter_context(repeating(self.spark, "publish the metrics", self.publish_metrics, 1.0))
+            if every := self.settings.snapshot_every_s:
+                timers.enter_context(repeating(self.spark, "publish a snapshot", self.publish_snapshot, every))
+            yield
+
+    def lag(self, counted: Snapshot | None = None) -> int:
+        """The published events, repeats included, that the store has not had yet."""
+        handled = rows_read(counted or self.store.latest(), READER)
+        return self.log.latest().counters.get("events_ingested", 0) - handled
+
+    def metrics(self) -> str:
+        """The counters, the lag and the duration histograms as Prometheus text. Only manifests are read."""
+        counted, attempts = self.store.latest(), self.gauge.records.latest().counters
+        handled, lag, processed = rows_read(counted, READER), self.lag(counted), counted.counters.get("events_processed", 0)
+        amounts = {
+            "events_ingested": handled + lag,
+            "events_processed": processed,
+            "events_duplicate": max(handled - processed, 0),
+            "batch_failures": attempts.get("batch_failures", 0),
+            "consumer_lag": lag,
+        }
+        return metrics.as_text(amounts, attempts | self.log.timings.latest().counters)
+
+    def publish_metrics(self) -> Location:
+        """Write `metrics` to a new file, unless nothing has changed, and return the newest file."""
+        text = self.metrics()
+        if self._last_metrics is None or self._last_metrics[0] != text:
+            file = dated(Location(self.spark, self.settings.root) / "metrics", datetime.now(timezone.utc), "prom")
+            file.publish_text(text)
+            self._last_metrics = text, file
+        return self._last_metrics[1]
+
+    def snapshot(self, now: datetime | None = None) -> DataFrame:
+        """The dashboard's document at `now`, by default the clock. Its totals and lag are of one store version."""
+        counted = self.store.latest()
+        lag = F.lit(self.lag(counted)).cast("long")
+        return dashboard.snapshot(rollup_rows(counted), lag, now or datetime.now(timezone.utc))
+
+    def publish_snapshot(self, now: datetime | None = None) -> DataFrame:
+        """Write `snapshot` as one JSON document, and return it as written."""
+        document = self.snapshot(now)
+        table = Table("snapshot", document.schema.toDDL(), file_format="json")
+        return Dataset(self.spark, f"{self.settings.root}/snapshots").replace(table, document)
+
+
+def run_service(spark: SparkSession, settings: ServiceSettings, mode: RunMode | None = None) -> Store:
+    """Run a `Service` and return its store."""
+    service = Service(spark, settings)
+    service.run(mode)
+    return service.store

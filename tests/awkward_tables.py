@@ -85,7 +85,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         offset_commits,
         events,
     )
-    return {build.__name__: build(dice) for build in builders}
+    tables = {build.__name__: build(dice) for build in builders}
+    return tables | {"dead_letter_fixes": dead_letter_fixes(dice, tables["log_messages"])}
 
 
 def ingest_requests(dice: Random) -> list[dict]:
@@ -210,6 +211,14 @@ def events(dice: Random) -> list[dict]:
     ]
 
 
+def dead_letter_fixes(dice: Random, messages: list[dict]) -> list[dict]:
+    rows = []
+    for fix_id in _numbers(dice, 1500):
+        text = dice.choice([None, dice.choice(BROKEN_JSON), _event_json(dice), _event_json(dice, is_clean=True)])
+        rows.append(dice.choice(messages) | {"fix_id": fix_id, "submitted_at": at(dice.randint(0, 2)), "payload": text})
+    return rows
+
+
 def _numbers(dice: Random, count: int) -> list[int]:
     """Distinct ids in no order: negative ones, small ones and ones that a double cannot tell apart."""
     return [number + dice.choice([0, 0, 2**60]) for number in dice.sample(range(-count, count), count)]

@@ -38,6 +38,27 @@ def test_ingest_and_the_service_report_their_counters(tmp_path, capsys):
     main(["service", str(tmp_path / "settings.json")])
     assert json.loads(capsys.readouterr().out).items() >= {"events_processed": 1, "events_duplicate": 1}.items()
 
+    def report(name: str) -> str:
+        main(["report", name, str(tmp_path / "settings.json"), "--now", "2026-03-02T10:05"])
+        return capsys.readouterr().out
+
+    assert json.loads(report("snapshot"))["totals"] == {"events": 1, "value": 1.0, "buckets": 1}
+    assert json.loads(report("trend"))["event_count"] == 1
+    assert report("lag") == "0\n" and "minutebook_events_duplicate_total 1\n" in report("metrics")
+
+
+def test_a_store_read_gives_every_row_and_a_redrive_its_outcomes(tmp_path, capsys):
+    messages = [message(number, payload(str(number), type=f"t{number}")) for number in range(99)] + [message(99, "{")]
+    write_tables(tmp_path, log_messages=messages, dead_letter_fixes=[message(99, payload("x"), fix_id=1)])
+    store = str(tmp_path / "store")
+    main(["count", str(tmp_path / "log_messages.parquet"), store])
+    main(["redrive", str(tmp_path / "dead_letter_fixes.parquet"), store])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"counted": 1}
+    main(["store", "timeseries", store, "--now", "2026-03-02T10:30"])
+    assert len(capsys.readouterr().out.splitlines()) == 100
+    main(["store", "top", store, "--limit", "500", "--save", str(tmp_path / "top")])
+    assert len(pq.read_table(tmp_path / "top")) == 100
+
 
 def test_a_counted_log_can_be_read_and_maintained(tmp_path, capsys):
     write_tables(tmp_path, log_messages=[message(0, payload("a", value=4.25))])
@@ -63,5 +84,5 @@ def test_a_counted_log_can_be_read_and_maintained(tmp_path, capsys):
 def test_an_inexact_verdict_is_a_failing_exit_status(tmp_path, monkeypatch):
     command = ["job", "ingest_load_report", write_tables(tmp_path, ingest_requests=[request(1, {"type": "view"})])]
     assert main(command) == 0
-    monkeypatch.setattr(exactness, "count_intake", lambda log, store: None)
+    monkeypatch.setattr(exactness, "count_intake", lambda *_: None)
     assert main(command) == 1

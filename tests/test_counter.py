@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from minutebook.plans.sql import equivalent_sql
-from minutebook.plans.streams import count_service_end_to_end, stream_batch_audit
+from minutebook.plans.streams import count_service_end_to_end, stream_batch_audit, stream_own_lag_gauge
+from minutebook.sources import store as store_module
 from minutebook.sources.dataset import Dataset
 from minutebook.sources.store import Store
-from minutebook.streaming.counter import LogCounter
-from minutebook.streaming.exactness import Unreliable
-from minutebook.streaming.gauge import LagGauge
+from minutebook.streaming.counter import EventCounter, LogCounter, rows_read
+from minutebook.streaming.exactness import StoreInOutage, Unreliable
+from minutebook.streaming.gauge import FolderBacklog, LagGauge, broker_backlog
 from minutebook.streaming.live_dashboard import LiveDashboard
 from minutebook.streaming.runner import RunMode, consume
 from minutebook.streaming.service import ServiceSettings, run_service
 from tests.comparison import assert_matches_sql
-from tests.rows import Inbox, at, bucket, delivery, dicts, message, payload, read_rows, request, tuples
+from tests.rows import Inbox, at, bucket, deliveries, delivery, dicts, message, payload, read_rows, request, tuples
 
 
 @pytest.fixture
@@ -37,13 +40,63 @@ def progress(tmp_path) -> str:
     return str(tmp_path / "progress")
 
 
-def test_poison_is_diverted_once_through_restarts_and_lost_progress(log, store, progress):
+@pytest.fixture
+def claim_reads(monkeypatch) -> list[int]:
+    """The versions of the store whose claims a batch had to read."""
+    versions, original = [], store_module._claims_to_check
+
+    def noting(snapshot, events):
+        versions.append(snapshot.version)
+        return original(snapshot, events)
+
+    monkeypatch.setattr(store_module, "_claims_to_check", noting)
+    return versions
+
+
+def test_no_batch_reads_the_claims_through_seeding_restarts_expiry_and_resets(spark, tmp_path, store, claim_reads):
+    inbox = Inbox(spark, tmp_path, "event_deliveries")
+
+    def count(*batches: str) -> int:
+        for ids in batches:
+            inbox.add(*(delivery(1, event_id) for event_id in ids))
+        EventCounter(store).run(inbox.stream(), "inbox")
+        return tuples(store.rollups(), "event_count")[0][0]
+
+    store.apply(deliveries(spark, delivery(1, "a")))
+    assert count("abb", "bc") == 3
+    assert count("acd") == 4
+    store.apply(deliveries(spark, delivery(1, "e")))
+    store.compact()
+    assert count("def") == 6
+    store.expire_claims(at(days=99_999))
+    assert count("ae", "a") == 8 and rows_read(store.latest(), "inbox") == 14
+    store.reset()
+    assert rows_read(store.latest(), "inbox") == 0 and count() == 6
+    assert len(claim_reads) == 2
+
+
+def test_a_write_behind_the_back_of_a_running_counter_is_noticed(spark, tmp_path, store, claim_reads):
+    def with_intruder(handler):
+        def handle(batch, batch_id):
+            if batch_id == 1:
+                store.apply(deliveries(spark, delivery(9, "b"), delivery(9, "c")))
+            handler(batch, batch_id)
+
+        return handle
+
+    inbox = Inbox(spark, tmp_path, "event_deliveries").add(delivery(1, "a")).add(delivery(2, "b")).add(delivery(3, "c"))
+    EventCounter(store).run(inbox.stream(), "inbox", wrap=with_intruder)
+    assert tuples(store.rollups()) == [(bucket(0), "view", 3, 3.0)] and len(claim_reads) == 3
+
+
+def test_poison_is_diverted_once_through_restarts_and_lost_progress(log, store):
     poison = message(1, payload("b", occurredAt="garbage"))
     counter = LogCounter(store)
     log.add(message(0, payload("a", value=2)), poison, poison, message(2, None))
     log.add(poison, message(3, payload("b", value=3)), message(4, payload("a", value=100)))
-    assert consume(log.stream(), Unreliable(counter, after_write=True, nth=2), progress) == 1
-    consume(log.stream(), counter, f"{progress}-anew")
+    assert counter.run(log.stream(), "first", wrap=partial(Unreliable, after_write=True, nth=2)) == 1
+    assert rows_read(store.latest(), "first") == 7
+    counter.run(log.stream(), "anew")
     assert tuples(store.rollups()) == [(bucket(0), "view", 2, 5.0)]
     assert tuples(counter.dead_letters(), "log_offset", "reason", "payload") == [(1, "bad_time", poison["payload"])]
 
@@ -142,26 +195,39 @@ def test_a_failed_snapshot_does_not_stop_counting(spark, tmp_path, store, progre
     assert tuples(live.current()) == [(2, 2.0, 2, "view", bucket(1), 1, 1, 1)]
 
 
-def test_the_gauge_follows_the_backlog_across_restarts(spark, tmp_path, log, progress):
-    def run(counter) -> LagGauge:
-        gauge = LagGauge(spark, str(tmp_path / "gauge"), log.feed, counter)
+def test_the_gauge_follows_the_backlog_and_keeps_its_failures_across_restarts(spark, tmp_path, log, store):
+    def run(counted: Store) -> LagGauge:
+        gauge = LagGauge(spark, str(tmp_path / "gauge"), FolderBacklog(spark, log.feed))
         with gauge.ticking(interval_s=0.2):
-            consume(log.stream(), gauge, progress)
+            LogCounter(counted).run(log.stream(), "log", wrap=gauge.timed)
         return gauge
 
-    log.add(*(message(offset, None) for offset in range(5)))
-    run(lambda batch, _: batch.count())
-    log.add(message(5, None), message(6, None))
-    readings = dicts(run(lambda batch, _: batch.count()).readings().orderBy("taken_at"))
+    log.add(*(message(offset, payload("a") if offset else None) for offset in range(5)))
+    run(StoreInOutage(store, failures=1))
+    log.add(message(5, None), message(6, "{"))
+    readings = dicts(run(store).readings().orderBy("taken_at"))
+    assert (readings[0]["batch_failures"], readings[-1]["batch_failures"]) == (0, 1)
     steps = list(dict.fromkeys((row["log_messages"], row["backlog"], row["batches"], row["state"]) for row in readings))
     assert steps == [(5, 5, 0, "catching up"), (5, 0, 1, "caught up"), (7, 2, 1, "catching up"), (7, 0, 2, "caught up")]
     assert readings[-1]["last_batch_s"] > 0 and max(row["messages_per_s"] for row in readings) > 0
 
 
-def test_a_failed_reading_does_not_stop_counting(spark, tmp_path, log, store, progress, monkeypatch):
-    log.add(message(0, payload("a")))
-    gauge = LagGauge(spark, str(tmp_path / "gauge"), log.feed, LogCounter(store))
-    monkeypatch.setattr(gauge, "publish_reading", lambda: 1 / 0)
+def test_the_gauge_job_sees_the_backlog_fall_to_zero(spark, awkward_dir):
+    backlogs = [row["backlog"] for row in dicts(stream_own_lag_gauge(spark, awkward_dir).orderBy("taken_at"))]
+    assert backlogs == sorted(backlogs, reverse=True)
+    assert (backlogs[0], backlogs[-1]) == (len(read_rows(awkward_dir, "log_messages")), 0)
+
+
+def test_the_backlog_at_a_broker_comes_from_the_streams_own_report():
+    # A made-up progress report in the form of Spark's Kafka source.
+    offsets = {"latestOffset": '{"usage": {"0": 10, "1": 5, "2": 7}}', "endOffset": '{"usage": {"0": 4, "1": 6}}'}
+    report = SimpleNamespace(sources=[SimpleNamespace(description="KafkaV2[Subscribe[usage]]", **offsets)])
+    queries = [SimpleNamespace(lastProgress=None), SimpleNamespace(lastProgress=report)]
+    assert broker_backlog(SimpleNamespace(streams=SimpleNamespace(active=queries)), "usage")(0) == 13
+
+
+def test_a_failed_reading_does_not_stop_counting(spark, tmp_path, log, store):
+    gauge = LagGauge(spark, str(tmp_path / "gauge"), lambda read: 1 // 0)
     with gauge.ticking(interval_s=0.2):
-        assert consume(log.stream(), gauge, progress) == 0
+        assert LogCounter(store).run(log.add(message(0, payload("a"))).stream(), "log", wrap=gauge.timed) == 0
     assert store.claims().count() == 1

@@ -120,3 +120,12 @@ def test_a_replay_streams_a_shuffled_table_in_order_and_in_several_batches(spark
     assert len(spans) >= 3 and feed.files_per_batch > 1
     assert [first for first, _, _ in spans] == [0] + [last + 1 for _, last, _ in spans[:-1]]
     assert sum(size for _, _, size in spans) == 80_000
+
+
+def test_a_replay_is_reused_for_the_same_rows_and_refused_for_others(spark, tmp_path):
+    path = str(tmp_path / "feed")
+    files = replay(spark.range(3), ["id"], path).read(spark).inputFiles()
+    assert sorted(replay(spark.range(3), ["id"], path).read(spark).inputFiles()) == sorted(files)
+    for changed in (spark.range(9), spark.range(1, 4)):
+        with pytest.raises(ValueError, match="has changed"):
+            replay(changed, ["id"], path)

@@ -88,7 +88,7 @@ def test_offsets_go_on_across_publishes_and_empty_input_publishes_nothing(spark,
     log.publish(deliveries(spark))
     assert log.latest().version == 0 and log.events().isEmpty()
     log.publish(deliveries(spark, delivery(2, "a"), delivery(1, "a")))
-    log.publish(deliveries(spark, delivery(3, "a")))
+    assert tuples(log.publish(deliveries(spark, delivery(3, "a"))), "seq", "log_offset") == [(3, 2)]
     assert tuples(log.events(), "seq", "log_offset") == [(1, 0), (2, 1), (3, 2)]
     assert sorted(log.end_offsets()) == [0, 0, 3]
 

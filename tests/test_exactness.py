@@ -13,6 +13,7 @@ from minutebook.plans.verification import exactness_scenarios
 from minutebook.sources import store as store_module
 from minutebook.sources.store import Store
 from minutebook.sources.tables import read_table
+from minutebook.streaming.claim_index import ClaimIndex
 from minutebook.streaming.exactness import Unreliable
 from minutebook.streaming.group import Consumer, drain_as_group, split_into_shares
 from tests.comparison import assert_matches_sql
@@ -42,15 +43,18 @@ def test_every_scenario_is_exact_and_the_failing_ones_really_fail(spark, request
         assert row["expected_value"] == pytest.approx(value) and row["counted_value"] == pytest.approx(value)
         assert (row["faults_injected"] > 0) == (name.startswith("fail") and size > 2)
         assert row["passed"]
+        assert size < 100 or row["faults_injected"] in (0, 2)
 
 
 def test_without_claims_the_scenarios_that_redeliver_fail(spark, three_events_dir, monkeypatch):
+    monkeypatch.setattr(ClaimIndex, "vouches_for", lambda *_: False)
     monkeypatch.setattr(store_module, "_claims_to_check", lambda snapshot, events: events.select("event_id").limit(0))
     failed = exactness_scenarios(spark, three_events_dir).where(~F.col("passed") & (F.col("drift") > 0))
     assert tuples(failed, "scenario") == [("fail-after-commit",), ("redelivered",)]
 
 
 def test_without_dedupe_inside_a_batch_adjacent_repeats_fail(spark, three_events_dir, monkeypatch):
+    monkeypatch.setattr(ClaimIndex, "vouches_for", lambda *_: False)
     monkeypatch.setattr(store_module, "first_wins", lambda events, *_, **__: events.withColumn("copies", F.lit(1)))
     outcomes = exactness_scenarios(spark, three_events_dir)
     assert ("duplicates-within-batch", 3, False) in tuples(outcomes, "scenario", "drift", "passed")
