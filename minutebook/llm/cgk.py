@@ -14,6 +14,8 @@ import numpy as np
 from minutebook.llm.text import HashFilter, mix, odd_multipliers, ranges
 
 POSITIONS_PER_KEY = 4
+# The least and the greatest mean distance, in steps, between the positions of a key.
+POSITION_SPACING = (3, 12)
 KEYS_PER_WALK = 8
 MAX_WALKS = 256
 TRIALS = 2_000
@@ -40,7 +42,8 @@ class WindowIndex:
 
         keys = np.concatenate([self._row_keys(patterns, walk).ravel() for walk in range(len(self._samples))])
         order = np.argsort(keys)
-        self._keys, self._patterns, self._filter = keys[order], (order % len(patterns)).astype(np.int32), HashFilter(keys)
+        self._keys, self._filter = keys[order], HashFilter(keys)
+        self._patterns = (order % len(patterns)).astype(np.int32)
 
     def collisions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per walk, starts of windows of `words` and the patterns that they share a key with."""
@@ -54,7 +57,7 @@ class WindowIndex:
     def _draw_positions(self, random: np.random.Generator) -> np.ndarray:
         """Each key takes one position from each part of a random stretch of the output, and so reads several words."""
         steps = 2 * self.size - 2
-        spacing = random.uniform(min(3, steps / POSITIONS_PER_KEY), min(12, steps / POSITIONS_PER_KEY), (KEYS_PER_WALK, 1))
+        spacing = random.uniform(*np.minimum(POSITION_SPACING, steps / POSITIONS_PER_KEY), (KEYS_PER_WALK, 1))
         origin = random.uniform(0, 1, (KEYS_PER_WALK, 1)) * (steps - POSITIONS_PER_KEY * spacing)
         within = np.arange(POSITIONS_PER_KEY) + random.uniform(0, 0.5, (KEYS_PER_WALK, POSITIONS_PER_KEY))
         return (origin + spacing * within).astype(np.int64)

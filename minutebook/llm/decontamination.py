@@ -113,7 +113,8 @@ class BenchmarkIndex:
         blanks = np.zeros(WINDOW_SIZES[-1], np.uint64)
         padded = Ragged.of_runs([np.concatenate([own, blanks]) for own in words])
         flat = Ragged.of_runs([padded.values])
-        known = {gram: np.cumsum(np.append(False, seen.passes(flat.ngrams(gram).values))) for gram, seen in self._grams.items()}
+        passing = {gram: seen.passes(flat.ngrams(gram).values) for gram, seen in self._grams.items()}
+        known = {gram: np.cumsum(np.append(False, passes)) for gram, passes in passing.items()}
         hits = set()
         for index, cover in self._tiers:
             possible = self._possible_starts(known, index.size)

@@ -61,11 +61,13 @@ _FAMILIES = {name: ("copyleft", *naming) for name, naming in _GNU_NAMES.items()}
 
 # Sentence identifiers. A sentence gets all that match, in this order.
 SENTENCES = {
-    "Denial": r"\b(?:not|never|no longer|isn t)(?: be| been)? (?:licensed|released|distributed|available|covered) (?:under|by)\b",
+    "Denial": r"\b(?:not|never|no longer|isn t)(?: be| been)? "
+    r"(?:licensed|released|distributed|available|covered) (?:under|by)\b",
     "Copyright": r"\bcopyright (?:c |copyright )?\d{4}\b",
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": r"the above copyright notice and this permission notice(?: \w+){0,5} shall be included",
-    "IscGrant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "IscGrant": r"permission to use copy modify and(?: or)? distribute this software "
+    r"for any purpose with or without fee",
     "BsdGrant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": r"redistributions of source code must retain",
     "BsdBinary": r"redistributions in binary form must reproduce",

@@ -77,8 +77,8 @@ def pack_documents(
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack(chunks: Iterator[tuple[list, list]]) -> Iterator[Columns]:
-        encoder = encoder_for(definition.value)
-        documents = ((doc_id, ids + end) for texts, doc_ids in chunks for doc_id, ids in zip(doc_ids, encoder.encode(texts)))
+        encode = encoder_for(definition.value).encode
+        documents = ((doc_id, ids + end) for texts, doc_ids in chunks for doc_id, ids in zip(doc_ids, encode(texts)))
         first_id = TaskContext.get().partitionId() << 32
         sequence_ids, step_ids = count(first_id), count(first_id)
         for pool in _pools(documents):

@@ -144,8 +144,8 @@ def _in_stretches(spans: DataFrame, start: str) -> GroupedData:
     """Group the spans of a document and a source into stretches without a gap."""
     along = Window.partitionBy(*DOCUMENT, "source").orderBy(start, "end")
     reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn("after_gap", F.col(start) > reach).withColumn("stretch", F.count_if("after_gap").over(along))
-    return numbered.groupBy(*DOCUMENT, "source", "stretch")
+    marked = spans.withColumn("after_gap", F.col(start) > reach)
+    return marked.withColumn("stretch", F.count_if("after_gap").over(along)).groupBy(*DOCUMENT, "source", "stretch")
 
 
 def _sorted(name: str) -> Column:
@@ -183,7 +183,8 @@ def _verify(overlaps: DataFrame, suspects: DataFrame, rule: PassageRule) -> Data
         ]
         return columns_of(found, *DOCUMENT, "source", "start", "end")
 
-    return expand(paired, compare, "doc long, version long, source struct<doc: long, version: long>, start int, end int")
+    fields = "doc long, version long, source struct<doc: long, version: long>, start int, end int"
+    return expand(paired, compare, fields)
 
 
 def duplicate_ranges(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:
@@ -231,7 +232,9 @@ def _settle_leftovers(suspects: DataFrame, verified: DataFrame, rule: PassageRul
     return materialize(merged.drop("stretch"))
 
 
-def _leftover_passages(rule: PassageRule, texts: list[str], docs: list[int], versions: list[int], *lists: list) -> Columns:
+def _leftover_passages(
+    rule: PassageRule, texts: list[str], docs: list[int], versions: list[int], *lists: list
+) -> Columns:
     words = Words.lowered(texts)
     passages = words.hashes().ngrams(rule.min_words)
     found = []
@@ -242,7 +245,8 @@ def _leftover_passages(rule: PassageRule, texts: list[str], docs: list[int], ver
             is_left[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = False
         found.append(np.stack([keys.view(np.int64), starts, ends])[:, is_left])
     counts, (key, start, end) = [part.shape[1] for part in found], np.hstack(found)
-    return {"key": key, "doc": np.repeat(docs, counts), "version": np.repeat(versions, counts), "start": start, "end": end}
+    doc, version = np.repeat(docs, counts), np.repeat(versions, counts)
+    return {"key": key, "doc": doc, "version": version, "start": start, "end": end}
 
 
 def _shingles(words: Words, size: int) -> Ragged:

@@ -8,7 +8,8 @@ WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), lines AS (
-    SELECT doc_id, list_filter(string_split(text, chr(10)), lambda own: regexp_matches(own, '[^\x20\x09-\x0D]')) AS lines
+    SELECT doc_id,
+        list_filter(string_split(text, chr(10)), lambda own: regexp_matches(own, '[^\x20\x09-\x0D]')) AS lines
     FROM texts
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts

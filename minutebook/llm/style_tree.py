@@ -66,7 +66,8 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
     fields = ("host", "node", "kind", "value")
 
     def count(htmls: list[str], hosts: list[int]) -> Columns:
-        counts = Counter((host, *feature) for html, host in zip(htmls, hosts) for feature in _features(Page(html), host))
+        parsed = zip(map(Page, htmls), hosts)
+        counts = Counter((host, *feature) for page, host in parsed for feature in _features(page, host))
         return columns_of([(*feature, pages) for feature, pages in counts.items()], *fields, "pages")
 
     def total(kind: str, value: Column = F.col("pages")) -> Column:
@@ -108,7 +109,8 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     name = unused_name(pages)
     site = F.col(name)
     joined = pages.join(trees.select(F.struct("*").alias(name)), site["host"] == _host(), "left")
-    return annotate(joined, partial(_extract, pruning), "text string", F.col("html"), site["host"], site["nodes"]).drop(name)
+    inputs = F.col("html"), site["host"], site["nodes"]
+    return annotate(joined, partial(_extract, pruning), "text string", *inputs).drop(name)
 
 
 def main_text(page: Page, nodes: Sequence[Node], pruning: Pruning) -> str:

@@ -15,7 +15,7 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BLANK_PUNCTUATION = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 # Punctuation and symbols beyond ASCII, then kana and ideographs, which are written without spaces.
-_WIDE_BREAK = re.compile(r"[\x80-\xbf -⯿　-ヿ㐀-鿿﻿-／：-＠]")
+_WIDE_BREAK = re.compile(r"[\x80-\xbf\u2000-\u2bff\u3000-\u30ff\u3400-\u9fff\ufeff-\uff0f\uff1a-\uff20]")
 
 
 @dataclass(frozen=True)

@@ -77,7 +77,8 @@ def test_the_kernel_counts_shared_substrings():
 
 
 def test_with_every_example_as_a_landmark_the_model_is_plain_kernel_ridge(spark):
-    dice, alphabets = Random(1), {"aa": ("ka", "lo", "mi", "tu"), "bb": ("же", "ду", "ры", "ka"), "cc": ("sch", "ö", "lo")}
+    dice = Random(1)
+    alphabets = {"aa": ("ka", "lo", "mi", "tu"), "bb": ("же", "ду", "ры", "ka"), "cc": ("sch", "ö", "lo")}
     languages = list(alphabets) * 8
     texts, unseen = ([prose(dice, 12, alphabets[language]) for language in languages] for _ in range(2))
     model = fit_language_model(documents(spark, texts), labelled(spark, languages), ridge=0.1)
@@ -94,7 +95,8 @@ def test_with_every_example_as_a_landmark_the_model_is_plain_kernel_ridge(spark)
 def test_the_index_finds_the_same_neighbours_as_a_full_scan(count):
     random = np.random.default_rng(2)
     vectors, queries = (random.integers(1, 5, (size, 30)) * (random.random((size, 30)) < 0.1) / 4 for size in (900, 80))
-    index = BlockMaxIndex(Ragged.of_runs([np.flatnonzero(row) for row in vectors]), vectors[vectors > 0], 30, block_size=8)
+    terms = Ragged.of_runs([np.flatnonzero(row) for row in vectors])
+    index = BlockMaxIndex(terms, vectors[vectors > 0], 30, block_size=8)
     for query in queries:
         scores = vectors @ query
         expected = np.argsort(-scores, kind="stable")[: min(count, np.count_nonzero(scores))]
@@ -110,7 +112,7 @@ def test_a_tirade_at_the_end_of_a_long_text_is_caught_with_toxic_evidence(spark)
     asked = [prose(dice, 30_000) + " BLORK!! Snarg, wug." * 3, prose(dice, 80), None]
     toxic, clean, empty = in_order(score_toxicity(documents(spark, asked), model))
     assert toxic["score"] > 0.9 and max(clean["score"], empty["score"]) < 0.1 and empty["evidence"] == []
-    assert [labels[own["example_id"]] for own in toxic["evidence"]] == [own["label"] for own in toxic["evidence"]] == [1] * 3
+    assert [(labels[own["example_id"]], own["label"]) for own in toxic["evidence"]] == [(1, 1)] * 3
 
 
 def test_the_score_is_the_softmax_of_the_mean_embedding_and_knows_unseen_stammering(spark):

@@ -47,7 +47,8 @@ def test_items_at_the_greatest_distance_are_found_at_the_promised_rate(size):
     items = [prose(dice, size).split() for _ in range(200)]
     index = BenchmarkIndex([" ".join(item) for item in items], rule)
     for edits, recall in ((0, 1.0), (rule.edits(size), rule.recall)):
-        texts = [" ".join([prose(dice, dice.choice([0, 30])), *edited(dice, item, edits), prose(dice, dice.choice([0, 30]))]) for item in items]
+        frames = [[prose(dice, dice.choice([0, 30])) for _ in range(2)] for _ in items]
+        texts = [" ".join([before, *edited(dice, item, edits), after]) for item, (before, after) in zip(items, frames)]
         found = list(index.leaks(texts))
         assert all(row == item and distance <= edits for row, item, distance, _, _ in found)
         assert len(found) >= recall * len(items)

@@ -94,7 +94,8 @@ def awkward_rows() -> list[tuple]:
 @pytest.fixture(scope="module")
 def on_awkward(spark, tmp_path_factory, awkward_rows) -> Iterator[dict[object, Future]]:
     labels = [(10, 1, 0), (10, 0, None), (None, 1, 1), (11, None, 1)]
-    folder = write_corpus(tmp_path_factory.mktemp("awkward"), documents=awkward_rows, labels=labels, benchmark=[(None, None)])
+    tables = {"documents": awkward_rows, "labels": labels, "benchmark": [(None, None)]}
+    folder = write_corpus(tmp_path_factory.mktemp("awkward"), **tables)
     docs = read_corpus_table(spark, folder, "documents").withColumns(dict.fromkeys(CLASHING, F.lit("theirs")))
     runs = OPERATORS | {name: partial(stage, spark) for name, stage in STAGES.items()}
     with side_by_side({name: lambda run=run: run(docs, folder).toArrow() for name, run in runs.items()}) as results:
@@ -113,12 +114,14 @@ def test_an_operator_answers_every_awkward_row_once_and_copies_alike(on_awkward,
     assert Counter(result["doc_id"].to_pylist()) == Counter(row[0] for row in awkward_rows)
     assert len(set(result.column_names)) == len(result.column_names) and set(CLASHING) < set(result.column_names)
     assert all(set(result[own].to_pylist()) == {"theirs"} for own in ("doc", "node", "host", "_work0", "a.b"))
-    assert all(result[own].null_count == 0 for own in result.column_names[5:] if own not in ("component_id", "html", "url"))
+    assert not any(result[own].null_count for own in set(result.column_names[5:]) - {"component_id", "html", "url"})
     first, *copies = (row for row in result.to_pylist() if row["doc_id"] == 19)
     assert copies == [first, first]
 
 
-@pytest.mark.parametrize("name, dropped", [("quality_rules", 11), ("near_duplicates", 3), ("repeated_passages", 0), ("decontamination", 0)])
+@pytest.mark.parametrize(
+    "name, dropped", [("quality_rules", 11), ("near_duplicates", 3), ("repeated_passages", 0), ("decontamination", 0)]
+)
 def test_a_stage_returns_the_columns_and_values_that_it_was_given(on_awkward, awkward_rows, name, dropped):
     result: pa.Table = on_awkward[name].result()
     assert result.column_names == ["doc_id", "text", "lang", "source", "n_chars", *CLASHING]
@@ -155,7 +158,9 @@ def test_each_decision_of_the_pipeline_takes_effect(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, statement", [(jobs.quality_rules, sql.TEXT_STATISTICS), (jobs.near_duplicates, sql.NEAR_DUPLICATE_GROUPS)], ids=["statistics", "groups"]
+    "job, statement",
+    [(jobs.quality_rules, sql.TEXT_STATISTICS), (jobs.near_duplicates, sql.NEAR_DUPLICATE_GROUPS)],
+    ids=["statistics", "groups"],
 )
 def test_a_job_matches_its_sql(spark, sample_dir, job, statement):
     database = duckdb.connect()

@@ -16,7 +16,7 @@ BSD = """/* Copyright (c) 2019 Ada Example. All rights reserved.
  * 1. Redistributions of source code must retain the above copyright notice.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-ENDORSEMENT = " * 3. The name of the author may not be used to endorse or promote\n * products derived from this software.\n"
+ENDORSEMENT = " * 3. The name of the author may not be used to endorse or promote\n * products.\n"
 MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 # a copy of this software, subject to the following conditions:
 #
@@ -45,7 +45,7 @@ CASES = [
     ("Licensed under GPL-3.0 or the Apache License 2.0.", ["Apache-2.0", "GPL-3.0"], "copyleft"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"], "copyleft"),
-    ("Licensed under CC BY 4.0. Images are licensed under CC BY-NC-ND 2.0.", ["CC-BY-4.0", "CC-BY-NC-ND-2.0"], "restricted"),
+    ("Licensed under CC BY 4.0. Art: shared under CC BY-NC-ND 2.0.", ["CC-BY-4.0", "CC-BY-NC-ND-2.0"], "restricted"),
     ("© 2024 Example Ltd. All rights reserved.", ["all-rights-reserved"], "proprietary"),
     ("Licensed under the Example Community Terms.", ["unknown"], "unknown"),
     ("This file is not licensed under the MIT License.", [], "none"),

@@ -29,7 +29,11 @@ SINGLE_PAGES = [
         "</article></section></article><div>Teaser</div></main><aside>Side</aside></div></form><footer>Legal</footer>",
         "Title\nBody with a long link\nRelated work",
     ),
-    ("<div><a href='/'>Home</a> | <a href='/b'>About</a></div><div><h1>Title</h1><p>Long body</p></div><div>Bye</div>", "Title\nLong body"),
+    (
+        "<div><a href='/'>Home</a> | <a href='/b'>About</a></div>"
+        "<div><h1>Title</h1><p>Long body</p></div><div>Bye</div>",
+        "Title\nLong body",
+    ),
 ]
 
 
@@ -56,7 +60,8 @@ def test_entropy_finds_the_template_of_a_site_whose_markup_says_nothing(spark, t
 
 
 def test_redundancy_is_one_minus_the_entropy_of_a_node(spark):
-    pages = [(row, "http://A.example:80/", f"<h1>same</h1><h2>{'ab'[row % 2]}</h2><p>{'wxyz'[row]}") for row in range(4)]
+    htmls = [f"<h1>same</h1><h2>{half}</h2><p>{own}" for half, own in zip("abab", "wxyz")]
+    pages = [(row, "http://A.example:80/", page) for row, page in enumerate(htmls)]
     nodes = build_style_trees(corpus_frame(spark, "pages", pages))
     assert tuples(nodes, *Node._fields) == [(4, 1.0, 0, 0.0), (4, 1.0, 4, 0.0), (4, 1.0, 4, 0.5), (4, 1.0, 4, 1.0)]
 

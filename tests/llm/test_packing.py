@@ -62,7 +62,7 @@ def test_the_devices_of_a_step_get_equal_tokens_and_similar_attention_cost():
 def test_pieces_join_up_to_the_tokenizers_own_ids(spark, name):
     dice, tokenizer = Random(2), Tokenizer.from_file(tokenizer_file(name))
     texts = [prose(dice, dice.choice([3, 60, 700])) for _ in range(60)] + [prose(dice, 20_000), *ODD_TEXTS]
-    texts += ["it's <|endoftext|>é ́x ΟΔΟΣ 1234 I'LL...\r\n"]
+    texts += ["it's <|endoftext|>e\u0301 \u0301x ΟΔΟΣ 1234\u2003I'LL...\r\n"]
     pieces = dicts(pack_documents(documents(spark, texts).coalesce(2), tokenizer_file(name), end_id=1))
 
     ids, sequences = defaultdict(list), defaultdict(list)
@@ -70,7 +70,8 @@ def test_pieces_join_up_to_the_tokenizers_own_ids(spark, name):
         assert piece["start"] == len(ids[piece["doc_id"]]) and 4 * piece["length"] == len(piece["ids"]) > 0
         ids[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
         sequences[piece["sequence_id"]].append((piece["offset"], piece["length"], piece["context_size"]))
-    assert ids == {row: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for row, text in enumerate(texts)}
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    assert ids == dict(enumerate(expected))
     assert all(piece["doc_tokens"] == len(ids[piece["doc_id"]]) for piece in pieces)
 
     padding = 0

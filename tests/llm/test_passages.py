@@ -29,8 +29,8 @@ def test_later_copies_of_a_passage_are_cut_and_all_else_stays(spark):
     passage, shortest, too_short, inner = (" ".join(fresh_words(dice, size)) for size in (120, 50, 49, 60))
     retouched = passage.split()
     retouched[40:41], retouched[80:80] = ["changed"], ["added"]
-    middles = [passage, passage, " ".join(retouched), passage.replace("a", "A").replace(" ", "\n\t"), shortest, shortest]
-    middles += [too_short, too_short, f"{inner} {inner}"]
+    middles = [passage, passage, " ".join(retouched), passage.replace("a", "A").replace(" ", "\n\t")]
+    middles += [shortest, shortest, too_short, too_short, f"{inner} {inner}"]
     frames = [(" ".join(["😀", *fresh_words(dice, 70), ""]), " ".join(fresh_words(dice, 70))) for _ in middles]
     texts = [f"{before}{middle} {after}" for middle, (before, after) in zip(middles, frames)]
 
@@ -53,8 +53,8 @@ def test_text_of_its_own_between_two_repeats_stays(spark):
 def test_earlier_scraps_of_a_passage_do_not_hide_its_repeat(spark):
     dice = Random(3)
     passage = fresh_words(dice, 60)
-    middles = [passage[start : start + 20] for start in range(0, 50, 10)] + [passage] * 3
-    texts = [" ".join(fresh_words(dice, 20) + middle * (1 + 2 * (middle != passage)) + fresh_words(dice, 20)) for middle in middles]
+    middles = [passage[start : start + 20] * 3 for start in range(0, 50, 10)] + [passage] * 3
+    texts = [" ".join(fresh_words(dice, 20) + middle + fresh_words(dice, 20)) for middle in middles]
     rows = in_order(remove_repeated_passages(documents(spark, texts)))
     assert [row["n_removed_words"] for row in rows] == [0] * 6 + [60, 60]
 

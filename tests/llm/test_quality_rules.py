@@ -21,7 +21,7 @@ def test_statistics_worked_by_hand(spark):
     cases = {
         None: (0, 0, 0, 0, 0),
         " \n \n": (0, 0, 0, 0, 0),
-        "é😀 x #*$%&|<>!": (2, 13, 8, 0, 0),
+        "é😀\u00a0x #*$%&|<>!": (2, 13, 8, 0, 0),
         "a b\na b\na b\r\nA b\n\n\na b": (10, 10, 0, 2, 6 + 3),
         "x x x": (3, 3, 0, 0, 0),
         "x x x x": (4, 4, 0, 0, 4),
@@ -41,7 +41,8 @@ def test_the_base_rules_at_their_bounds(spark):
 def test_the_ratio_is_that_of_two_smoothed_multinomials(spark):
     dice = Random(2)
     clean = [prose(dice, 200) for _ in range(60)]
-    texts = clean + [prose(dice, 200).replace(" ", "### ") for _ in range(5)] + [prose(dice, 200).upper() for _ in range(5)]
+    texts = clean + [prose(dice, 200).replace(" ", "### ") for _ in range(5)]
+    texts += [prose(dice, 200).upper() for _ in range(5)]
     docs = documents(spark, texts)
     rows = in_order(apply_quality_rules(docs, fit_log_ratios(docs, documents(spark, clean[:30]))))
 

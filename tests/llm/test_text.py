@@ -10,7 +10,7 @@ from minutebook.llm.tasks import chunk_bounds
 from minutebook.llm.text import HashFilter, Words, characters, odd_multipliers
 from tests.llm.texts import words_of
 
-TEXTS = st.lists(st.text("aab \n\t\x00\x1cé 😀", max_size=40), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("aab \n\t\x00\x1cé\u00a0😀", max_size=40), min_size=1, max_size=6)
 quick = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 
@@ -42,7 +42,7 @@ def test_every_byte_of_a_long_word_and_its_place_count():
 
 
 def test_normalized_words_ignore_case_and_punctuation_and_split_ideographs():
-    fancy, plain = Words.normalized(["“Straße”—ÉTÉ, it's 漢字。", "strasse été it s 漢 字"]).hashes()
+    fancy, plain = Words.normalized(["“Straße”—ÉTÉ,\u00a0it's 漢字。", "strasse été it s 漢 字"]).hashes()
     assert len(plain) == 6 and fancy.tolist() == plain.tolist()
 
 

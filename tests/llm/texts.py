@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from minutebook.llm.corpus import SCHEMAS
 
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "12 34 !?", "a b\x1cc\x85d", "\x00", "É😀 İß 漢字", "w" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "12 34 !?", "a\u00a0b\x1cc\x85d", "\x00", "É😀 İß 漢字", "w" * 70_000]
 
 
 def words_of(text: str | None) -> list[str]:
