@@ -33,7 +33,9 @@ from minutebook.streaming.service import EVENTS_PER_BATCH, Service, ServiceSetti
 from minutebook.streaming.takeover import Successor
 
 
-def service_snapshot(spark: SparkSession, data_dir: str, *, behind_minutes: int = 15, output: str | None = None) -> DataFrame:
+def service_snapshot(
+    spark: SparkSession, data_dir: str, *, behind_minutes: int = 15, output: str | None = None
+) -> DataFrame:
     """The dashboard from the service's own store and log: with the counter some minutes behind, and caught up."""
     root, requests = output or work_folder(spark, "service"), read_table(spark, data_dir, "ingest_requests")
     now = EPOCH + timedelta(microseconds=requests.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0)
@@ -136,4 +138,5 @@ def _service(spark: SparkSession, data_dir: str, output: str | None, batch_size:
 
 
 def _by_phase(frames: Mapping[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (frame.select(F.lit(phase).alias("phase"), "*") for phase, frame in frames.items()))
+    rows = (frame.select(F.lit(phase).alias("phase"), "*") for phase, frame in frames.items())
+    return reduce(DataFrame.unionByName, rows)

@@ -67,7 +67,7 @@ class EventCounter:
         """Housekeeping between batches."""
         self.store.compact_recent()
 
-    def _apply(self, batch: DataFrame, batch_id: int, index: ClaimIndex | None = None, reader: str | None = None) -> int:
+    def _apply(self, batch: DataFrame, batch_id: int, index: ClaimIndex | None = None, reader: str = "") -> int:
         is_row = F.col(UNCLAIMED).isNull()
         figures = {"rows": F.count_if(is_row), "brings_seed": ClaimIndex.brings_seed(), "batch_id": F.lit(batch_id)}
         with cached(batch):
@@ -129,7 +129,8 @@ class LogCounter(EventCounter):
             return
         letters = rows.where(is_poison()).select(*self.order, "reason", "payload")
         if self.strict:
-            raise PoisonMessage(f"batch {tally.batch_id} has {tally.poison} unusable payloads, such as {letters.first()}")
+            example = letters.first()
+            raise PoisonMessage(f"batch {tally.batch_id} has {tally.poison} unusable payloads, such as {example}")
         unseen = letters.distinct().join(commit.base.read(self.letters), self.order, "left_anti")
         concurrently(self.store.spark, count, partial(commit.append, self.letters, unseen))
 

@@ -35,7 +35,8 @@ def redrive(store: Store, fixes: DataFrame) -> DataFrame:
         with cached(counter.decode(letters.join(latest, message, "left"))) as tried:
             events = tried.where(F.col("event_id").isNotNull())
             claim_and_count(commit, events, counter.order)
-            winners = first_wins(events, *message, order=counter.order).join(commit.added(CLAIMS), "event_id", "left_semi")
+            firsts = first_wins(events, *message, order=counter.order)
+            winners = firsts.join(commit.added(CLAIMS), "event_id", "left_semi")
             judged = tried.join(winners.select(*message, F.lit(True).alias("won")), message, "left")
             outcome = F.when(F.col("won"), "counted").when(F.col("event_id").isNull(), "open").otherwise("duplicate")
             outcomes = judged.select(*message, outcome.alias("outcome"), "event_id", *COUNTED_FIELDS)

@@ -40,7 +40,9 @@ class Ingest(StreamJob, IntakeLog):
     # An event that is published again keeps its id, so the counter drops it.
     may_start_over = True
 
-    def __init__(self, spark: SparkSession, path: str, segment_events: int | None = None, timings: Dataset | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, segment_events: int | None = None, timings: Dataset | None = None
+    ):
         super().__init__(spark, path, segment_events)
         self.timings = timings
 
@@ -62,7 +64,11 @@ def ingest_files(
 
 
 def count_intake(
-    log: IntakeLog, store: Store, batch_size: int | None = None, mode: RunMode | None = None, wrap: Wrapper | None = None
+    log: IntakeLog,
+    store: Store,
+    batch_size: int | None = None,
+    mode: RunMode | None = None,
+    wrap: Wrapper | None = None,
 ) -> None:
     """The second stage: count an intake log, `batch_size` events at most at a time, into a store."""
     LogCounter(store, INTAKE_POSITION).run(log.stream(batch_size), READER, mode, wrap)
@@ -143,7 +149,8 @@ class Service:
     def metrics(self) -> str:
         """The counters, the lag and the duration histograms as Prometheus text. Only manifests are read."""
         counted, attempts = self.store.latest(), self.gauge.records.latest().counters
-        handled, lag, processed = rows_read(counted, READER), self.lag(counted), counted.counters.get("events_processed", 0)
+        handled, lag = rows_read(counted, READER), self.lag(counted)
+        processed = counted.counters.get("events_processed", 0)
         amounts = {
             "events_ingested": handled + lag,
             "events_processed": processed,

@@ -36,8 +36,8 @@ class Successor(LogCounter):
         """Load the predecessor's store, and start each partition of `log` at the latest of its `commits`, or at 0."""
         self.store.load(claims, rollups)
         partitions = log.select(*PARTITION).distinct().join(positions(commits), list(PARTITION), "left")
-        starts = partitions.select(*PARTITION, read_position().alias("start_offset"), read_position().alias("next_offset"))
-        self.store.replace(PARTITIONS, starts)
+        starts = partitions.select(*PARTITION, read_position().alias("start_offset"))
+        self.store.replace(PARTITIONS, starts.withColumn("next_offset", F.col("start_offset")))
 
     def unread(self, log: DataFrame) -> DataFrame:
         """The messages that the predecessor left, each once."""

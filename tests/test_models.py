@@ -161,7 +161,8 @@ def test_a_long_silence_is_one_row_after_its_first_day(spark, tmp_path):
 @pytest.mark.parametrize("failures", [1, 9])
 def test_a_history_with_few_failures_gets_a_fitted_model(spark, tmp_path, failures):
     attempts = [
-        {"attempt_id": number, "batch_id": number, "started_at": at(hours=number), "outcome": "ok"} for number in range(60)
+        {"attempt_id": number, "batch_id": number, "started_at": at(hours=number), "outcome": "ok"}
+        for number in range(60)
     ]
     for attempt in attempts[:failures]:
         attempt["outcome"] = "failed_before_commit"

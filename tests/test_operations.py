@@ -63,7 +63,8 @@ def test_a_backlog_drains_in_several_batches_and_a_conflicting_repeat_still_lose
         return request(request_id, [{"eventId": "stuck", "type": "buy", "value": value} for value in values])
 
     requests = Inbox(spark, tmp_path, "ingest_requests").add(sending(2, *range(20, 26)), sending(1, *range(7, 19)))
-    service = Service(spark, ServiceSettings(requests.add(sending(3, 30, 31)).feed.path, str(tmp_path), 1, batch_size=8))
+    requests.add(sending(3, 30, 31))
+    service = Service(spark, ServiceSettings(requests.feed.path, str(tmp_path), 1, batch_size=8))
     service.ingest()
     service.store = StoreInOutage(service.store, failures=2)
     with pytest.raises(StreamingQueryException, match="is down"):
@@ -99,7 +100,8 @@ def test_an_open_letter_waits_for_a_later_fix_and_none_counts_twice(spark, tmp_p
     for _ in range(2):
         outcomes = tuples(redrive(store, frame(spark, "dead_letter_fixes", fixes)), "log_offset", "outcome")
         assert outcomes == [(1, "duplicate"), (2, "counted"), (3, "duplicate"), (4, "open"), (5, "open")]
-    redrive(store, frame(spark, "dead_letter_fixes", [fix(7, 4, payload("c", value=4)), fix(8, 2, payload("too late"))]))
+    later = [fix(7, 4, payload("c", value=4)), fix(8, 2, payload("too late"))]
+    redrive(store, frame(spark, "dead_letter_fixes", later))
     assert tuples(rollups_with_redriven(store)) == [(bucket(0), "view", 3, 7.0, 2)]
 
 
