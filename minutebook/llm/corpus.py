@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutebook.llm.tasks import unused_name
-from minutebook.session import SHUFFLE_CLEANUP_SETTING, configure, materialize, set_defaults
+from minutebook.session import SHUFFLE_CLEANUP_SETTING, configure, materialize, parallelism, scratch_tables
 from minutebook.sources.tables import table_path
 
 SCHEMAS = {
@@ -25,9 +26,22 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one corpus table. Shuffles are as large as the corpus, so each is freed when its query ends."""
-    set_defaults(configure(spark), {SHUFFLE_CLEANUP_SETTING: "true"})
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one corpus table."""
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """`scratch_tables` for steps whose shuffles are as large as the corpus: each is freed once its table is written."""
+    is_ours = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_ours:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_tables(spark) as keep:
+            yield keep
+    finally:
+        if is_ours:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -54,10 +68,16 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
 
 
+def heavy_keys(counts: DataFrame, key: str) -> list[int]:
+    """For `salted_join`, the few keys whose `count` is more than half a task's share of all that is counted."""
+    share = counts.agg(F.sum("count") / (2 * parallelism(counts.sparkSession))).scalar()
+    return [found for (found,) in counts.where(F.col("count") > share).select(F.xxhash64(key)).collect()]
+
+
 def one_row_per_document(docs: DataFrame) -> DataFrame:
     """Of rows with the same id and text, keep any one. Texts are shuffled only if there are such rows."""
     repeated = identified(docs).groupBy(*DOCUMENT).count().where("count > 1")
-    return docs if repeated.isEmpty() else materialize(docs.dropDuplicates(["doc_id", "text"]))
+    return materialize(docs.dropDuplicates(["doc_id", "text"])) if repeated.count() else docs
 
 
 def fold(folds: int) -> Column:

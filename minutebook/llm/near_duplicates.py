@@ -24,12 +24,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.llm.corpus import DOCUMENT, NO_ID, among, identified, with_results
+from minutebook.llm.corpus import DOCUMENT, NO_ID, among, identified, with_results, working_tables
 from minutebook.llm.tasks import Columns, annotate, map_groups
 from minutebook.llm.text import Ragged, Words, distinct, mix, odd_multipliers, ranges
 from minutebook.operators.components import connected_components
 from minutebook.operators.skew import salted_join
-from minutebook.session import materialize, scratch_tables
+from minutebook.session import materialize
 
 # The weight of the sets that one task holds at a time, in shingles. A set's signature adds its own length.
 BLOCK_WEIGHT = 250_000
@@ -74,7 +74,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     and a group of null ids has a null `component_id`. Repeated rows, other columns and empty tables follow the
     package's rules.
     """
-    with scratch_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession) as keep:
         signed = annotate(identified(docs), partial(_sign, similarity), "size long, content binary, keys array<long>")
         signed = materialize(signed.drop("text").withColumn("node", F.monotonically_increasing_id()))
         firsts = signed.where("size > 0").groupBy("content").agg(F.min("node").alias("node"))

@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from minutebook.llm.compact_windows import compact_windows
-from minutebook.llm.corpus import DOCUMENT, among, identified, with_results
+from minutebook.llm.corpus import DOCUMENT, among, identified, with_results, working_tables
 from minutebook.llm.tasks import Columns, annotate, columns_of, expand
 from minutebook.llm.text import Ragged, Words, find_sorted, mix, odd_multipliers
 from minutebook.operators.skew import salted_join
-from minutebook.session import materialize, scratch_tables
+from minutebook.session import materialize
 
 # More unshared shingles in a row than this are text of their own, not an edit.
 MAX_GAP = 15
@@ -65,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     case. Repeats within one document stay. Null, empty and short texts are left as they are; a text that is all
     repeat becomes blank. Repeated rows, other columns and empty tables follow the package's rules.
     """
-    with scratch_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession) as keep:
         shared = _shared_windows(identified(docs), rule)
         suspects = _suspects(identified(docs), shared, rule)
         verified = materialize(_verify(_overlaps(shared, rule), suspects, rule))

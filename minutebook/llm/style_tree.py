@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from minutebook.llm.corpus import heavy_keys
 from minutebook.llm.html_tree import PROSE_TAGS, Page
 from minutebook.llm.page_roles import Role, marks, roles
-from minutebook.llm.tasks import Columns, annotate, columns_of, expand, unused_name
+from minutebook.llm.tasks import Columns, annotate, columns_of, expand
+from minutebook.operators.skew import salted_join
 from minutebook.session import materialize, scratch_tables
 
 ROLE_WEIGHTS = {Role.ARTICLE: 1.0, Role.UNKNOWN: 1.0, Role.BESIDE: 0.14, Role.CLUTTER: 0.1}
@@ -36,6 +38,8 @@ PRESENTATION_WEIGHT = 0.1
 DOUBT, DOUBT_IN_ARTICLE = 0.5, 5.0
 # Rarer nodes count as never repeated. That bounds a host's tree by 200 times its mean page.
 MIN_NODE_SHARE = 0.005
+# Trees up to this size in all go to the pages. Beyond it the pages go to the trees, those of large hosts salted.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Node(NamedTuple):
@@ -101,16 +105,20 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     """
     with scratch_tables(pages.sparkSession) as keep:
         nodes = materialize(build_style_trees(pages).where("styles > 1"))
-        roots = materialize(nodes.where("node = host").select("host", F.col("styles").alias("host_pages")))
-        common = nodes.join(roots, "host").where(F.col("styles") >= MIN_NODE_SHARE * F.col("host_pages"))
+        hosts = materialize(nodes.where("node = host").select("host", F.col("styles").alias("count")))
+        common = nodes.join(hosts, "host").where(F.col("styles") >= MIN_NODE_SHARE * F.col("count"))
         tree = F.to_json(F.map_from_entries(F.collect_list(F.struct("node", F.array(*Node._fields)))))
         trees = keep(common.groupBy("host").agg(tree.alias("nodes")))
 
-    name = unused_name(pages)
-    site = F.col(name)
-    joined = pages.join(trees.select(F.struct("*").alias(name)), site["host"] == _host(), "left")
-    inputs = F.col("html"), site["host"], site["nodes"]
-    return annotate(joined, partial(_extract, pruning), "text string", *inputs).drop(name)
+        hosted = pages.select(F.struct("*").alias("page"), _host().alias("host"))
+        if (trees.agg(F.sum(F.octet_length("nodes"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+            joined = hosted.join(F.broadcast(trees), "host", "left")
+        else:
+            joined = salted_join(hosted, trees, ["host"], ["page.url", "page.html"], "left", heavy_keys(hosts, "host"))
+
+    inputs = map(F.col, ("page.html", "host", "nodes"))
+    extracted = annotate(joined, partial(_extract, pruning), "text string", *inputs)
+    return extracted.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
 
 
 def main_text(page: Page, nodes: Sequence[Node], pruning: Pruning) -> str:

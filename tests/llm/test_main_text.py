@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from minutebook.llm import jobs
+from minutebook.llm import jobs, style_tree
 from minutebook.llm.html_tree import Page
 from minutebook.llm.style_tree import Node, Pruning, build_style_trees, extract_main_text, main_text
 from tests.llm.texts import column, corpus_frame, in_order, prose
@@ -43,8 +43,9 @@ def test_a_page_on_its_own(page, expected):
     assert main_text(parsed, [Node()] * len(parsed.elements), Pruning()) == expected
 
 
-@pytest.mark.parametrize("trust_markup", [False, True])
-def test_entropy_finds_the_template_of_a_site_whose_markup_says_nothing(spark, trust_markup):
+@pytest.mark.parametrize("trust_markup, broadcast_bytes", [(False, 0), (True, 1 << 20)])
+def test_entropy_finds_a_template_about_which_markup_says_nothing(spark, monkeypatch, trust_markup, broadcast_bytes):
+    monkeypatch.setattr(style_tree, "MAX_BROADCAST_BYTES", broadcast_bytes)
     dice, pages, articles = Random(1), [], []
     for host, size in (("small.example", 3), ("large.example", 60)):
         motto, legal, box = (prose(dice, words) for words in (6, 40, 60))
