@@ -23,7 +23,6 @@ from minutebook.llm.tasks import Columns, columns_of, expand
 from minutebook.llm.text import HashFilter, Ragged, Words, distinct
 from minutebook.session import materialize, scratch_tables
 
-BLOCK_BYTES = 1 << 20
 # An item is covered by windows of the largest of these sizes that it fills.
 WINDOW_SIZES = (4, 6, 8, 11, 15, 20, 27, 36, 48)
 WINDOWS_AT_ONCE = 4_096
@@ -50,15 +49,19 @@ class LeakRule:
         return words * self.edit_percent // 100
 
 
-def mark_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def mark_benchmark_leaks(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 8 << 20
+) -> DataFrame:
     """Add `contaminated` and `leaks`: each item of `benchmark` (`item_id`, `text`) that a document holds.
 
     A leak names the item, its `edits` and the range of words of its closest occurrence, the first on a tie. Null
     and empty texts hold no item; null, short and repeated items add nothing, and an empty benchmark marks nothing.
     Repeated rows, other columns and empty tables follow the package's rules.
+
+    The corpus is scanned once per `block_bytes` of items. Their index takes about 8 times as much in each worker.
     """
     with scratch_tables(docs.sparkSession) as keep:
-        found = reduce(DataFrame.union, (_search(docs, block, rule) for block in _blocks(benchmark)))
+        found = reduce(DataFrame.union, (_search(docs, block, rule) for block in _blocks(benchmark, block_bytes)))
         leaks = F.sort_array(F.collect_set(F.struct(*_LEAK_FIELDS)))
         results = keep(found.groupBy(*DOCUMENT).agg(leaks.alias("leaks")))
 
@@ -165,10 +168,10 @@ def _distances(pattern: list[int], words: list[int]) -> Iterator[tuple[int, int]
         yield distance, end
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list]:
-    """The distinct items in blocks of about `BLOCK_BYTES`; one block even if there are none."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
+    """The distinct items in blocks of about `block_bytes`; one block even if there are none."""
     items = materialize(benchmark.select("item_id", "text").where("text is not null").distinct())
-    count = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / BLOCK_BYTES)
+    count = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
     for block in range(count):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block)
         yield sorted(own.collect(), key=lambda item: item.text)

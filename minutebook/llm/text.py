@@ -173,13 +173,17 @@ class HashFilter:
     """A bit per range of hashes: every known hash passes, and about one in 32 of the others."""
 
     def __init__(self, hashes: np.ndarray) -> None:
-        bits = len(hashes).bit_length() + 5
-        self._shift = np.uint64(64 - bits)
-        self._seen = np.zeros(1 << bits, bool)
-        self._seen[hashes >> self._shift] = True
+        bits = len(hashes).bit_length() + 2
+        self._shift, self._seen = np.uint64(61 - bits), np.zeros(1 << bits, np.uint8)
+        np.bitwise_or.at(self._seen, *self._locate(hashes))
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        return self._seen[(hashes >> self._shift).view(np.int64)]
+        places, masks = self._locate(hashes)
+        return self._seen[places] & masks > 0
+
+    def _locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = (hashes >> self._shift).view(np.int64)
+        return slots >> 3, np.uint8(1) << (slots.astype(np.uint8) & 7)
 
 
 def _set_apart(match: re.Match) -> str:

@@ -5,7 +5,6 @@ from random import Random
 import numpy as np
 import pytest
 
-from minutebook.llm import decontamination
 from minutebook.llm.cgk import embed
 from minutebook.llm.decontamination import BenchmarkIndex, LeakRule, closest_passage, mark_benchmark_leaks
 from minutebook.llm.text import odd_multipliers
@@ -55,8 +54,7 @@ def test_items_at_the_greatest_distance_are_found_at_the_promised_rate(size):
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
-def test_leaks_are_named_and_placed_and_clean_texts_left_alone(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+def test_leaks_are_named_and_placed_and_clean_texts_left_alone(spark, block_bytes):
     dice = Random(2)
     one, two = (" ".join(fresh_words(dice, size)) for size in (20, 40))
     head, tail = one.split()[:10], one.split()[10:]
@@ -70,7 +68,8 @@ def test_leaks_are_named_and_placed_and_clean_texts_left_alone(spark, monkeypatc
         " ".join(reversed(one.split())),
         *ODD_TEXTS,
     ]
-    rows = in_order(mark_benchmark_leaks(documents(spark, texts), corpus_frame(spark, "benchmark", items)))
+    benchmark = corpus_frame(spark, "benchmark", items)
+    rows = in_order(mark_benchmark_leaks(documents(spark, texts), benchmark, block_bytes=block_bytes))
     assert [row["contaminated"] for row in rows] == [True] * 3 + [False] * (len(texts) - 3)
     leaks = [[tuple(leak.values()) for leak in row["leaks"]] for row in rows[:4]]
     assert leaks == [[(1, 0, 30_000, 30_020)], [(None, 0, 22, 62), (1, 0, 2, 22)], [(1, 1, 0, 21)], []]
