@@ -49,7 +49,8 @@ def fit_subword_classifier(
     often. The same texts and labels give the same model. Without examples every score is 0.5.
     """
     with scratch_tables(docs.sparkSession):
-        sample = draw_examples(docs, labels, max_examples, max_bytes).rows.toArrow().sort_by("draw")
+        examples = draw_examples(docs, labels.where("label in (0, 1)"), max_examples, max_bytes)
+        sample = examples.rows.toArrow().sort_by("draw")
     texts = sample["text"].to_pylist()
     bags = [bag for start, end in chunk_bounds([len(text) for text in texts]) for bag in _bags(texts[start:end])]
     return _descend(bags, sample["label"].to_numpy(), dimensions, epochs, learning_rate, np.random.default_rng(seed))

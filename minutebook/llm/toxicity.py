@@ -112,7 +112,7 @@ def fit_toxicity_model(
     by default the 0.1 % level. Without examples every score is 0.5.
     """
     with scratch_tables(docs.sparkSession):
-        drawn = draw_examples(docs, labels, max_examples, max_bytes)
+        drawn = draw_examples(docs, labels.where("label in (0, 1)"), max_examples, max_bytes)
         examples = materialize(_without_near_copies(drawn.rows))
         terms = _select_terms(examples, max_terms, min_evidence, min_lift)
         model = _index_examples(examples, _with_idf(docs, terms), neighbours)

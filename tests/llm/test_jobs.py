@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from minutebook.llm import jobs, sql
+from minutebook.llm.__main__ import main
 from minutebook.llm.corpus import read_corpus_table
 from tests.llm.texts import ODD_TEXTS, edited, labelled, prose, write_corpus
 from tests.rows import dicts, tuples
@@ -134,6 +135,11 @@ def test_the_last_stage_packs_every_awkward_row(on_awkward, awkward_rows):
     assert on_awkward["packing"].result()["start"].to_pylist().count(0) == len(awkward_rows)
 
 
+def test_the_command_line_runs_a_job_with_its_options(spark, tmp_path):
+    main(["quality_scores", write_corpus(tmp_path, documents=[(1, "a")]), str(tmp_path / "out"), "--threshold", "0.6"])
+    assert tuples(spark.read.parquet(str(tmp_path / "out")), "score", "predicted") == [(0.5, 0)]
+
+
 def test_each_decision_of_the_pipeline_takes_effect(spark, tmp_path):
     dice = Random(2)
     clean, item, own = [prose(dice, 200) for _ in range(40)], prose(dice, 25), prose(dice, 150)
