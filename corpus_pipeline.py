@@ -19,7 +19,7 @@ from minutebook.llm.decontamination import mark_benchmark_leaks
 from minutebook.llm.jobs import judge_quality, pack_for_training
 from minutebook.llm.near_duplicates import group_near_duplicates
 from minutebook.llm.passages import remove_repeated_passages
-from minutebook.session import build_session, scratch_tables
+from minutebook.session import build_session, materialize, scratch_tables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +65,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of `sf_dir`. Each is written to the shared folder, and the next reads that."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with scratch_tables(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_tables(spark) as keep:
+        for _, stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
