@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from enum import Enum
 from functools import lru_cache
 
@@ -36,10 +37,13 @@ def marks(tag: str, attributes: str) -> tuple[str, ...]:
     return tag, *sorted({*words, *(["hidden"] if _CONCEALED.search(lowered) else [])})
 
 
-def roles(page: Page) -> list[Role]:
-    """The role of each element. What encloses the article is never clutter, whatever it is called."""
+def roles(page: Page, information: Mapping[int, float]) -> list[Role]:
+    """The role of each element. What encloses the article is never clutter, whatever it is called.
+
+    Where no article is declared, it is the headline's branch that holds most of the elements' `information`.
+    """
     named = [marks(element.tag, element.attributes) for element in page.elements]
-    articles = _articles(page, named)
+    articles = _articles(page, named, information)
     enclosing = _with_ancestors(page, articles)
     found = [Role.BESIDE if articles else Role.UNKNOWN]
     for index, element in enumerate(page.elements[1:], 1):
@@ -52,7 +56,7 @@ def roles(page: Page) -> list[Role]:
     return found
 
 
-def _articles(page: Page, named: list[tuple[str, ...]]) -> set[int]:
+def _articles(page: Page, named: list[tuple[str, ...]], information: Mapping[int, float]) -> set[int]:
     """The innermost declared articles with a headline, or else those without, or else the headline's branch."""
     cluttered = [False]
     for element, own in zip(page.elements[1:], named[1:]):
@@ -65,12 +69,10 @@ def _articles(page: Page, named: list[tuple[str, ...]]) -> set[int]:
     if untitled := {index for index in declared if not cluttered[index]}:
         return untitled | {index for index in headed if named[index][0] == "h1" and not cluttered[index]}
 
-    chars = [0.0] * len(named)
-    for element, text, link_share in page.blocks:
-        chars[element] += len(text) * (1 - link_share) * (not cluttered[element])
+    held = [0.0 if cluttered[index] else information.get(index, 0.0) for index in range(len(named))]
     for index in range(len(named) - 1, 0, -1):
-        chars[page.elements[index].parent] += chars[index]
-    wide = [index for index in headed if named[index][0] != "h1" and chars[0] / 2 < chars[index] < chars[0]]
+        held[page.elements[index].parent] += held[index]
+    wide = [index for index in headed if named[index][0] != "h1" and held[0] / 2 < held[index] < held[0]]
     return {max(wide)} if wide else set()
 
 

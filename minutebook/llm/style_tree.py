@@ -11,6 +11,7 @@ also weighted by a node's share of links and by the role that the markup gives i
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -43,12 +44,16 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Node(NamedTuple):
-    """How many pages have a node and text in it, and 1 minus the entropy, to that base, of its layouts and blocks."""
+    """How many pages have a node and text in it, and 1 minus the entropy, to that base, of its layouts and blocks.
+
+    `usual_chars` is about the mean length of its text on a page.
+    """
 
     styles: float = 1
     style_redundancy: float = 0.0
     contents: float = 1
     content_redundancy: float = 0.0
+    usual_chars: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -81,6 +86,7 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
         mean_log = F.try_divide(total(kind, F.col("pages") * F.log("pages")), total(kind))
         return F.round(F.coalesce(F.try_divide(mean_log, F.log(base)), F.lit(0.0)), 9)
 
+    mean_chars = total("filled", F.col("pages") * F.col("value")) / F.greatest(total("filled"), F.lit(1))
     hosted = pages.select("html", _host().alias("host")).where("host is not null")
     return (
         expand(hosted, count, "host long, node long, kind string, value long, pages long", 4 << 20)
@@ -92,6 +98,7 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
             redundancy("style", total("style")).alias("style_redundancy"),
             total("filled").alias("contents"),
             redundancy("block", total("filled")).alias("content_redundancy"),
+            mean_chars.alias("usual_chars"),
         )
     )
 
@@ -123,11 +130,13 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
 def main_text(page: Page, nodes: Sequence[Node], pruning: Pruning) -> str:
     """What is left of a page, given the style tree's node for each of its elements."""
-    own_roles = roles(page) if pruning.trust_markup else [Role.UNKNOWN] * len(nodes)
     chars, linked = Counter(), Counter()
     for element, text, link_share in page.blocks:
         chars[element] += len(text)
         linked[element] += len(text) * link_share
+    own_roles = [Role.UNKNOWN] * len(nodes)
+    if pruning.trust_markup:
+        own_roles = roles(page, _information(page, nodes, chars, linked))
 
     importance = {}
     for index, size in chars.items():
@@ -143,6 +152,19 @@ def main_text(page: Page, nodes: Sequence[Node], pruning: Pruning) -> str:
     return "\n".join(block.text for block in page.blocks if block.element in kept)
 
 
+def _information(page: Page, nodes: Sequence[Node], chars: Counter, linked: Counter) -> dict[int, float]:
+    """Each element's share of the new, unlinked text that its node usually holds, however short this page is."""
+    place = {index: (page.elements[index].parent, nodes[index]) for index in chars}
+    in_node = Counter()
+    for index, size in chars.items():
+        in_node[place[index]] += size
+    information = {}
+    for index, (parent, node) in place.items():
+        usual = (chars[index] - linked[index]) * (node.usual_chars / in_node[parent, node] or 1)
+        information[index] = usual * _variety(node.contents, node.content_redundancy, Role.UNKNOWN)
+    return information
+
+
 def _weak_branches(page: Page, nodes: Sequence[Node], chars: Counter, importance: dict, bar: float) -> set[int]:
     """The elements of branches whose composite importance is below `bar`, such as a fixed box with one varying line.
 
@@ -198,13 +220,16 @@ def _node_keys(page: Page, host: int) -> list[int]:
 
 
 def _features(page: Page, host: int) -> Iterator[tuple[int, str, int]]:
-    """(node, kind, value), once for each node's layout, for each node with text and for each of its blocks."""
+    """(node, kind, value), once for each node's layout, for the rough length of its text and for each block."""
     keys = _node_keys(page, host)
     for key, element in dict(zip(keys, page.elements)).items():
         layout = [child for child, _ in groupby(keys[index] for index in element.children)]
         yield key, "style", _hash(str(layout))
-    blocks = {(keys[element], text.encode().translate(None, b"0123456789")) for element, text, _ in page.blocks}
-    yield from ((key, "filled", 0) for key in {key for key, _ in blocks})
+    blocks, chars = set(), Counter()
+    for element, text, _ in page.blocks:
+        blocks.add((keys[element], text.encode().translate(None, b"0123456789")))
+        chars[keys[element]] += len(text)
+    yield from ((key, "filled", 1 << round(math.log2(size))) for key, size in chars.items())
     yield from ((key, "block", _hash(without_numbers)) for key, without_numbers in blocks)
 
 

@@ -64,7 +64,7 @@ def test_redundancy_is_one_minus_the_entropy_of_a_node(spark):
     htmls = [f"<h1>same</h1><h2>{half}</h2><p>{own}" for half, own in zip("abab", "wxyz")]
     pages = [(row, "http://A.example:80/", page) for row, page in enumerate(htmls)]
     nodes = build_style_trees(corpus_frame(spark, "pages", pages))
-    assert tuples(nodes, *Node._fields) == [(4, 1.0, 0, 0.0), (4, 1.0, 4, 0.0), (4, 1.0, 4, 0.5), (4, 1.0, 4, 1.0)]
+    assert tuples(nodes, *Node._fields[:4]) == [(4, 1.0, 0, 0.0), (4, 1.0, 4, 0.0), (4, 1.0, 4, 0.5), (4, 1.0, 4, 1.0)]
 
 
 def test_copies_keep_their_article_and_pages_without_a_host_stand_alone(spark):
@@ -75,10 +75,21 @@ def test_copies_keep_their_article_and_pages_without_a_host_stand_alone(spark):
     assert found == [(None, ""), *((page_id, "Title\nBody") for page_id, _, _ in rows[:-1])]
 
 
+def article_of(page: dict) -> str:
+    article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+    return "\n".join(filter(None, blocks))
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     pages = sorted(read_rows(sample_dir, "pages"), key=lambda page: page["page_id"])
     for row, page in zip(in_order(jobs.main_text(spark, sample_dir), "page_id"), pages, strict=True):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
-        expected = "\n".join(filter(None, blocks))
-        assert (row["url"], row["text"], row["n_chars"]) == (page["url"], expected, len(expected))
+        assert (row["url"], row["text"], row["n_chars"]) == (page["url"], article_of(page), len(article_of(page)))
+
+
+def test_the_style_trees_find_the_same_articles_when_every_box_is_a_bare_div(spark, large_dir):
+    pages = sorted(read_rows(large_dir, "pages"), key=lambda page: page["page_id"])
+    boxes = re.compile("<(/?)(?:nav|article|footer|div)[^>]*>")
+    bare = [(page["page_id"], page["url"], boxes.sub(r"<\1div>", page["html"])) for page in pages]
+    extracted = extract_main_text(corpus_frame(spark, "pages", bare))
+    assert column(extracted, "text", "page_id") == list(map(article_of, pages))
