@@ -4,7 +4,7 @@
 null. A variant keeps JSON's own types. Below, SQL null means "absent" and a variant null means JSON `null`.
 
 Spark's parser sets three limits, beyond which a text counts as not JSON: 998 levels of nesting within an event,
-1,000 characters in a number and 50,000 in a key. Text is kept as UTF-8, so an escaped surrogate without its
+1,000 digits in a number and 50,000 in a key. Text is kept as UTF-8, so an escaped surrogate without its
 partner becomes `?`.
 """
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from random import Random
 
+import pytest
+
 from minutebook.operators import decode, ingest
 from tests.rows import at, dicts, frame, message, payload, request, tuples
 
@@ -143,3 +145,23 @@ def test_the_log_takes_dates_and_zones_and_cuts_to_milliseconds(spark):
     }
     rows = decoded(spark, [payload("a", occurredAt=text) for text in expected])
     assert [row["occurred_at"] for row in rows] == list(expected.values())
+
+
+@pytest.mark.parametrize(
+    "member, limit",
+    [
+        (lambda size: '"x": ' + "[" * size + "]" * size, 998),
+        (lambda size: '"value": 1.' + "1" * (size - 1), 1_000),
+        (lambda size: f'"{"k" * size}": 1', 50_000),
+    ],
+    ids=["nesting", "digits", "key"],
+)
+def test_the_parsers_limits_are_where_they_are_documented(spark, member, limit):
+    bodies = [f'{{"type": "a", {member(size)}}}' for size in (limit, limit + 1)]
+    assert tuples(judged(spark, bodies), "request_id", "error") == [(0, None), (1, "invalid_json")]
+
+
+def test_a_surrogate_without_its_partner_becomes_a_question_mark(spark):
+    messages = [message(offset, payload(text)) for offset, text in enumerate(["a" + chr(0xD800), chr(0x1F600)])]
+    decoded = decode.decode_payloads(frame(spark, "log_messages", messages))
+    assert tuples(decoded, "log_offset", "event_id") == [(0, "a?"), (1, chr(0x1F600))]
