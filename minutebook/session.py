@@ -34,6 +34,13 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Applied to local sessions. On a local disk, Spark's default manager is much slower at renaming files.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
 
 
@@ -48,7 +55,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     if _is_local(spark):
-        set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+        cores = spark.sparkContext.defaultParallelism
+        set_defaults(spark, LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)})
     return spark
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from minutebook.functions.times import MINUTE_US, micros, minute_of
 from minutebook.operators.dedupe import CONTENT, COUNTED_FIELDS
 from minutebook.operators.rollups import ROLLUP_SCHEMA, fold, fold_by_minute, merge, summed_figures
+from minutebook.session import materialize
 from minutebook.sources.dataset import Commit, Table
 from minutebook.streaming.dedupe import track_ids
 from minutebook.streaming.runner import StreamJob
@@ -19,7 +20,6 @@ _EVENT_SCHEMA = (
     "arrived_at timestamp"
 )
 LATE_EVENTS = Table("late_events", _EVENT_SCHEMA, append_only=True)
-COUNTED_EVENTS = Table("counted_events", _EVENT_SCHEMA, append_only=True)
 OPEN_MINUTES = Table("open_minutes", ROLLUP_SCHEMA)
 CLOSED_MINUTES = Table("closed_minutes", ROLLUP_SCHEMA, append_only=True)
 WINDOW_DELTAS = Table("window_deltas", "window_start timestamp, event_type string, event_count bigint, total double")
@@ -46,12 +46,12 @@ class ClosedMinutes(StreamJob):
         started = F.lit(commit.base.notes.get("clock_us"))
         seen = Observation()
         ids = batch.observe(seen, F.greatest(F.max(F.unix_micros("last_arrival")), started).alias("clock_us"))
-        is_late = F.greatest(F.unix_micros("arrived_at"), started) >= self._closes_at(minute_of("occurred_at"))
-        events = ids.where("is_new").drop("is_new", "last_arrival")
-        commit.route(events, {LATE_EVENTS: is_late, COUNTED_EVENTS: F.lit(True)})
+        events = materialize(ids.where("is_new").drop("is_new", "last_arrival"))
         clock = commit.notes["clock_us"] = seen.get["clock_us"]
+        is_late = F.greatest(F.unix_micros("arrived_at"), started) >= self._closes_at(minute_of("occurred_at"))
+        commit.append(LATE_EVENTS, events.where(is_late))
 
-        minutes = merge(commit.base.read(OPEN_MINUTES).unionByName(fold(commit.added(COUNTED_EVENTS))))
+        minutes = merge(commit.base.read(OPEN_MINUTES).unionByName(fold(events.where(~is_late))))
         has_closed = self._closes_at(F.to_timestamp("bucket")) <= F.lit(clock)
         commit.clear(OPEN_MINUTES)
         commit.route(minutes, {CLOSED_MINUTES: has_closed, OPEN_MINUTES: F.lit(True)})
