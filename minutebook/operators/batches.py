@@ -51,8 +51,8 @@ def bounded_batches(deliveries: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     Each id's first `seq` joins the queue as a weightless mark, which lands in the batch of its delivery.
     """
     marks = deliveries.groupBy("event_id").agg(F.min("seq").alias("seq")).select("seq", F.lit(0).alias("weight"))
-    queue = deliveries.select("seq", F.lit(1).alias("weight")).unionByName(marks)
-    placed = with_running(queue, [], ["seq"], even_blocks(deliveries, ["seq"]), place=Running(F.sum, F.col("weight")))
+    queue = materialize(deliveries.select("seq", F.lit(1).alias("weight")).unionByName(marks))
+    placed = with_running(queue, [], ["seq"], even_blocks(queue, ["seq"]), place=Running(F.sum, F.col("weight")))
     received, inserted = F.sum("weight"), F.count_if(F.col("weight") == 0)
     return placed.groupBy(floor_div(F.col("place") - 1, size).alias("batch_no")).agg(
         F.min("seq").alias("first_seq"),

@@ -9,7 +9,7 @@ from minutebook.operators.dedupe import COUNTED_FIELDS
 from minutebook.operators.rollups import ROLLUP_KEY, ROLLUP_SCHEMA, by_day, fold, merge
 from minutebook.sources.dataset import Commit, Table
 from minutebook.sources.store import days_touched
-from minutebook.streaming.dedupe import track_ids
+from minutebook.streaming.dedupe import new_events, track_ids
 from minutebook.streaming.runner import StreamJob
 
 _VERSIONED_SCHEMA = f"{ROLLUP_SCHEMA}, version bigint"
@@ -30,10 +30,10 @@ class ChangePublisher(StreamJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return track_ids(stream, "seq", *COUNTED_FIELDS).where("is_new")
+        return track_ids(stream)
 
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
-        commit.replace(LAST_DELTAS, fold(batch, version=F.max("seq")))
+        commit.replace(LAST_DELTAS, fold(new_events(batch, "seq", *COUNTED_FIELDS), version=F.max("seq")))
         changes = commit.added(LAST_DELTAS)
         days = days_touched(commit.base.parts_of(COPY), changes)
         updated = merge(commit.base.read(COPY, days).drop("day").unionByName(changes), version=F.max("version"))

@@ -131,7 +131,9 @@ class LogCounter(EventCounter):
         if self.strict:
             example = letters.first()
             raise PoisonMessage(f"batch {tally.batch_id} has {tally.poison} unusable payloads, such as {example}")
-        unseen = letters.distinct().join(commit.base.read(self.letters), self.order, "left_anti")
+        earliest = letters.agg(F.min(self.order[0])).scalar()
+        recent = commit.base.read(self.letters).where(F.col(self.order[0]) >= earliest)
+        unseen = letters.distinct().join(recent, self.order, "left_anti")
         concurrently(self.store.spark, count, partial(commit.append, self.letters, unseen))
 
     def tidy(self) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.times import micros
@@ -23,15 +23,25 @@ EMITTED = Table("emitted", "seq bigint, event_id string, arrived_at timestamp",
 HELD_IDS = Table("held_ids", "event_id string, at bigint")
 
 
-def track_ids(deliveries: DataFrame, *fields: str, order: Sequence[str] = ("seq",), **per_id: Column) -> DataFrame:
-    """`first_wins` on a stream, for update mode: a row per id in the batch, with `is_new` the first time only.
+def track_ids(deliveries: DataFrame) -> DataFrame:
+    """A stream for update mode: the deliveries, and a row marked `is_new` for each id in its first batch.
 
-    The ids live in Spark's state store, so a batch costs what it holds and not what came before. Streaming
-    `dropDuplicates` does that too, but it keeps an arbitrary copy and shuffles all copies of a stuck id.
-    An id is new if all its rows carry one batch's timestamp, which Spark repeats when it redelivers a batch.
+    The ids, and nothing of their events, live in Spark's state store, so a batch costs what it holds and not what
+    came before. Streaming `dropDuplicates` does that too, but it keeps an arbitrary copy and shuffles all copies of
+    a stuck id. An id is new if all its rows carry one batch's timestamp, which Spark repeats when it redelivers a
+    batch. A row without a `seq` only makes its id known.
     """
-    stamped = deliveries.withColumn("batch_time", F.current_timestamp())
-    return first_wins(stamped, *fields, order=order, is_new=F.min("batch_time") == F.max("batch_time"), **per_id)
+    is_delivery = F.col("seq").isNotNull()
+    stamp = F.when(is_delivery, F.unix_millis(F.current_timestamp())).otherwise(0)
+    in_one_batch = (F.min("stamp") == F.max("stamp")) & (F.min("stamp") > 0)
+    marks = deliveries.withColumn("stamp", stamp).groupBy("event_id").agg(in_one_batch.alias("is_new"))
+    return deliveries.where(is_delivery).unionByName(marks.where("is_new"), allowMissingColumns=True)
+
+
+def new_events(batch: DataFrame, *fields: str, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """From a batch of `track_ids`, `fields` of the first delivery of each new id."""
+    firsts = first_wins(batch, *fields, order=("is_new", *order), is_new=F.bool_or("is_new"))
+    return firsts.where("is_new").drop("is_new")
 
 
 def after_claims(deliveries: DataFrame, claims: DataFrame) -> DataFrame:
@@ -48,11 +58,10 @@ class FirstDeliveries(StreamJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        ids = track_ids(stream, "seq", *CONTENT, was_claimed=F.bool_or(F.col("seq").isNull()))
-        return ids.where(F.col("is_new") & ~F.col("was_claimed")).drop("is_new", "was_claimed")
+        return track_ids(stream)
 
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
-        commit.append(FIRST_DELIVERIES, batch)
+        commit.append(FIRST_DELIVERIES, new_events(batch, "seq", *CONTENT))
 
     def events(self) -> DataFrame:
         """Everything emitted so far."""

@@ -12,7 +12,7 @@ from minutebook.operators.dedupe import CONTENT, COUNTED_FIELDS
 from minutebook.operators.rollups import ROLLUP_SCHEMA, fold, fold_by_minute, merge, summed_figures
 from minutebook.session import materialize
 from minutebook.sources.dataset import Commit, Table
-from minutebook.streaming.dedupe import track_ids
+from minutebook.streaming.dedupe import new_events, track_ids
 from minutebook.streaming.runner import StreamJob
 
 _EVENT_SCHEMA = (
@@ -39,14 +39,13 @@ class ClosedMinutes(StreamJob):
         self.allowance = allowance
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        order = ("arrived_at", "seq")
-        return track_ids(stream, "seq", *CONTENT, "arrived_at", order=order, last_arrival=F.max("arrived_at"))
+        return track_ids(stream)
 
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
         started = F.lit(commit.base.notes.get("clock_us"))
         seen = Observation()
-        ids = batch.observe(seen, F.greatest(F.max(F.unix_micros("last_arrival")), started).alias("clock_us"))
-        events = materialize(ids.where("is_new").drop("is_new", "last_arrival"))
+        rows = batch.observe(seen, F.greatest(F.max(F.unix_micros("arrived_at")), started).alias("clock_us"))
+        events = materialize(new_events(rows, "seq", *CONTENT, "arrived_at", order=("arrived_at", "seq")))
         clock = commit.notes["clock_us"] = seen.get["clock_us"]
         is_late = F.greatest(F.unix_micros("arrived_at"), started) >= self._closes_at(minute_of("occurred_at"))
         commit.append(LATE_EVENTS, events.where(is_late))
@@ -78,12 +77,12 @@ class SlidingCounts(StreamJob):
         self.minutes = minutes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return track_ids(stream, *COUNTED_FIELDS).where("is_new")
+        return track_ids(stream)
 
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
         # Folding by minute first means that rollups, not events, are copied into their windows.
         window = F.window("minute", f"{self.minutes} minutes", "1 minute")
-        shares = fold_by_minute(batch).withColumn("window_start", window["start"])
+        shares = fold_by_minute(new_events(batch, *COUNTED_FIELDS)).withColumn("window_start", window["start"])
         commit.append(WINDOW_DELTAS, _sum_windows(shares))
 
     def tidy(self) -> None:
