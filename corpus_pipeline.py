@@ -24,28 +24,28 @@ from minutebook.session import build_session, materialize, scratch_tables
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that pass the quality rules. Null and empty texts fail them; repeated rows fare alike."""
-    return _restored(judge_quality(_set_aside(docs), sf_dir).where("kept"))
+    return _restored(judge_quality(_set_aside(docs), sf_dir).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near copies. Texts without a word form no group."""
-    return _restored(group_near_duplicates(one_row_per_document(_set_aside(docs))).where("kept"))
+    return _restored(group_near_duplicates(one_row_per_document(_set_aside(docs))).where("kept"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop the rows that this leaves without a word."""
     is_cut = F.col("n_removed_words") > 0
     cleaned = remove_repeated_passages(_set_aside(docs)).where(~is_cut | F.col("text").rlike(r"\S"))
-    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars")))
-    return _restored(cleaned.withColumn("row", row))
+        length = F.when(is_cut, F.length("text")).otherwise(F.col("others.n_chars"))
+        cleaned = cleaned.withColumn("others", F.col("others").withField("n_chars", length))
+    return _restored(cleaned, docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold a benchmark item. Null and empty texts hold none; repeated rows fare alike."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return _restored(mark_benchmark_leaks(_set_aside(docs), benchmark).where("not contaminated"))
+    return _restored(mark_benchmark_leaks(_set_aside(docs), benchmark).where("not contaminated"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,11 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
 
 
-def _restored(docs: DataFrame) -> DataFrame:
-    return docs.select("row.*")
+def _restored(rows: DataFrame, given: DataFrame) -> DataFrame:
+    return rows.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in given.columns))
 
 
 if __name__ == "__main__":
