@@ -32,7 +32,7 @@ from minutebook.operators.skew import salted_join
 from minutebook.session import materialize
 
 # The weight of the sets that one task holds at a time, in shingles. A set's signature adds its own length.
-BLOCK_WEIGHT = 250_000
+BLOCK_WEIGHT = 125_000
 _COORDINATE_BITS = 8
 
 
@@ -175,7 +175,8 @@ def _link(bundles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         tiles = ["bundle", "row", "column"]
         return materialize(map_groups(rows, tiles, partial(_merge_lists, similarity), "node long, link long"))
 
-    two_blocks = F.array_distinct(F.array(_block("blocks", 0), _block("blocks", 1)))
+    for_two_deals = 2 * F.col("blocks") - 1
+    two_blocks = F.array_distinct(F.array(_block(for_two_deals, 0), _block(for_two_deals, 1)))
     links = merge(dealt.withColumn("places", F.transform(two_blocks, lambda own: _place(own, own, True, True))))
     groups = materialize(connected_components(links))
 
@@ -205,8 +206,8 @@ def _places_against_cores(heavy: DataFrame, groups: DataFrame) -> DataFrame:
     return unsettled.withColumn("places", F.when(in_core, posted).otherwise(F.concat(posted, probing)))
 
 
-def _block(count: str, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64("node", F.lit(seed)), F.col(count))
+def _block(count: Column | str, seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), count)
 
 
 def _below(count: str) -> Column:
