@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from minutebook.llm.compact_windows import compact_windows
-from minutebook.llm.corpus import DOCUMENT, among, identified, with_results, working_tables
+from minutebook.llm.corpus import (
+    DOCUMENT,
+    among,
+    heavy_keys,
+    identified,
+    one_row_per_document,
+    with_results,
+    working_tables,
+)
 from minutebook.llm.tasks import Columns, annotate, columns_of, expand
 from minutebook.llm.text import Ragged, Words, find_sorted, mix, odd_multipliers
 from minutebook.operators.skew import salted_join
@@ -66,10 +74,12 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     repeat becomes blank. Repeated rows, other columns and empty tables follow the package's rules.
     """
     with working_tables(docs.sparkSession) as keep:
-        shared = _shared_windows(identified(docs), rule)
-        suspects = _suspects(identified(docs), shared, rule)
-        verified = materialize(_verify(_overlaps(shared, rule), suspects, rule))
-        repeats = verified.unionByName(_settle_leftovers(suspects, verified, rule))
+        texts = identified(one_row_per_document(docs.select("doc_id", "text")))
+        overlaps, crowded = _candidates(texts, rule)
+        involved = overlaps.select(*DOCUMENT).union(overlaps.select("source.*")).union(crowded.select(*DOCUMENT))
+        suspects = materialize(among(texts, materialize(involved.distinct())))
+        verified = _verify(overlaps, suspects, rule)
+        repeats = verified.unionByName(_settle_leftovers(crowded, suspects, verified, rule))
         cuts = repeats.select(*DOCUMENT, F.struct("start", "end").alias("cut"))
         both_ends = cuts.unionByName(repeats.select("source.*").distinct(), allowMissingColumns=True)
         results = keep(both_ends.groupBy(*DOCUMENT).agg(F.collect_set("cut").alias("cuts")))
@@ -79,15 +89,28 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     return annotate(marked, _cut, fields, F.col("text"), F.col("removed"), F.col("text").isNull())
 
 
+def _candidates(texts: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
+    """The overlaps to verify, and the shared windows of the documents in which all min-hashes of a passage recur."""
+    with working_tables(texts.sparkSession) as keep:
+        shared = _shared_windows(texts, rule)
+        intervals = shared.groupBy(*DOCUMENT).agg(_sorted("first").alias("firsts"), _sorted("last").alias("lasts"))
+        crowded = intervals.where(_pile_up(F.col("firsts"), F.col("lasts"), rule.hashes))
+        return keep(_overlaps(shared, rule)), keep(crowded)
+
+
+def _with_recurring_key(rows: DataFrame) -> DataFrame:
+    """The rows whose `key` another row has too. Counting bare keys first keeps the costly steps to these few."""
+    counts = materialize(rows.groupBy("key").count().where("count > 1"))
+    return materialize(salted_join(rows, counts, ["key"], [*DOCUMENT, "end"], "left_semi", heavy_keys(counts, "key")))
+
+
 def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The windows whose min-hash is in several documents, each with the `earliest` window that has it.
 
     Windows are computed twice rather than stored: once to count their keys, once to keep those that recur.
     """
     fields = "key long, doc long, version long, first int, last int, end int"
-    windows = expand(texts, partial(_windows, rule), fields, 1 << 20)
-    recurring = materialize(windows.groupBy("key").count().where("count > 1").select("key"))
-    posted = materialize(windows.join(recurring, "key", "left_semi").distinct())
+    posted = _with_recurring_key(expand(texts, partial(_windows, rule), fields, 1 << 20))
     holders = posted.groupBy("key").agg(
         F.min(F.struct(F.struct(*DOCUMENT).alias("source"), "first", "last", "end")).alias("earliest"),
         F.max(F.struct(*DOCUMENT)).alias("latest"),
@@ -116,13 +139,6 @@ def _windows(rule: PassageRule, texts: Sequence[str], docs: Sequence[int], versi
     }
 
 
-def _suspects(texts: DataFrame, shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """The documents in which enough shared windows overlap, with their texts and those windows' intervals."""
-    intervals = shared.groupBy(*DOCUMENT).agg(_sorted("first").alias("firsts"), _sorted("last").alias("lasts"))
-    suspects = materialize(intervals.where(_pile_up(F.col("firsts"), F.col("lasts"), rule.min_collisions)))
-    return materialize(suspects.join(among(texts, suspects.select(*DOCUMENT)).distinct(), list(DOCUMENT)))
-
-
 def _overlaps(shared: DataFrame, rule: PassageRule) -> DataFrame:
     """The interval join: stretches of a document and of a source in which enough hash functions agree at once."""
     later = shared.withColumn("source", F.col("earliest.source")).where(F.col("source") != F.struct(*DOCUMENT))
@@ -165,13 +181,11 @@ def _verify(overlaps: DataFrame, suspects: DataFrame, rule: PassageRule) -> Data
         return F.substring(F.col("text").cast("binary"), F.col(start) + 1, F.col(end) - F.col(start)).cast("string")
 
     sources = suspects.select(F.struct(*DOCUMENT).alias("source"), "text")
-    paired = (
-        materialize(overlaps)
-        .join(sources, "source")
-        .select(*DOCUMENT, "source", "start", "end", excerpt("source_start", "source_end").alias("theirs"))
-        .join(suspects.select(*DOCUMENT, "text"), list(DOCUMENT))
-        .select("theirs", excerpt("start", "end").alias("ours"), *DOCUMENT, "source", "start")
+    with_source = salted_join(overlaps, sources, ["source"], [*DOCUMENT, "start"]).select(
+        *DOCUMENT, "source", "start", "end", excerpt("source_start", "source_end").alias("theirs")
     )
+    with_both = materialize(with_source).join(suspects, list(DOCUMENT))
+    paired = with_both.select("theirs", excerpt("start", "end").alias("ours"), *DOCUMENT, "source", "start")
 
     def compare(theirs: list[str], ours: list[str], *places: list) -> Columns:
         words = Words.lowered(ours)
@@ -184,7 +198,7 @@ def _verify(overlaps: DataFrame, suspects: DataFrame, rule: PassageRule) -> Data
         return columns_of(found, *DOCUMENT, "source", "start", "end")
 
     fields = "doc long, version long, source struct<doc: long, version: long>, start int, end int"
-    return expand(paired, compare, fields)
+    return materialize(expand(paired, compare, fields))
 
 
 def duplicate_ranges(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:
@@ -216,16 +230,13 @@ def duplicate_ranges(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) ->
         pending += [(split + 1, high), (low, split)]
 
 
-def _settle_leftovers(suspects: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
+def _settle_leftovers(crowded: DataFrame, suspects: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
     """Exact repeats among the shortest passages that are not cut although each of their min-hashes is shared."""
     cuts = verified.groupBy(*DOCUMENT).agg(F.collect_list(F.array("start", "end")).alias("cuts"))
-    rows = suspects.where(_pile_up(F.col("firsts"), F.col("lasts"), rule.hashes)).join(cuts, list(DOCUMENT), "left")
+    rows = crowded.join(suspects, list(DOCUMENT)).join(cuts, list(DOCUMENT), "left")
     fields = "key long, doc long, version long, start int, end int"
     columns = rows.select("text", *DOCUMENT, "firsts", "lasts", "cuts")
-    leftovers = materialize(expand(columns, partial(_leftover_passages, rule), fields))
-
-    recurring = materialize(leftovers.groupBy("key").count().where("count > 1").select("key"))
-    repeated = materialize(among(leftovers, recurring))
+    repeated = _with_recurring_key(materialize(expand(columns, partial(_leftover_passages, rule), fields)))
     sources = repeated.groupBy("key").agg(F.min(F.struct(*DOCUMENT)).alias("source"))
     later = salted_join(repeated, sources, ["key"], [*DOCUMENT, "start"]).where(F.col("source") != F.struct(*DOCUMENT))
     merged = _in_stretches(later, "start").agg(F.min("start").alias("start"), F.max("end").alias("end"))
