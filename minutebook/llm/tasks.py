@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from minutebook.session import work_folder
+from minutebook.session import set_defaults, work_folder
 from minutebook.sources.location import Location
 
 Columns = Mapping[str, Any]
 
 # Arrays made from this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
+# Spark's default of 64 MB is held several times over, outside the heap, by the executor and by its workers.
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _ARCHIVE = "minutebook-code.zip"
 
 
@@ -123,6 +125,7 @@ def _to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, fields: str) -> tuple[StructType, pa.Schema]:
     _ship_package(spark)
+    set_defaults(spark, ARROW_DEFAULTS)
     schema = StructType.fromDDL(fields)
     return schema, to_arrow_schema(schema)
 
