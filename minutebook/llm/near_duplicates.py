@@ -13,57 +13,23 @@ Pairs above the threshold are confirmed on their full sets, and connected compon
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import accumulate
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minutebook.functions.aggregates import named
+from minutebook.functions.arithmetic import floor_div
 from minutebook.llm.corpus import DOCUMENT, NO_ID, among, identified, with_results, working_tables
-from minutebook.llm.tasks import Columns, annotate, map_groups
-from minutebook.llm.text import Ragged, Words, distinct, mix, odd_multipliers, ranges
+from minutebook.llm.minhash import Similarity, merge_lists, shingle_sets, sign
+from minutebook.llm.tasks import Columns, annotate, expand, map_groups
 from minutebook.operators.components import connected_components
 from minutebook.operators.skew import salted_join
 from minutebook.session import materialize
 
-# The weight of the sets that one task holds at a time, in shingles. A set's signature adds its own length.
+# The weight of a block of sets, in shingles and signature values. A task holds two blocks at a time at most.
 BLOCK_WEIGHT = 125_000
-_COORDINATE_BITS = 8
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Sets of `shingle_words`-word shingles are linked if they share `percent` of their union.
-
-    `miss_rate` is the chance that a pair exactly at that similarity collides too rarely to be looked at.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    hashes: int = 128
-    miss_rate: float = 1e-6
-
-    def __post_init__(self) -> None:
-        if not (self.shingle_words > 0 and 0 < self.percent <= 100 and 0 < self.hashes <= 1 << _COORDINATE_BITS):
-            raise ValueError(f"out of range: {self}")
-
-    @cached_property
-    def min_collisions(self) -> int:
-        hit, size = self.percent / 100, self.hashes
-        at_most = accumulate(math.comb(size, count) * hit**count * (1 - hit) ** (size - count) for count in range(size))
-        return max(1, sum(chance <= self.miss_rate for chance in at_most))
-
-    @property
-    def prefix_size(self) -> int:
-        return self.hashes - self.min_collisions + 1
-
-    def holds(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return 100 * overlap >= self.percent * (both_sizes - overlap)
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -75,7 +41,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     package's rules.
     """
     with working_tables(docs.sparkSession) as keep:
-        signed = annotate(identified(docs), partial(_sign, similarity), "size long, content binary, keys array<long>")
+        signed = annotate(identified(docs), partial(sign, similarity), "size long, content binary, keys array<long>")
         signed = materialize(signed.drop("text").withColumn("node", F.monotonically_increasing_id()))
         firsts = signed.where("size > 0").groupBy("content").agg(F.min("node").alias("node"))
         copies = materialize(salted_join(signed.drop("keys", "node"), firsts, ["content"], DOCUMENT).distinct())
@@ -100,31 +66,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     return with_results(docs, results, derive)
 
 
-def shingle_sets(texts: Sequence[str], size: int) -> Ragged:
-    """Per text, the sorted hashes of its distinct shingles."""
-    words = Words.lowered(texts).hashes()
-    shingles = words.ngrams(size)
-    runs = [distinct(run) for run in shingles.with_values(mix(shingles.values))]
-    for row in np.flatnonzero((words.sizes > 0) & (words.sizes < size)):
-        runs[row] = mix(Ragged.of_runs([words[row]]).ngrams(len(words[row])).values)
-    return Ragged.of_runs(runs)
-
-
-def _sign(similarity: Similarity, texts: Sequence[str]) -> Columns:
-    """Each set's size, a 128-bit digest of it, and its signature as keys that hold a value and its coordinate."""
-    sets = shingle_sets(texts, similarity.shingle_words)
-    filled = sets.sizes > 0
-    starts, reordered = sets.bounds[:-1][filled], np.empty_like(sets.values)
-    minima = np.zeros((len(sets), similarity.hashes), np.uint64)
-    for coordinate, multiplier in enumerate(odd_multipliers(similarity.hashes)):
-        minima[filled, coordinate] = np.minimum.reduceat(np.multiply(sets.values, multiplier, out=reordered), starts)
-    keys = minima << np.uint64(_COORDINATE_BITS) | np.arange(similarity.hashes, dtype=np.uint64)
-    digests = np.stack([sets.sums(sets.values), sets.sums(mix(sets.values))], axis=1)
-    return {"size": sets.sizes, "content": [digest.tobytes() for digest in digests], "keys": list(keys.view(np.int64))}
-
-
 def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows (`node`, `size`, `key`): each set in those of its shortest lists that hold another set too.
+    """Each set in those of its shortest lists (`key`) that hold another too, and the length of all as `centrality`.
 
     A first count rules out the sets that are alone in a whole prefix of lists, which is most of a corpus. Only the
     others need to be told the lengths of their lists.
@@ -133,24 +76,35 @@ def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     def post(frame: DataFrame) -> DataFrame:
         return frame.select("node", "size", F.explode("keys").alias("key"))
 
-    alone = post(sets).groupBy("key").agg(F.min("node").alias("node"), F.count("*").alias("length")).where("length = 1")
-    ruled_out = alone.groupBy("node").count().where(F.col("count") >= similarity.prefix_size)
+    ruled_out = _count_unshared(post(sets)).where(F.col("unshared") >= similarity.prefix_size)
     hopeful = materialize(sets.select("node").join(ruled_out, "node", "left_anti"))
     postings = materialize(post(among(sets, hopeful)))
     lengths = postings.groupBy("key").agg(F.count("*").alias("length"))
     shortest = F.slice(F.sort_array(F.collect_list(F.struct("length", "key"))), 1, similarity.prefix_size)
-    prefixes = salted_join(postings, lengths, ["key"], ["node"]).groupBy("node", "size").agg(shortest.alias("lists"))
-    return materialize(prefixes.select("node", "size", F.inline("lists")).where("length > 1").drop("length"))
+    return materialize(
+        salted_join(postings, lengths, ["key"], ["node"])
+        .groupBy("node", "size")
+        .agg(shortest.alias("prefix"), F.sum("length").alias("centrality"))
+        .select("node", "size", "centrality", F.inline("prefix"))
+        .where("length > 1")
+        .drop("length")
+    )
+
+
+def _count_unshared(postings: DataFrame) -> DataFrame:
+    """Per `node`, how many of its keys are `unshared` with any other."""
+    lists = postings.groupBy("key").agg(F.min("node").alias("node"), F.count("*").alias("length"))
+    return lists.where("length = 1").groupBy("node").agg(F.count("*").alias("unshared"))
 
 
 def _bundles(prefixes: DataFrame) -> DataFrame:
-    """Rows (`bundle`, `node`, `size`, `lists`), where a bundle is all lists that begin with the same set.
+    """Each set with its `lists` per `bundle`, which is all the lists that begin with the same set.
 
     Copies share most of their lists, so a set travels to a few bundles instead of to every list.
     """
     heads = prefixes.groupBy("key").agg(F.min("node").alias("bundle"), F.count("*").alias("length")).where("length > 1")
     posted = salted_join(prefixes, heads, ["key"], ["node"])
-    return materialize(posted.groupBy("bundle", "node", "size").agg(F.collect_list("key").alias("lists")))
+    return materialize(posted.groupBy("bundle", "node", "size", "centrality").agg(F.collect_list("key").alias("lists")))
 
 
 def _with_texts(docs: DataFrame, sets: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -163,27 +117,27 @@ def _with_texts(docs: DataFrame, sets: DataFrame, prefixes: DataFrame) -> DataFr
 def _link(bundles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows (`node`, `component`) for the sets that have a link.
 
-    A bundle too heavy for one task is dealt into blocks twice over, and the overlapping blocks tie its copies into
-    one core. Only the sets left outside that core are then merged with every block, so no link is lost.
+    A bundle too heavy for one task is dealt into blocks. Its most central set joins each of them, which ties its
+    copies into one core. What could still have a link beyond that is settled in a second pass, so none is lost.
     """
     weighted = bundles.withColumn("weight", F.least(F.col("size") + similarity.hashes, F.lit(BLOCK_WEIGHT // 2)))
-    totals = weighted.groupBy("bundle").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("blocks"))
+    hub = F.max_by("node", F.struct("centrality", "node"))
+    totals = weighted.groupBy("bundle").agg(_block_count(F.lit(True)).alias("blocks"), hub.alias("hub"))
     dealt = materialize(salted_join(weighted, totals, ["bundle"], ["node"]))
 
     def merge(placed: DataFrame) -> DataFrame:
         rows = placed.select("bundle", "node", "lists", F.inline("places")).join(texts, "node")
-        tiles = ["bundle", "row", "column"]
-        return materialize(map_groups(rows, tiles, partial(_merge_lists, similarity), "node long, link long"))
+        tiles = ["bundle", "tile"]
+        return materialize(map_groups(rows, tiles, partial(merge_lists, similarity), "node long, link long"))
 
-    for_two_deals = 2 * F.col("blocks") - 1
-    two_blocks = F.array_distinct(F.array(_block(for_two_deals, 0), _block(for_two_deals, 1)))
-    links = merge(dealt.withColumn("places", F.transform(two_blocks, lambda own: _place(own, own, True, True))))
+    blocks = F.when(F.col("node") == F.col("hub"), _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
+    links = merge(dealt.withColumn("places", F.transform(blocks, lambda block: _place([block], True, True))))
     groups = materialize(connected_components(links))
 
     heavy = dealt.where("blocks > 1")
     if heavy.isEmpty():
         return groups
-    further = merge(_places_against_cores(heavy, groups))
+    further = merge(_further_places(_with_reach(heavy, texts, similarity), groups))
     relabelled = further.join(groups, "node", "left").select(F.coalesce("component", "node").alias("node"), "link")
     merged = materialize(connected_components(materialize(relabelled)))
     moved = groups.join(merged.toDF("component", "final"), "component", "left")
@@ -191,84 +145,61 @@ def _link(bundles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     return materialize(regrouped.unionByName(merged.join(groups, "node", "left_anti")))
 
 
-def _places_against_cores(heavy: DataFrame, groups: DataFrame) -> DataFrame:
-    """Tiles in which each block of a bundle's outsiders probes each block of the whole bundle."""
-    grouped = materialize(heavy.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    parts = grouped.groupBy("bundle", "component").agg(F.sum("weight").alias("weight"))
-    cores = parts.groupBy("bundle").agg(
-        F.max_by("component", F.struct("weight", "component")).alias("core"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("outside_blocks"),
+def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add `reach`: the size of the largest set that a member could link with, given the shingles that only it has."""
+
+    def post(own_texts: list[str], nodes: list[int]) -> Columns:
+        sets = shingle_sets(own_texts, similarity.shingle_words)
+        return {"key": sets.values.view(np.int64), "node": np.repeat(nodes, sets.sizes)}
+
+    own = among(texts, members.select("node").distinct()).select("text", "node")
+    shingles = expand(own, post, "key long, node long")
+    shareable = F.col("size") - F.coalesce("unshared", F.lit(0))
+    reach = floor_div(shareable * (100 + similarity.percent), similarity.percent) - F.col("size")
+    return members.join(_count_unshared(shingles), "node", "left").withColumn("reach", reach)
+
+
+def _further_places(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The tiles in which the sets outside a bundle's core meet all that they could link with.
+
+    The smaller set of a link is *open*: it reaches its own size. So outsiders probe the open sets, and open outsiders
+    also probe the rest of the core. Fillings of one template, each with words of its own, are not open, and never meet.
+    """
+    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped, is_open = materialize(grouped), F.col("reach") >= F.col("size")
+    cores = (
+        grouped.groupBy("bundle", "component")
+        .agg(F.sum("weight").alias("weight"), F.min(F.when(is_open, F.col("size"))).alias("size"))
+        .groupBy("bundle")
+        .agg(F.max_by("component", F.struct("weight", "component")).alias("core"), F.min("size").alias("smallest_open"))
+    )
+    is_outside = F.col("component") != F.col("core")
+    grids = F.array(_place([0], is_outside, is_open), _place([1], is_outside & is_open, ~is_outside & ~is_open))
+    hopeful = salted_join(grouped, cores, ["bundle"], ["node"]).where("reach >= smallest_open")
+    sided = materialize(hopeful.select("bundle", "node", "lists", "weight", F.inline(grids)).where("probes or posted"))
+
+    shapes = sided.groupBy("bundle", "tile").agg(
+        _block_count(F.col("probes")).alias("rows"), _block_count(F.col("posted")).alias("columns")
     )
-    unsettled = salted_join(grouped, cores.where("outside_blocks > 0"), ["bundle"], ["node"])
-    posted = F.transform(_below("outside_blocks"), lambda row: _place(row, _block("blocks"), False, True))
-    probing = F.transform(_below("blocks"), lambda column: _place(_block("outside_blocks"), column, True, False))
-    in_core = F.col("component") == F.col("core")
-    return unsettled.withColumn("places", F.when(in_core, posted).otherwise(F.concat(posted, probing)))
+    grid, own_row, own_column = F.col("tile")[0], _own_block("rows"), _own_block("columns")
+    probing = F.transform(_every_block("columns"), lambda column: _place([grid, own_row, column], True, False))
+    posted = F.transform(_every_block("rows"), lambda row: _place([grid, row, own_column], False, True))
+    places = F.flatten(F.array_compact(F.array(F.when(F.col("probes"), probing), F.when(F.col("posted"), posted))))
+    return salted_join(sided, shapes.dropna(), ["bundle", "tile"], ["node"]).withColumn("places", places)
+
+
+def _block_count(counted: Column) -> Column:
+    return F.ceil(F.sum(F.when(counted, F.col("weight"))) / BLOCK_WEIGHT)
 
 
-def _block(count: Column | str, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64("node", F.lit(seed)), count)
+def _own_block(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count))
 
 
-def _below(count: str) -> Column:
+def _every_block(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _place(row: Column, column: Column, probes: bool, posted: bool) -> Column:
-    fields = {"row": row, "column": column, "probes": F.lit(probes), "posted": F.lit(posted)}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def _merge_lists(similarity: Similarity, rows: list[dict]) -> Iterator[tuple[int, int]]:
-    """Link the probing sets of a tile to its posted ones, and name each linked set with one node of its group."""
-    tile = _Tile(rows, similarity)
-    nodes = np.array([row["node"] for row in rows])
-    group = nodes.copy()
-    for probe in (index for index, row in enumerate(rows) if row["probes"]):
-        waiting, step = tile.candidates(probe, rows[probe]["lists"], skip=group == group[probe]), 1
-        while len(waiting):
-            for partner in tile.confirmed(probe, waiting[:step]):
-                group[group == group[probe]] = group[partner]
-            waiting, step = waiting[step:], min(8 * step, 512)
-            waiting = waiting[group[waiting] != group[probe]]
-    linked = {(node, link) for node, link in zip(nodes.tolist(), group.tolist()) if node != link}
-    yield from linked | {(link, link) for _, link in linked}
-
-
-class _Tile:
-    """The posting lists, signatures and full sets of the rows that one task holds."""
-
-    def __init__(self, rows: list[dict], similarity: Similarity) -> None:
-        self._similarity = similarity
-        self._signatures = np.array([row["keys"] for row in rows])
-        lists = defaultdict(list)
-        for index, row in enumerate(rows):
-            for key in row["lists"] if row["posted"] else ():
-                lists[key].append(index)
-        self._lists = {key: np.array(entries) for key, entries in lists.items()}
-
-        sets = shingle_sets([row["text"] for row in rows], similarity.shingle_words)
-        _, numbers, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
-        self._sets, self._sizes = sets.with_values(numbers), sets.sizes
-        self._shareable = sets.sums((holders[numbers] > 1).astype(np.int64))
-        self._marks = np.zeros(len(holders), np.int32)
-
-    def candidates(self, probe: int, keys: list[int], skip: np.ndarray) -> np.ndarray:
-        """The sets in the probe's lists that collide with it often enough, likeliest first."""
-        in_lists = np.zeros(len(skip), bool)
-        for key in self._lists.keys() & keys:
-            in_lists[self._lists[key]] = True
-        met = np.flatnonzero(in_lists & ~skip)
-        at_most = np.minimum(self._shareable[met], self._shareable[probe])
-        met = met[self._similarity.holds(at_most, self._sizes[met] + self._sizes[probe])]
-        collisions = (self._signatures[met] == self._signatures[probe]).sum(axis=1)
-        return met[np.argsort(-collisions)[: np.count_nonzero(collisions >= self._similarity.min_collisions)]]
-
-    def confirmed(self, probe: int, others: np.ndarray) -> np.ndarray:
-        """Those of `others` whose full sets are similar enough to the probe's."""
-        sizes = self._sizes[others]
-        self._marks[self._sets[probe]] = 1
-        hits = self._marks[self._sets.values[ranges(self._sets.bounds[others], sizes)]]
-        self._marks[self._sets[probe]] = 0
-        overlaps = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
-        return others[self._similarity.holds(overlaps, sizes + self._sizes[probe])]
+def _place(tile: list[Column | int], probes: Column | bool, posted: Column | bool) -> Column:
+    """A set's part in a tile: whether it probes the tile's lists, and whether it is posted in them."""
+    return F.struct(*named({"tile": F.array(*map(F.lit, tile)), "probes": probes, "posted": posted}))

@@ -7,6 +7,7 @@ import pytest
 
 from minutebook.llm import corpus, near_duplicates
 from minutebook.llm.near_duplicates import Similarity, group_near_duplicates
+from minutebook.llm.tasks import map_groups
 from tests.llm.texts import ODD_TEXTS, corpus_frame, documents, edited, fresh_words, words_of
 from tests.rows import tuples
 
@@ -49,6 +50,21 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, size, b
     assert tuples(found, *RESULT) == by_brute_force(texts, size)
 
 
+@pytest.mark.parametrize("with_template", [False, True])
+def test_fillings_of_a_template_are_not_compared_with_each_other(spark, monkeypatch, with_template):
+    def counting(rows, *arguments):
+        shipped.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    dice, shipped = Random(2), []
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 5_000)
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    template = fresh_words(dice, 104)
+    texts = [" ".join(template + fresh_words(dice, 15)) for _ in range(600)] + [" ".join(template)] * with_template
+    assert group_near_duplicates(documents(spark, texts)).where("kept").count() == (1 if with_template else 600)
+    assert sum(shipped) < 10 * len(texts)
+
+
 def test_exactly_the_threshold_links_and_one_shingle_less_does_not(spark):
     dice, texts = Random(1), []
     for shared in [80, 79] * 50:
