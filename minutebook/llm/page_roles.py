@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from enum import Enum
 from functools import lru_cache
 
@@ -38,12 +38,16 @@ def marks(tag: str, attributes: str) -> tuple[str, ...]:
 
 
 def roles(page: Page, information: Mapping[int, float]) -> list[Role]:
-    """The role of each element. What encloses the article is never clutter, whatever it is called.
+    """The role of each element. What encloses the article or frames the page is never clutter, whatever its name.
 
     Where no article is declared, it is the headline's branch that holds most of the elements' `information`.
     """
     named = [marks(element.tag, element.attributes) for element in page.elements]
-    articles = _articles(page, named, information)
+    headed = _with_ancestors(page, {index for index, own in enumerate(named) if own[0] == "h1"})
+    amounts = [information.get(index, 0.0) for index in range(len(named))]
+    for frame in _holding_most(page, headed, amounts):
+        named[frame] = tuple("frame" if mark in CLUTTER_MARKS else mark for mark in named[frame])
+    articles = _articles(page, named, headed, amounts)
     enclosing = _with_ancestors(page, articles)
     found = [Role.BESIDE if articles else Role.UNKNOWN]
     for index, element in enumerate(page.elements[1:], 1):
@@ -56,24 +60,28 @@ def roles(page: Page, information: Mapping[int, float]) -> list[Role]:
     return found
 
 
-def _articles(page: Page, named: list[tuple[str, ...]], information: Mapping[int, float]) -> set[int]:
+def _articles(page: Page, named: list[tuple[str, ...]], headed: set[int], amounts: Sequence[float]) -> set[int]:
     """The innermost declared articles with a headline, or else those without, or else the headline's branch."""
     cluttered = [False]
     for element, own in zip(page.elements[1:], named[1:]):
         cluttered.append(cluttered[element.parent] or not CLUTTER_MARKS.isdisjoint(own))
-    headed = _with_ancestors(page, {index for index, own in enumerate(named) if own[0] == "h1"})
     declared = {index for index, own in enumerate(named) if own[0] in ARTICLE_MARKS or own[1:] in zip(ARTICLE_MARKS)}
     if titled := declared & headed:
         innermost = titled - _with_ancestors(page, {page.elements[index].parent for index in titled})
         return {index for index in innermost if not cluttered[index]} or {min(innermost)}
     if untitled := {index for index in declared if not cluttered[index]}:
         return untitled | {index for index in headed if named[index][0] == "h1" and not cluttered[index]}
+    shares = _holding_most(page, headed, [amount * (not is_clutter) for amount, is_clutter in zip(amounts, cluttered)])
+    branches = [index for index, share in shares.items() if share < 1 and named[index][0] != "h1"]
+    return {max(branches)} if branches else set()
+
 
-    held = [0.0 if cluttered[index] else information.get(index, 0.0) for index in range(len(named))]
-    for index in range(len(named) - 1, 0, -1):
+def _holding_most(page: Page, among: set[int], amounts: Sequence[float]) -> dict[int, float]:
+    """Those elements whose branch has more than half of all `amounts`, with their shares."""
+    held = list(amounts)
+    for index in range(len(held) - 1, 0, -1):
         held[page.elements[index].parent] += held[index]
-    wide = [index for index in headed if named[index][0] != "h1" and held[0] / 2 < held[index] < held[0]]
-    return {max(wide)} if wide else set()
+    return {index: held[index] / held[0] for index in among if held[index] > held[0] / 2}
 
 
 def _with_ancestors(page: Page, indexes: set[int]) -> set[int]:

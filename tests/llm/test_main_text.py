@@ -20,6 +20,7 @@ SINGLE_PAGES = [
     ("<P>a &amp;amp; b&nbsp;&#x1F600;<b>c</b>d<br>e<p title='x>y'>f\n g", "a &amp; b 😀cd\ne\nf g"),
     ("<title>t</title><script>x='</p><p>'</script><!-- <p>no --><style>p{}</style></div>a<script>open", "a"),
     ("<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>after", "one\ntwo\na\nb\nc\nafter"),
+    ("<form><div class='with-sidebar'><h1>Title</h1><p>Body</p><aside>Side</aside></div></form>", "Title\nBody"),
     ("<div>" * 5_000 + "deep", "deep"),
     ("<nav>Home</nav><div class='ad'>Buy</div><article></article><footer>Legal</footer>", ""),
     (
