@@ -38,7 +38,7 @@ class LeakRule:
     """
 
     edit_percent: int = 20
-    recall: float = 0.95
+    recall: float = 0.99
     min_words: int = 8
 
     def __post_init__(self) -> None:
