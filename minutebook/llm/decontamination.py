@@ -54,9 +54,10 @@ def mark_benchmark_leaks(
 ) -> DataFrame:
     """Add `contaminated` and `leaks`: each item of `benchmark` (`item_id`, `text`) that a document holds.
 
-    A leak names the item, its `edits` and the range of words of its closest occurrence, the first on a tie. Null
-    and empty texts hold no item; null, short and repeated items add nothing, and an empty benchmark marks nothing.
-    Repeated rows, other columns and empty tables follow the package's rules.
+    A leak names the item, its `edits` and the range of words of its closest occurrence, the first on a tie. Null and
+    empty texts hold no item; null, short and repeated items add nothing, and an empty benchmark marks nothing.
+    Repeated rows get equal results, other columns pass through unless a result has their name, and an empty table
+    gives no rows.
 
     The corpus is scanned once per `block_bytes` of items. Their index takes about 8 times as much in each worker.
     """

@@ -77,8 +77,9 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the language with the largest response, and that response cut to 0..1 as `score`.
 
-    A text that is null, empty or without a letter gets `und` and 0. Ties go to the first language by name.
-    Repeated rows, other columns and empty tables follow the package's rules.
+    A text that is null, empty or without a letter gets `und` and 0. Ties go to the first language by name. Repeated
+    rows get equal results, other columns pass through unless a result has their name, and an empty table gives no
+    rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     has_letter = F.col("text").rlike(LETTER)

@@ -28,7 +28,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     The last is the evidence: the identifiers of each recognised sentence, in order. A sentence that denies a licence
     counts for nothing. A grant of a licence without a rule is `unknown`. A text without a licence, as a null or empty
-    one, has empty lists and the kind `none`. Repeated rows, other columns and empty tables follow the package's rules.
+    one, has empty lists and the kind `none`. Repeated rows get equal results, other columns pass through unless a
+    result has their name, and an empty table gives no rows.
     """
     lowered = F.lower(F.coalesce("text", F.lit("")))
     with_sentences = docs.withColumn("license_sentences", let(lowered, _recognised_sentences))

@@ -35,10 +35,10 @@ BLOCK_WEIGHT = 125_000
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `n_shingles`, `component_id`, the smallest id that links lead to, and `kept`, true for that document.
 
-    Words lie between ASCII white space, with A to Z in lower case. A text shorter than a shingle is one shingle;
-    a null, empty or blank text has none and is linked with nothing. Of linked texts under one id just one is kept,
-    and a group of null ids has a null `component_id`. Repeated rows, other columns and empty tables follow the
-    package's rules.
+    Words lie between ASCII white space, with A to Z in lower case. A text shorter than a shingle is one shingle; a
+    null, empty or blank text has none and is linked with nothing. Of linked texts under one id just one is kept, and
+    a group of null ids has a null `component_id`. Repeated rows get equal results, other columns pass through unless
+    a result has their name, and an empty table gives no rows.
     """
     with working_tables(docs.sparkSession) as keep:
         signed = annotate(identified(docs), partial(sign, similarity), "size long, content binary, keys array<long>")

@@ -71,7 +71,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     Adds `has_repeat`, true for both ends of a repeat, `n_removed_words`, and `removed`, the code point ranges that
     were cut, each with the white space after it. Words lie between ASCII white space, and A to Z match in either
     case. Repeats within one document stay. Null, empty and short texts are left as they are; a text that is all
-    repeat becomes blank. Repeated rows, other columns and empty tables follow the package's rules.
+    repeat becomes blank. Repeated rows get equal results, other columns pass through unless a result has their name,
+    and an empty table gives no rows.
     """
     with working_tables(docs.sparkSession) as keep:
         texts = identified(one_row_per_document(docs.select("doc_id", "text")))

@@ -59,8 +59,8 @@ def fit_subword_classifier(
 def classify(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """Add `score`, the softmax probability of label 1.
 
-    A null or empty text is the zero vector and is scored by the bias alone. Repeated rows, other columns and empty
-    tables follow the package's rules.
+    A null or empty text is the zero vector and is scored by the bias alone. Repeated rows get equal results, other
+    columns pass through unless a result has their name, and an empty table gives no rows.
     """
     # The mean and the output layer are both linear, so each bucket's vector reduces to its lead for label 1.
     leads = (model.embeddings @ (model.output[:, 1] - model.output[:, 0])).astype(np.float64)

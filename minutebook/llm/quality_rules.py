@@ -46,9 +46,10 @@ def apply_quality_rules(
 
     Words lie between ASCII white space. The statistics are `n_words`, `word_chars` (code points in words),
     `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier line) and `n_repeat_words` (words in a
-    three-word window that occurs twice or more). Too few or too many repeated words fail the base rules; a text
-    that passes them is kept if its ratio is `min_log_ratio` or more. A null or empty text has zeros and fails.
-    Repeated rows, other columns and empty tables follow the package's rules.
+    three-word window that occurs twice or more). Too few or too many repeated words fail the base rules; a text that
+    passes them is kept if its ratio is `min_log_ratio` or more. A null or empty text has zeros and fails. Repeated
+    rows get equal results, other columns pass through unless a result has their name, and an empty table gives no
+    rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
     words = F.col("n_words")

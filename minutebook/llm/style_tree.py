@@ -108,7 +108,8 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
     Character references are decoded, and white space within a block becomes one space. Null or empty `html` gives an
     empty text. A page whose `url` is null or names no host is judged on its own. A repeated row counts as one more
-    page, and its copies get the same text. Other columns and empty tables follow the package's rules.
+    page, and its copies get the same text. Other columns pass through, except one named `text`, and an empty table
+    gives no rows.
     """
     with scratch_tables(pages.sparkSession) as keep:
         nodes = materialize(build_style_trees(pages).where("styles > 1"))

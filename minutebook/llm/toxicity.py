@@ -123,8 +123,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability of being toxic, the raw `vote`, and the nearest voters as `evidence`.
 
     A text without a word, as a null or empty one, has no evidence and the score of a zero vote. Equally near examples
-    are taken in an order fixed by their texts. Repeated rows, other columns and empty tables follow the package's
-    rules.
+    are taken in an order fixed by their texts. Repeated rows get equal results, other columns pass through unless a
+    result has their name, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, lambda texts: shared.value.score(texts), _FIELDS)
