@@ -28,12 +28,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Texts without a word form no group."""
+    """Keep one row, with the smallest id, of each group of near copies.
+
+    Of rows with the same id and text one stays. Null and blank texts form no group, and a null id ranks last.
+    """
     return _restored(group_near_duplicates(one_row_per_document(_set_aside(docs))).where("kept"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop the rows that this leaves without a word."""
+    """Cut the passages that an earlier document has, and drop the rows that this leaves without a word.
+
+    `n_chars` follows the cut. Null, empty and short texts stay as they are, and repeated rows fare alike.
+    """
     is_cut = F.col("n_removed_words") > 0
     cleaned = remove_repeated_passages(_set_aside(docs)).where(~is_cut | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
