@@ -61,7 +61,8 @@ def map_chunks(
     schema, arrow_schema = _prepare(frame.sparkSession, fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_to_batch(columns, arrow_schema) for columns in compute(_chunks(batches, chunk_bytes)))
+        yield from (_to_batch(columns, arrow_schema) for columns in compute(_chunks(batches, chunk_bytes)))
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " Two  words,\tit's 42\n\nÉté (x)\r\n"
 
@@ -22,7 +22,7 @@ class Encoder:
     """Encodes like its tokenizer, without special tokens.
 
     A tokenizer that drops white space encodes each word on its own. Nine in ten words of a corpus were met before,
-    so for such a tokenizer their ids are remembered.
+    so for such a tokenizer their ids are remembered, in Arrow arrays that take a fifth of the room of a dict.
     """
 
     def __init__(self, definition: str) -> None:
@@ -30,7 +30,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
         self._drops_spacing = self._by_word([_SPACING_PROBE]) == self._whole([_SPACING_PROBE])
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -43,17 +43,21 @@ class Encoder:
     def _by_word(self, texts: Sequence[str]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         numbered = split.values.dictionary_encode()
-        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        unknown = (index for index, own in enumerate(ids) if own is None)
-        while indexes := list(islice(unknown, _WORDS_PER_CALL)):
-            for index, own in zip(indexes, self._each([words[index] for index in indexes])):
-                ids[index] = own
-                if len(self._known) < MAX_REMEMBERED_WORDS and len(own) <= 16 * ID_BYTES:
-                    self._known[words[index]] = own
-        per_word = pa.array(ids, pa.binary()).take(numbered.indices)
+        per_word = self._look_up(numbered.dictionary).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), b"").to_pylist()
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        met, remembered = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        unmet = np.delete(np.arange(len(words)), met)
+        new_words = words.take(unmet)
+        calls = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(unmet), _WORDS_PER_CALL))
+        new_ids = pa.array([ids for some in calls for ids in self._each(some.to_pylist())], pa.binary())
+        if len(unmet) and self._known.nbytes + new_words.nbytes + new_ids.nbytes <= MAX_REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        return pa.concat_arrays([*remembered.chunks, new_ids]).take(np.argsort(np.concatenate([met, unmet])))
+
     def _each(self, words: list[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         data = np.array(encoding.ids, "<u4").tobytes()
