@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
@@ -28,6 +29,7 @@ CHUNK_BYTES = 1 << 19
 # Spark's default of 64 MB is held several times over, outside the heap, by the executor and by its workers.
 ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _ARCHIVE = "minutebook-code.zip"
+_SHIPPING = threading.Lock()
 
 
 def annotate(
@@ -125,7 +127,8 @@ def _to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, fields: str) -> tuple[StructType, pa.Schema]:
-    _ship_package(spark)
+    with _SHIPPING:
+        _ship_package(spark)
     set_defaults(spark, ARROW_DEFAULTS)
     schema = StructType.fromDDL(fields)
     return schema, to_arrow_schema(schema)
