@@ -65,7 +65,7 @@ def _articles(page: Page, named: list[tuple[str, ...]], headed: set[int], amount
     cluttered = [False]
     for element, own in zip(page.elements[1:], named[1:]):
         cluttered.append(cluttered[element.parent] or not CLUTTER_MARKS.isdisjoint(own))
-    declared = {index for index, own in enumerate(named) if own[0] in ARTICLE_MARKS or own[1:] in zip(ARTICLE_MARKS)}
+    declared = {index for index, own in enumerate(named) if {own[0], " ".join(own[1:])} & ARTICLE_MARKS}
     if titled := declared & headed:
         innermost = titled - _with_ancestors(page, {page.elements[index].parent for index in titled})
         return {index for index in innermost if not cluttered[index]} or {min(innermost)}

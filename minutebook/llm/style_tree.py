@@ -60,7 +60,7 @@ class Node(NamedTuple):
 class Pruning:
     """Branches below `threshold` times the importance of their page's best text are removed.
 
-    Without `trust_markup`, entropy and links alone decide.
+    In an article, the best text is its body. Without `trust_markup`, entropy and links alone decide.
     """
 
     threshold: float = 0.6
@@ -135,9 +135,8 @@ def main_text(page: Page, nodes: Sequence[Node], pruning: Pruning) -> str:
     for element, text, link_share in page.blocks:
         chars[element] += len(text)
         linked[element] += len(text) * link_share
-    own_roles = [Role.UNKNOWN] * len(nodes)
-    if pruning.trust_markup:
-        own_roles = roles(page, _information(page, nodes, chars, linked))
+    information = _information(page, nodes, chars, linked)
+    own_roles = roles(page, information) if pruning.trust_markup else [Role.UNKNOWN] * len(nodes)
 
     importance = {}
     for index, size in chars.items():
@@ -146,7 +145,9 @@ def main_text(page: Page, nodes: Sequence[Node], pruning: Pruning) -> str:
         unlinked = 1.0 if is_prose else min(1.0, 2 * (1 - linked[index] / size))
         importance[index] = ROLE_WEIGHTS[role] * unlinked * _variety(node.contents, node.content_redundancy, role)
 
-    bar = pruning.threshold * max([LEAST_IMPORTANCE, *importance.values()])
+    body = max((index for index in chars if own_roles[index] is Role.ARTICLE), key=information.get, default=None)
+    best = max(importance.values(), default=0) if body is None else importance[body]
+    bar = pruning.threshold * max(best, LEAST_IMPORTANCE)
     kept = {index for index, value in importance.items() if value >= bar}
     if any(own_roles[index] is not Role.ARTICLE for index in kept):
         kept -= _weak_branches(page, nodes, chars, importance, bar)

@@ -76,6 +76,12 @@ def test_copies_keep_their_article_and_pages_without_a_host_stand_alone(spark):
     assert found == [(None, ""), *((page_id, "Title\nBody") for page_id, _, _ in rows[:-1])]
 
 
+def test_a_varying_headline_does_not_push_out_a_much_copied_body():
+    copied, varying = Node(99, 1.0, 99, 1.0, 900), Node(99, 1.0, 99, 0.0, 40)
+    page = Page("<article><h1>Title</h1><p>Body</p></article>")
+    assert main_text(page, [Node(), Node(), varying, copied], Pruning()) == "Title\nBody"
+
+
 def article_of(page: dict) -> str:
     article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
     blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
