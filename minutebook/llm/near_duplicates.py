@@ -122,7 +122,9 @@ def _link(bundles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     """
     weighted = bundles.withColumn("weight", F.least(F.col("size") + similarity.hashes, F.lit(BLOCK_WEIGHT // 2)))
     hub = F.max_by("node", F.struct("centrality", "node"))
-    totals = weighted.groupBy("bundle").agg(_block_count(F.lit(True)).alias("blocks"), hub.alias("hub"))
+    # In this pass only the hub is copied, so small blocks cost nothing and spread more evenly.
+    small_blocks = 3 * _block_count(F.lit(True)) - 2
+    totals = weighted.groupBy("bundle").agg(small_blocks.alias("blocks"), hub.alias("hub"))
     dealt = materialize(salted_join(weighted, totals, ["bundle"], ["node"]))
 
     def merge(placed: DataFrame) -> DataFrame:
