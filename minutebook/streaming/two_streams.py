@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.times import micros
 from minutebook.session import concurrently
-from minutebook.sources.dataset import Commit, Table
+from minutebook.sources.dataset import Commit, Snapshot, Table
 from minutebook.streaming.runner import RunMode, StreamJob
 
 BEFORE_ALL_US = -(2**63)
@@ -27,12 +27,14 @@ class TwoStreamJob(StreamJob):
     `idle_allowance` behind the other, and what it brings from before then no longer changes settled results.
     """
 
-    # The input rows that later results still need. They are put before every batch.
+    # The rows up to the horizon that later results still need. They are put before every batch.
     waiting: Table
 
     def __init__(self, spark: SparkSession, path: str, idle_allowance: timedelta | None = IDLE_ALLOWANCE):
         super().__init__(spark, path)
         self.idle_allowance = idle_allowance
+        # Rows beyond the horizon are written once and read by time range, so a lagging stream causes no rewrites.
+        self.ahead = Table("ahead", f"{self.waiting.schema}, at_us bigint")
 
     @staticmethod
     def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -54,17 +56,25 @@ class TwoStreamJob(StreamJob):
         clocks = self._clocks(commit, {})
         is_drained = mode is None or not mode.stop.is_set()
         if is_drained and clocks != commit.base.notes.get("clocks_us", clocks):
-            self._advance(commit, commit.base.read(self.waiting), min(clocks))
+            self._advance(commit, min(clocks))
             commit.publish()
 
     def write_batch(self, commit: Commit, batch: DataFrame) -> None:
         clocks = self._clocks(commit, dict(batch.groupBy("side").agg(F.max(F.unix_micros("at"))).collect()))
-        self._advance(commit, commit.base.read(self.waiting).unionByName(batch.drop("side")), min(clocks))
+        self._advance(commit, min(clocks), batch.drop("side"))
 
     def finish(self) -> None:
         """Settle everything that is still waiting. Call it only when both streams have ended for good."""
         with self.commit() as commit:
-            self._advance(commit, commit.base.read(self.waiting), AFTER_ALL_US)
+            self._advance(commit, AFTER_ALL_US)
+
+    def unsettled(self) -> DataFrame:
+        """The input rows that the job still holds for later results."""
+        return self._held_up_to(self.latest(), AFTER_ALL_US)
+
+    def _held_up_to(self, state: Snapshot, horizon_us: int) -> DataFrame:
+        is_next = (F.col("at_us") > state.notes.get("horizon_us", BEFORE_ALL_US)) & (F.col("at_us") <= horizon_us)
+        return state.read(self.waiting).unionByName(state.read(self.ahead).where(is_next).drop("at_us"))
 
     def _clocks(self, commit: Commit, newest: dict[int, int]) -> list[int]:
         """Note and return how far each stream has come, given the `newest` time of those that brought rows."""
@@ -76,9 +86,20 @@ class TwoStreamJob(StreamJob):
         commit.notes["clocks_us"] = clocks
         return clocks
 
-    def _advance(self, commit: Commit, rows: DataFrame, horizon_us: int) -> None:
+    def _advance(self, commit: Commit, horizon_us: int, batch: DataFrame | None = None) -> None:
+        rows, writes = self._held_up_to(commit.base, horizon_us), []
+        ends = dict(zip(commit.base.parts_of(self.ahead), commit.base.notes.get("ahead_until_us", [])))
+        commit.clear(self.ahead, [part for part, end in ends.items() if end <= horizon_us])
+        ahead_until = [end for end in ends.values() if end > horizon_us]
+        if batch is not None:
+            rows = rows.unionByName(batch.where(F.unix_micros("at") <= horizon_us))
+            early = batch.withColumn("at_us", F.unix_micros("at")).where(F.col("at_us") > horizon_us)
+            writes.append(lambda: commit.append(self.ahead, early))
+            ahead_until.append(max(commit.notes["clocks_us"]))
+        commit.notes |= {"horizon_us": horizon_us, "ahead_until_us": ahead_until}
         concurrently(
             self.spark,
             lambda: self.settle(commit, rows, F.lit(horizon_us)),
             lambda: commit.replace(self.waiting, self.still_needed(rows, F.lit(horizon_us))),
+            *writes,
         )

@@ -130,14 +130,27 @@ def test_a_stalled_group_raises_an_alert_while_its_commits_are_silent(spark, tmp
     job = LagAlerts(spark, folder, idle_allowance=timedelta(minutes=5))
     job.run(job.signals(probes.stream(), commits.stream()))
     assert tuples(job.alerts(), "lag", "state") == [(0, "caught up"), (1000, "catching up"), (5000, "falling behind")]
-    assert job.read(job.waiting).count() == 1 + 6
+    assert job.unsettled().count() == 1 + 6
 
 
 def test_deliveries_are_reported_while_no_attempt_is_made(spark, tmp_path, inbox, folder):
     inbox.add(*(delivery(minute, "a", arrived_at=at(minute)) for minute in (0, 30, 55, 60)))
     job = OverdueDeliveries(spark, folder, timedelta(seconds=60))
     job.run(job.signals(inbox.stream(), Inbox(spark, tmp_path, "batch_attempts").stream()))
-    assert tuples(job.deliveries(), "seq") == [(0,), (30,)] and tuples(job.read(job.waiting), "seq") == [(55,), (60,)]
+    assert tuples(job.deliveries(), "seq") == [(0,), (30,)] and tuples(job.unsettled(), "seq") == [(55,), (60,)]
+
+
+def test_rows_ahead_of_a_lagging_stream_are_written_once_and_retired_when_settled(spark, tmp_path, inbox, folder):
+    attempts = Inbox(spark, tmp_path, "batch_attempts")
+    for number, minute in enumerate([0, 1, 150]):
+        inbox.add(delivery(number, "a", arrived_at=at(100 * (number + 1))))
+        attempts.add({"attempt_id": number, "batch_id": 1, "started_at": at(minute), "outcome": "ok"})
+    job = OverdueDeliveries(spark, folder, timedelta(seconds=60), idle_allowance=None)
+    job.run(job.signals(inbox.stream(), attempts.stream()))
+    assert tuples(job.deliveries(), "seq") == [(0,)]
+    assert [part.version for part in job.latest().parts_of(job.ahead)] == [2, 3]
+    job.finish()
+    assert job.deliveries().count() == 3 and job.unsettled().isEmpty() and not job.latest().parts_of(job.ahead)
 
 
 def test_the_feed_holds_exactly_the_changed_rollups_and_may_be_read_in_any_order(spark, tmp_path, inbox, folder):
