@@ -1,12 +1,15 @@
 """Remove passages that repeat, exactly or nearly, a passage of an earlier document.
 
 Tokens are word shingles. For each of a few hash functions, a text's compact windows say which passages share a
-min-hash. Every window is joined to the earliest window with its min-hash, never to all of them. Where the intervals
-of enough hash functions overlap in both documents, the two excerpts are compared by exact Jaccard similarity.
+min-hash. Every window is first joined to the earliest window with its min-hash. Where the intervals of enough hash
+functions overlap in both documents, the two excerpts are compared by exact Jaccard similarity.
 
 The earliest holder of a min-hash may have just a scrap of the passage and so hide its true source. Passages that
 are left although all their min-hashes occur elsewhere are therefore settled by exact comparison among themselves.
 As a result, no run of `min_words` words survives in two documents.
+
+What is still uncut then meets all the other earlier holders of its min-hashes. Two passages are spared the comparison
+only if too few of their shingles recur for them to be duplicates, or if every shingle that they share is cut already.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -31,7 +34,7 @@ from minutebook.llm.corpus import (
     working_tables,
 )
 from minutebook.llm.tasks import Columns, annotate, columns_of, expand
-from minutebook.llm.text import Ragged, Words, find_sorted, mix, odd_multipliers
+from minutebook.llm.text import Ragged, Words, find_sorted, mix, odd_multipliers, ranges
 from minutebook.operators.skew import salted_join
 from minutebook.session import materialize
 
@@ -76,11 +79,12 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     with working_tables(docs.sparkSession) as keep:
         texts = identified(one_row_per_document(docs.select("doc_id", "text")))
-        overlaps, crowded = _candidates(texts, rule)
+        overlaps, crowded, windows = _candidates(texts, rule)
         involved = overlaps.select(*DOCUMENT).union(overlaps.select("source.*")).union(crowded.select(*DOCUMENT))
         suspects = materialize(among(texts, materialize(involved.distinct())))
         verified = _verify(overlaps, suspects, rule)
         repeats = verified.unionByName(_settle_leftovers(crowded, suspects, verified, rule))
+        repeats = reduce(DataFrame.unionByName, _try_other_holders(texts, windows, repeats, rule), repeats)
         cuts = repeats.select(*DOCUMENT, F.struct("start", "end").alias("cut"))
         both_ends = cuts.unionByName(repeats.select("source.*").distinct(), allowMissingColumns=True)
         results = keep(both_ends.groupBy(*DOCUMENT).agg(F.collect_set("cut").alias("cuts")))
@@ -90,13 +94,14 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     return annotate(marked, _cut, fields, F.col("text"), F.col("removed"), F.col("text").isNull())
 
 
-def _candidates(texts: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
-    """The overlaps to verify, and the shared windows of the documents in which all min-hashes of a passage recur."""
+def _candidates(texts: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The overlaps to verify, the documents in which all min-hashes of a passage recur, and the shared windows."""
     with working_tables(texts.sparkSession) as keep:
         shared = _shared_windows(texts, rule)
         intervals = shared.groupBy(*DOCUMENT).agg(_sorted("first").alias("firsts"), _sorted("last").alias("lasts"))
         crowded = intervals.where(_pile_up(F.col("firsts"), F.col("lasts"), rule.hashes))
-        return keep(_overlaps(shared, rule)), keep(crowded)
+        windows = shared.withColumn("is_later", F.col("earliest.source") != F.struct(*DOCUMENT)).drop("earliest")
+        return keep(_overlaps(shared, rule)), keep(crowded), keep(windows)
 
 
 def _with_recurring_key(rows: DataFrame) -> DataFrame:
@@ -117,7 +122,7 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
         F.max(F.struct(*DOCUMENT)).alias("latest"),
     )
     in_several = holders.where(F.col("earliest.source") != F.col("latest")).drop("latest")
-    return materialize(salted_join(posted, in_several, ["key"], [*DOCUMENT, "first"]).drop("key"))
+    return materialize(salted_join(posted, in_several, ["key"], [*DOCUMENT, "first"]))
 
 
 def _windows(rule: PassageRule, texts: Sequence[str], docs: Sequence[int], versions: Sequence[int]) -> Columns:
@@ -144,7 +149,7 @@ def _overlaps(shared: DataFrame, rule: PassageRule) -> DataFrame:
     """The interval join: stretches of a document and of a source in which enough hash functions agree at once."""
     later = shared.withColumn("source", F.col("earliest.source")).where(F.col("source") != F.struct(*DOCUMENT))
     return (
-        _in_stretches(later, "first")
+        _in_stretches(later, "first", "source")
         .agg(
             F.min("first").alias("start"),
             F.max("end").alias("end"),
@@ -157,12 +162,12 @@ def _overlaps(shared: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _in_stretches(spans: DataFrame, start: str) -> GroupedData:
-    """Group the spans of a document and a source into stretches without a gap."""
-    along = Window.partitionBy(*DOCUMENT, "source").orderBy(start, "end")
+def _in_stretches(spans: DataFrame, start: str, *keys: str) -> GroupedData:
+    """Group the spans of a document that agree in `keys` into stretches without a gap."""
+    along = Window.partitionBy(*DOCUMENT, *keys).orderBy(start, "end")
     reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("after_gap", F.col(start) > reach)
-    return marked.withColumn("stretch", F.count_if("after_gap").over(along)).groupBy(*DOCUMENT, "source", "stretch")
+    return marked.withColumn("stretch", F.count_if("after_gap").over(along)).groupBy(*DOCUMENT, *keys, "stretch")
 
 
 def _sorted(name: str) -> Column:
@@ -175,18 +180,29 @@ def _pile_up(firsts: Column, lasts: Column, depth: int) -> Column:
     return F.coalesce(F.array_contains(begun, True), F.lit(False))
 
 
-def _verify(overlaps: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
-    """The duplicate passages within the overlaps. Only excerpts travel, so a long source is not copied about."""
+def _excerpt(start: str, end: str) -> Column:
+    return F.substring(F.col("text").cast("binary"), F.col(start) + 1, F.col(end) - F.col(start)).cast("string")
+
+
+def _with_cuts(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    cuts = repeats.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("cuts"))
+    return rows.join(cuts, list(DOCUMENT), "left")
 
-    def excerpt(start: str, end: str) -> Column:
-        return F.substring(F.col("text").cast("binary"), F.col(start) + 1, F.col(end) - F.col(start)).cast("string")
 
+def _uncut(spans: DataFrame, start: str, end: str, repeats: DataFrame) -> DataFrame:
+    """The spans that do not lie within one of the `repeats`."""
+    is_cut = F.exists("cuts", lambda cut: (cut[0] <= F.col(start)) & (F.col(end) <= cut[1]))
+    return _with_cuts(spans, repeats).where(~is_cut.eqNullSafe(True)).drop("cuts")
+
+
+def _verify(overlaps: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
+    """The duplicate passages within the overlaps. Only excerpts travel, so a long source is not copied about."""
     sources = suspects.select(F.struct(*DOCUMENT).alias("source"), "text")
     with_source = salted_join(overlaps, sources, ["source"], [*DOCUMENT, "start"]).select(
-        *DOCUMENT, "source", "start", "end", excerpt("source_start", "source_end").alias("theirs")
+        *DOCUMENT, "source", "start", "end", _excerpt("source_start", "source_end").alias("theirs")
     )
     with_both = materialize(with_source).join(suspects, list(DOCUMENT))
-    paired = with_both.select("theirs", excerpt("start", "end").alias("ours"), *DOCUMENT, "source", "start")
+    paired = with_both.select("theirs", _excerpt("start", "end").alias("ours"), *DOCUMENT, "source", "start")
 
     def compare(theirs: list[str], ours: list[str], *places: list) -> Columns:
         words = Words.lowered(ours)
@@ -233,14 +249,13 @@ def duplicate_ranges(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) ->
 
 def _settle_leftovers(crowded: DataFrame, suspects: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
     """Exact repeats among the shortest passages that are not cut although each of their min-hashes is shared."""
-    cuts = verified.groupBy(*DOCUMENT).agg(F.collect_list(F.array("start", "end")).alias("cuts"))
-    rows = crowded.join(suspects, list(DOCUMENT)).join(cuts, list(DOCUMENT), "left")
+    rows = _with_cuts(crowded.join(suspects, list(DOCUMENT)), verified)
     fields = "key long, doc long, version long, start int, end int"
     columns = rows.select("text", *DOCUMENT, "firsts", "lasts", "cuts")
     repeated = _with_recurring_key(materialize(expand(columns, partial(_leftover_passages, rule), fields)))
     sources = repeated.groupBy("key").agg(F.min(F.struct(*DOCUMENT)).alias("source"))
     later = salted_join(repeated, sources, ["key"], [*DOCUMENT, "start"]).where(F.col("source") != F.struct(*DOCUMENT))
-    merged = _in_stretches(later, "start").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    merged = _in_stretches(later, "start", "source").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return materialize(merged.drop("stretch"))
 
 
@@ -261,6 +276,145 @@ def _leftover_passages(
     return {"key": key, "doc": doc, "version": version, "start": start, "end": end}
 
 
+def _try_other_holders(texts: DataFrame, windows: DataFrame, repeats: DataFrame, rule: PassageRule) -> list[DataFrame]:
+    """The near repeats that `repeats` lacks, in no, one or two tables.
+
+    An uncut shingle leads first to the earliest passage with it, which settles most of a large family of variants at
+    one comparison each. If it is still uncut, it leads to all earlier passages with it. Equal passages count as one.
+    """
+    with working_tables(texts.sparkSession) as keep:
+        stretches = materialize(_contested_stretches(windows, repeats, rule))
+        with working_tables(texts.sparkSession) as keep_passages:
+            passages = keep_passages(_recurring_passages(stretches, texts, repeats, rule))
+        asking = passages.select(*DOCUMENT, "start", "end", F.inline("uncut"))
+        if asking.isEmpty():
+            return []
+        place = F.col("start").alias("source_start"), F.col("end").alias("source_end")
+        earliest = F.min(F.struct(F.struct(*DOCUMENT).alias("source"), *place)).alias("holder")
+        variants = passages.groupBy(F.xxhash64("keys")).agg(earliest, F.first("keys").alias("keys"))
+        held = variants.select("holder", F.explode(F.array_distinct("keys")).alias("key"))
+        holders = materialize(among(held, asking.select("key").distinct()))
+
+        suspects, found = materialize(among(texts, passages.select(*DOCUMENT))), []
+        for partners in (holders.groupBy("key").agg(F.min("holder").alias("holder")), holders):
+            met = salted_join(partners, asking, ["key"], ["holder"]).select(*DOCUMENT, "start", "end", "holder.*")
+            pairs = materialize(met.where(F.col("source") < F.struct(*DOCUMENT)).distinct())
+            if not pairs.isEmpty():
+                found.append(keep(_verify(pairs, suspects, rule)))
+                asking = _uncut(asking, "key_start", "key_end", found[-1])
+        return found
+
+
+def _contested_stretches(windows: DataFrame, repeats: DataFrame, rule: PassageRule) -> DataFrame:
+    """Where enough min-hashes of an uncut passage have earlier holders, and where any document holds enough of them."""
+
+    def piled_up(spans: DataFrame, *results: Column) -> DataFrame:
+        is_deep = _pile_up(_sorted("first"), _sorted("last"), rule.min_collisions)
+        return _in_stretches(spans, "first").agg(is_deep.alias("is_deep"), *results).where("is_deep")
+
+    unsettled = piled_up(_uncut(windows.where("is_later"), "first", "end", repeats), F.collect_set("key").alias("keys"))
+    keys = materialize(unsettled.select(F.explode("keys").alias("key")).distinct())
+    holders = salted_join(windows, keys, ["key"], [*DOCUMENT, "first"], "left_semi")
+    if rule.min_collisions > 1:
+        holders = _recurring_pairs(holders)
+    stretches = _in_stretches(holders, "first").agg(F.min("first").alias("start"), F.max("end").alias("end"))
+    return stretches.drop("stretch")
+
+
+def _recurring_pairs(windows: DataFrame) -> DataFrame:
+    """The spans of two overlapping windows whose min-hashes overlap elsewhere too, which seldom happens by chance."""
+
+    def pair(_: list[str], docs: list[int], versions: list[int], packed: list[list[int]]) -> Columns:
+        first, last, end, key = np.concatenate(packed).reshape(-1, 4).T
+        row = np.repeat(np.arange(len(docs)), [len(own) // 4 for own in packed])
+        following = np.arange(1, len(row) + 1)
+        partners = np.searchsorted(row << 32 | first, row << 32 | last, "right") - following
+        one, other = np.repeat(following - 1, partners), ranges(following, partners)
+        owners = {"doc": np.array(docs)[row[one]], "version": np.array(versions)[row[one]]}
+        return {"key": key[one] + key[other], "first": first[one], "end": np.maximum(end[one], end[other]), **owners}
+
+    in_order = F.flatten(F.sort_array(F.collect_list(F.array("first", "last", "end", "key"))))
+    rows = windows.groupBy(*DOCUMENT).agg(in_order.alias("packed")).select(F.lit("").alias("text"), "*")
+    return _with_recurring_key(materialize(expand(rows, pair, "key long, doc long, version long, first int, end int")))
+
+
+def _recurring_passages(stretches: DataFrame, texts: DataFrame, repeats: DataFrame, rule: PassageRule) -> DataFrame:
+    """The parts of the stretches with enough recurring shingles to be a duplicate, unlike a common line.
+
+    Each has its shingles as `keys`, and as `uncut` those through which it may yet repeat an earlier passage.
+    """
+    stretch = [*DOCUMENT, "start"]
+    with_text = stretches.join(among(texts, stretches.select(*DOCUMENT)), list(DOCUMENT))
+    excerpts = materialize(with_text.select(_excerpt("start", "end").alias("text"), *stretch))
+    posted = expand(excerpts, partial(_placed_shingles, rule), "key long, doc long, version long, start int, place int")
+    counts = posted.groupBy("key").agg(F.count("*").alias("count"), F.min("doc").alias("earliest"))
+    recurring = materialize(counts.where("count > 1"))
+    place = F.col("place")
+    marked = (
+        salted_join(posted, recurring, ["key"], stretch, hot=heavy_keys(recurring, "key"))
+        .groupBy(*stretch)
+        .agg(
+            F.collect_list(place).alias("shared"),
+            F.collect_list(F.when(F.col("earliest") < F.col("doc"), place)).alias("known"),
+        )
+        .where(F.array_max("shared") - F.array_min("shared") + 1 >= rule.width)
+    )
+    # A text may also repeat another one under its own id.
+    versions = stretches.groupBy("doc").agg(F.min("version").alias("first_version"))
+    known = F.when(F.col("version") > F.col("first_version"), F.col("shared")).otherwise(F.col("known"))
+    rows = _with_cuts(excerpts.join(marked, stretch).join(versions, "doc"), repeats)
+    uncut = "array<struct<key: long, key_start: int, key_end: int>>"
+    fields = f"doc long, version long, start int, end int, keys array<long>, uncut {uncut}"
+    columns = rows.select("text", *stretch, "shared", known.alias("known"), "cuts")
+    return expand(columns, partial(_dense_passages, rule), fields)
+
+
+def _placed_shingles(rule: PassageRule, texts: list[str], *stretch: list[int]) -> Columns:
+    tokens = _shingles(Words.lowered(texts), rule.shingle_words)
+    rows = tokens.rows
+    owners = {name: np.array(values)[rows] for name, values in zip((*DOCUMENT, "start"), stretch)}
+    return {"key": tokens.values.view(np.int64), "place": np.arange(len(rows)) - tokens.bounds[rows], **owners}
+
+
+def _dense_passages(rule: PassageRule, texts: list[str], *lists: list) -> Columns:
+    words, found = Words.lowered(texts), []
+    tokens, size = _shingles(words, rule.shingle_words), rule.shingle_words
+    for keys, starts, ends, doc, version, offset, shared, known, cuts in zip(tokens, *words.spans(), *lists):
+        keys, starts, ends = keys.view(np.int64), starts + offset, ends + offset
+        known, is_left = np.sort(np.array(known, np.int64)), np.ones(len(starts), np.int64)
+        for start, end in cuts or ():
+            is_left[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = 0
+        is_open = np.zeros(len(keys), bool)
+        for chain in np.split(known, np.flatnonzero(np.diff(known) - 1 > MAX_GAP) + 1):
+            for first, last in _dense_ranges(keys, chain, rule):
+                is_open[chain[(first <= chain) & (chain <= last)]] = True
+        is_open &= np.convolve(is_left, np.ones(size, np.int64), "valid") > 0
+        for first, last in _dense_ranges(keys, np.sort(shared), rule):
+            places = first + np.flatnonzero(is_open[first : last + 1])
+            uncut = list(zip(keys[places], starts[places], ends[places + size - 1]))
+            found.append((doc, version, starts[first], ends[last + size - 1], keys[first : last + 1], uncut))
+    return columns_of(found, *DOCUMENT, "start", "end", "keys", "uncut")
+
+
+def _dense_ranges(keys: np.ndarray, shared: np.ndarray, rule: PassageRule) -> list[tuple[int, int]]:
+    """The union of all ranges that would be duplicates if one partner had the `keys` at the sorted places `shared`.
+
+    Similarity counts a shingle once, so an unshared one that comes several times is not held against any range.
+    """
+    if not len(shared) or shared[-1] - shared[0] + 1 < rule.width:
+        return []
+    _, kinds, counts = np.unique(keys[shared[0] : shared[-1] + 1], return_inverse=True, return_counts=True)
+    gains = np.where(counts[kinds] == 1, -rule.percent, 0)
+    gains[shared - shared[0]] = 100 - rule.percent
+    after = np.cumsum(gains)[shared - shared[0]]
+    best_ahead = np.maximum.accumulate(after[::-1])[::-1]
+    farthest = shared[np.searchsorted(-best_ahead, 100 - rule.percent - after, "right") - 1]
+    is_long = farthest - shared + 1 >= rule.width
+    firsts, lasts = shared[is_long], np.maximum.accumulate(farthest[is_long])
+    is_apart = firsts[1:] > lasts[:-1]
+    return list(zip([*firsts[:1], *firsts[1:][is_apart]], [*lasts[:-1][is_apart], *lasts[-1:]]))
+
+
 def _shingles(words: Words, size: int) -> Ragged:
     grams = words.hashes().ngrams(size)
     return grams.with_values(mix(grams.values))

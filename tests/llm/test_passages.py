@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from minutebook.llm.compact_windows import compact_windows
-from minutebook.llm.passages import PassageRule, remove_repeated_passages
-from minutebook.llm.text import Ragged, odd_multipliers
+from minutebook.llm.passages import PassageRule, duplicate_ranges, remove_repeated_passages
+from minutebook.llm.text import Ragged, Words, odd_multipliers
 from tests.llm.texts import ODD_TEXTS, corpus_frame, documents, fresh_words, in_order, words_of
 from tests.rows import tuples
 
@@ -59,6 +59,33 @@ def test_earlier_scraps_of_a_passage_do_not_hide_its_repeat(spark):
     assert [row["n_removed_words"] for row in rows] == [0] * 6 + [60, 60]
 
 
+@pytest.mark.parametrize("decoy", ["scraps", "variants", "beginning"])
+def test_near_repeats_behind_earlier_holders_are_cut_as_by_comparing_all_pairs(spark, decoy):
+    dice, rule, texts, expected = Random(7), PassageRule(), [], []
+
+    def changed(words: list[str], *places: int) -> list[str]:
+        return [fresh_words(dice, 1)[0] if place in places else word for place, word in enumerate(words)]
+
+    for _ in range(40):
+        passage = fresh_words(dice, 80)
+        earlier = {
+            "scraps": [passage[start : start + 30] for start in (0, 25, 50)],
+            "variants": [changed(passage, *range(start, 80, 20)) for start in (4, 11, 18)],
+            "beginning": [passage[:52], passage[45:]],
+        }[decoy]
+        middles = [*earlier, passage, passage, changed(passage, 55 if decoy == "beginning" else 40)]
+        family = [" ".join(fresh_words(dice, 60) + middle + fresh_words(dice, 60)) for middle in middles]
+        shingles = list(Words.lowered(family).hashes().ngrams(rule.shingle_words))
+        for index, ours in enumerate(shingles):
+            found = [span for theirs in shingles[:index] for span in duplicate_ranges(ours, theirs, rule)]
+            expected.append(len({word for first, last in found for word in range(first, last + rule.shingle_words)}))
+        assert expected[-1] == 80
+        texts += family
+    rows = in_order(remove_repeated_passages(documents(spark, texts)))
+    wrong = sum(row["n_removed_words"] != words for row, words in zip(rows, expected, strict=True))
+    assert wrong == 0
+
+
 def test_no_run_survives_twice_and_only_known_text_is_cut(spark):
     dice, rule = Random(4), PassageRule(min_words=20, shingle_words=3)
     stock = [fresh_words(dice, 80) for _ in range(4)] + [["ha"] * 60, fresh_words(dice, 7) * 9]
