@@ -24,21 +24,26 @@ TRIALS = 2_000
 class WindowIndex:
     """Finds the rows of `patterns`, all equally long, that a window of text is within `edits` edits of.
 
-    Walks are added until randomly edited patterns are found at the rate `recall`. Unedited ones always are.
+    Walks are added until edited patterns are found at the rate `recall`, both with edits at random places and with
+    evenly spaced ones of each kind, which leave no long run intact. Unedited ones always are found.
     """
 
     def __init__(self, patterns: np.ndarray, edits: int, recall: float) -> None:
-        self.size = patterns.shape[1]
+        self.size, self.edits = patterns.shape[1], edits
         self._samples: list[np.ndarray] = []
         random = np.random.default_rng(self.size)
         originals = patterns[random.integers(len(patterns), size=TRIALS)]
-        edited, found = _edit(originals, edits, random), np.zeros(TRIALS, bool)
-        while found.mean() < recall:
+        trials = [_edit(originals, edits, random, even_shift) for even_shift in (None, -1, 0, 1)]
+        found = np.zeros((len(trials), TRIALS), bool)
+        while found.mean(axis=1).min() < recall:
             if len(self._samples) == MAX_WALKS:
                 raise ValueError(f"a recall of {recall} is out of reach at {edits} edits in {self.size} words")
             self._samples.append(self._draw_positions(random))
             walk = len(self._samples) - 1
-            found |= (self._row_keys(originals, walk) == self._row_keys(edited, walk)).any(axis=0)
+            for edited, is_found in zip(trials, found):
+                left = np.flatnonzero(~is_found)
+                agree = self._row_keys(originals[left], walk) == self._row_keys(edited[left], walk)
+                is_found[left] = agree.any(axis=0)
 
         keys = np.concatenate([self._row_keys(patterns, walk).ravel() for walk in range(len(self._samples))])
         order = np.argsort(keys)
@@ -83,12 +88,18 @@ def embed(words: np.ndarray, starts: np.ndarray, size: int, coins: np.ndarray) -
     return output
 
 
-def _edit(rows: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """The windows at which the rows would begin in a text after random substitutions, insertions and deletions."""
+def _edit(rows: np.ndarray, edits: int, random: np.random.Generator, even_shift: int | None) -> np.ndarray:
+    """The windows at which the rows would begin in a text after random substitutions, insertions and deletions.
+
+    With `even_shift` the edits are evenly spaced and all of one kind: -1 inserts, 0 substitutes and 1 deletes.
+    """
     count, size = rows.shape
     columns = np.arange(size)
-    for _ in range(edits):
-        place, shift = random.integers(size, size=(count, 1)), random.integers(-1, 2, size=(count, 1))
+    for number in range(edits, 0, -1):
+        if even_shift is None:
+            place, shift = random.integers(size, size=(count, 1)), random.integers(-1, 2, size=(count, 1))
+        else:
+            place, shift = np.full((count, 1), number * size // (edits + 1)), even_shift
         sources = np.where((columns == place) & (shift < 1), size, columns + shift * (columns >= place))
         strangers = mix(random.integers(1 << 62, size=(count, 1), dtype=np.uint64))
         rows = np.take_along_axis(np.hstack([rows, strangers]), sources, axis=1)

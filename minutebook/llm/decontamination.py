@@ -23,7 +23,7 @@ from minutebook.llm.tasks import Columns, columns_of, expand
 from minutebook.llm.text import HashFilter, Ragged, Words, distinct
 from minutebook.session import materialize, scratch_tables
 
-# An item is covered by windows of the largest of these sizes that it fills.
+# An item is covered by windows of one of these sizes.
 WINDOW_SIZES = (4, 6, 8, 11, 15, 20, 27, 36, 48)
 WINDOWS_AT_ONCE = 4_096
 _LEAK_FIELDS = ("item_id", "edits", "start_word", "end_word")
@@ -48,6 +48,16 @@ class LeakRule:
     def edits(self, words: int) -> int:
         return words * self.edit_percent // 100
 
+    def window(self, words: int) -> tuple[int, int]:
+        """The size of an item's windows, and the most edits that a leak can have in the least edited of them.
+
+        Only disjoint windows share the edits out. The size is the largest at which a window's rate of edits is at
+        most 4 / 3 of the item's, or else that with the lowest rate.
+        """
+        choices = [(size, self.edits(words) // (words // size)) for size in WINDOW_SIZES if size <= words]
+        mild = [(size, edits) for size, edits in choices if 300 * edits <= 4 * self.edit_percent * size]
+        return max(mild) if mild else min(choices, key=lambda choice: choice[1] / choice[0])
+
 
 def mark_benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 8 << 20
@@ -79,15 +89,16 @@ class BenchmarkIndex:
     def __init__(self, texts: Sequence[str], rule: LeakRule) -> None:
         self._rule, self._items = rule, Words.normalized(texts).hashes()
         self._grams = {size: HashFilter(self._items.ngrams(size).values) for size in (2, 3)}
-        covers = defaultdict(list)
+        covers, most_edits = defaultdict(list), defaultdict(int)
         for item, length in enumerate(self._items.sizes.tolist()):
             if length >= rule.min_words:
-                size = max(size for size in WINDOW_SIZES if size <= length)
+                size, edits = rule.window(length)
                 covers[size] += [(item, min(offset, length - size)) for offset in range(0, length, size)]
+                most_edits[size] = max(most_edits[size], edits)
         self._tiers = []
         for size, cover in sorted(covers.items()):
             patterns = np.array([self._items[item][offset : offset + size] for item, offset in cover])
-            self._tiers.append((WindowIndex(patterns, rule.edits(size), rule.recall), np.array(cover)))
+            self._tiers.append((WindowIndex(patterns, most_edits[size], rule.recall), np.array(cover)))
 
     def leaks(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, edits, first word, word after the last) for the closest occurrence of each leaked item."""
@@ -121,7 +132,7 @@ class BenchmarkIndex:
         known = {gram: np.cumsum(np.append(False, passes)) for gram, passes in passing.items()}
         hits = set()
         for index, cover in self._tiers:
-            possible = self._possible_starts(known, index.size)
+            possible = self._possible_starts(known, index.size, index.edits)
             for low in range(0, len(possible), WINDOWS_AT_ONCE):
                 found = index.collisions(padded.values, possible[low : low + WINDOWS_AT_ONCE])
                 pairs = distinct(np.concatenate([starts * len(cover) + patterns for starts, patterns in found]))
@@ -130,7 +141,7 @@ class BenchmarkIndex:
                 hits.update(zip(rows.tolist(), items.tolist(), (starts - padded.bounds[rows] - offsets).tolist()))
         return hits
 
-    def _possible_starts(self, known: dict[int, np.ndarray], size: int) -> np.ndarray:
+    def _possible_starts(self, known: dict[int, np.ndarray], size: int, edits: int) -> np.ndarray:
         """The windows worth embedding, given running counts of the n-grams that occur in any item.
 
         An edit spoils at most n of a window's n-grams, so a window with fewer known ones is near no item at all.
@@ -138,7 +149,7 @@ class BenchmarkIndex:
         enough = []
         for gram, counts in known.items():
             grams = size - gram + 1
-            enough.append(counts[grams:] - counts[:-grams] >= grams - gram * self._rule.edits(size))
+            enough.append(counts[grams:] - counts[:-grams] >= grams - gram * edits)
         return np.flatnonzero(np.logical_and.reduce(enough))
 
 

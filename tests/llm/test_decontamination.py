@@ -53,6 +53,23 @@ def test_items_at_the_greatest_distance_are_found_at_the_promised_rate(size):
         assert len(found) >= recall * len(items)
 
 
+@pytest.mark.parametrize("size", [*range(8, 61), 71, 72, 95, 96, 143])
+def test_clustered_and_evenly_spaced_edits_are_found_at_every_length(size):
+    dice, rule = Random(size), LeakRule()
+    items, edits = [fresh_words(dice, size) for _ in range(50)], rule.edits(size)
+    index = BenchmarkIndex([" ".join(item) for item in items], rule)
+    texts = []
+    for step in (1, 3, size // (edits + 1), size // edits):
+        first = (size - step * (edits - 1)) // 2
+        for removed, added in ((1, 1), (0, 1), (1, 0)):
+            for item in map(list, items):
+                for place in reversed(range(first, first + step * edits, step)):
+                    item[place : place + removed] = fresh_words(dice, added)
+                texts.append(" ".join(["before"] * 20 + item + ["after"] * 20))
+    found = [row for row, item, *_ in index.leaks(texts) if row % len(items) == item]
+    assert len(found) >= rule.recall * len(texts)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
 def test_leaks_are_named_and_placed_and_clean_texts_left_alone(spark, block_bytes):
     dice = Random(2)
