@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from minutebook.llm.corpus import heavy_keys
+from minutebook.llm.corpus import among, heavy_keys
 from minutebook.llm.html_tree import PROSE_TAGS, Page
 from minutebook.llm.page_roles import Role, marks, roles
 from minutebook.llm.tasks import Columns, annotate, columns_of, expand
@@ -37,7 +37,7 @@ LEAST_IMPORTANCE = 0.25
 PRESENTATION_WEIGHT = 0.1
 # Repetition counts in full only on many pages: it is discounted as if so many further pages had not shown it.
 DOUBT, DOUBT_IN_ARTICLE = 0.5, 5.0
-# Rarer nodes count as never repeated. That bounds a host's tree by 200 times its mean page.
+# Rarer nodes go only to the pages that have them. That bounds the tree for all pages by 200 times the mean page.
 MIN_NODE_SHARE = 0.005
 # Trees up to this size in all go to the pages. Beyond it the pages go to the trees, those of large hosts salted.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -114,17 +114,24 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     with scratch_tables(pages.sparkSession) as keep:
         nodes = materialize(build_style_trees(pages).where("styles > 1"))
         hosts = materialize(nodes.where("node = host").select("host", F.col("styles").alias("count")))
-        common = nodes.join(hosts, "host").where(F.col("styles") >= MIN_NODE_SHARE * F.col("count"))
-        tree = F.to_json(F.map_from_entries(F.collect_list(F.struct("node", F.array(*Node._fields)))))
-        trees = keep(common.groupBy("host").agg(tree.alias("nodes")))
-
-        hosted = pages.select(F.struct("*").alias("page"), _host().alias("host"))
-        if (trees.agg(F.sum(F.octet_length("nodes"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        large_hosts = heavy_keys(hosts, "host")
+        sized = salted_join(nodes, hosts, ["host"], ["node"], hot=large_hosts)
+        is_common = F.col("styles") >= MIN_NODE_SHARE * F.col("count")
+        trees = keep(sized.where(is_common).groupBy("host").agg(_tree().alias("nodes")))
+        rare = materialize(sized.where(~is_common).drop("count"))
+
+        hosted = pages.select(F.struct("*").alias("page"), _host().alias("host"), F.xxhash64("html").alias("content"))
+        if rare.isEmpty():
+            hosted = hosted.withColumn("rare_nodes", F.lit(None).cast("string"))
+        else:
+            own = keep(_rare_nodes_by_page(hosted, rare))
+            hosted = hosted.join(F.broadcast(own) if _is_small(own, "rare_nodes") else own, ["host", "content"], "left")
+        if _is_small(trees, "nodes"):
             joined = hosted.join(F.broadcast(trees), "host", "left")
         else:
-            joined = salted_join(hosted, trees, ["host"], ["page.url", "page.html"], "left", heavy_keys(hosts, "host"))
+            joined = salted_join(hosted, trees, ["host"], ["page.url", "page.html"], "left", large_hosts)
 
-    inputs = map(F.col, ("page.html", "host", "nodes"))
+    inputs = map(F.col, ("page.html", "host", "nodes", "rare_nodes"))
     extracted = annotate(joined, partial(_extract, pruning), "text string", *inputs)
     return extracted.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
 
@@ -194,11 +201,34 @@ def _variety(pages: float, redundancy: float, role: Role) -> float:
     return 1 - (1 - LEAST_IMPORTANCE) * redundancy * pages / (pages + doubt)
 
 
-def _extract(pruning: Pruning, htmls: list[str], hosts: list[int | None], trees: list[str | None]) -> Columns:
+def _tree() -> Column:
+    return F.to_json(F.map_from_entries(F.collect_list(F.struct("node", F.array(*Node._fields)))))
+
+
+def _is_small(trees: DataFrame, name: str) -> bool:
+    return (trees.agg(F.sum(F.octet_length(name))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _rare_nodes_by_page(hosted: DataFrame, rare: DataFrame) -> DataFrame:
+    """For each `host` and `content` of a page, the tree of those `rare` nodes that the page has."""
+
+    def list_nodes(htmls: list[str], hosts: list[int], contents: list[int]) -> Columns:
+        keys = [list(set(_node_keys(Page(html), host))) for html, host in zip(htmls, hosts)]
+        return {"host": hosts, "content": contents, "keys": keys}
+
+    pages = among(hosted, rare.select("host").distinct()).select("page.html", "host", "content")
+    listed = expand(pages, list_nodes, "host long, content long, keys array<long>")
+    asked = materialize(among(listed.select("host", "content", F.explode("keys").alias("node")), rare.select("node")))
+    found = salted_join(asked.distinct(), rare, ["host", "node"], ["content"])
+    return found.groupBy("host", "content").agg(_tree().alias("rare_nodes"))
+
+
+def _extract(pruning: Pruning, htmls: list[str], hosts: list[int | None], *trees: list[str | None]) -> Columns:
     texts, unseen = [], Node()
-    for html, host, tree in zip(htmls, hosts, trees):
-        page, known = Page(html), _parse_tree(tree or "{}")
-        texts.append(main_text(page, [known.get(key, unseen) for key in _node_keys(page, host or 0)], pruning))
+    for html, host, common_tree, rare_tree in zip(htmls, hosts, *trees):
+        page, common, rare = Page(html), _parse_tree(common_tree or "{}"), _parse_tree(rare_tree or "{}")
+        nodes = [common.get(key) or rare.get(key, unseen) for key in _node_keys(page, host or 0)]
+        texts.append(main_text(page, nodes, pruning))
     return {"text": texts}
 
 

@@ -61,6 +61,18 @@ def test_entropy_finds_a_template_about_which_markup_says_nothing(spark, monkeyp
     assert column(extracted, "text", "page_id") == articles
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_small_section_loses_its_notice_however_large_its_host(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(style_tree, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    dice = Random(2)
+    notice, bodies = prose(dice, 20), [prose(dice, 60) for _ in range(10)]
+    section = [f"<article><p>{body}</p><div>{notice}</div></article>" for body in bodies]
+    pages = [(f"https://{host}.example/", page) for host in ("small", "large", "large") for page in section]
+    pages += [("https://large.example/", f"<p>{prose(dice, 5)}</p>") for _ in range(5_000)]
+    extracted = extract_main_text(corpus_frame(spark, "pages", [(row, *page) for row, page in enumerate(pages)]))
+    assert column(extracted, "text", "page_id")[:30] == bodies * 3
+
+
 def test_redundancy_is_one_minus_the_entropy_of_a_node(spark):
     htmls = [f"<h1>same</h1><h2>{half}</h2><p>{own}" for half, own in zip("abab", "wxyz")]
     pages = [(row, "http://A.example:80/", page) for row, page in enumerate(htmls)]
