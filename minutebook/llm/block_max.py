@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 
-from minutebook.llm.text import Ragged, ranges
+from minutebook.llm.text import Ragged, find_sorted, ranges
 
 
 class BlockMaxIndex:
     """Each term's postings, cut at every `block_size` vectors, with the largest weight of each piece.
 
     A query's weights times those maxima bound the score of every vector in a block. Blocks are opened from the
-    highest bound down, and the search ends when no unopened block can reach the k-th best score.
+    highest bound down, and the search ends when no unopened block can reach the k-th best score. Empty pieces are
+    not stored, so the index grows with its postings, however large the vocabulary.
     """
 
     def __init__(self, terms: Ragged, weights: np.ndarray, vocabulary_size: int, block_size: int = 64) -> None:
@@ -20,17 +21,18 @@ class BlockMaxIndex:
         cells = terms.values * self._blocks + terms.rows // block_size
         order = np.argsort(cells, kind="stable")
         self._vectors, self._weights = terms.rows[order].astype(np.int32), weights[order]
-        self._starts = np.searchsorted(cells[order], np.arange(vocabulary_size * self._blocks + 1)).astype(np.int32)
-        maxima = np.zeros(vocabulary_size * self._blocks)
-        np.maximum.at(maxima, cells, weights)
-        self._maxima = maxima.reshape(vocabulary_size, self._blocks)
+        self._cells, starts = np.unique(cells[order], return_index=True)
+        self._starts, self._maxima = np.append(starts, len(cells)), np.maximum.reduceat(self._weights, starts)
+        self._first_pieces = np.searchsorted(self._cells, np.arange(vocabulary_size + 1) * self._blocks)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The `count` best vectors that share a term with the query, and their scores. Ties go to the first."""
         best, scores = np.empty(0, np.int64), np.empty(0)
         if not len(terms):
             return best, scores
-        bounds = weights @ self._maxima[terms]
+        sizes = self._first_pieces[terms + 1] - self._first_pieces[terms]
+        pieces = ranges(self._first_pieces[terms], sizes)
+        bounds = np.bincount(self._cells[pieces] % self._blocks, self._maxima[pieces] * np.repeat(weights, sizes))
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         step = 4
         while len(waiting):
@@ -43,10 +45,10 @@ class BlockMaxIndex:
         return best, scores
 
     def _score_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
-        cells = (terms[:, None] * self._blocks + blocks).ravel()
-        sizes = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells], sizes)
-        products = self._weights[postings] * np.repeat(np.repeat(weights, len(blocks)), sizes)
+        filled, pieces = find_sorted(self._cells, (terms[:, None] * self._blocks + blocks).ravel())
+        sizes = self._starts[pieces + 1] - self._starts[pieces]
+        postings = ranges(self._starts[pieces], sizes)
+        products = self._weights[postings] * np.repeat(weights[filled // len(blocks)], sizes)
         scores = np.bincount(self._vectors[postings], products, self._size)
         found = np.flatnonzero(scores > 0)
         return found, scores[found]

@@ -99,7 +99,6 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     neighbours: int = 15,
-    max_terms: int = 1_024,
     min_evidence: float = 10.83,
     min_lift: float = 16.0,
     max_examples: int = 30_000,
@@ -109,12 +108,12 @@ def fit_toxicity_model(
 
     At most `max_examples` texts of `max_bytes` in all are indexed; document frequencies come from all of `docs`. A
     term must be `min_lift` times as common in toxic examples as in the others, with a G statistic of `min_evidence`,
-    by default the 0.1 % level. Without examples every score is 0.5.
+    by default the 0.1 % level. All such terms are kept. Without examples every score is 0.5.
     """
     with scratch_tables(docs.sparkSession):
         drawn = draw_examples(docs, labels.where("label in (0, 1)"), max_examples, max_bytes)
         examples = materialize(_without_near_copies(drawn.rows))
-        terms = _select_terms(examples, max_terms, min_evidence, min_lift)
+        terms = _select_terms(examples, min_evidence, min_lift)
         model = _index_examples(examples, _with_idf(docs, terms), neighbours)
         return replace(model, curve=_calibrate(examples, model, drawn.weights))
 
@@ -148,7 +147,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(firsts), "draw", "left_semi")
 
 
-def _select_terms(examples: DataFrame, max_terms: int, min_evidence: float, min_lift: float) -> np.ndarray:
+def _select_terms(examples: DataFrame, min_evidence: float, min_lift: float) -> np.ndarray:
     def count(texts: list[str], labels: list[int]) -> Columns:
         present = Ragged.of_runs([distinct(np.concatenate(kinds)) for kinds in zip(*_terms(texts))])
         terms, counts = np.unique(present.values, return_counts=True)
@@ -165,8 +164,7 @@ def _select_terms(examples: DataFrame, max_terms: int, min_evidence: float, min_
         .where(hits * (total - toxic) >= min_lift * misses * toxic)
         .withColumn("evidence", 2 * (apart - _log_likelihood(F.lit(toxic), F.lit(total - toxic))))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
+        .select("term")
     )
     return np.sort(np.array([row.term for row in chosen.collect()], np.int64).view(np.uint64))
 

@@ -115,6 +115,16 @@ def test_a_tirade_at_the_end_of_a_long_text_is_caught_with_toxic_evidence(spark)
     assert [(labels[own["example_id"]], own["label"]) for own in toxic["evidence"]] == [(1, 1)] * 3
 
 
+def test_every_one_of_very_many_rude_words_is_caught(spark):
+    dice = Random(5)
+    rude = [f"{number:04}blork" for number in range(500)]
+    texts = [f"{word} {prose(dice, 1)} {copy}" for word in rude for copy in range(5)]
+    labels = [1] * len(texts) + [0] * 8_000
+    texts += [f"{prose(dice, 2)} {copy % 5}" for copy in range(8_000)]
+    model = fit_toxicity_model(documents(spark, texts), labelled(spark, labels))
+    assert all(labels[evidence[0][0]] == 1 for evidence in model.score(rude)["evidence"])
+
+
 def test_the_score_is_the_softmax_of_the_mean_embedding_and_knows_unseen_stammering(spark):
     dice, labels = Random(4), [1, 0] * 30
     texts = [prose(dice, 60) if label else f"{prose(dice, 1)} " * 60 for label in labels]
