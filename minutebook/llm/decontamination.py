@@ -7,6 +7,7 @@ only scanned. A benchmark too large for one broadcast is searched a block at a t
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from minutebook.llm.cgk import WindowIndex
 from minutebook.llm.corpus import DOCUMENT, identified, with_results
 from minutebook.llm.tasks import Columns, columns_of, expand
-from minutebook.llm.text import HashFilter, Ragged, Words, distinct
+from minutebook.llm.text import HashFilter, Ragged, Words, distinct, find_sorted
 from minutebook.session import materialize, scratch_tables
 
 # An item is covered by windows of one of these sizes.
@@ -34,15 +35,18 @@ class LeakRule:
     """An item has leaked if a passage differs from it by at most `edit_percent` of its words.
 
     `recall` is the share of leaks at that very distance which the index is tuned to find. Items of fewer than
-    `min_words` words occur by chance and are not searched for.
+    `min_words` words occur by chance and are not searched for; a warning gives their number. An item has leaked in
+    part if `quote_words` of its words in a row are quoted without an edit.
     """
 
     edit_percent: int = 20
     recall: float = 0.99
     min_words: int = 8
+    quote_words: int = 36
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_percent < 50 and 0 < self.recall <= 1 and self.min_words >= WINDOW_SIZES[0]):
+        shortest = min(self.min_words, self.quote_words)
+        if not (0 <= self.edit_percent < 50 and 0 < self.recall <= 1 and shortest >= WINDOW_SIZES[0]):
             raise ValueError(f"out of range: {self}")
 
     def edits(self, words: int) -> int:
@@ -67,9 +71,9 @@ def mark_benchmark_leaks(
     A leak names the item, its `edits` and the range of words of its closest occurrence, the first on a tie. Null and
     empty texts hold no item; null, short and repeated items add nothing, and an empty benchmark marks nothing.
     Repeated rows get equal results, other columns pass through unless a result has their name, and an empty table
-    gives no rows.
+    gives no rows. A partial leak gives the range of its longest quote, and the item's other words as `edits`.
 
-    The corpus is scanned once per `block_bytes` of items. Their index takes about 8 times as much in each worker.
+    The corpus is scanned once per `block_bytes` of items. Their index takes many times as much in each worker.
     """
     with scratch_tables(docs.sparkSession) as keep:
         found = reduce(DataFrame.union, (_search(docs, block, rule) for block in _blocks(benchmark, block_bytes)))
@@ -89,6 +93,13 @@ class BenchmarkIndex:
     def __init__(self, texts: Sequence[str], rule: LeakRule) -> None:
         self._rule, self._items = rule, Words.normalized(texts).hashes()
         self._grams = {size: HashFilter(self._items.ngrams(size).values) for size in (2, 3)}
+        quotes = self._items.ngrams(rule.quote_words)
+        order = np.argsort(quotes.values)
+        order = order[self._items.sizes[quotes.rows[order]] >= rule.min_words]
+        self._quotes, self._quoted_items = quotes.values[order], quotes.rows[order]
+        self._quote_offsets = order - quotes.bounds[self._quoted_items]
+        if skipped := np.count_nonzero(self._items.sizes < rule.min_words):
+            logging.getLogger(__name__).warning("skipped %d items of fewer than %d words", skipped, rule.min_words)
         covers, most_edits = defaultdict(list), defaultdict(int)
         for item, length in enumerate(self._items.sizes.tolist()):
             if length >= rule.min_words:
@@ -109,7 +120,24 @@ class BenchmarkIndex:
             if match := closest_passage(pattern, passage, self._rule.edits(len(pattern))):
                 edits, start, end = match
                 closest[row, item] = min(closest.get((row, item), (math.inf,)), (edits, low + start, low + end))
-        return ((*pair, *match) for pair, match in closest.items())
+        return ((*pair, *match) for pair, match in (self._longest_quotes(words) | closest).items())
+
+    def _longest_quotes(self, words: Ragged) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """For each (text, item) with a quote: the item's words beyond it, its first word and that after its last."""
+        size, longest = self._rule.quote_words, {}
+        triples = words.ngrams(3)
+        known = np.flatnonzero(self._grams[3].passes(triples.values))
+        run_ends = known[size - 3 :][known[size - 3 :] - known[: 3 - size] == size - 3]
+        for row in distinct(np.searchsorted(triples.bounds, run_ends, "right") - 1).tolist():
+            starts, firsts = find_sorted(self._quotes, Ragged.of_runs([words[row]]).ngrams(size).values)
+            begins = {}
+            for start, first in zip(starts.tolist(), firsts):
+                same = slice(first, np.searchsorted(self._quotes, self._quotes[first], "right"))
+                for item, offset in zip(self._quoted_items[same].tolist(), self._quote_offsets[same].tolist()):
+                    begin = begins[item, offset, start] = begins.pop((item, offset - 1, start - 1), start)
+                    quote = len(self._items[item]) - (start + size - begin), begin, start + size
+                    longest[row, item] = min(longest.get((row, item), quote), quote)
+        return longest
 
     def _candidates(self, words: Ragged) -> list[list[int]]:
         """[text, item, low, high] for the stretches of words in which hits place an item."""

@@ -92,6 +92,14 @@ def test_leaks_are_named_and_placed_and_clean_texts_left_alone(spark, block_byte
     assert leaks == [[(1, 0, 30_000, 30_020)], [(None, 0, 22, 62), (1, 0, 2, 22)], [(1, 1, 0, 21)], []]
 
 
+def test_a_long_quote_is_a_partial_leak_and_skipped_items_are_counted(caplog):
+    item = fresh_words(Random(4), 59)
+    index = BenchmarkIndex([" ".join(item), "too short", "so is this"], LeakRule())
+    texts = [" ".join(["a", "b", *part, "c"]) for part in (item[5:52], item[23:], item[24:], item)]
+    assert sorted(index.leaks(texts)) == [(0, 0, 12, 2, 49), (1, 0, 23, 2, 38), (3, 0, 0, 2, 61)]
+    assert caplog.messages == ["skipped 2 items of fewer than 8 words"]
+
+
 def test_an_empty_benchmark_marks_nothing(spark):
     marked = mark_benchmark_leaks(documents(spark, [prose(Random(3), 80), None]), corpus_frame(spark, "benchmark", []))
     assert column(marked, "contaminated") == [False, False]
