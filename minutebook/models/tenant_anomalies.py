@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.functions.times import MINUTE_US, hour_number, hour_start, micros_between
+from minutebook.functions.times import HOURS_PER_DAY, MINUTE_US, hour_number, hour_start, micros_between
 from minutebook.functions.wire import tenant_or_default
 from minutebook.models.daily_cycle import usual_at_this_hour
 from minutebook.operators.dedupe import first_wins
@@ -23,7 +23,7 @@ def anomaly_scores(deliveries: DataFrame) -> DataFrame:
     """One row per tenant and hour of arrival, from the tenant's first to the table's last, silent hours included.
 
     A silence is listed hour by hour for a day. Its last row stands for all the rest, and has their number as `hours`.
-    Four signals are scored in standard deviations:
+    The statistics count every one of them. Four signals are scored in standard deviations:
 
     - `volume`: deliveries against the tenant's usual share of the daily cycle; negative for too few
     - `mix`: the hour's types against the tenant's usual mix, by a G-test
@@ -44,7 +44,7 @@ def anomaly_scores(deliveries: DataFrame) -> DataFrame:
     strongest = F.greatest(
         *(F.struct(F.abs(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in raw)
     )
-    return scored.select(
+    return scored.where("is_listed").select(
         "tenant_id",
         hour_start(F.col("hour")).alias("hour"),
         "hours",
@@ -87,15 +87,22 @@ def _tenant_hours(cells: DataFrame) -> DataFrame:
 
 
 def _with_silent_hours(hours: DataFrame, cells: DataFrame) -> DataFrame:
-    hour, last_listed = F.col("hour"), F.col("last_listed")
+    """The unlisted rest of a silence has one row per hour of the day, which `occurs` so many times in it."""
+    hour, last_listed, until = F.col("hour"), F.col("last_listed"), F.col("until")
     following = F.lead(hour).over(Window.partitionBy("tenant_id").orderBy(hour))
     grid = (
         cells.select("tenant_id", "hour")
         .distinct()
         .withColumn("until", F.coalesce(following - 1, cells.agg(F.max(hour)).scalar()))
         .withColumn("last_listed", F.least("until", hour + SILENT_HOURS_LISTED))
-        .withColumn("hour", F.explode(F.sequence(hour, last_listed)))
-        .select("tenant_id", "hour", F.when(hour == last_listed, F.col("until") - hour + 1).otherwise(1).alias("hours"))
+        .withColumn("hour", F.explode(F.sequence(hour, F.least(until, last_listed + HOURS_PER_DAY - 1))))
+        .select(
+            "tenant_id",
+            "hour",
+            F.when(hour == last_listed, until - hour + 1).otherwise(1).alias("hours"),
+            F.when(hour >= last_listed, F.floor((until - hour) / HOURS_PER_DAY) + 1).otherwise(1).alias("occurs"),
+            (hour <= last_listed).alias("is_listed"),
+        )
     )
     return grid.join(hours, ["tenant_id", "hour"], "left").fillna(0)
 
@@ -104,7 +111,7 @@ def _with_expected_volume(hours: DataFrame, cells: DataFrame) -> DataFrame:
     """Spread each tenant's deliveries over its hours as the service's median day would."""
     service_hours = cells.groupBy("hour").agg(F.sum("deliveries").alias("deliveries"))
     weighted = hours.withColumn("weight", F.coalesce(usual_at_this_hour(service_hours, "deliveries"), F.lit(0.0)))
-    tenant_share = _of_tenant(F.sum("deliveries")) / _of_tenant(F.sum("weight"))
+    tenant_share = _of_tenant(F.sum("deliveries")) / _of_tenant(F.sum(F.col("weight") * F.col("occurs")))
     return weighted.withColumn("expected_deliveries", F.col("weight") * tenant_share)
 
 
@@ -123,7 +130,7 @@ def _excess_share(part: str) -> Column:
 
 
 def _against_own_noise(signal: str) -> Column:
-    noise = _of_tenant(F.median(F.abs(signal))) / NORMAL_MEDIAN_DEVIATION
+    noise = _of_tenant(F.percentile(F.abs(signal), 0.5, F.col("occurs"))) / NORMAL_MEDIAN_DEVIATION
     return F.col(signal) / F.greatest(noise, F.lit(1.0))
 
 

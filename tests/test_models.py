@@ -10,6 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from minutebook.models import tenant_anomalies
 from minutebook.plans import learning
 from tests.comparison import assert_same_rows
 from tests.rows import at, delivery, dicts, first_deliveries, read_rows, tenant_of, tuples, write_tables
@@ -158,6 +159,22 @@ def test_a_long_silence_is_one_row_after_its_first_day(spark, tmp_path):
     assert len(scores) == 10 * 25 + 1 and sum(row["hours"] for row in scores) == 10 * (365 * 24 + 1)
 
 
+def test_shortening_the_listing_of_a_silence_changes_no_score(spark, tmp_path, monkeypatch):
+    sent = [("steady", hour) for hour in range(150) for _ in range(1 + hour % 24 // 4)]
+    sent += [("paused", hour) for hour in (*range(10), 140) for _ in range(30)]
+    rows = [delivery(seq, str(seq), tenant_id=name, arrived_at=at(hours=hour)) for seq, (name, hour) in enumerate(sent)]
+    folder, columns = write_tables(tmp_path, event_deliveries=rows), ("expected_deliveries", "volume_score", "score")
+
+    def scores() -> dict[tuple, float]:
+        found = dicts(learning.tenant_anomaly_scores(spark, folder))
+        return {(row["tenant_id"], row["hour"], name): row[name] for row in found for name in columns}
+
+    short = scores()
+    monkeypatch.setattr(tenant_anomalies, "SILENT_HOURS_LISTED", 1_000)
+    full = scores()
+    assert len(short) < len(full) and short == pytest.approx({key: full[key] for key in short})
+
+
 @pytest.mark.parametrize("failures", [1, 9])
 def test_a_history_with_few_failures_gets_a_fitted_model(spark, tmp_path, failures):
     attempts = [
