@@ -10,19 +10,22 @@ As a result, no run of `min_words` words survives in two documents.
 
 What is still uncut then meets all the other earlier holders of its min-hashes. Two passages are spared the comparison
 only if too few of their shingles recur for them to be duplicates, or if every shingle that they share is cut already.
+They meet in bounded tiles, so that no pair is ever stored or shuffled.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from minutebook.llm.alignment import MAX_GAP, PassageIndex, PassageRule, dense_ranges, duplicate_ranges
 from minutebook.llm.compact_windows import compact_windows
 from minutebook.llm.corpus import (
     DOCUMENT,
@@ -33,41 +36,20 @@ from minutebook.llm.corpus import (
     with_results,
     working_tables,
 )
-from minutebook.llm.tasks import Columns, annotate, columns_of, expand
-from minutebook.llm.text import Ragged, Words, find_sorted, mix, odd_multipliers, ranges
+from minutebook.llm.tasks import Columns, annotate, chunk_bounds, columns_of, expand, map_groups
+from minutebook.llm.text import Ragged, Words, mix, odd_multipliers, ranges
 from minutebook.operators.skew import salted_join
 from minutebook.session import materialize
 
-# More unshared shingles in a row than this are text of their own, not an edit.
-MAX_GAP = 15
+# About this much text lies on each side of a tile.
+TILE_BYTES = 4 << 20
+# Tiles are shuffled in turns, each with about this many times the text of the passages at most.
+COPIES_AT_ONCE = 4
+_REPEATS = "doc long, version long, source struct<doc: long, version: long>, start int, end int"
 _SPANS = "array<struct<start: long, end: long>>"
 _WHITE_SPACE = re.compile(rb"\s*")
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """Two passages of `min_words` or more are duplicates if their shingle sets share `percent` of their union.
-
-    They are compared if `min_collisions` of their `hashes` min-hashes agree. At 80 percent the defaults find a
-    shortest passage with probability 0.993, and longer or closer ones more surely.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    percent: int = 80
-    hashes: int = 5
-    min_collisions: int = 2
-
-    def __post_init__(self) -> None:
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.min_collisions <= self.hashes):
-            raise ValueError(f"out of range: {self}")
-
-    @property
-    def width(self) -> int:
-        """The number of shingles in a shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut from `text` every passage that a document with a smaller id has too.
 
@@ -79,12 +61,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     with working_tables(docs.sparkSession) as keep:
         texts = identified(one_row_per_document(docs.select("doc_id", "text")))
-        overlaps, crowded, windows = _candidates(texts, rule)
-        involved = overlaps.select(*DOCUMENT).union(overlaps.select("source.*")).union(crowded.select(*DOCUMENT))
-        suspects = materialize(among(texts, materialize(involved.distinct())))
-        verified = _verify(overlaps, suspects, rule)
-        repeats = verified.unionByName(_settle_leftovers(crowded, suspects, verified, rule))
-        repeats = reduce(DataFrame.unionByName, _try_other_holders(texts, windows, repeats, rule), repeats)
+        repeats, stretches = _try_earliest_holders(texts, rule)
+        repeats = reduce(DataFrame.unionByName, _try_other_holders(texts, stretches, repeats, rule), repeats)
         cuts = repeats.select(*DOCUMENT, F.struct("start", "end").alias("cut"))
         both_ends = cuts.unionByName(repeats.select("source.*").distinct(), allowMissingColumns=True)
         results = keep(both_ends.groupBy(*DOCUMENT).agg(F.collect_set("cut").alias("cuts")))
@@ -94,6 +72,21 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     return annotate(marked, _cut, fields, F.col("text"), F.col("removed"), F.col("text").isNull())
 
 
+def _try_earliest_holders(texts: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
+    """The repeats of earliest windows and all exact ones, and the stretches in which there may be more."""
+    with working_tables(texts.sparkSession) as keep:
+        overlaps, crowded, windows = _candidates(texts, rule)
+        involved = overlaps.select(*DOCUMENT).union(overlaps.select("source.*")).union(crowded.select(*DOCUMENT))
+        suspects = materialize(among(texts, materialize(involved.distinct())))
+        verified = _verify(overlaps, suspects, rule)
+        repeats = keep(verified.unionByName(_settle_leftovers(crowded, suspects, verified, rule)))
+        return repeats, keep(_contested_stretches(windows, repeats, rule))
+
+
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
+
+
 def _candidates(texts: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The overlaps to verify, the documents in which all min-hashes of a passage recur, and the shared windows."""
     with working_tables(texts.sparkSession) as keep:
@@ -191,8 +184,11 @@ def _with_cuts(rows: DataFrame, repeats: DataFrame) -> DataFrame:
 
 def _uncut(spans: DataFrame, start: str, end: str, repeats: DataFrame) -> DataFrame:
     """The spans that do not lie within one of the `repeats`."""
-    is_cut = F.exists("cuts", lambda cut: (cut[0] <= F.col(start)) & (F.col(end) <= cut[1]))
-    return _with_cuts(spans, repeats).where(~is_cut.eqNullSafe(True)).drop("cuts")
+    return _with_cuts(spans, repeats).where(_is_uncut(start, end)).drop("cuts")
+
+
+def _is_uncut(start: str, end: str) -> Column:
+    return ~F.exists("cuts", lambda cut: (cut[0] <= F.col(start)) & (F.col(end) <= cut[1])).eqNullSafe(True)
 
 
 def _verify(overlaps: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
@@ -201,8 +197,13 @@ def _verify(overlaps: DataFrame, suspects: DataFrame, rule: PassageRule) -> Data
     with_source = salted_join(overlaps, sources, ["source"], [*DOCUMENT, "start"]).select(
         *DOCUMENT, "source", "start", "end", _excerpt("source_start", "source_end").alias("theirs")
     )
-    with_both = materialize(with_source).join(suspects, list(DOCUMENT))
-    paired = with_both.select("theirs", _excerpt("start", "end").alias("ours"), *DOCUMENT, "source", "start")
+    with working_tables(overlaps.sparkSession) as keep:
+        with_both = materialize(with_source).join(suspects, list(DOCUMENT))
+        return keep(_compare(with_both.withColumn("text", _excerpt("start", "end")), rule))
+
+
+def _compare(pairs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages of each excerpt `text`, which begins at `start`, that duplicate one of `theirs`."""
 
     def compare(theirs: list[str], ours: list[str], *places: list) -> Columns:
         words = Words.lowered(ours)
@@ -214,37 +215,7 @@ def _verify(overlaps: DataFrame, suspects: DataFrame, rule: PassageRule) -> Data
         ]
         return columns_of(found, *DOCUMENT, "source", "start", "end")
 
-    fields = "doc long, version long, source struct<doc: long, version: long>, start int, end int"
-    return materialize(expand(paired, compare, fields))
-
-
-def duplicate_ranges(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:
-    """The first and last shingle of each range of `ours` that is similar enough to a range of `theirs`.
-
-    A range runs between two shared shingles. If it fails, it is split where the texts part most widely.
-    """
-    if len(ours) >= rule.width and np.array_equal(ours, theirs):
-        yield 0, len(ours) - 1
-        return
-    order = np.argsort(theirs, kind="stable")
-    here, places = find_sorted(theirs[order], ours)
-    there = order[places]
-    gaps = np.diff(here) - 1
-    partings = np.where(gaps > MAX_GAP, np.inf, np.maximum(gaps, np.abs(np.diff(there) - 1)))
-    pending = [(0, len(here) - 1)] if len(here) else []
-    while pending:
-        low, high = pending.pop()
-        if here[high] - here[low] + 1 < rule.width:
-            continue
-        if gaps[low:high].max(initial=0) <= MAX_GAP:
-            matched = theirs[there[low : high + 1].min() : there[low : high + 1].max() + 1]
-            own, other = set(ours[here[low] : here[high] + 1].tolist()), set(matched.tolist())
-            if len(matched) >= rule.width and 100 * len(own & other) >= rule.percent * len(own | other):
-                yield int(here[low]), int(here[high])
-                continue
-        widest = np.flatnonzero(partings[low:high] == partings[low:high].max())
-        split = low + widest[len(widest) // 2]
-        pending += [(split + 1, high), (low, split)]
+    return expand(pairs.select("theirs", "text", *DOCUMENT, "source", "start"), compare, _REPEATS)
 
 
 def _settle_leftovers(crowded: DataFrame, suspects: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
@@ -260,49 +231,139 @@ def _settle_leftovers(crowded: DataFrame, suspects: DataFrame, verified: DataFra
 
 
 def _leftover_passages(
-    rule: PassageRule, texts: list[str], docs: list[int], versions: list[int], *lists: list
+    rule: PassageRule, texts: list[str], docs: list[int], versions: list[int], *columns: list
 ) -> Columns:
     words = Words.lowered(texts)
     passages = words.hashes().ngrams(rule.min_words)
     found = []
-    for keys, starts, ends, firsts, lasts, cuts in zip(passages, *words.spans(), *lists):
+    for keys, starts, ends, firsts, lasts, cuts in zip(passages, *words.spans(), *columns):
         starts, ends = starts[: len(keys)], ends[rule.min_words - 1 :]
         is_left = np.searchsorted(firsts, starts, "right") - np.searchsorted(lasts, starts) >= rule.hashes
-        for start, end in cuts or ():
-            is_left[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = False
-        found.append(np.stack([keys.view(np.int64), starts, ends])[:, is_left])
+        found.append(np.stack([keys.view(np.int64), starts, ends])[:, is_left & _left(starts, ends, cuts)])
     counts, (key, start, end) = [part.shape[1] for part in found], np.hstack(found)
     doc, version = np.repeat(docs, counts), np.repeat(versions, counts)
     return {"key": key, "doc": doc, "version": version, "start": start, "end": end}
 
 
-def _try_other_holders(texts: DataFrame, windows: DataFrame, repeats: DataFrame, rule: PassageRule) -> list[DataFrame]:
-    """The near repeats that `repeats` lacks, in no, one or two tables.
+def _try_other_holders(
+    texts: DataFrame, stretches: DataFrame, repeats: DataFrame, rule: PassageRule
+) -> list[DataFrame]:
+    """The near repeats that `repeats` lacks, in any number of tables.
 
-    An uncut shingle leads first to the earliest passage with it, which settles most of a large family of variants at
-    one comparison each. If it is still uncut, it leads to all earlier passages with it. Equal passages count as one.
+    An uncut shingle leads first to the earliest passage with it, which names the shingle's `family` and settles most
+    variants at one comparison each. If it is still uncut, it leads to all earlier passages with it. Equal passages
+    count as one.
     """
     with working_tables(texts.sparkSession) as keep:
-        stretches = materialize(_contested_stretches(windows, repeats, rule))
         with working_tables(texts.sparkSession) as keep_passages:
-            passages = keep_passages(_recurring_passages(stretches, texts, repeats, rule))
-        asking = passages.select(*DOCUMENT, "start", "end", F.inline("uncut"))
-        if asking.isEmpty():
+            in_order = materialize(_recurring_passages(stretches, texts, repeats, rule)).sort(*DOCUMENT, "start", "end")
+            passages = keep_passages(in_order.withColumn("passage", F.monotonically_increasing_id()))
+        uncut = passages.select("passage", *DOCUMENT, F.inline("uncut"))
+        if uncut.isEmpty():
             return []
-        place = F.col("start").alias("source_start"), F.col("end").alias("source_end")
-        earliest = F.min(F.struct(F.struct(*DOCUMENT).alias("source"), *place)).alias("holder")
-        variants = passages.groupBy(F.xxhash64("keys")).agg(earliest, F.first("keys").alias("keys"))
-        held = variants.select("holder", F.explode(F.array_distinct("keys")).alias("key"))
-        holders = materialize(among(held, asking.select("key").distinct()))
-
-        suspects, found = materialize(among(texts, passages.select(*DOCUMENT))), []
-        for partners in (holders.groupBy("key").agg(F.min("holder").alias("holder")), holders):
-            met = salted_join(partners, asking, ["key"], ["holder"]).select(*DOCUMENT, "start", "end", "holder.*")
-            pairs = materialize(met.where(F.col("source") < F.struct(*DOCUMENT)).distinct())
-            if not pairs.isEmpty():
-                found.append(keep(_verify(pairs, suspects, rule)))
-                asking = _uncut(asking, "key_start", "key_end", found[-1])
-        return found
+        holders = materialize(_holders(passages, materialize(uncut.select("key").distinct()), rule))
+        families = holders.groupBy("key").agg(F.min("passage").alias("family"))
+        asking = materialize(salted_join(uncut, families, ["key"], ["passage"]))
+        found = keep(_compare(_with_earliest(asking, passages), rule))
+
+        asking = materialize(_uncut(asking, "key_start", "key_end", found).select("passage", "family", "key"))
+        seats = materialize(_seats(asking, holders, passages))
+        details = materialize(_with_standing(passages, seats, asking, repeats.unionByName(found)))
+        copies = _total(seats, F.col("size")) / _total(passages, F.col("end") - F.col("start"))
+        return [found, *map(keep, _search_tiles(seats, details, math.ceil(copies / COPIES_AT_ONCE), rule))]
+
+
+def _holders(passages: DataFrame, keys: DataFrame, rule: PassageRule) -> DataFrame:
+    """Which passages have which of the `keys`. Of equal passages, the earliest stands for all."""
+    variants = materialize(passages.groupBy("digest").agg(F.min("passage").alias("passage")).drop("digest"))
+    texts = among(passages, variants).select("text", "passage")
+    return among(expand(texts, partial(_placed_shingles, rule, ["passage"]), "key long, passage long"), keys)
+
+
+def _with_earliest(asking: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each asking passage beside the earliest passage of each of its families."""
+    heads = passages.select(
+        F.col("passage").alias("family"), F.struct(*DOCUMENT).alias("source"), F.col("text").alias("theirs")
+    )
+    pairs = salted_join(materialize(asking.select("passage", "family").distinct()), heads, ["family"], ["passage"])
+    return pairs.join(passages, "passage").where(F.col("source") < F.struct(*DOCUMENT))
+
+
+def _seats(asking: DataFrame, holders: DataFrame, passages: DataFrame) -> DataFrame:
+    """Deal each family into tiles, so that a passage that `asks` shares one with each holder of its shingles."""
+    members = salted_join(holders, asking.select("key", "family").distinct(), ["key"], ["passage"])
+    sides = members.where("passage != family").select("family", "passage", F.lit(False).alias("asks"))
+    sizes = passages.select("passage", (F.col("end") - F.col("start")).alias("size"))
+    sides = materialize(sides.union(asking.select("family", "passage", F.lit(True))).distinct().join(sizes, "passage"))
+    asks, size, passage = F.col("asks"), F.col("size"), F.col("passage")
+    grids = sides.groupBy("family").agg(
+        F.ceil(F.sum(F.when(asks, size)) / TILE_BYTES).alias("rows"),
+        F.ceil(F.sum(F.when(~asks, size)) / TILE_BYTES).alias("columns"),
+        (F.min(F.when(~asks, passage)) < F.max(F.when(asks, passage))).alias("has_pair"),
+    )
+
+    def lines(count: str, is_fixed: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("passage"), F.col(count)))
+        return F.explode(F.when(is_fixed, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    placed = salted_join(sides, grids.where("has_pair"), ["family"], ["passage"])
+    tiled = placed.withColumn("row", lines("rows", asks)).withColumn("column", lines("columns", ~asks))
+    return tiled.select("family", "row", "column", "passage", "asks", "size")
+
+
+def _with_standing(passages: DataFrame, seats: DataFrame, asking: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The seated passages with the `keys` that they ask for, the keys' `families`, and what `repeats` holds."""
+    questions = asking.groupBy("passage").agg(F.collect_set(F.struct("key", "family")).alias("asked"))
+    marked = repeats.select(*DOCUMENT).union(repeats.select("source.*")).distinct().withColumn("is_marked", F.lit(True))
+    seated = passages.join(seats.select("passage").distinct(), "passage").join(questions, "passage", "left")
+    inside = F.filter("cuts", lambda cut: (cut[0] < F.col("end")) & (F.col("start") < cut[1])).alias("cuts")
+    asked = F.col("asked.key").alias("keys"), F.col("asked.family").alias("families")
+    rows = _with_cuts(seated, repeats).join(marked, list(DOCUMENT), "left")
+    return rows.select("passage", *DOCUMENT, "start", "text", "is_marked", inside, *asked)
+
+
+def _search_tiles(seats: DataFrame, details: DataFrame, turns: int, rule: PassageRule) -> Iterator[DataFrame]:
+    tile = ["family", "row", "column"]
+    for turn in range(turns):
+        seated = seats.where(F.pmod(F.xxhash64(*tile), turns) == turn).join(details, "passage")
+        yield map_groups(seated, tile, partial(_search_tile, rule), _REPEATS)
+
+
+def _search_tile(rule: PassageRule, tile: list[dict]) -> Iterator[tuple]:
+    """The repeats that cut another word or mark another source. A pair counts in the first family that links it."""
+    members = sorted((row for row in tile if not row["asks"]), key=lambda row: row["passage"])
+    if not 0 < len(members) < len(tile):
+        return
+    askers = [row for row in tile if row["asks"]]
+    index = PassageIndex(Ragged.of_runs([keys for keys, _, _ in _parsed(members, rule)]), rule)
+    docs, versions = (np.array([row[name] for row in members]) for name in DOCUMENT)
+    is_unmarked = np.array([not row["is_marked"] for row in members])
+    for row, (ours, starts, ends) in zip(askers, _parsed(askers, rule)):
+        keys, families = np.array(row["keys"], np.int64).view(np.uint64), np.array(row["families"])
+        is_partner = (docs < row["doc"]) | (docs == row["doc"]) & (versions < row["version"])
+        is_partner &= index.holding(keys[families == row["family"]]) & ~index.holding(keys[families < row["family"]])
+        if not is_partner.any():
+            continue
+        starts, ends = starts + row["start"], ends + row["start"]
+        for partner, first, last in index.news(ours, is_partner, _left(starts, ends, row["cuts"]), is_unmarked):
+            source = {name: members[partner][name] for name in DOCUMENT}
+            yield row["doc"], row["version"], source, starts[first], ends[last + rule.shingle_words - 1]
+
+
+def _parsed(passages: list[dict], rule: PassageRule) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each passage's shingles, and where its words start and end."""
+    texts = [row["text"] for row in passages]
+    for low, high in chunk_bounds([len(text) for text in texts]):
+        words = Words.lowered(texts[low:high])
+        yield from zip(_shingles(words, rule.shingle_words), *words.spans())
+
+
+def _left(starts: np.ndarray, ends: np.ndarray, cuts: list[list[int]] | None) -> np.ndarray:
+    """Which of some spans in rising order lie within none of the `cuts`."""
+    is_left = np.ones(len(starts), bool)
+    for start, end in cuts or ():
+        is_left[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = False
+    return is_left
 
 
 def _contested_stretches(windows: DataFrame, repeats: DataFrame, rule: PassageRule) -> DataFrame:
@@ -341,12 +402,13 @@ def _recurring_pairs(windows: DataFrame) -> DataFrame:
 def _recurring_passages(stretches: DataFrame, texts: DataFrame, repeats: DataFrame, rule: PassageRule) -> DataFrame:
     """The parts of the stretches with enough recurring shingles to be a duplicate, unlike a common line.
 
-    Each has its shingles as `keys`, and as `uncut` those through which it may yet repeat an earlier passage.
+    Each has a `digest` of its shingles, and as `uncut` those through which it may yet repeat an earlier passage.
     """
     stretch = [*DOCUMENT, "start"]
     with_text = stretches.join(among(texts, stretches.select(*DOCUMENT)), list(DOCUMENT))
     excerpts = materialize(with_text.select(_excerpt("start", "end").alias("text"), *stretch))
-    posted = expand(excerpts, partial(_placed_shingles, rule), "key long, doc long, version long, start int, place int")
+    post = partial(_placed_shingles, rule, stretch)
+    posted = expand(excerpts, post, "key long, doc long, version long, start int, place int")
     counts = posted.groupBy("key").agg(F.count("*").alias("count"), F.min("doc").alias("earliest"))
     recurring = materialize(counts.where("count > 1"))
     place = F.col("place")
@@ -364,55 +426,37 @@ def _recurring_passages(stretches: DataFrame, texts: DataFrame, repeats: DataFra
     known = F.when(F.col("version") > F.col("first_version"), F.col("shared")).otherwise(F.col("known"))
     rows = _with_cuts(excerpts.join(marked, stretch).join(versions, "doc"), repeats)
     uncut = "array<struct<key: long, key_start: int, key_end: int>>"
-    fields = f"doc long, version long, start int, end int, keys array<long>, uncut {uncut}"
+    fields = f"doc long, version long, start int, end int, text string, digest binary, uncut {uncut}"
     columns = rows.select("text", *stretch, "shared", known.alias("known"), "cuts")
     return expand(columns, partial(_dense_passages, rule), fields)
 
 
-def _placed_shingles(rule: PassageRule, texts: list[str], *stretch: list[int]) -> Columns:
+def _placed_shingles(rule: PassageRule, names: Sequence[str], texts: list[str], *columns: list[int]) -> Columns:
     tokens = _shingles(Words.lowered(texts), rule.shingle_words)
     rows = tokens.rows
-    owners = {name: np.array(values)[rows] for name, values in zip((*DOCUMENT, "start"), stretch)}
+    owners = {name: np.array(values)[rows] for name, values in zip(names, columns)}
     return {"key": tokens.values.view(np.int64), "place": np.arange(len(rows)) - tokens.bounds[rows], **owners}
 
 
-def _dense_passages(rule: PassageRule, texts: list[str], *lists: list) -> Columns:
+def _dense_passages(rule: PassageRule, texts: list[str], *columns: list) -> Columns:
     words, found = Words.lowered(texts), []
     tokens, size = _shingles(words, rule.shingle_words), rule.shingle_words
-    for keys, starts, ends, doc, version, offset, shared, known, cuts in zip(tokens, *words.spans(), *lists):
-        keys, starts, ends = keys.view(np.int64), starts + offset, ends + offset
-        known, is_left = np.sort(np.array(known, np.int64)), np.ones(len(starts), np.int64)
-        for start, end in cuts or ():
-            is_left[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = 0
+    rows = zip(map(str.encode, texts), tokens, *words.spans(), *columns)
+    for data, keys, starts, ends, doc, version, offset, shared, known, cuts in rows:
+        keys, starts, ends, known = keys.view(np.int64), starts + offset, ends + offset, np.array(known, np.int64)
+        known.sort()
         is_open = np.zeros(len(keys), bool)
         for chain in np.split(known, np.flatnonzero(np.diff(known) - 1 > MAX_GAP) + 1):
-            for first, last in _dense_ranges(keys, chain, rule):
+            for first, last in dense_ranges(keys, chain, rule):
                 is_open[chain[(first <= chain) & (chain <= last)]] = True
-        is_open &= np.convolve(is_left, np.ones(size, np.int64), "valid") > 0
-        for first, last in _dense_ranges(keys, np.sort(shared), rule):
+        is_open &= np.convolve(_left(starts, ends, cuts), np.ones(size, np.int64), "valid") > 0
+        for first, last in dense_ranges(keys, np.sort(shared), rule):
             places = first + np.flatnonzero(is_open[first : last + 1])
-            uncut = list(zip(keys[places], starts[places], ends[places + size - 1]))
-            found.append((doc, version, starts[first], ends[last + size - 1], keys[first : last + 1], uncut))
-    return columns_of(found, *DOCUMENT, "start", "end", "keys", "uncut")
-
-
-def _dense_ranges(keys: np.ndarray, shared: np.ndarray, rule: PassageRule) -> list[tuple[int, int]]:
-    """The union of all ranges that would be duplicates if one partner had the `keys` at the sorted places `shared`.
-
-    Similarity counts a shingle once, so an unshared one that comes several times is not held against any range.
-    """
-    if not len(shared) or shared[-1] - shared[0] + 1 < rule.width:
-        return []
-    _, kinds, counts = np.unique(keys[shared[0] : shared[-1] + 1], return_inverse=True, return_counts=True)
-    gains = np.where(counts[kinds] == 1, -rule.percent, 0)
-    gains[shared - shared[0]] = 100 - rule.percent
-    after = np.cumsum(gains)[shared - shared[0]]
-    best_ahead = np.maximum.accumulate(after[::-1])[::-1]
-    farthest = shared[np.searchsorted(-best_ahead, 100 - rule.percent - after, "right") - 1]
-    is_long = farthest - shared + 1 >= rule.width
-    firsts, lasts = shared[is_long], np.maximum.accumulate(farthest[is_long])
-    is_apart = firsts[1:] > lasts[:-1]
-    return list(zip([*firsts[:1], *firsts[1:][is_apart]], [*lasts[:-1][is_apart], *lasts[-1:]]))
+            uncut = list(zip(keys[places].tolist(), starts[places].tolist(), ends[places + size - 1].tolist()))
+            start, end = starts[first], ends[last + size - 1]
+            digest = hashlib.blake2b(keys[first : last + 1].tobytes(), digest_size=16).digest()
+            found.append((doc, version, start, end, data[start - offset : end - offset].decode(), digest, uncut))
+    return columns_of(found, *DOCUMENT, "start", "end", "text", "digest", "uncut")
 
 
 def _shingles(words: Words, size: int) -> Ragged:

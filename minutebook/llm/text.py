@@ -161,6 +161,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def group_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows that agree in all `columns` starts, followed by the number of rows."""
+    is_bound = np.ones(len(columns[0]) + 1, bool)
+    is_bound[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(is_bound)
+
+
 def find_sorted(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indexes of the `values` that are among the sorted `known`, and their first places there."""
     places = np.searchsorted(known, values)

@@ -5,10 +5,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from minutebook import session
+from minutebook.llm import alignment, passages
 from minutebook.llm.compact_windows import compact_windows
 from minutebook.llm.passages import PassageRule, duplicate_ranges, remove_repeated_passages
 from minutebook.llm.text import Ragged, Words, odd_multipliers
-from tests.llm.texts import ODD_TEXTS, corpus_frame, documents, fresh_words, in_order, words_of
+from tests.llm.texts import ODD_TEXTS, corpus_frame, documents, edited, fresh_words, in_order, words_of
 from tests.rows import tuples
 
 
@@ -113,3 +115,49 @@ def test_a_repeated_row_is_not_its_own_repeat_and_a_null_id_comes_last(spark):
     rows = [(None, text), (3, text), (3, text), (4, alone), (4, alone)]
     found = tuples(remove_repeated_passages(corpus_frame(spark, "documents", rows)), "doc_id", "text", "has_repeat")
     assert found == [(None, "", True), (3, text, True), (3, text, True), (4, alone, False), (4, alone, False)]
+
+
+def words_in(spans, rule: PassageRule) -> set[int]:
+    return {word for first, last in spans for word in range(first, last + rule.shingle_words)}
+
+
+@pytest.mark.parametrize("vocabulary", [2, 4, 200])
+def test_the_index_cuts_and_marks_what_comparing_every_pair_does(vocabulary, monkeypatch):
+    dice, rule, comparisons = Random(vocabulary), PassageRule(min_words=20, shingle_words=4), []
+    monkeypatch.setattr(alignment, "_CELLS_AT_ONCE", 2_000)
+    monkeypatch.setattr(alignment, "duplicate_ranges", lambda *pair: comparisons.append(1) or duplicate_ranges(*pair))
+    stock = [dice.choices(fresh_words(dice, vocabulary), k=size) for size in (8, 25, 40)] + [["ha"] * 25]
+    mixes = ([word for part in dice.choices(stock, k=dice.randint(1, 3)) for word in part] for _ in range(70))
+    texts = [" ".join(edited(dice, words, dice.randint(0, 4))) for words in mixes]
+    shingles = Words.lowered(texts).hashes().ngrams(rule.shingle_words)
+    index, is_unmarked, sources = alignment.PassageIndex(shingles, rule), np.ones(len(texts), bool), set()
+    for row, ours in enumerate(shingles):
+        spans = [list(duplicate_ranges(ours, shingles[other], rule)) for other in range(row)]
+        sources |= {other for other in range(row) if spans[other]}
+        is_left = np.ones(len(texts[row].split()), bool)
+        news = list(index.news(ours, np.arange(len(texts)) < row, is_left, is_unmarked))
+        assert all((first, last) in spans[other] for other, first, last in news)
+        assert words_in((span[1:] for span in news), rule) == words_in(sum(spans, []), rule)
+        assert set(np.flatnonzero(~is_unmarked)) == sources
+    assert vocabulary < 200 or len(comparisons) < 4 * len(texts)
+
+
+def test_variants_that_stay_uncut_all_meet_without_a_table_of_pairs(spark, monkeypatch):
+    dice, rule, sizes, write = Random(8), PassageRule(), [], session._write_scratch
+
+    def counted(frame, owner):
+        table = write(frame, owner)
+        sizes.append(table.count() if "source" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(session, "_write_scratch", counted)
+    monkeypatch.setattr(passages, "TILE_BYTES", 40_000)
+    passage = fresh_words(dice, 100)
+    texts = [" ".join(edited(dice, passage, 3)) for _ in range(150)]
+    shingles = Words.lowered(texts).hashes().ngrams(rule.shingle_words)
+    expected = [
+        len(words_in((span for other in range(row) for span in duplicate_ranges(ours, shingles[other], rule)), rule))
+        for row, ours in enumerate(shingles)
+    ]
+    assert [row["n_removed_words"] for row in in_order(remove_repeated_passages(documents(spark, texts)))] == expected
+    assert max(sizes) < 10 * len(texts)
