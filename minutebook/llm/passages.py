@@ -22,29 +22,25 @@ from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from minutebook.llm.alignment import MAX_GAP, PassageIndex, PassageRule, dense_ranges, duplicate_ranges
 from minutebook.llm.compact_windows import compact_windows
-from minutebook.llm.corpus import (
-    DOCUMENT,
-    among,
-    heavy_keys,
-    identified,
-    one_row_per_document,
-    with_results,
-    working_tables,
-)
+from minutebook.llm.corpus import DOCUMENT, among, identified, one_row_per_document, with_results, working_tables
+from minutebook.llm.postings import grouped, lists, recurring_postings
 from minutebook.llm.tasks import Columns, annotate, chunk_bounds, columns_of, expand, map_groups
 from minutebook.llm.text import Ragged, Words, mix, odd_multipliers, ranges
-from minutebook.operators.skew import salted_join
+from minutebook.operators.skew import hot_keys, salted_join
 from minutebook.session import materialize
 
 # About this much text lies on each side of a tile.
 TILE_BYTES = 4 << 20
 # Tiles are shuffled in turns, each with about this many times the text of the passages at most.
 COPIES_AT_ONCE = 4
+# Only for choosing how many buckets share a piece of work.
+_WORD_BYTES = 6
 _REPEATS = "doc long, version long, source struct<doc: long, version: long>, start int, end int"
 _SPANS = "array<struct<start: long, end: long>>"
 _WHITE_SPACE = re.compile(rb"\s*")
@@ -75,47 +71,37 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def _try_earliest_holders(texts: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
     """The repeats of earliest windows and all exact ones, and the stretches in which there may be more."""
     with working_tables(texts.sparkSession) as keep:
-        overlaps, crowded, windows = _candidates(texts, rule)
+        shared = materialize(_shared_windows(texts, rule))
+        overlaps = materialize(_overlaps(shared.select(*DOCUMENT, F.inline("windows")), rule))
+        edges = (F.sort_array(f"windows.{edge}").alias(f"{edge}s") for edge in ("first", "last"))
+        crowded = shared.select(*DOCUMENT, *edges).where(_pile_up(F.col("firsts"), F.col("lasts"), rule.hashes))
         involved = overlaps.select(*DOCUMENT).union(overlaps.select("source.*")).union(crowded.select(*DOCUMENT))
         suspects = materialize(among(texts, materialize(involved.distinct())))
         verified = _verify(overlaps, suspects, rule)
         repeats = keep(verified.unionByName(_settle_leftovers(crowded, suspects, verified, rule)))
-        return repeats, keep(_contested_stretches(windows, repeats, rule))
+        return repeats, keep(_contested_stretches(shared, repeats, rule))
 
 
 def _total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def _candidates(texts: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The overlaps to verify, the documents in which all min-hashes of a passage recur, and the shared windows."""
-    with working_tables(texts.sparkSession) as keep:
-        shared = _shared_windows(texts, rule)
-        intervals = shared.groupBy(*DOCUMENT).agg(_sorted("first").alias("firsts"), _sorted("last").alias("lasts"))
-        crowded = intervals.where(_pile_up(F.col("firsts"), F.col("lasts"), rule.hashes))
-        windows = shared.withColumn("is_later", F.col("earliest.source") != F.struct(*DOCUMENT)).drop("earliest")
-        return keep(_overlaps(shared, rule)), keep(crowded), keep(windows)
-
-
-def _with_recurring_key(rows: DataFrame) -> DataFrame:
-    """The rows whose `key` another row has too. Counting bare keys first keeps the costly steps to these few."""
-    counts = materialize(rows.groupBy("key").count().where("count > 1"))
-    return materialize(salted_join(rows, counts, ["key"], [*DOCUMENT, "end"], "left_semi", heavy_keys(counts, "key")))
-
-
 def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows whose min-hash is in several documents, each with the `earliest` window that has it.
+    """Per document, the `windows` whose min-hash is in several documents, each with the earliest one that has it."""
+    window = "key long, first int, last int, end int"
+    posting, order = f"doc long, version long, {window}", (*DOCUMENT, "first", "last", "end")
+    source = "source_doc long, source_version long, source_first int, source_last int, source_end int"
 
-    Windows are computed twice rather than stored: once to count their keys, once to keep those that recur.
-    """
-    fields = "key long, doc long, version long, first int, last int, end int"
-    posted = _with_recurring_key(expand(texts, partial(_windows, rule), fields, 1 << 20))
-    holders = posted.groupBy("key").agg(
-        F.min(F.struct(F.struct(*DOCUMENT).alias("source"), "first", "last", "end")).alias("earliest"),
-        F.max(F.struct(*DOCUMENT)).alias("latest"),
-    )
-    in_several = holders.where(F.col("earliest.source") != F.col("latest")).drop("latest")
-    return materialize(salted_join(posted, in_several, ["key"], [*DOCUMENT, "first"]))
+    def by_document(rows: np.ndarray) -> Columns:
+        rows, bounds = grouped(rows.compress(rows["is_shared"]), DOCUMENT, "first")
+        names = [name for name in rows.dtype.names if name not in (*DOCUMENT, "recurs", "is_shared")]
+        windows = pa.StructArray.from_arrays([np.ascontiguousarray(rows[name]) for name in names], names)
+        return {"windows": lists(windows, bounds), **{name: rows[name][bounds[:-1]] for name in DOCUMENT}}
+
+    expected = _total(texts, F.octet_length("text")) / _WORD_BYTES * 2 * rule.hashes / (rule.width + 1)
+    fields = f"doc long, version long, windows array<struct<{window}, {source}>>"
+    in_order = texts.sortWithinPartitions(*DOCUMENT)
+    return recurring_postings(in_order, partial(_windows, rule), posting, order, expected, by_document, fields)
 
 
 def _windows(rule: PassageRule, texts: Sequence[str], docs: Sequence[int], versions: Sequence[int]) -> Columns:
@@ -138,23 +124,38 @@ def _windows(rule: PassageRule, texts: Sequence[str], docs: Sequence[int], versi
     }
 
 
-def _overlaps(shared: DataFrame, rule: PassageRule) -> DataFrame:
+def _overlaps(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """The interval join: stretches of a document and of a source in which enough hash functions agree at once."""
-    later = shared.withColumn("source", F.col("earliest.source")).where(F.col("source") != F.struct(*DOCUMENT))
     return (
-        _in_stretches(later, "first", "source")
+        _in_stretches(_later(windows), "first", "source")
         .agg(
             F.min("first").alias("start"),
             F.max("end").alias("end"),
-            F.min("earliest.first").alias("source_start"),
-            F.max("earliest.end").alias("source_end"),
+            F.min("source_first").alias("source_start"),
+            F.max("source_end").alias("source_end"),
             _pile_up(_sorted("first"), _sorted("last"), rule.min_collisions).alias("here"),
-            _pile_up(_sorted("earliest.first"), _sorted("earliest.last"), rule.min_collisions).alias("there"),
+            _pile_up(_sorted("source_first"), _sorted("source_last"), rule.min_collisions).alias("there"),
         )
         .where("here and there")
     )
 
 
+def _later(rows: DataFrame) -> DataFrame:
+    """The rows whose `source` is another document."""
+    source = F.struct(*(F.col(f"source_{name}").alias(name) for name in DOCUMENT))
+    return rows.withColumn("source", source).where(F.col("source") != F.struct(*DOCUMENT))
+
+
+def _merged(keys: Sequence[str], spans: np.ndarray) -> Columns:
+    """Merge the records that agree in `keys` into stretches without a gap, from `start` to `end`."""
+    spans, bounds = grouped(spans, keys, "start")
+    origins = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) << 32
+    reach = np.maximum.accumulate(origins + spans["end"])
+    firsts = np.flatnonzero(origins + spans["start"] > np.append(-1, reach[:-1]))
+    beginnings = {name: spans[name][firsts] for name in (*keys, "start")}
+    return {"end": np.maximum.reduceat(spans["end"], firsts), **beginnings}
+
+
 def _in_stretches(spans: DataFrame, start: str, *keys: str) -> GroupedData:
     """Group the spans of a document that agree in `keys` into stretches without a gap."""
     along = Window.partitionBy(*DOCUMENT, *keys).orderBy(start, "end")
@@ -221,13 +222,16 @@ def _compare(pairs: DataFrame, rule: PassageRule) -> DataFrame:
 def _settle_leftovers(crowded: DataFrame, suspects: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
     """Exact repeats among the shortest passages that are not cut although each of their min-hashes is shared."""
     rows = _with_cuts(crowded.join(suspects, list(DOCUMENT)), verified)
-    fields = "key long, doc long, version long, start int, end int"
-    columns = rows.select("text", *DOCUMENT, "firsts", "lasts", "cuts")
-    repeated = _with_recurring_key(materialize(expand(columns, partial(_leftover_passages, rule), fields)))
-    sources = repeated.groupBy("key").agg(F.min(F.struct(*DOCUMENT)).alias("source"))
-    later = salted_join(repeated, sources, ["key"], [*DOCUMENT, "start"]).where(F.col("source") != F.struct(*DOCUMENT))
-    merged = _in_stretches(later, "start", "source").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return materialize(merged.drop("stretch"))
+    stretches = recurring_postings(
+        rows.select("text", *DOCUMENT, "firsts", "lasts", "cuts").sortWithinPartitions(*DOCUMENT),
+        post=partial(_leftover_passages, rule),
+        posting="key long, doc long, version long, start int, end int",
+        order=DOCUMENT,
+        expected=_total(suspects, F.octet_length("text")) / _WORD_BYTES,
+        summarize=partial(_merged, (*DOCUMENT, "source_doc", "source_version")),
+        fields="doc long, version long, source_doc long, source_version long, start int, end int",
+    )
+    return _later(stretches).select(*verified.columns)
 
 
 def _leftover_passages(
@@ -366,24 +370,24 @@ def _left(starts: np.ndarray, ends: np.ndarray, cuts: list[list[int]] | None) ->
     return is_left
 
 
-def _contested_stretches(windows: DataFrame, repeats: DataFrame, rule: PassageRule) -> DataFrame:
+def _contested_stretches(shared: DataFrame, repeats: DataFrame, rule: PassageRule) -> DataFrame:
     """Where enough min-hashes of an uncut passage have earlier holders, and where any document holds enough of them."""
-
-    def piled_up(spans: DataFrame, *results: Column) -> DataFrame:
-        is_deep = _pile_up(_sorted("first"), _sorted("last"), rule.min_collisions)
-        return _in_stretches(spans, "first").agg(is_deep.alias("is_deep"), *results).where("is_deep")
-
-    unsettled = piled_up(_uncut(windows.where("is_later"), "first", "end", repeats), F.collect_set("key").alias("keys"))
-    keys = materialize(unsettled.select(F.explode("keys").alias("key")).distinct())
-    holders = salted_join(windows, keys, ["key"], [*DOCUMENT, "first"], "left_semi")
+    later = _later(_with_cuts(shared, repeats).select(*DOCUMENT, "cuts", F.inline("windows")))
+    is_deep = _pile_up(_sorted("first"), _sorted("last"), rule.min_collisions).alias("is_deep")
+    unsettled = _in_stretches(later.where(_is_uncut("first", "end")), "first")
+    deep = unsettled.agg(is_deep, F.collect_set("key").alias("keys")).where("is_deep")
+    keys = materialize(deep.select(F.explode("keys").alias("key")).distinct())
+    windows, size = shared.select(*DOCUMENT, F.inline("windows")), _total(shared, F.size("windows.key"))
+    hot = hot_keys(shared.select(F.explode("windows.key").alias("key")), ["key"], size)
+    holders = salted_join(windows, keys, ["key"], [*DOCUMENT, "first"], "left_semi", hot)
     if rule.min_collisions > 1:
-        holders = _recurring_pairs(holders)
+        return _recurring_pairs(holders, size * rule.hashes)
     stretches = _in_stretches(holders, "first").agg(F.min("first").alias("start"), F.max("end").alias("end"))
     return stretches.drop("stretch")
 
 
-def _recurring_pairs(windows: DataFrame) -> DataFrame:
-    """The spans of two overlapping windows whose min-hashes overlap elsewhere too, which seldom happens by chance."""
+def _recurring_pairs(windows: DataFrame, expected: int) -> DataFrame:
+    """The stretches of overlapping windows whose min-hashes overlap elsewhere too, which seldom happens by chance."""
 
     def pair(_: list[str], docs: list[int], versions: list[int], packed: list[list[int]]) -> Columns:
         first, last, end, key = np.concatenate(packed).reshape(-1, 4).T
@@ -392,11 +396,12 @@ def _recurring_pairs(windows: DataFrame) -> DataFrame:
         partners = np.searchsorted(row << 32 | first, row << 32 | last, "right") - following
         one, other = np.repeat(following - 1, partners), ranges(following, partners)
         owners = {"doc": np.array(docs)[row[one]], "version": np.array(versions)[row[one]]}
-        return {"key": key[one] + key[other], "first": first[one], "end": np.maximum(end[one], end[other]), **owners}
+        return {"key": key[one] + key[other], "start": first[one], "end": np.maximum(end[one], end[other]), **owners}
 
     in_order = F.flatten(F.sort_array(F.collect_list(F.array("first", "last", "end", "key"))))
     rows = windows.groupBy(*DOCUMENT).agg(in_order.alias("packed")).select(F.lit("").alias("text"), "*")
-    return _with_recurring_key(materialize(expand(rows, pair, "key long, doc long, version long, first int, end int")))
+    fields, rows = "doc long, version long, start int, end int", rows.sortWithinPartitions(*DOCUMENT)
+    return recurring_postings(rows, pair, f"key long, {fields}", (), expected, partial(_merged, DOCUMENT), fields)
 
 
 def _recurring_passages(stretches: DataFrame, texts: DataFrame, repeats: DataFrame, rule: PassageRule) -> DataFrame:
@@ -404,30 +409,33 @@ def _recurring_passages(stretches: DataFrame, texts: DataFrame, repeats: DataFra
 
     Each has a `digest` of its shingles, and as `uncut` those through which it may yet repeat an earlier passage.
     """
-    stretch = [*DOCUMENT, "start"]
+
+    def by_stretch(rows: np.ndarray) -> Columns:
+        rows, bounds = grouped(rows, ["stretch"], "place")
+        places, known = np.ascontiguousarray(rows["place"]), np.flatnonzero(rows["source_doc"] < rows["doc"])
+        found = {"shared": lists(places, bounds), "known": lists(places[known], np.searchsorted(known, bounds))}
+        return {"stretch": rows["stretch"][bounds[:-1]], **found}
+
     with_text = stretches.join(among(texts, stretches.select(*DOCUMENT)), list(DOCUMENT))
-    excerpts = materialize(with_text.select(_excerpt("start", "end").alias("text"), *stretch))
-    post = partial(_placed_shingles, rule, stretch)
-    posted = expand(excerpts, post, "key long, doc long, version long, start int, place int")
-    counts = posted.groupBy("key").agg(F.count("*").alias("count"), F.min("doc").alias("earliest"))
-    recurring = materialize(counts.where("count > 1"))
-    place = F.col("place")
-    marked = (
-        salted_join(posted, recurring, ["key"], stretch, hot=heavy_keys(recurring, "key"))
-        .groupBy(*stretch)
-        .agg(
-            F.collect_list(place).alias("shared"),
-            F.collect_list(F.when(F.col("earliest") < F.col("doc"), place)).alias("known"),
-        )
-        .where(F.array_max("shared") - F.array_min("shared") + 1 >= rule.width)
+    number = F.monotonically_increasing_id().alias("stretch")
+    excerpts = materialize(with_text.select(_excerpt("start", "end").alias("text"), *DOCUMENT, "start", number))
+    marked = recurring_postings(
+        excerpts.select("text", "doc", "stretch"),
+        post=partial(_placed_shingles, rule, ["doc", "stretch"]),
+        posting="key long, doc long, stretch long, place int",
+        order=["doc"],
+        expected=_total(stretches, F.col("end") - F.col("start")) / _WORD_BYTES,
+        summarize=by_stretch,
+        fields="stretch long, shared array<int>, known array<int>",
     )
+    marked = materialize(marked.where(F.array_max("shared") - F.array_min("shared") + 1 >= rule.width))
     # A text may also repeat another one under its own id.
     versions = stretches.groupBy("doc").agg(F.min("version").alias("first_version"))
     known = F.when(F.col("version") > F.col("first_version"), F.col("shared")).otherwise(F.col("known"))
-    rows = _with_cuts(excerpts.join(marked, stretch).join(versions, "doc"), repeats)
+    rows = _with_cuts(excerpts.join(marked, "stretch").join(versions, "doc"), repeats)
     uncut = "array<struct<key: long, key_start: int, key_end: int>>"
     fields = f"doc long, version long, start int, end int, text string, digest binary, uncut {uncut}"
-    columns = rows.select("text", *stretch, "shared", known.alias("known"), "cuts")
+    columns = rows.select("text", *DOCUMENT, "start", "shared", known.alias("known"), "cuts")
     return expand(columns, partial(_dense_passages, rule), fields)
 
 
@@ -444,13 +452,12 @@ def _dense_passages(rule: PassageRule, texts: list[str], *columns: list) -> Colu
     rows = zip(map(str.encode, texts), tokens, *words.spans(), *columns)
     for data, keys, starts, ends, doc, version, offset, shared, known, cuts in rows:
         keys, starts, ends, known = keys.view(np.int64), starts + offset, ends + offset, np.array(known, np.int64)
-        known.sort()
         is_open = np.zeros(len(keys), bool)
         for chain in np.split(known, np.flatnonzero(np.diff(known) - 1 > MAX_GAP) + 1):
             for first, last in dense_ranges(keys, chain, rule):
                 is_open[chain[(first <= chain) & (chain <= last)]] = True
         is_open &= np.convolve(_left(starts, ends, cuts), np.ones(size, np.int64), "valid") > 0
-        for first, last in dense_ranges(keys, np.sort(shared), rule):
+        for first, last in dense_ranges(keys, np.array(shared), rule):
             places = first + np.flatnonzero(is_open[first : last + 1])
             uncut = list(zip(keys[places].tolist(), starts[places].tolist(), ends[places + size - 1].tolist()))
             start, end = starts[first], ends[last + size - 1]

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from minutebook import session
-from minutebook.llm import alignment, passages
+from minutebook.llm import alignment, passages, postings
 from minutebook.llm.compact_windows import compact_windows
+from minutebook.llm.corpus import DOCUMENT, identified
 from minutebook.llm.passages import PassageRule, duplicate_ranges, remove_repeated_passages
 from minutebook.llm.text import Ragged, Words, odd_multipliers
 from tests.llm.texts import ODD_TEXTS, corpus_frame, documents, edited, fresh_words, in_order, words_of
@@ -161,3 +164,33 @@ def test_variants_that_stay_uncut_all_meet_without_a_table_of_pairs(spark, monke
     ]
     assert [row["n_removed_words"] for row in in_order(remove_repeated_passages(documents(spark, texts)))] == expected
     assert max(sizes) < 10 * len(texts)
+
+
+def test_postings_find_their_earliest_holder_while_spark_shuffles_only_packs(spark, monkeypatch):
+    def post(texts, docs, versions):
+        keys = Words.lowered(texts).hashes()
+        owners = {"doc": np.array(docs)[keys.rows], "version": np.array(versions)[keys.rows]}
+        return {"key": keys.values.view(np.int64), **owners}
+
+    def summarize(rows):
+        return {name: rows[name].copy() for name in ("doc", "source_doc", "is_shared")}
+
+    dice, steps, map_chunks = Random(9), [], postings.map_chunks
+    monkeypatch.setattr(postings, "POSTINGS_AT_ONCE", 20_000)
+    monkeypatch.setattr(postings, "map_chunks", lambda *given: steps.append(map_chunks(*given)) or steps[-1])
+    stock = fresh_words(dice, 500)
+    words = [["the"] * 300 + dice.choices(stock, k=3) + fresh_words(dice, 100) * (1 + doc % 2) for doc in range(600)]
+    texts = identified(documents(spark, map(" ".join, words))).coalesce(2)
+    posting, fields = "key long, doc long, version long", "doc long, source_doc long, is_shared boolean"
+    found = postings.recurring_postings(texts, post, posting, DOCUMENT, 270_000, summarize, fields)
+
+    holders, expected = defaultdict(list), Counter()
+    for doc, own in enumerate(words):
+        for word in own:
+            holders[word].append(doc)
+    for docs in holders.values():
+        expected.update((doc, docs[0], docs[0] != docs[-1]) for doc in docs if len(docs) > 1)
+    assert {tuple(row[:3]): row["count"] for row in found.groupBy(*found.columns).count().collect()} == expected
+    assert steps[0].count() < 100
+    load = steps[0].where("receiver >= 0").groupBy("receiver").agg(F.sum(F.length("pack"))).collect()
+    assert max(size for _, size in load) < 1.5 * min(size for _, size in load)
