@@ -11,8 +11,10 @@ from minutebook.operators.rollups import fold
 from minutebook.plans.sql import equivalent_sql
 from minutebook.plans.verification import exactness_scenarios
 from minutebook.sources import store as store_module
+from minutebook.sources.location import Location
 from minutebook.sources.store import Store
 from minutebook.sources.tables import read_table
+from minutebook.streaming import exactness
 from minutebook.streaming.claim_index import ClaimIndex
 from minutebook.streaming.exactness import Unreliable
 from minutebook.streaming.group import Consumer, drain_as_group, split_into_shares
@@ -46,6 +48,27 @@ def test_every_scenario_is_exact_and_the_failing_ones_really_fail(spark, request
         assert size < 100 or row["faults_injected"] in (0, 2)
 
 
+def test_a_large_scenario_is_freed_before_the_next_begins_unless_a_path_was_given(spark, tmp_path, monkeypatch):
+    folders, standing, run = [], [], exactness._run_scenario
+
+    def watched(scenario, truth, path):
+        folders.append(Location(spark, path))
+        outcome = run(scenario, truth, path)
+        standing.append(sum(folder.exists() for folder in folders))
+        return outcome
+
+    monkeypatch.setattr(exactness, "MAX_EVENTS_SIDE_BY_SIDE", 1)
+    monkeypatch.setattr(exactness, "_run_scenario", watched)
+    events = deliveries(spark, delivery(1, "a"))
+    outcomes = exactness.run_scenarios(events, scenarios=exactness.SCENARIOS[:2])
+    assert standing == [1, 1] and not any(folder.exists() for folder in folders)
+    assert tuples(outcomes, "scenario", "published", "passed") == [("clean", 1, True), ("redelivered", 3, True)]
+    assert all(spark.conf.get(name, None) is None for name in exactness.SCENARIO_DEFAULTS)
+
+    exactness.run_scenarios(events, str(tmp_path), exactness.SCENARIOS[:1])
+    assert tuples(Store(spark, str(tmp_path / "clean" / "store")).claims(), "event_id") == [("a",)]
+
+
 def test_without_claims_the_scenarios_that_redeliver_fail(spark, three_events_dir, monkeypatch):
     monkeypatch.setattr(ClaimIndex, "vouches_for", lambda *_: False)
     monkeypatch.setattr(store_module, "_claims_to_check", lambda snapshot, events: events.select("event_id").limit(0))
