@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,8 @@ _COMMON = 8
 _CELLS_AT_ONCE = 1 << 18
 # Fewer partners than this cost less to align than to screen.
 _FEW_PARTNERS = 12
+# Fewer partners than this cost less to compare one by one than to align together.
+_VERY_FEW_PARTNERS = 5
 # No place in a passage follows this one.
 _ABSENT = -2
 _APART = (1 << 31) - 1
@@ -56,18 +58,19 @@ def duplicate_ranges(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) ->
         return
     order = np.argsort(theirs, kind="stable")
     here, places = find_sorted(theirs[order], ours)
+    if not len(here) or here[-1] - here[0] + 1 < rule.width:
+        return
     there = order[places]
     gaps = np.diff(here) - 1
     partings = np.where(gaps > MAX_GAP, np.inf, np.maximum(gaps, np.abs(np.diff(there) - 1)))
-    pending = [(0, len(here) - 1)] if len(here) else []
+    pending = [(0, len(here) - 1)]
     while pending:
         low, high = pending.pop()
         if here[high] - here[low] + 1 < rule.width:
             continue
         if gaps[low:high].max(initial=0) <= MAX_GAP:
             matched = theirs[there[low : high + 1].min() : there[low : high + 1].max() + 1]
-            own, other = set(ours[here[low] : here[high] + 1].tolist()), set(matched.tolist())
-            if len(matched) >= rule.width and 100 * len(own & other) >= rule.percent * len(own | other):
+            if len(matched) >= rule.width and _are_similar(ours[here[low] : here[high] + 1], matched, rule):
                 yield int(here[low]), int(here[high])
                 continue
         widest = np.flatnonzero(partings[low:high] == partings[low:high].max())
@@ -75,6 +78,14 @@ def duplicate_ranges(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) ->
         pending += [(split + 1, high), (low, split)]
 
 
+def _are_similar(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> bool:
+    if np.array_equal(ours, theirs):
+        return True
+    own, other = set(ours.tolist()), set(theirs.tolist())
+    shared = len(own & other)
+    return 100 * shared >= rule.percent * (len(own) + len(other) - shared)
+
+
 def dense_ranges(keys: np.ndarray, shared: np.ndarray, rule: PassageRule) -> list[tuple[int, int]]:
     """The union of all ranges that would be duplicates if one partner had the `keys` at the sorted places `shared`.
 
@@ -82,6 +93,8 @@ def dense_ranges(keys: np.ndarray, shared: np.ndarray, rule: PassageRule) -> lis
     """
     if not len(shared) or shared[-1] - shared[0] + 1 < rule.width:
         return []
+    if shared[-1] - shared[0] + 1 == len(shared):
+        return [(shared[0], shared[-1])]
     _, kinds, counts = np.unique(keys[shared[0] : shared[-1] + 1], return_inverse=True, return_counts=True)
     gains = np.where(counts[kinds] == 1, -rule.percent, 0)
     gains[shared - shared[0]] = 100 - rule.percent
@@ -138,6 +151,17 @@ class PassageIndex:
         if len(ours) < self._rule.width:
             return
         size = self._rule.shingle_words
+
+        def told(partner: int, spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+            for first, last in spans:
+                if is_unmarked[partner] or is_left[first : last + size].any():
+                    is_unmarked[partner] = is_left[first : last + size] = False
+                    yield partner, first, last
+
+        if np.count_nonzero(is_partner) < _VERY_FEW_PARTNERS:
+            for partner in np.flatnonzero(is_partner):
+                yield from told(partner, duplicate_ranges(ours, self._passages[partner], self._rule))
+            return
         for partners, ranks in self._matches(ours, is_partner):
             partners, ranks = self._screened(ours, partners, ranks, is_partner, is_left, is_unmarked)
             if not len(partners):
@@ -147,10 +171,7 @@ class PassageIndex:
             while prospects.size:
                 (partner, first, last, is_sure), (others, firsts, lasts, _) = prospects[:, 0], prospects
                 spans = [(first, last)] if is_sure else duplicate_ranges(ours, self._passages[partner], self._rule)
-                for first, last in spans:
-                    if is_unmarked[partner] or is_left[first : last + size].any():
-                        is_unmarked[partner] = is_left[first : last + size] = False
-                        yield partner, first, last
+                yield from told(partner, spans)
                 left = _totals(is_left)
                 is_due = (left[lasts + size] > left[firsts]) | is_unmarked[others]
                 prospects = prospects[:, is_due if is_sure else is_due & (others != partner)]

@@ -39,14 +39,16 @@ def compact_windows(tokens: Ragged, multipliers: np.ndarray, width: int) -> list
 
 
 def _descend(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Windows:
-    """A subtree is a row (left, right, start of its text), where `right` is the first index beyond it."""
-    subtrees = np.stack([bounds[:-1], bounds[1:], bounds[:-1]], axis=1)
-    nodes = [np.empty((0, 3), np.int64)]
-    while len(subtrees := subtrees[subtrees[:, 1] - subtrees[:, 0] >= width]):
-        smallest = np.minimum.reduceat(hashes, subtrees[:, :2].ravel())[::2]
-        centres = subtrees[:, 2] + (smallest * np.uint64(_GATHER) & _LOW_HALF).view(np.int64)
-        nodes.append(np.column_stack([subtrees[:, :2], centres]))
-        subtrees = np.repeat(subtrees, 2, axis=0)
-        subtrees[0::2, 1], subtrees[1::2, 0] = centres, centres + 1
-    left, right, centre = np.concatenate(nodes).T
+    """A subtree has two `edges`, its first index and the first beyond it, and an origin, the start of its text."""
+    edges, origins = bounds.repeat(2)[1:-1], bounds[:-1]
+    nodes = [(edges[:0], origins[:0])]
+    while len(wide := np.flatnonzero(edges[1::2] - edges[0::2] >= width)):
+        edges, origins = edges.reshape(-1, 2).take(wide, axis=0).ravel(), origins[wide]
+        smallest = np.minimum.reduceat(hashes, edges)[::2]
+        centres = origins + (smallest * np.uint64(_GATHER) & _LOW_HALF).view(np.int64)
+        nodes.append((edges, centres))
+        edges, origins = edges.repeat(2), origins.repeat(2)
+        edges[1::4], edges[2::4] = centres, centres + 1
+    edges, centre = map(np.concatenate, zip(*nodes))
+    left, right = edges[0::2], edges[1::2]
     return Windows(np.maximum(left, centre - width + 1), np.minimum(centre, right - width), centre)

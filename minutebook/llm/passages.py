@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from minutebook.llm.alignment import MAX_GAP, PassageIndex, PassageRule, dense_ranges, duplicate_ranges
 from minutebook.llm.compact_windows import compact_windows
 from minutebook.llm.corpus import DOCUMENT, among, identified, one_row_per_document, with_results, working_tables
-from minutebook.llm.postings import grouped, lists, recurring_postings
+from minutebook.llm.postings import blobs, from_blobs, grouped, lists, records, recurring_postings
 from minutebook.llm.tasks import Columns, annotate, chunk_bounds, columns_of, expand, map_groups
 from minutebook.llm.text import Ragged, Words, mix, odd_multipliers, ranges
 from minutebook.operators.skew import hot_keys, salted_join
@@ -43,6 +43,9 @@ COPIES_AT_ONCE = 4
 _WORD_BYTES = 6
 _REPEATS = "doc long, version long, source struct<doc: long, version: long>, start int, end int"
 _SPANS = "array<struct<start: long, end: long>>"
+_WINDOW = np.dtype([("key", "<i8"), ("first", "<i4"), ("last", "<i4"), ("end", "<i4"), ("is_later", bool)])
+# The marks of a shingle that recurs, and of one that a document with a smaller id has.
+_SHARED, _KNOWN = 1, 2
 _WHITE_SPACE = re.compile(rb"\s*")
 
 
@@ -72,9 +75,8 @@ def _try_earliest_holders(texts: DataFrame, rule: PassageRule) -> tuple[DataFram
     """The repeats of earliest windows and all exact ones, and the stretches in which there may be more."""
     with working_tables(texts.sparkSession) as keep:
         shared = materialize(_shared_windows(texts, rule))
-        overlaps = materialize(_overlaps(shared.select(*DOCUMENT, F.inline("windows")), rule))
-        edges = (F.sort_array(f"windows.{edge}").alias(f"{edge}s") for edge in ("first", "last"))
-        crowded = shared.select(*DOCUMENT, *edges).where(_pile_up(F.col("firsts"), F.col("lasts"), rule.hashes))
+        overlaps = materialize(_later(shared.select(*DOCUMENT, F.inline("overlaps"))))
+        crowded = shared.where("is_crowded").select(*DOCUMENT, "windows")
         involved = overlaps.select(*DOCUMENT).union(overlaps.select("source.*")).union(crowded.select(*DOCUMENT))
         suspects = materialize(among(texts, materialize(involved.distinct())))
         verified = _verify(overlaps, suspects, rule)
@@ -87,19 +89,28 @@ def _total(rows: DataFrame, amount: Column) -> int:
 
 
 def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the `windows` whose min-hash is in several documents, each with the earliest one that has it."""
-    window = "key long, first int, last int, end int"
-    posting, order = f"doc long, version long, {window}", (*DOCUMENT, "first", "last", "end")
-    source = "source_doc long, source_version long, source_first int, source_last int, source_end int"
+    """Per document, the `windows` whose min-hash is in several documents, and their `overlaps` with the earliest ones.
+
+    A document `is_crowded` if such windows hold all the min-hashes of one of its passages.
+    """
+    posting = "doc long, version long, key long, first int, last int, end int"
+    order = (*DOCUMENT, "first", "last", "end")
+    overlap = "source_doc long, source_version long, start int, end int, source_start int, source_end int"
 
     def by_document(rows: np.ndarray) -> Columns:
         rows, bounds = grouped(rows.compress(rows["is_shared"]), DOCUMENT, "first")
-        names = [name for name in rows.dtype.names if name not in (*DOCUMENT, "recurs", "is_shared")]
-        windows = pa.StructArray.from_arrays([np.ascontiguousarray(rows[name]) for name in names], names)
-        return {"windows": lists(windows, bounds), **{name: rows[name][bounds[:-1]] for name in DOCUMENT}}
+        is_later = (rows["doc"] != rows["source_doc"]) | (rows["version"] != rows["source_version"])
+        windows = {name: is_later if name == "is_later" else rows[name] for name in _WINDOW.names}
+        later = np.flatnonzero(is_later)
+        return {
+            "windows": blobs(records(windows, _WINDOW), bounds),
+            "overlaps": _overlaps(Ragged(rows.take(later), np.searchsorted(later, bounds)), rule),
+            "is_crowded": _pile_up(rows["first"], rows["last"], bounds, rule.hashes),
+            **{name: rows[name][bounds[:-1]] for name in DOCUMENT},
+        }
 
     expected = _total(texts, F.octet_length("text")) / _WORD_BYTES * 2 * rule.hashes / (rule.width + 1)
-    fields = f"doc long, version long, windows array<struct<{window}, {source}>>"
+    fields = f"doc long, version long, windows binary, overlaps array<struct<{overlap}>>, is_crowded boolean"
     in_order = texts.sortWithinPartitions(*DOCUMENT)
     return recurring_postings(in_order, partial(_windows, rule), posting, order, expected, by_document, fields)
 
@@ -124,20 +135,25 @@ def _windows(rule: PassageRule, texts: Sequence[str], docs: Sequence[int], versi
     }
 
 
-def _overlaps(windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """The interval join: stretches of a document and of a source in which enough hash functions agree at once."""
-    return (
-        _in_stretches(_later(windows), "first", "source")
-        .agg(
-            F.min("first").alias("start"),
-            F.max("end").alias("end"),
-            F.min("source_first").alias("source_start"),
-            F.max("source_end").alias("source_end"),
-            _pile_up(_sorted("first"), _sorted("last"), rule.min_collisions).alias("here"),
-            _pile_up(_sorted("source_first"), _sorted("source_last"), rule.min_collisions).alias("there"),
-        )
-        .where("here and there")
-    )
+def _overlaps(windows: Ragged, rule: PassageRule) -> pa.Array:
+    """The interval join: stretches of a document and of a source in which enough hash functions agree at once.
+
+    `windows` has a run of records for each document, in the documents' order, and the result has a list for each.
+    """
+    rows, bounds = _stretches(windows.values, (*DOCUMENT, "source_doc", "source_version"), "first")
+    is_deep = _pile_up(rows["first"], rows["last"], bounds, rule.min_collisions)
+    is_deep &= _pile_up(rows["source_first"], rows["source_last"], bounds, rule.min_collisions)
+    firsts = bounds[:-1]
+    found = {
+        "source_doc": rows["source_doc"][firsts],
+        "source_version": rows["source_version"][firsts],
+        "start": rows["first"][firsts],
+        "end": np.maximum.reduceat(rows["end"], firsts),
+        "source_start": np.minimum.reduceat(rows["source_first"], firsts),
+        "source_end": np.maximum.reduceat(rows["source_end"], firsts),
+    }
+    overlaps = pa.StructArray.from_arrays([values[is_deep] for values in found.values()], list(found))
+    return lists(overlaps, np.searchsorted(firsts[is_deep], windows.bounds))
 
 
 def _later(rows: DataFrame) -> DataFrame:
@@ -146,32 +162,44 @@ def _later(rows: DataFrame) -> DataFrame:
     return rows.withColumn("source", source).where(F.col("source") != F.struct(*DOCUMENT))
 
 
+def _stretches(spans: np.ndarray, keys: Sequence[str], start: str) -> tuple[np.ndarray, np.ndarray]:
+    """Records sorted by `keys` and `start`, and the bounds of the stretches without a gap that agree in `keys`."""
+    spans, bounds = grouped(spans, keys, start)
+    return spans, _split_at_gaps(spans[start], spans["end"], bounds)
+
+
+def _split_at_gaps(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The `bounds` of runs of spans with rising starts, and one more wherever no span of a run reaches the next."""
+    origins = _origins(bounds)
+    reach = np.maximum.accumulate(origins + ends)
+    return np.append(np.flatnonzero(origins + starts > np.append(-1, reach[:-1])), len(starts))
+
+
+def _origins(bounds: np.ndarray) -> np.ndarray:
+    """What to add to the places between neighbouring `bounds` so that each run lies wholly after the one before."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) << 32
+
+
 def _merged(keys: Sequence[str], spans: np.ndarray) -> Columns:
     """Merge the records that agree in `keys` into stretches without a gap, from `start` to `end`."""
-    spans, bounds = grouped(spans, keys, "start")
-    origins = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) << 32
-    reach = np.maximum.accumulate(origins + spans["end"])
-    firsts = np.flatnonzero(origins + spans["start"] > np.append(-1, reach[:-1]))
-    beginnings = {name: spans[name][firsts] for name in (*keys, "start")}
-    return {"end": np.maximum.reduceat(spans["end"], firsts), **beginnings}
+    spans, bounds = _stretches(spans, keys, "start")
+    beginnings = {name: spans[name][bounds[:-1]] for name in (*keys, "start")}
+    return {"end": np.maximum.reduceat(spans["end"], bounds[:-1]), **beginnings}
 
 
-def _in_stretches(spans: DataFrame, start: str, *keys: str) -> GroupedData:
-    """Group the spans of a document that agree in `keys` into stretches without a gap."""
-    along = Window.partitionBy(*DOCUMENT, *keys).orderBy(start, "end")
+def _in_stretches(windows: DataFrame) -> GroupedData:
+    """Group the windows of a document into stretches without a gap."""
+    along = Window.partitionBy(*DOCUMENT).orderBy("first", "end")
     reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("after_gap", F.col(start) > reach)
-    return marked.withColumn("stretch", F.count_if("after_gap").over(along)).groupBy(*DOCUMENT, *keys, "stretch")
-
+    marked = windows.withColumn("after_gap", F.col("first") > reach)
+    return marked.withColumn("stretch", F.count_if("after_gap").over(along)).groupBy(*DOCUMENT, "stretch")
 
-def _sorted(name: str) -> Column:
-    return F.sort_array(F.collect_list(name))
 
-
-def _pile_up(firsts: Column, lasts: Column, depth: int) -> Column:
-    """Whether `depth` intervals share a point, given their starts and their ends, each sorted on its own."""
-    begun = F.zip_with(F.slice(firsts, depth, F.size(firsts)), lasts, lambda first, last: first <= last)
-    return F.coalesce(F.array_contains(begun, True), F.lit(False))
+def _pile_up(firsts: np.ndarray, lasts: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
+    """For the intervals between each two neighbouring `bounds`, whether `depth` of them share a point."""
+    origins = _origins(bounds)
+    begun, ended = np.sort(origins + firsts)[depth - 1 :], np.sort(origins + lasts)
+    return np.bincount(begun[begun <= ended[: len(begun)]] >> 32, minlength=len(bounds) - 1) > 0
 
 
 def _excerpt(start: str, end: str) -> Column:
@@ -223,7 +251,7 @@ def _settle_leftovers(crowded: DataFrame, suspects: DataFrame, verified: DataFra
     """Exact repeats among the shortest passages that are not cut although each of their min-hashes is shared."""
     rows = _with_cuts(crowded.join(suspects, list(DOCUMENT)), verified)
     stretches = recurring_postings(
-        rows.select("text", *DOCUMENT, "firsts", "lasts", "cuts").sortWithinPartitions(*DOCUMENT),
+        rows.select("text", *DOCUMENT, "windows", "cuts").sortWithinPartitions(*DOCUMENT),
         post=partial(_leftover_passages, rule),
         posting="key long, doc long, version long, start int, end int",
         order=DOCUMENT,
@@ -235,18 +263,22 @@ def _settle_leftovers(crowded: DataFrame, suspects: DataFrame, verified: DataFra
 
 
 def _leftover_passages(
-    rule: PassageRule, texts: list[str], docs: list[int], versions: list[int], *columns: list
+    rule: PassageRule, texts: list[str], docs: list[int], versions: list[int], windows: list[bytes], cuts: list
 ) -> Columns:
-    words = Words.lowered(texts)
-    passages = words.hashes().ngrams(rule.min_words)
-    found = []
-    for keys, starts, ends, firsts, lasts, cuts in zip(passages, *words.spans(), *columns):
-        starts, ends = starts[: len(keys)], ends[rule.min_words - 1 :]
-        is_left = np.searchsorted(firsts, starts, "right") - np.searchsorted(lasts, starts) >= rule.hashes
-        found.append(np.stack([keys.view(np.int64), starts, ends])[:, is_left & _left(starts, ends, cuts)])
-    counts, (key, start, end) = [part.shape[1] for part in found], np.hstack(found)
-    doc, version = np.repeat(docs, counts), np.repeat(versions, counts)
-    return {"key": key, "doc": doc, "version": version, "start": start, "end": end}
+    """Of each text, only the part from the first to the last passage that is left is hashed."""
+    lowered, excerpts, choices, spans = [text.encode().lower() for text in texts], [], [], []
+    for data, starts, ends, own, own_cuts in zip(lowered, *Words(lowered).spans(), from_blobs(windows, _WINDOW), cuts):
+        ends = ends[rule.min_words - 1 :]
+        left = np.flatnonzero(_left(starts[: len(ends)], ends, own_cuts))
+        depths = own["first"].searchsorted(starts[left], "right") - np.sort(own["last"]).searchsorted(starts[left])
+        left = left[depths >= rule.hashes]
+        excerpts.append(data[starts[left[0]] : ends[left[-1]]] if len(left) else b"")
+        choices.append(left - left[:1])
+        spans.append((starts[left], ends[left]))
+    chosen, passages = Ragged.of_runs(choices), Words(excerpts).hashes().ngrams(rule.min_words)
+    row, (start, end) = chosen.rows, map(np.concatenate, zip(*spans))
+    key = passages.values[passages.bounds[row] + chosen.values].view(np.int64)
+    return {"key": key, "doc": np.array(docs)[row], "version": np.array(versions)[row], "start": start, "end": end}
 
 
 def _try_other_holders(
@@ -316,20 +348,21 @@ def _seats(asking: DataFrame, holders: DataFrame, passages: DataFrame) -> DataFr
 
 
 def _with_standing(passages: DataFrame, seats: DataFrame, asking: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The seated passages with the `keys` that they ask for, the keys' `families`, and what `repeats` holds."""
-    questions = asking.groupBy("passage").agg(F.collect_set(F.struct("key", "family")).alias("asked"))
+    """The seated passages with what `repeats` holds, and each key `asked` for and its family as big-endian bytes."""
+    question = F.concat(*(F.lpad(F.hex(name), 16, "0") for name in ("key", "family")))
+    questions = asking.groupBy("passage").agg(F.unhex(F.concat_ws("", F.collect_set(question))).alias("asked"))
     marked = repeats.select(*DOCUMENT).union(repeats.select("source.*")).distinct().withColumn("is_marked", F.lit(True))
     seated = passages.join(seats.select("passage").distinct(), "passage").join(questions, "passage", "left")
     inside = F.filter("cuts", lambda cut: (cut[0] < F.col("end")) & (F.col("start") < cut[1])).alias("cuts")
-    asked = F.col("asked.key").alias("keys"), F.col("asked.family").alias("families")
     rows = _with_cuts(seated, repeats).join(marked, list(DOCUMENT), "left")
-    return rows.select("passage", *DOCUMENT, "start", "text", "is_marked", inside, *asked)
+    return rows.select("passage", *DOCUMENT, "start", "text", "is_marked", inside, "asked")
 
 
 def _search_tiles(seats: DataFrame, details: DataFrame, turns: int, rule: PassageRule) -> Iterator[DataFrame]:
     tile = ["family", "row", "column"]
     for turn in range(turns):
         seated = seats.where(F.pmod(F.xxhash64(*tile), turns) == turn).join(details, "passage")
+        seated = seated.withColumns({name: F.when(F.col("asks"), F.col(name)) for name in ("asked", "cuts")})
         yield map_groups(seated, tile, partial(_search_tile, rule), _REPEATS)
 
 
@@ -343,7 +376,7 @@ def _search_tile(rule: PassageRule, tile: list[dict]) -> Iterator[tuple]:
     docs, versions = (np.array([row[name] for row in members]) for name in DOCUMENT)
     is_unmarked = np.array([not row["is_marked"] for row in members])
     for row, (ours, starts, ends) in zip(askers, _parsed(askers, rule)):
-        keys, families = np.array(row["keys"], np.int64).view(np.uint64), np.array(row["families"])
+        keys, families = np.frombuffer(row["asked"], ">u8").astype(np.uint64).reshape(-1, 2).T
         is_partner = (docs < row["doc"]) | (docs == row["doc"]) & (versions < row["version"])
         is_partner &= index.holding(keys[families == row["family"]]) & ~index.holding(keys[families < row["family"]])
         if not is_partner.any():
@@ -372,20 +405,39 @@ def _left(starts: np.ndarray, ends: np.ndarray, cuts: list[list[int]] | None) ->
 
 def _contested_stretches(shared: DataFrame, repeats: DataFrame, rule: PassageRule) -> DataFrame:
     """Where enough min-hashes of an uncut passage have earlier holders, and where any document holds enough of them."""
-    later = _later(_with_cuts(shared, repeats).select(*DOCUMENT, "cuts", F.inline("windows")))
-    is_deep = _pile_up(_sorted("first"), _sorted("last"), rule.min_collisions).alias("is_deep")
-    unsettled = _in_stretches(later.where(_is_uncut("first", "end")), "first")
-    deep = unsettled.agg(is_deep, F.collect_set("key").alias("keys")).where("is_deep")
-    keys = materialize(deep.select(F.explode("keys").alias("key")).distinct())
-    windows, size = shared.select(*DOCUMENT, F.inline("windows")), _total(shared, F.size("windows.key"))
-    hot = hot_keys(shared.select(F.explode("windows.key").alias("key")), ["key"], size)
+    rows = _with_cuts(shared, repeats).select("windows", "cuts")
+    keys = materialize(expand(rows, partial(_contested_keys, rule), "key long").distinct())
+    fields = "doc long, version long, key long, first int, last int, end int"
+    windows = expand(shared.select("windows", *DOCUMENT), _window_rows, fields)
+    size = _total(shared, F.octet_length("windows")) // _WINDOW.itemsize
+    hot = hot_keys(expand(shared.select("windows", *DOCUMENT), _window_rows, "key long"), ["key"], size)
     holders = salted_join(windows, keys, ["key"], [*DOCUMENT, "first"], "left_semi", hot)
     if rule.min_collisions > 1:
         return _recurring_pairs(holders, size * rule.hashes)
-    stretches = _in_stretches(holders, "first").agg(F.min("first").alias("start"), F.max("end").alias("end"))
+    stretches = _in_stretches(holders).agg(F.min("first").alias("start"), F.max("end").alias("end"))
     return stretches.drop("stretch")
 
 
+def _contested_keys(rule: PassageRule, packed: list[bytes], cuts: list[list[list[int]] | None]) -> Columns:
+    """The min-hashes of the stretches in which enough uncut windows with an earlier holder share a passage."""
+    windows = from_blobs(packed, _WINDOW)
+    rows, origins = windows.values, _origins(windows.bounds)
+    placed = ((row << 32 | start, row << 32 | end) for row, own in enumerate(cuts) for start, end in own or ())
+    starts, ends = np.array([(-1, -1), *sorted(placed)]).T
+    cut_until = np.maximum.accumulate(ends)[np.searchsorted(starts, origins + rows["first"], "right") - 1]
+    unsettled = np.flatnonzero(rows["is_later"] & (origins + rows["end"] > cut_until))
+    rows = rows.take(unsettled)
+    bounds = _split_at_gaps(rows["first"], rows["end"], np.searchsorted(unsettled, windows.bounds))
+    is_deep = _pile_up(rows["first"], rows["last"], bounds, rule.min_collisions)
+    return {"key": rows["key"][np.repeat(is_deep, np.diff(bounds))]}
+
+
+def _window_rows(packed: list[bytes], docs: list[int], versions: list[int]) -> Columns:
+    windows = from_blobs(packed, _WINDOW)
+    owners = {"doc": np.repeat(docs, windows.sizes), "version": np.repeat(versions, windows.sizes)}
+    return {name: windows.values[name].copy() for name in _WINDOW.names} | owners
+
+
 def _recurring_pairs(windows: DataFrame, expected: int) -> DataFrame:
     """The stretches of overlapping windows whose min-hashes overlap elsewhere too, which seldom happens by chance."""
 
@@ -412,8 +464,11 @@ def _recurring_passages(stretches: DataFrame, texts: DataFrame, repeats: DataFra
 
     def by_stretch(rows: np.ndarray) -> Columns:
         rows, bounds = grouped(rows, ["stretch"], "place")
-        places, known = np.ascontiguousarray(rows["place"]), np.flatnonzero(rows["source_doc"] < rows["doc"])
-        found = {"shared": lists(places, bounds), "known": lists(places[known], np.searchsorted(known, bounds))}
+        firsts, ends = rows["place"][bounds[:-1]], rows["place"][bounds[1:] - 1] + 1
+        marks = Ragged.of_sizes(np.zeros(ends.sum(), np.uint8), ends)
+        places = np.repeat(marks.bounds[:-1], np.diff(bounds)) + rows["place"]
+        marks.values[places] = np.where(rows["source_doc"] < rows["doc"], _KNOWN, _SHARED)
+        found = {"width": ends - firsts, "marks": blobs(marks.values, marks.bounds)}
         return {"stretch": rows["stretch"][bounds[:-1]], **found}
 
     with_text = stretches.join(among(texts, stretches.select(*DOCUMENT)), list(DOCUMENT))
@@ -426,16 +481,16 @@ def _recurring_passages(stretches: DataFrame, texts: DataFrame, repeats: DataFra
         order=["doc"],
         expected=_total(stretches, F.col("end") - F.col("start")) / _WORD_BYTES,
         summarize=by_stretch,
-        fields="stretch long, shared array<int>, known array<int>",
+        fields="stretch long, width int, marks binary",
     )
-    marked = materialize(marked.where(F.array_max("shared") - F.array_min("shared") + 1 >= rule.width))
+    marked = materialize(marked.where(F.col("width") >= rule.width))
     # A text may also repeat another one under its own id.
     versions = stretches.groupBy("doc").agg(F.min("version").alias("first_version"))
-    known = F.when(F.col("version") > F.col("first_version"), F.col("shared")).otherwise(F.col("known"))
+    is_later_version = (F.col("version") > F.col("first_version")).alias("is_later_version")
     rows = _with_cuts(excerpts.join(marked, "stretch").join(versions, "doc"), repeats)
     uncut = "array<struct<key: long, key_start: int, key_end: int>>"
     fields = f"doc long, version long, start int, end int, text string, digest binary, uncut {uncut}"
-    columns = rows.select("text", *DOCUMENT, "start", "shared", known.alias("known"), "cuts")
+    columns = rows.select("text", *DOCUMENT, "start", "marks", is_later_version, "cuts")
     return expand(columns, partial(_dense_passages, rule), fields)
 
 
@@ -450,14 +505,17 @@ def _dense_passages(rule: PassageRule, texts: list[str], *columns: list) -> Colu
     words, found = Words.lowered(texts), []
     tokens, size = _shingles(words, rule.shingle_words), rule.shingle_words
     rows = zip(map(str.encode, texts), tokens, *words.spans(), *columns)
-    for data, keys, starts, ends, doc, version, offset, shared, known, cuts in rows:
-        keys, starts, ends, known = keys.view(np.int64), starts + offset, ends + offset, np.array(known, np.int64)
+    for data, keys, starts, ends, doc, version, offset, marks, is_later_version, cuts in rows:
+        keys, starts, ends = keys.view(np.int64), starts + offset, ends + offset
+        marks = np.frombuffer(marks, np.uint8)
+        shared = np.flatnonzero(marks)
+        known = shared if is_later_version else np.flatnonzero(marks == _KNOWN)
         is_open = np.zeros(len(keys), bool)
         for chain in np.split(known, np.flatnonzero(np.diff(known) - 1 > MAX_GAP) + 1):
             for first, last in dense_ranges(keys, chain, rule):
                 is_open[chain[(first <= chain) & (chain <= last)]] = True
         is_open &= np.convolve(_left(starts, ends, cuts), np.ones(size, np.int64), "valid") > 0
-        for first, last in dense_ranges(keys, np.array(shared), rule):
+        for first, last in dense_ranges(keys, shared, rule):
             places = first + np.flatnonzero(is_open[first : last + 1])
             uncut = list(zip(keys[places].tolist(), starts[places].tolist(), ends[places + size - 1].tolist()))
             start, end = starts[first], ends[last + size - 1]

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from minutebook.llm.corpus import DOCUMENT
 from minutebook.llm.tasks import Columns, map_chunks
-from minutebook.llm.text import group_bounds
+from minutebook.llm.text import Ragged, group_bounds, mix
 from minutebook.session import parallelism
 
 POSTINGS_AT_ONCE = 400_000
@@ -52,10 +52,10 @@ def recurring_postings(
     def ask(chunks: Iterator[tuple[list, ...]]) -> Iterator[Columns]:
         for number, rows in enumerate(_blocks((post(*chunk) for chunk in chunks), asked)):
             block = -1 - (TaskContext.get().partitionId() << 32 | number)
-            rows = rows.take(np.argsort(rows["key"]))
+            rows = rows.take(np.argsort(_scattered(rows)))
             is_earliest = _settle(rows, order) == np.arange(len(rows))
             sent, waiting = rows.compress(is_earliest), rows.compress(~is_earliest)
-            yield _packs(sent, ((sent["key"] >> 32) + (1 << 31)) * buckets >> 32, block)
+            yield _packs(sent, ((_scattered(sent) >> 32) + (1 << 31)) * buckets >> 32, block)
             yield _packs(waiting, np.full(len(waiting), block), block)
 
     def answer(chunks: Iterator[tuple[list, ...]]) -> Iterator[Columns]:
@@ -71,7 +71,7 @@ def recurring_postings(
             rows, back = rows.take(recurring), np.argsort(recurring)
             earliest = _settle(rows, order)
             sources = {f"source_{name}": rows[name][earliest] for name in order}
-            yield _packs(_records(_columns(rows) | sources, answered).take(back), senders[recurring[back]], bucket)
+            yield _packs(records(_columns(rows) | sources, answered).take(back), senders[recurring[back]], bucket)
 
     def gather(chunks: Iterator[tuple[list, ...]]) -> Iterator[Columns]:
         for block, packs in _received(chunks):
@@ -100,8 +100,32 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def records(columns: Columns, kind: np.dtype) -> np.ndarray:
+    """The `columns`, one of which is `key`, as records. Other fields of `kind` are zero."""
+    rows = np.zeros(len(columns["key"]), kind)
+    for name, values in columns.items():
+        rows[name] = values
+    return rows
+
+
+def blobs(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Like `lists`, as a binary column, which Spark and Python pass on without touching each value."""
+    data = values.tobytes()
+    return [data[start:end] for start, end in pairwise((bounds * values.itemsize).tolist())]
+
+
+def from_blobs(column: Sequence[bytes], kind: np.dtype) -> Ragged:
+    """The values of a column that `blobs` made."""
+    return Ragged.of_sizes(np.frombuffer(b"".join(column), kind), [len(blob) // kind.itemsize for blob in column])
+
+
+def _scattered(rows: np.ndarray) -> np.ndarray:
+    """The keys spread evenly, one to one. Min-hashes are all small, and by their own bits would share a bucket."""
+    return mix(rows["key"].view(np.uint64)).view(np.int64)
+
+
 def _settle(rows: np.ndarray, order: Sequence[str]) -> np.ndarray:
-    """For records sorted by key, the index of each one's earliest. Also updates `recurs` and `is_shared`."""
+    """For records grouped by key, the index of each one's earliest. Also updates `recurs` and `is_shared`."""
     bounds = group_bounds(rows["key"])
     starts, sizes = bounds[:-1], np.diff(bounds)
     earliest, contested = starts.copy(), np.flatnonzero(np.repeat(sizes > 1, sizes))
@@ -122,7 +146,7 @@ def _settle(rows: np.ndarray, order: Sequence[str]) -> np.ndarray:
 def _blocks(chunks: Iterable[Columns], kind: np.dtype) -> Iterator[np.ndarray]:
     parts, size = [], 0
     for columns in chunks:
-        parts.append(_records(columns, kind))
+        parts.append(records(columns, kind))
         if (size := size + len(parts[-1])) >= POSTINGS_AT_ONCE:
             yield np.concatenate(parts)
             parts, size = [], 0
@@ -130,13 +154,6 @@ def _blocks(chunks: Iterable[Columns], kind: np.dtype) -> Iterator[np.ndarray]:
         yield np.concatenate(parts)
 
 
-def _records(columns: Columns, kind: np.dtype) -> np.ndarray:
-    rows = np.zeros(len(columns["key"]), kind)
-    for name, values in columns.items():
-        rows[name] = values
-    return rows
-
-
 def _columns(rows: np.ndarray) -> dict[str, np.ndarray]:
     return {name: rows[name] for name in rows.dtype.names}
 
@@ -144,7 +161,7 @@ def _columns(rows: np.ndarray) -> dict[str, np.ndarray]:
 def _packs(rows: np.ndarray, receivers: np.ndarray, sender: int) -> Columns:
     """One pack per run of `receivers`. It holds all first bytes, then all second ones, which compresses well."""
     data, bounds = rows.view(np.uint8).reshape(-1, rows.itemsize), group_bounds(receivers)
-    packs = [data[start:end].T.tobytes() for start, end in pairwise(bounds)]
+    packs = [np.ascontiguousarray(data[start:end].T).tobytes() for start, end in pairwise(bounds)]
     return {"pack": packs, "receiver": receivers[bounds[:-1]], "sender": np.full(len(packs), sender)}
 
 

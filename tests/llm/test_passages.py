@@ -194,3 +194,37 @@ def test_postings_find_their_earliest_holder_while_spark_shuffles_only_packs(spa
     assert steps[0].count() < 100
     load = steps[0].where("receiver >= 0").groupBy("receiver").agg(F.sum(F.length("pack"))).collect()
     assert max(size for _, size in load) < 1.5 * min(size for _, size in load)
+
+
+def test_min_hashes_fill_the_buckets_evenly_although_all_are_small(spark, monkeypatch):
+    dice, steps, map_chunks = Random(10), [], postings.map_chunks
+    monkeypatch.setattr(postings, "POSTINGS_AT_ONCE", 2_000)
+    monkeypatch.setattr(postings, "map_chunks", lambda *given: steps.append(map_chunks(*given)) or steps[-1])
+    texts = identified(documents(spark, [" ".join(fresh_words(dice, 1_000)) for _ in range(100)]))
+    passages._shared_windows(texts, PassageRule())
+    load = steps[0].where("receiver >= 0").groupBy("receiver").agg(F.sum(F.length("pack"))).collect()
+    assert len(load) >= 10
+    assert max(size for _, size in load) < 1.5 * min(size for _, size in load)
+
+
+@pytest.mark.parametrize("depth", [1, 2, 5])
+def test_contested_min_hashes_are_those_of_deep_stretches_of_uncut_later_windows(depth):
+    dice, packed, cuts, expected = Random(depth), [], [], []
+    for _ in range(300):
+        firsts = sorted(dice.choices(range(dice.choice([20, 200])), k=dice.randint(0, 25)))
+        lasts = [first + dice.randint(0, 12) for first in firsts]
+        windows = [(dice.getrandbits(63), *edges, edges[1] + 5, dice.random() < 0.8) for edges in zip(firsts, lasts)]
+        own = [[start, start + dice.randint(5, 40)] for start in dice.choices(range(200), k=dice.randint(0, 4))]
+        stretches = []
+        for key, first, last, end, is_later in windows:
+            if is_later and not any(low <= first and end <= high for low, high in own):
+                if not stretches or all(first > reach for _, _, reach in stretches[-1]):
+                    stretches.append([])
+                stretches[-1].append((key, range(first, last + 1), end))
+        for stretch in stretches:
+            if max(Counter(start for _, starts, _ in stretch for start in starts).values()) >= depth:
+                expected += [key for key, _, _ in stretch]
+        packed.append(np.array(windows, passages._WINDOW).tobytes())
+        cuts.append(own or None)
+    found = passages._contested_keys(PassageRule(min_collisions=depth), packed, cuts)
+    assert expected and found["key"].tolist() == expected
